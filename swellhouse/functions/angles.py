@@ -35,15 +35,6 @@ def arc_centre(start: Expression, end: Expression) -> Column:
     return bearing((start + end) / 2 + F.when(start > end, 180).otherwise(0))
 
 
-def arc_fraction(direction: Expression, start: Expression, length: Expression) -> Column:
-    """How far along a clockwise arc a direction lies, from 0 to 1 with both edges included.
-
-    Null outside the arc. An arc of zero length contains nothing.
-    """
-    turn, length = clockwise_turn(start, direction), as_column(length)
-    return F.when(turn <= length, F.try_divide(turn, length))
-
-
 def compass_sector(direction: Expression, sectors: int) -> Column:
     """Which of some equal clockwise sectors holds a direction; sector 0 is centred on north."""
     width = 360 / sectors

@@ -29,9 +29,10 @@ def is_json(text: Expression) -> Column:
 def is_not_text(member: Expression) -> Column:
     """Whether a member declared as VARIANT is present but no JSON string.
 
-    A member declared as STRING would accept numbers and objects as their source text.
+    A member declared as STRING would accept numbers and objects as their source text. A JSON null
+    is a value of its own in a variant, and becomes a SQL null only when cast.
     """
-    return F.coalesce(F.schema_of_variant(as_column(member)) != "STRING", F.lit(False))
+    return F.coalesce(~F.schema_of_variant(as_column(member)).isin("STRING", "VOID"), F.lit(False))
 
 
 def _single_value(text: Expression, shape: str) -> Column:

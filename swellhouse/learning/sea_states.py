@@ -38,9 +38,9 @@ def _fit_centres(points: DataFrame, count: int) -> list[Centre]:
             array_to_vector(F.array(*map(F.avg, _SCALED))).alias("features"), F.count("*").alias("weight")
         )
     )
-    if cells.isEmpty():
-        return [[0.0] * len(MEASURES)]
-    fitted = KMeans(k=count, weightCol="weight", seed=1, tol=0.01, maxIter=60).fit(cells)
+    if len(few := cells.take(count + 1)) <= count:
+        return [cell.features.toArray().tolist() for cell in few] or [[0.0] * len(MEASURES)]
+    fitted = KMeans(k=count, weightCol="weight", solver="row", seed=1, tol=0.02, maxIter=60).fit(cells)
     return [centre.tolist() for centre in fitted.clusterCenters()]
 
 

@@ -124,8 +124,8 @@ def fitted_windows(spots: DataFrame, kind: str) -> DataFrame:
         spots,
         centre=vector_bearing(f"{kind}_east", f"{kind}_north"),
         agreement=f"least(hypot({kind}_east, {kind}_north), 1)",
-        kept_half_width=f"{kind}_arcs.main.span / 2",
-        kept_centre=f"{kind}_arcs.main.start + {kind}_arcs.main.span / 2",
+        kept_half_width=f"{kind}_arcs.span / 2",
+        kept_centre=f"{kind}_arcs.start + {kind}_arcs.span / 2",
     ).where("centre IS NOT NULL")
     weighed = derive(
         seen,
@@ -185,7 +185,7 @@ def scoring_threshold_fit(spark: SparkSession, data_dir: str, warehouse_dir: str
         "evidence_hours",
         "scoring.*",
         *(
-            f"{kind}_arcs.main.{edge} AS {kind}_direction_{bound}_deg"
+            f"{kind}_arcs.{edge} AS {kind}_direction_{bound}_deg"
             for kind in DIRECTION_WEIGHTS
             for edge, bound in (("start", "min"), ("end", "max"))
         ),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellhouse.functions.angles import angle_between, arc_centre, arc_fraction, bearing, clockwise_turn
+from swellhouse.functions.angles import angle_between, arc_centre, bearing, clockwise_turn
 from swellhouse.operators.asof import asof_join
 from swellhouse.operators.frames import derive
 from swellhouse.operators.series import Series
@@ -21,6 +21,7 @@ PRIMARY_EDGE_SCORE = 65
 OUTER_EDGE_SCORE = 45
 
 _SPOT_TYPE = ["spot_id", "direction_type"]
+_SIDES = ("before", "after")
 _HAS_EDGES = "direction_min_deg IS NOT NULL AND direction_max_deg IS NOT NULL"
 
 
@@ -63,9 +64,10 @@ def with_swell_alignment(hours: DataFrame, windows: DataFrame, hours_per_spot: i
 def preferred_arcs(windows: DataFrame) -> DataFrame:
     """Each spot's windows, boiled down to the fixed-size structs `swell_arcs` and `wind_arcs`.
 
-    Secondaries count only if they touch the primary. Those on one side all share that edge, so
-    they nest: inside them the longest scores best, and outside them the nearest outer edge is that
-    of the longest or of the shortest. Two per side therefore decide the score exactly.
+    They hold the primary's `start`, `end` and `span`, and the spans of the longest and the shortest
+    secondary that touches it on either side. Secondaries on one side share an edge, so they nest:
+    inside them the longest scores best, and outside them the nearest outer edge is that of the
+    longest or of the shortest. Two per side therefore decide the score exactly.
     """
     edged = windows.where(_HAS_EDGES)
     primaries = (
@@ -76,40 +78,47 @@ def preferred_arcs(windows: DataFrame) -> DataFrame:
     secondaries = edged.where("preference_level = 'SECONDARY'").select(
         *_SPOT_TYPE, bearing("direction_min_deg").alias("opens"), bearing("direction_max_deg").alias("closes")
     )
+    own_span = clockwise_turn("opens", "closes")
     flanks = derive(
-        primaries.join(derive(secondaries, span=clockwise_turn("opens", "closes")), _SPOT_TYPE, "left"),
-        main=F.struct("start", "end", clockwise_turn("start", "end").alias("span")),
-        before="CASE WHEN closes = start THEN struct(span, opens AS outer_edge) END",
-        after="CASE WHEN closes <> start AND opens = end THEN struct(span, closes AS outer_edge) END",
+        primaries.join(secondaries, _SPOT_TYPE, "left"),
+        span=clockwise_turn("start", "end"),
+        before=F.when(F.expr("closes = start"), own_span),
+        after=F.when(F.expr("closes <> start AND opens = end"), own_span),
     )
+    fields = {
+        **{name: f"max({name})" for name in ("start", "end", "span")},
+        **{f"longest_{side}": f"max({side})" for side in _SIDES},
+        **{f"shortest_{side}": f"min({side})" for side in _SIDES},
+    }
 
-    def arcs(direction_type: str) -> Column:
-        own = f"FILTER (WHERE direction_type = '{direction_type}')"
-        return F.expr(
-            f"""struct(max(main) {own} AS main,
-                max(before) {own} AS longest_before, min(before) {own} AS shortest_before,
-                max(after) {own} AS longest_after, min(after) {own} AS shortest_after
-            ) AS {direction_type.lower()}_arcs"""
-        )
+    def arcs(kind: str) -> Column:
+        own = (f"{value} FILTER (WHERE direction_type = '{kind}') AS {name}" for name, value in fields.items())
+        return F.expr(f"struct({', '.join(own)}) AS {kind.lower()}_arcs")
 
     return flanks.groupBy("spot_id").agg(*map(arcs, DIRECTION_TYPES))
 
 
 def direction_score(direction: str, arcs: str) -> Column:
-    """The best score that a direction earns from one struct of `preferred_arcs`; null if none."""
-    heading = bearing(direction)
-    in_main = arc_fraction(heading, f"{arcs}.main.start", f"{arcs}.main.span")
-    in_before = arc_fraction(heading, f"{arcs}.longest_before.outer_edge", f"{arcs}.longest_before.span")
-    in_after = arc_fraction(heading, f"{arcs}.main.end", f"{arcs}.longest_after.span")
-    flanks = ("longest_before", "shortest_before", "longest_after", "shortest_after")
-    from_outer_edge = F.least(*(angle_between(heading, f"{arcs}.{flank}.outer_edge") for flank in flanks))
-    flank_rise = PRIMARY_EDGE_SCORE - OUTER_EDGE_SCORE
-    return F.greatest(
-        CENTRE_SCORE - 2 * (CENTRE_SCORE - PRIMARY_EDGE_SCORE) * F.abs(in_main - 0.5),
-        OUTER_EDGE_SCORE + flank_rise * in_before,
-        PRIMARY_EDGE_SCORE - flank_rise * in_after,
-        OUTER_EDGE_SCORE * (1 - from_outer_edge / 180),
-    )
+    """The best score that a direction earns from one struct of `preferred_arcs`; null if none.
+
+    The score falls from the primary's middle to its edges, on through the secondaries, and from
+    their outer edges to zero on the opposite side of the compass.
+    """
+    heading = f"pmod({direction}, 360)"
+    into_primary = f"pmod({heading} - {arcs}.start, 360)"
+    past_edge = {"before": f"pmod({arcs}.start - {heading}, 360)", "after": f"pmod({heading} - {arcs}.end, 360)"}
+
+    def share(turn: str, span: str) -> str:
+        return f"IF({turn} <= {arcs}.{span}, try_divide({turn}, {arcs}.{span}), NULL)"
+
+    candidates = [f"{CENTRE_SCORE} - {CENTRE_SCORE - PRIMARY_EDGE_SCORE} * abs(2 * {share(into_primary, 'span')} - 1)"]
+    for side, turn in past_edge.items():
+        candidates += [
+            f"{PRIMARY_EDGE_SCORE} - {PRIMARY_EDGE_SCORE - OUTER_EDGE_SCORE} * {share(turn, f'longest_{side}')}",
+            f"{OUTER_EDGE_SCORE} * abs(1 - abs({turn} - {arcs}.longest_{side}) / 180)",
+            f"{OUTER_EDGE_SCORE} * abs(1 - abs({turn} - {arcs}.shortest_{side}) / 180)",
+        ]
+    return F.expr(f"greatest({', '.join(candidates)})")
 
 
 def with_direction_scores(hours: DataFrame, windows: DataFrame) -> DataFrame:
@@ -118,4 +127,4 @@ def with_direction_scores(hours: DataFrame, windows: DataFrame) -> DataFrame:
         hours.join(preferred_arcs(windows), "spot_id", "left"),
         swell_direction_score=direction_score("swell_direction_deg", "swell_arcs"),
         wind_direction_score=direction_score("wind_direction_deg", "wind_arcs"),
-    ).drop("swell_arcs", "wind_arcs")
+    )

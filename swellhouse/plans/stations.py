@@ -44,7 +44,7 @@ def chosen_stations(responses: DataFrame) -> DataFrame:
     The station columns are null if no candidate qualifies. `offered` lists all candidates' ids.
     """
     nearest = """get(payload, array_min(transform(payload, (it, position) -> CASE
-        WHEN it.license.commercial_use AND it.id IS NOT NULL AND it.name IS NOT NULL
+        WHEN it.license.commercial_use AND string(it.id) IS NOT NULL AND string(it.name) IS NOT NULL
             AND it.distance IS NOT NULL
         THEN named_struct('distance', it.distance, 'position', position) END)).position)"""
     answers = derive_once(STATIONS.judge(responses).where("error IS NULL"), station=nearest).selectExpr(

@@ -9,16 +9,20 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The models share most of their generated code; the default cache is too small to keep it.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 TUNING_DEFAULTS = {
     # Load logs compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # The JVM never compiles a longer method, and all scoring curves in one would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keys are never null, so inferred filters remove nothing, yet they slow planning of wide rows.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -86,8 +86,9 @@ class SeriesFeed(Feed):
         """Turn each response into its rows."""
 
 
-def _any_missing(members: Iterable[str]) -> str:
-    return " OR ".join(f"payload.{member} IS NULL" for member in members)
+def _any_missing(members: Iterable[str], texts: Iterable[str] = ()) -> str:
+    values = [*(f"payload.{member}" for member in members), *(f"string(payload.{member})" for member in texts)]
+    return " OR ".join(f"{value} IS NULL" for value in values)
 
 
 def _shortest(arrays: Iterable[str]) -> str:
@@ -213,7 +214,7 @@ class DaylightFeed(SeriesFeed):
     def _faults(self):
         written = F.concat(*(f"payload.days.{name}" for name in SUN_TIMES))
         return {
-            _MISSING_MEMBER: _any_missing(["days", "tzid", "lat", "lng"]),
+            _MISSING_MEMBER: _any_missing(["days", "lat", "lng"], texts=["tzid"]),
             _WRONG_TYPE: is_not_text("payload.tzid") | F.exists("payload.days.utc_offset", is_not_text),
             **_UNREADABLE_TIME,
             **_REPEATED_TIME,
@@ -250,7 +251,7 @@ class TideFeed(SeriesFeed):
     def _faults(self):
         return {
             "the response names no station": "tide_station_id IS NULL",
-            _MISSING_MEMBER: _any_missing(["datum", "units", "timeline"]),
+            _MISSING_MEMBER: _any_missing(["timeline"], texts=["datum", "units"]),
             _WRONG_TYPE: is_not_text("payload.datum") | is_not_text("payload.units"),
             **_UNREADABLE_TIME,
             **_REPEATED_TIME,

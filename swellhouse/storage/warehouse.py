@@ -34,12 +34,13 @@ class _Commit:
 
     number: int
     schema: dict
+    key: list[str]
     snapshot: str
     changes: list[str]
 
 
 class StoredTable:
-    """One warehouse table. Keyed writes need `key`, whose columns must not hold nulls."""
+    """One warehouse table. Only keyed writes need `key`, whose columns must not hold nulls."""
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
@@ -62,14 +63,14 @@ class StoredTable:
             return snapshot
         marked = StructType([*schema]).add("_deleted", "boolean").add("_commit", "integer")
         changes = self._scan(marked, commit.changes)
-        untouched = snapshot.join(changes, self.key, "left_anti")
-        changed = latest_row(changes, self.key, ["_commit"]).where("NOT _deleted")
+        untouched = snapshot.join(changes, commit.key, "left_anti")
+        changed = latest_row(changes, commit.key, ["_commit"]).where("NOT _deleted")
         return union_all([untouched, changed]).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return the stored copy."""
         folder = self._write(rows, self.partition_by)
-        self._commit(_Commit(self._last_number() + 1, rows.schema.jsonValue(), folder, []))
+        self._commit(_Commit(self._last_number() + 1, rows.schema.jsonValue(), self.key, folder, []))
         return self._scan(rows.schema, [folder])
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
@@ -82,7 +83,7 @@ class StoredTable:
         if delete is not None:
             changes = union_all([changes, derive(delete.select(*self.key), _deleted="true")])
         folder = self._write(changes.withColumn("_commit", F.lit(last.number + 1)))
-        self._commit(replace(last, number=last.number + 1, changes=[*last.changes, folder]))
+        self._commit(replace(last, number=last.number + 1, key=self.key, changes=[*last.changes, folder]))
         if len(last.changes) + 1 >= MAX_CHANGE_SETS:
             self.replace(self.read())
 
