@@ -15,10 +15,9 @@ from swellhouse.functions.columns import Expression, as_column
 EPOCH = datetime(1970, 1, 1)
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
-_OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?"
-ISO_DATE = rf"\A{_DATE}\z"
-ISO_TIME = rf"\A{_DATE}T{_CLOCK}{_OFFSET}\z"
+_MINUTE = rf"{_DATE}T\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d{1,6})?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def instant(moment: datetime) -> Column:
@@ -69,7 +68,7 @@ def local_day_start(day: Expression, zone: Expression) -> Column:
 def parse_iso_date(text: Expression) -> Column:
     """A real `yyyy-MM-dd` date, else null."""
     text = as_column(text)
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
 def parse_iso_time(text: Expression, *, apply_offset: bool = True) -> Column:
@@ -79,9 +78,11 @@ def parse_iso_time(text: Expression, *, apply_offset: bool = True) -> Column:
     offset is discarded and the clock time is taken to be UTC.
     """
     text = as_column(text)
-    has_offset = F.substring(text, -6, 1).isin("+", "-")
     with_offset = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
     if apply_offset:
         with_offset -= F.substring(text, -6, 6).try_cast("interval hour to minute")
-    without_offset = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
-    return F.when(text.rlike(ISO_TIME), F.when(has_offset, with_offset).otherwise(without_offset))
+    return (
+        F.when(text.rlike(rf"\A{_MINUTE}(?:{_SECONDS}Z?)?\z"), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(rf"\A{_MINUTE}(?:{_SECONDS})?{_OFFSET}\z"), with_offset)
+        .when(text.rlike(rf"\A{_MINUTE}Z\z"), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swellhouse.jobs.marts import DIMENSIONS, FORECAST_FACTS, publish
 from swellhouse.jobs.responses import load_daily_feed, raw_table
 from swellhouse.jobs.stations import register_missing_stations
-from swellhouse.jobs.tasks import SKIPPED, SUCCESS, TaskResult, attempt, record_results
+from swellhouse.jobs.tasks import FAILED, SKIPPED, SUCCESS, TaskResult, attempt, record_results
 from swellhouse.plans.catalog import Catalog
 from swellhouse.quality.checks import run_checks
 from swellhouse.quality.suite import checks_of
@@ -45,8 +45,7 @@ class DailyRun:
         self.warehouse = warehouse
         self.run_date = run_date
         self.models = Catalog(raw, run_date)
-        self._of_this_run = F.col("run_date") == run_date
-        self._responses = raw.read(API_RESPONSES).where(self._of_this_run)
+        self._responses = raw.read(API_RESPONSES).where(F.col("run_date") == run_date)
 
     def execute(self) -> dict[str, TaskResult]:
         """Run all tasks and record their results. Earlier forecasts load beside the rest."""
@@ -66,9 +65,8 @@ class DailyRun:
         return {**results, "build": build}
 
     def _load(self, feed: SeriesFeed) -> TaskResult:
-        report = load_daily_feed(feed, self._responses, self.raw, self.warehouse).where(self._of_this_run)
-        spots, failed, rows = report.selectExpr("count(*)", "count_if(failed)", "sum(rows_loaded)").first()
-        return TaskResult.of(spots > 0 and failed == 0, f"{rows or 0} rows loaded, {failed} of {spots} spots failed")
+        summary = load_daily_feed(feed, self._responses, self.raw, self.warehouse)
+        return TaskResult(SUCCESS if summary.spots and not summary.failed_spots else FAILED, str(summary))
 
     def _register_stations(self) -> TaskResult:
         register_missing_stations(self._responses, self.raw, self.warehouse)
@@ -94,10 +92,10 @@ def daily_refresh(
     """
     run = DailyRun(RawTables(spark, data_dir), Warehouse(spark, warehouse_dir), run_date)
     results = run.execute()
-    for name, result in results.items():
-        logger.log(logging.INFO if result.status == SUCCESS else logging.WARNING, "%s: %s", name, result)
+    built = results["build"].status == SUCCESS
+    logger.log(logging.INFO if built else logging.WARNING, "build: %s", results["build"])
     for name, result in results.items():
         if result.crash and name != FORECAST.name:
             raise result.crash
     days = run.models["daily_fact"].select(*DAY_SUMMARY)
-    return days if results["build"].status == SUCCESS else days.limit(0)
+    return days if built else days.limit(0)

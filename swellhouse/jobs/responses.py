@@ -6,10 +6,11 @@ report per spot. All writes are keyed, so repeating or restarting a load changes
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.operators.frames import cached, derive
+from swellhouse.operators.frames import cached, derive, join_lookup
 from swellhouse.plans import loads
 from swellhouse.plans.history import at_spot_positions, first_archived_hours
 from swellhouse.session import run_together
@@ -17,12 +18,23 @@ from swellhouse.sources import feeds
 from swellhouse.sources.feeds import DAILY_FEEDS, ArchiveFeed, SeriesFeed
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SPOT_HOUR, SURF_SPOTS, Table
-from swellhouse.storage.scratch import materialize
+from swellhouse.storage.scratch import checkpoint, materialize
 from swellhouse.storage.warehouse import StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+class LoadSummary(NamedTuple):
+    """The totals of one load. A spot counts once for each run that it has responses in."""
+
+    rows_loaded: int
+    spots: int
+    failed_spots: int
+
+    def __str__(self) -> str:
+        return f"{self.rows_loaded} rows loaded, {self.failed_spots} of {self.spots} spots failed"
+
+
 def raw_table(warehouse: Warehouse, table: Table) -> StoredTable:
     """The stored counterpart of a raw table, with one row per key."""
     return warehouse.table(f"raw/{table.name}", table.key)
@@ -42,22 +54,26 @@ def quarantine_rejected(feed: SeriesFeed, judged: DataFrame, warehouse: Warehous
     warehouse.table(f"quarantine/{feed.name}", ["response_id"]).insert_absent(rejected)
 
 
-def _load(feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, store: Callable[[DataFrame], None]) -> DataFrame:
-    """Parse a feed once and write its rows, quarantine and report. Returns the stored report."""
-    report = warehouse.table(f"reports/{feed.name}", loads.SPOT_TASK)
+def _load(
+    feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, store: Callable[[DataFrame], None]
+) -> LoadSummary:
+    """Parse a feed once and write its rows, its quarantine and its report per run and spot."""
     with cached(derive(feed.judge(responses), body="IF(error IS NULL, NULL, body)")) as judged:
-        run_together(
-            warehouse.spark,
-            lambda: store(judged),
-            lambda: quarantine_rejected(feed, judged, warehouse),
-            lambda: report.merge(loads.spot_outcomes(loads.verdicts(judged))),
+
+        def report() -> LoadSummary:
+            outcomes = checkpoint(loads.spot_outcomes(loads.verdicts(judged)))
+            warehouse.table(f"reports/{feed.name}", loads.SPOT_TASK).merge(outcomes)
+            totals = outcomes.selectExpr("coalesce(sum(rows_loaded), 0)", "count(*)", "count_if(failed)")
+            return LoadSummary(*totals.first())
+
+        summary, *_ = run_together(
+            warehouse.spark, report, lambda: store(judged), lambda: quarantine_rejected(feed, judged, warehouse)
         )
-    logger.info("Loaded the %s feed; its report is %s", feed.name, report.path)
-    return report.read()
+    logger.log(logging.WARNING if summary.failed_spots else logging.INFO, "%s: %s", feed.name, summary)
+    return summary
 
 
-def load_daily_feed(feed: SeriesFeed, responses: DataFrame, raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Load one of the daily feeds and return its report, with a row per run and spot."""
+def load_daily_feed(feed: SeriesFeed, responses: DataFrame, raw: RawTables, warehouse: Warehouse) -> LoadSummary:
     return _load(feed, responses, warehouse, lambda judged: upsert_accepted(feed, judged, raw, warehouse))
 
 
@@ -127,6 +143,6 @@ def response_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Store all rejected responses of the daily feeds, and say for each if a retry made up for it."""
     verdicts = materialize(loads.daily_verdicts(RawTables(spark, data_dir).read(API_RESPONSES)))
     recoveries = loads.spot_outcomes(verdicts).selectExpr(*loads.SPOT_TASK, "NOT failed AS recovered")
-    rejected = loads.rejections(verdicts).join(recoveries, list(loads.SPOT_TASK))
+    rejected = join_lookup(loads.rejections(verdicts), recoveries, loads.SPOT_TASK)
     stored = Warehouse(spark, warehouse_dir).table("quarantine/daily_feeds").replace(rejected)
     return stored.select("response_id", "feed", "run_date", "spot_id", "attempt", "reason", "recovered")

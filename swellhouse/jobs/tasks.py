@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
 
 import pyarrow as pa
 
@@ -24,10 +23,6 @@ class TaskResult:
     detail: str
     crash: Exception | None = None
 
-    @classmethod
-    def of(cls, succeeded: bool, detail: str) -> Self:
-        return cls(SUCCESS if succeeded else FAILED, detail)
-
     def __str__(self) -> str:
         return f"{self.status} ({self.detail})"
 

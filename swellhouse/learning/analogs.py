@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.functions.times import hour_start
-from swellhouse.operators.keyed import top_rows
-from swellhouse.operators.neighbours import PointIndex, z_order
+from swellhouse.operators.vectors import nearest_vectors
 from swellhouse.plans.conditions import spot_hours
 from swellhouse.plans.history import past_hours
 from swellhouse.sources.raw import RawTables
@@ -15,27 +14,33 @@ SYNOPTIC_HOURS = (0, 6, 12, 18)
 # The difference in each measure that counts as one unit of distance.
 MEASURE_UNITS = {"swell_height_m": 0.5, "swell_period_s": 2.0, "wind_speed_kmh": 10.0}
 
-AXES = tuple(f"{measure}_{hour}" for measure in MEASURE_UNITS for hour in SYNOPTIC_HOURS)
-
 
 def day_vectors(hours: DataFrame) -> DataFrame:
-    """The scaled measures of each spot and UTC `day` that has them at all synoptic hours."""
+    """The scaled measures as a `vector`, for each spot and UTC day that has them at all synoptic hours."""
     moment = F.col("observation_time")
-    values = (
-        F.expr(f"max({measure} / {unit}D) FILTER (WHERE hour(observation_time) = {hour}) AS {measure}_{hour}")
+    values = ", ".join(
+        f"max({measure} / {unit}D) FILTER (WHERE hour = {hour})"
         for measure, unit in MEASURE_UNITS.items()
         for hour in SYNOPTIC_HOURS
     )
-    synoptic = hours.where(F.hour(moment).isin(*SYNOPTIC_HOURS) & (moment == hour_start(moment)))
-    return synoptic.groupBy("spot_id", moment.cast("date").alias("day")).agg(*values).dropna()
+    return (
+        hours.withColumn("hour", F.hour(moment))
+        .where(F.col("hour").isin(*SYNOPTIC_HOURS) & (moment == hour_start(moment)))
+        .groupBy("spot_id", moment.cast("date").alias("day"))
+        .agg(F.expr(f"array_compact(array({values})) AS vector"))
+        .where(F.size("vector") == len(MEASURE_UNITS) * len(SYNOPTIC_HOURS))
+        .selectExpr("struct(spot_id, day) AS id", "vector")
+    )
 
 
 def analog_days(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each forecast day, the past days with the most similar swell and wind, nearest first."""
     raw = RawTables(spark, data_dir)
-    means = [f"({' + '.join(f'{measure}_{hour}' for hour in SYNOPTIC_HOURS)}) / 128" for measure in MEASURE_UNITS]
-    index = PointIndex(day_vectors(past_hours(raw)), AXES, [z_order(*means)], tag="struct(spot_id, day)")
-    candidates = index.nearest_candidates(day_vectors(spot_hours(raw)), ["spot_id", "day"], count)
-    return top_rows(candidates, ["spot_id", "day"], ["distance", "tag"], count, "analog_rank").selectExpr(
-        "spot_id", "day AS forecast_date", "analog_rank", "tag.spot_id AS analog_spot_id", "tag.day AS analog_date", "distance"
+    return nearest_vectors(day_vectors(spot_hours(raw)), day_vectors(past_hours(raw)), count).selectExpr(
+        "id.spot_id",
+        "id.day AS forecast_date",
+        "rank AS analog_rank",
+        "neighbour.spot_id AS analog_spot_id",
+        "neighbour.day AS analog_date",
+        "distance",
     )

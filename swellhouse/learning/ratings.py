@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive, union_all
+from swellhouse.operators.frames import derive, join_lookup, union_all
 from swellhouse.operators.ranking import value_counts
 from swellhouse.plans.contests import scored_entries
 from swellhouse.sources.raw import RawTables
@@ -45,7 +45,7 @@ def _separated_exposure(rated: DataFrame, weakest: float, strongest: float) -> D
     terms = derive(rated, term=f"explode(sequence({first}, {last}))")
     terms = derive(derive(terms, rate=f"exp(term * {_STEP}D)"), factor="exp(-rate * strength)")
     fields = terms.groupBy("heat", "term").agg(F.sum("factor").alias("field"))
-    return terms.join(fields, ["heat", "term"]).selectExpr(
+    return join_lookup(terms, fields, ["heat", "term"]).selectExpr(
         *_TOTALS, "strength", f"{_STEP}D * rate * factor * (field - factor) AS exposure"
     )
 
@@ -60,17 +60,17 @@ def rate_surfers(entries: DataFrame, updates: int = UPDATES) -> DataFrame:
     entries = checkpoint(entries.select("heat", "surfer_id", "heat_score"))
     sizes = entries.groupBy("heat").agg(F.count("*").alias("size")).where("size > 1")
     places = value_counts(entries, ["heat"], ["heat_score"])
-    entries = materialize(entries.join(places, ["heat", "heat_score"]).join(sizes, "heat"))
+    entries = materialize(join_lookup(join_lookup(entries, places, ["heat", "heat_score"]), sizes, ["heat"]))
     surfers = entries.groupBy("surfer_id").agg(
         F.expr("sum(size - 1) AS duels"), F.expr("sum(rows_before + (ties - 1) / 2) AS points"), F.expr("1D AS strength")
     )
     listed, crowded = entries.where(f"size <= {MAX_LISTED_HEAT}"), entries.where(f"size > {MAX_LISTED_HEAT}")
     has_crowds = not crowded.isEmpty()
     for update in range(1, updates + 1):
-        exposures = [_listed_exposure(listed.join(surfers, "surfer_id"))]
+        exposures = [_listed_exposure(join_lookup(listed, surfers, ["surfer_id"]))]
         if has_crowds:
             extremes = surfers.agg(F.min("strength"), F.max("strength")).first()
-            exposures.append(_separated_exposure(crowded.join(surfers, "surfer_id"), *extremes))
+            exposures.append(_separated_exposure(join_lookup(crowded, surfers, ["surfer_id"]), *extremes))
         surfers = _updated(union_all(exposures))
         if has_crowds or update % _UPDATES_PER_WRITE == 0:
             surfers = materialize(surfers)

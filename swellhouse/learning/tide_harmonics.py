@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from swellhouse.functions.times import EPOCH, hour_start, instant, seconds_between
 from swellhouse.operators.frames import derive, derive_once
+from swellhouse.plans.tides import hourly_levels
 from swellhouse.sources.raw import RawTables
-from swellhouse.sources.schemas import TIDE_LEVELS
+from swellhouse.sources.schemas import STATION_HOUR, TIDE_LEVELS
+from swellhouse.storage.scratch import checkpoint
 
 # The periods in hours of the principal lunar and solar semidiurnal and the two main diurnal tides.
 CONSTITUENTS = {"m2": 12.4206012, "s2": 12.0, "k1": 23.9344696, "o1": 25.8193417}
@@ -80,3 +82,17 @@ def tide_harmonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"hypot(fit.{name}_cos, fit.{name}_sin) AS {name}_amplitude" for name in CONSTITUENTS),
         "residual_rms",
     )
+
+
+def tide_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted levels for the hours between a station's first and last that have no level of their own."""
+    levels = RawTables(spark, data_dir).current(TIDE_LEVELS)
+    known = hourly_levels(levels).where("water_level_m IS NOT NULL").select(*STATION_HOUR)
+    spans = known.groupBy("tide_station_id").agg(
+        F.min("observation_time").alias("first"), F.max("observation_time").alias("last")
+    )
+    days = derive(spans, day="explode(sequence(first, last, INTERVAL 24 HOURS))")
+    hours = derive(days, observation_time="explode(sequence(day, least(day + INTERVAL 23 HOURS, last), INTERVAL 1 HOUR))")
+    gaps = hours.join(known, list(STATION_HOUR), "left_anti")
+    fits = checkpoint(fit_constituents(levels).where("residual_rms IS NOT NULL"))
+    return with_fitted_level(gaps.join(fits, "tide_station_id")).select(*STATION_HOUR, "fitted_level_m", "residual_rms")

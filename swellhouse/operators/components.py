@@ -8,6 +8,7 @@ neighbours are only ever aggregated, never collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swellhouse.operators.frames import join_lookup
 from swellhouse.storage.scratch import materialize
 
 
@@ -32,12 +33,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _skip_ahead(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that node's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "component")
-    return links.join(onward, "component", "left").selectExpr("node", "coalesce(least, component) AS component")
+    skipping = join_lookup(links, onward, ["component"], "left")
+    return skipping.selectExpr("node", "coalesce(least, component) AS component")
 
 
 def _tie_smaller_neighbours(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbours, to the least of them."""
-    return links.join(_least_neighbours(links), "node").selectExpr(
+    return join_lookup(links, _least_neighbours(links), ["node"]).selectExpr(
         "IF(component = least, node, component) AS node", "least AS component"
     )
 

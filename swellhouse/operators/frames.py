@@ -1,6 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -31,6 +31,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, in which a key may be hot, to a computed table with one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its key and would skip that shuffle, so its key is renewed
+    here. The lookup is still broadcast whenever its measured size allows.
+    """
+    return rows.join(derive_once(lookup, **{key[0]: key[0]}), list(key), how)
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Share documents that are slow to parse among all cores, if they come from too few files.
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive
+from swellhouse.operators.frames import derive, join_lookup
 from swellhouse.operators.ranking import with_position
 from swellhouse.storage.scratch import checkpoint
 
@@ -66,12 +66,10 @@ class PointIndex:
 
     def _parents(self, boxes: DataFrame) -> DataFrame:
         bounds = [f"{edge}({edge}_{axis}) AS {edge}_{axis}" for axis in self.axes for edge in ("min", "max")]
-        return (
-            boxes.groupBy(F.expr(f"id DIV {FANOUT} AS parent"))
-            .agg(*map(F.expr, ["sum(points) AS points", "max(tag) AS tag", *bounds]),
-                 F.collect_list(F.struct(*boxes.columns)).alias("_children"))
-            .withColumnRenamed("parent", "id")
-        )
+        summary = map(F.expr, ["sum(points) AS points", "max(tag) AS tag", *bounds])
+        children = F.collect_list(F.struct(*boxes.columns)).alias("_children")
+        families = boxes.groupBy(F.expr(f"id DIV {FANOUT} AS parent")).agg(*summary, children)
+        return families.withColumnRenamed("parent", "id")
 
     def least_distance(self, axes: Sequence[str] = ()) -> str:
         """SQL for the distance from a query to the near side of a box."""
@@ -120,7 +118,7 @@ class PointIndex:
     def members(self, boxes: DataFrame) -> DataFrame:
         """Rows with a `box_id`, each joined to all points of that box."""
         ancestors = ", ".join(f"box_id DIV {FANOUT**height}" for height in range(self._depth))
-        return derive(self.points, box_id=f"explode(array({ancestors}))").join(boxes, "box_id")
+        return join_lookup(derive(self.points, box_id=f"explode(array({ancestors}))"), boxes, ["box_id"])
 
     def _top_boxes(self, queries: DataFrame) -> DataFrame:
         root = self._levels[0].select("_children").scalar()

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swellhouse.functions.columns import Expression, as_column
+from swellhouse.operators.frames import join_lookup
 from swellhouse.operators.series import Series, TotalBefore, largest_group
 from swellhouse.storage.scratch import checkpoint
 
@@ -26,7 +28,7 @@ def with_ranks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     ranks = value_counts(rows, key, order).selectExpr(
         *key, *order, "rows_before + 1 AS rank", "values_before + 1 AS dense_rank"
     )
-    return rows.join(ranks, [*key, *order])
+    return join_lookup(rows, ranks, [*key, *order])
 
 
 def exact_quantiles(
@@ -48,17 +50,18 @@ def exact_quantiles(
         return F.expr(f"{low} + ({position} - floor({position})) * ({high} - {low}) AS {name}")
 
     return (
-        counts.join(totals, list(key))
+        join_lookup(counts, totals, key)
         .groupBy(*key, "value_count")
         .agg(*(quantile(name, share) for name, share in quantiles.items()))
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+def with_position(rows: DataFrame, order: Sequence[Expression]) -> tuple[DataFrame, int]:
     """Rows numbered from 0 in `order` as `position`, and their count. Ties come in any order."""
+    keys = {f"_key_{number}": as_column(key) for number, key in enumerate(order)}
     ordered = checkpoint(
-        checkpoint(rows)
-        .orderBy(*order)
+        checkpoint(rows.withColumns(keys))
+        .orderBy(*keys)
         .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     parts = ordered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swellhouse.functions.angles import vector_bearing
 from swellhouse.functions.times import hour_start, parse_iso_time, seconds_between
 from swellhouse.operators.asof import asof_join
-from swellhouse.operators.frames import derive, derive_once, union_all
+from swellhouse.operators.frames import derive, derive_once, join_lookup, union_all
 from swellhouse.operators.series import Series, largest_group
 from swellhouse.operators.stretches import with_trailing_totals
 from swellhouse.plans import staging
@@ -184,7 +184,7 @@ def wave_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of all wave height forecasts ever loaded against the buoys, per spot and lead time."""
     raw = RawTables(spark, data_dir)
     forecasts = issued_sea_forecasts(raw).where("wave_height >= 0 AND ingested_at <= observation_time")
-    errors = forecasts.join(observed_hours(raw), list(SPOT_HOUR)).selectExpr(
+    errors = join_lookup(forecasts, observed_hours(raw), SPOT_HOUR).selectExpr(
         "spot_id",
         "extract(DAY FROM observation_time - ingested_at) AS lead_days",
         "wave_height - observed_height_m AS error",

@@ -7,6 +7,7 @@ measured size allows it, and beyond that splits hot spots in the shuffle.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellhouse.operators.frames import join_lookup
 from swellhouse.operators.series import Series, distinct_values
 from swellhouse.plans import staging, tides
 from swellhouse.plans.daylight import LIGHT_COLUMNS, local_days, with_light
@@ -54,7 +55,7 @@ def profiled_spots(raw: RawTables) -> DataFrame:
 
 def with_spot(hours: DataFrame, raw: RawTables) -> DataFrame:
     """Keep the hours of profiled spots and add the spot's columns."""
-    return hours.join(profiled_spots(raw), "spot_id")
+    return join_lookup(hours, profiled_spots(raw), ["spot_id"])
 
 
 def spot_hours(raw: RawTables) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive
+from swellhouse.operators.frames import derive, join_lookup
 from swellhouse.operators.keyed import latest_row, one_copy
 from swellhouse.operators.ranking import with_ranks
 from swellhouse.sources.contest_pages import judge_pages, page_records
@@ -33,7 +33,7 @@ RESULT_VERSION = ("fetched_at", *RECORD_ID)
 def judge_event_pages(raw: RawTables) -> DataFrame:
     """Judged pages with the `spot_id` of their spot name; an unknown name is an error."""
     spot_ids = raw.read(SURF_SPOTS).groupBy("spot_name").agg(F.min("spot_id").alias("spot_id"))
-    pages = judge_pages(raw.read(CONTEST_PAGES)).join(spot_ids, "spot_name", "left")
+    pages = join_lookup(judge_pages(raw.read(CONTEST_PAGES)), spot_ids, ["spot_name"], "left")
     return derive(pages, error="IF(spot_id IS NULL, 'the spot is unknown', error)")
 
 
@@ -74,7 +74,7 @@ def surfer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = checkpoint(scored_entries(RawTables(spark, data_dir)))
     heats = entries.groupBy("heat").agg(F.count("*").alias("surfers"), F.max("heat_score").alias("top_score"))
     totals = (
-        entries.join(heats, "heat")
+        join_lookup(entries, heats, ["heat"])
         .groupBy("tour", "surfer_id")
         .agg(
             F.expr("count(DISTINCT heat.event_id) AS event_count"),

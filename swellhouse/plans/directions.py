@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swellhouse.functions.angles import angle_between, arc_centre, bearing, clockwise_turn
 from swellhouse.operators.asof import asof_join
-from swellhouse.operators.frames import derive
+from swellhouse.operators.frames import derive, join_lookup
 from swellhouse.operators.series import Series
 
 DIRECTION_TYPES = ("SWELL", "WIND")
@@ -75,15 +75,14 @@ def preferred_arcs(windows: DataFrame) -> DataFrame:
         .groupBy(*_SPOT_TYPE)
         .agg(bearing("max(direction_min_deg)").alias("start"), bearing("max(direction_max_deg)").alias("end"))
     )
-    secondaries = edged.where("preference_level = 'SECONDARY'").select(
-        *_SPOT_TYPE, bearing("direction_min_deg").alias("opens"), bearing("direction_max_deg").alias("closes")
-    )
-    own_span = clockwise_turn("opens", "closes")
+    opens, closes = bearing("direction_min_deg"), bearing("direction_max_deg")
+    secondary_span = F.when(F.expr("preference_level = 'SECONDARY'"), clockwise_turn(opens, closes))
+    leads_in = closes == F.col("start")
     flanks = derive(
-        primaries.join(secondaries, _SPOT_TYPE, "left"),
+        join_lookup(edged, primaries, _SPOT_TYPE),
         span=clockwise_turn("start", "end"),
-        before=F.when(F.expr("closes = start"), own_span),
-        after=F.when(F.expr("closes <> start AND opens = end"), own_span),
+        before=F.when(leads_in, secondary_span),
+        after=F.when(~leads_in & (opens == F.col("end")), secondary_span),
     )
     fields = {
         **{name: f"max({name})" for name in ("start", "end", "span")},
@@ -124,7 +123,7 @@ def direction_score(direction: str, arcs: str) -> Column:
 def with_direction_scores(hours: DataFrame, windows: DataFrame) -> DataFrame:
     """Add `swell_direction_score` and `wind_direction_score`."""
     return derive(
-        hours.join(preferred_arcs(windows), "spot_id", "left"),
+        join_lookup(hours, preferred_arcs(windows), ["spot_id"], "left"),
         swell_direction_score=direction_score("swell_direction_deg", "swell_arcs"),
         wind_direction_score=direction_score("wind_direction_deg", "wind_arcs"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swellhouse.functions.geo import AXES, cartesian_km, chord_km, great_circle_km
 from swellhouse.operators.components import connected_components
-from swellhouse.operators.frames import derive, union_all
+from swellhouse.operators.frames import derive, join_lookup, union_all
 from swellhouse.operators.keyed import top_rows
 from swellhouse.operators.neighbours import Match, PointIndex, z_order
 from swellhouse.plans import staging
@@ -80,7 +80,7 @@ def group_swell_days(swell_days: DataFrame, radius_km: float) -> DataFrame:
         F.count("*").alias("system_size"),
         F.max("peak_m").alias("system_peak_m"),
     )
-    return members.join(systems, "system").selectExpr(
+    return join_lookup(members, systems, ["system"]).selectExpr(
         "spot_id",
         "swell_date",
         "origin.swell_date AS system_date",

@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
 TUNING_DEFAULTS = {
     # Load logs compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Split a hot join partition even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and all scoring curves in one would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keys are never null, so inferred filters remove nothing, yet they slow planning of wide rows.

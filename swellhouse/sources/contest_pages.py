@@ -1,11 +1,13 @@
 """Reading heat records out of fetched contest pages.
 
-Telling which element lies inside which needs a real HTML parser, so that step alone runs in Python,
+Telling which element lies inside which needs a stack of open tags, so that step alone runs in Python,
 page by page in Arrow batches. It hands back raw texts; all cleaning is done in Spark.
 """
 
+import re
 import sys
-from html.parser import HTMLParser
+from functools import cache
+from html import unescape
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -32,72 +34,70 @@ TEXT_CLASSES = {
 # The HTML elements that never have an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_TOKEN = re.compile(
+    r"""(?: <!--.*?(?:-->|\Z)                                           # a comment,
+          | <(script|style)\b.*?(?:</\1\s*>|\Z)                         # code,
+          | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>  # or a tag,
+        )? (<(?![a-z/!])[^<]*|[^<]*)                                    # and the text after it
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
 _ATHLETE_FIELDS = ("round_id", "heat_number", "athlete_id", "country", *TEXT_CLASSES.values())
 _MARKUP_TYPE = f"round_links ARRAY<STRING>, athletes ARRAY<STRUCT<{typed(_ATHLETE_FIELDS, 'STRING')}>>"
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-class _ResultsPage(HTMLParser):
-    """Collects a page's round links and the athletes of its heats.
-
-    Every open element has a scope: the round, heat and athlete that it lies in, and the athlete's
-    fields that its text belongs to.
-    """
-
-    def __init__(self):
-        super().__init__()
-        self.round_links = []
-        self.athletes = []
-        self._open = [(None, {"fills": ()})]
-
-    def handle_starttag(self, tag, attrs):
-        attributes = dict(attrs)
-        if tag == "a" and attributes.get("data-gtm-event"):
-            self.round_links.append(attributes["data-gtm-event"])
-        scope = self._open[-1][1]
-        for name in (attributes.get("class") or "").split():
-            scope = self._enter(name, attributes, scope)
-        if tag not in VOID_TAGS:
-            self._open.append((tag, scope))
-
-    def _enter(self, class_name, attributes, scope):
-        athlete = scope.get("athlete")
-        if class_name == ROUND_CLASS:
-            return {**scope, "round_id": attributes.get("data-round-id")}
-        if class_name == HEAT_CLASS:
-            heat = {"round_id": scope.get("round_id"), "heat_number": attributes.get("data-heat-number")}
-            return {**scope, "heat": heat}
-        if class_name == ATHLETE_CLASS and "heat" in scope:
-            self.athletes.append({**scope["heat"], "athlete_id": attributes.get("data-athlete-id")})
-            return {**scope, "athlete": self.athletes[-1]}
-        if athlete and class_name == FLAG_CLASS:
-            athlete.setdefault("country", attributes.get("title"))
-        elif athlete and (field := TEXT_CLASSES.get(class_name)) and field not in athlete:
-            athlete[field] = ""
-            return {**scope, "fills": (*scope["fills"], (athlete, field))}
-        return scope
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                del self._open[depth:]
-                return
-
-    def handle_data(self, data):
-        for athlete, field in self._open[-1][1]["fills"]:
-            athlete[field] += data
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
+
+
+def _enter(class_name: str, attributes: dict[str, str], scope: dict, athletes: list[dict]) -> dict:
+    """The scope inside an element: its round, heat and athlete, and the fields that its text fills."""
+    athlete = scope.get("athlete")
+    if class_name == ROUND_CLASS:
+        return {**scope, "round_id": attributes.get("data-round-id")}
+    if class_name == HEAT_CLASS:
+        return {**scope, "heat": {"round_id": scope.get("round_id"), "heat_number": attributes.get("data-heat-number")}}
+    if class_name == ATHLETE_CLASS and "heat" in scope:
+        athletes.append({**scope["heat"], "athlete_id": attributes.get("data-athlete-id")})
+        return {**scope, "athlete": athletes[-1]}
+    if athlete and class_name == FLAG_CLASS:
+        athlete.setdefault("country", attributes.get("title"))
+    elif athlete and (field := TEXT_CLASSES.get(class_name)) and field not in athlete:
+        athlete[field] = ""
+        return {**scope, "fills": (*scope["fills"], (athlete, field))}
+    return scope
 
 
 def _read_markup(html: str | None) -> dict:
-    page = _ResultsPage()
-    page.feed(html or "")
-    page.close()
-    athletes = [
+    """A page's round links and the named athletes of its heats, all as raw texts."""
+    round_links, athletes = [], []
+    open_tags, scopes, attributes_of = [], [{"fills": ()}], cache(_attributes)
+    for _, slash, tag, inside, text in _TOKEN.findall(html or ""):
+        tag = tag.lower()
+        if slash and tag in open_tags:
+            while open_tags.pop() != tag:
+                scopes.pop()
+            scopes.pop()
+        elif tag and not slash:
+            attributes, scope = attributes_of(inside), scopes[-1]
+            if tag == "a" and "data-gtm-event" in attributes:
+                round_links.append(attributes["data-gtm-event"])
+            for class_name in attributes.get("class", "").split():
+                scope = _enter(class_name, attributes, scope, athletes)
+            if tag not in VOID_TAGS and not inside.endswith("/"):
+                open_tags.append(tag)
+                scopes.append(scope)
+        for athlete, field in scopes[-1]["fills"]:
+            athlete[field] += unescape(text)
+    named = [
         {field: text.strip() if field in TEXT_CLASSES.values() else text for field, text in athlete.items()}
-        for athlete in page.athletes
+        for athlete in athletes
         if "name" in athlete
     ]
-    return {"round_links": page.round_links, "athletes": athletes}
+    return {"round_links": round_links, "athletes": named}
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:

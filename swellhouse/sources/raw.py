@@ -1,6 +1,7 @@
 """Access to the raw tables that all models start from."""
 
 from collections.abc import Mapping
+from copy import copy
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from swellhouse.operators.keyed import latest_row
 from swellhouse.session import apply_tuning_defaults
 from swellhouse.sources.schemas import LOAD_ORDER, Table
+from swellhouse.sources.seeds import read_seed_folder
+from swellhouse.storage.files import Folder
 
 
 class RawTables:
     """The raw tables under `data_dir`, each a Parquet file or folder called `<name>.parquet`.
 
-    A table in `replaced` is taken from there instead, and must hold each key once. That is how
-    jobs run the models on freshly merged tables, or on just the spots that a batch touched.
+    If `data_dir` has a folder `seeds`, the hand-kept tables come from the CSV files in it instead.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, replaced: Mapping[Table, DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str):
         apply_tuning_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._replaced = dict(replaced or {})
+        has_seeds = Folder(spark, self.data_dir).has("seeds")
+        self._replaced = read_seed_folder(spark, f"{self.data_dir}/seeds") if has_seeds else {}
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Self:
-        return type(self)(self.spark, self.data_dir, {**self._replaced, **tables})
+        """The same tables, with some taken from the given frames, which must hold each key once.
+
+        That is how jobs run the models on freshly merged tables, or on just some of the spots.
+        """
+        other = copy(self)
+        other._replaced = {**self._replaced, **tables}
+        return other
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table, with its declared schema."""

@@ -1,7 +1,9 @@
 """The hand-kept spot files: CSV with a header, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swellhouse.sources import schemas
 from swellhouse.sources.schemas import Table
 
 # An empty field is null and "" is an empty text. Padding, quotes and line breaks are kept.
@@ -23,3 +25,20 @@ def write_seed(rows: DataFrame, path: str) -> None:
 def read_seed(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read a CSV file or folder. A wrong header or a malformed line is an error."""
     return spark.read.schema(table.schema).options(**_DIALECT, **_STRICT_READING).csv(path)
+
+
+def read_seed_folder(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+    """The three hand-kept tables, from four files called `<name>.csv`.
+
+    A spot's profile is its line of characteristics plus its line of scoring parameters, if any.
+    """
+
+    def read(table: Table) -> DataFrame:
+        return read_seed(spark, table, f"{folder}/{table.name}.csv")
+
+    scoring = read(schemas.SPOT_SCORING).select("spot_id", F.struct(*schemas.SCORING_PARAMETERS).alias("scoring"))
+    return {
+        schemas.SURF_SPOTS: read(schemas.SURF_SPOTS),
+        schemas.SPOT_PROFILES: read(schemas.SPOT_CHARACTERISTICS).join(scoring, "spot_id", "left"),
+        schemas.DIRECTION_WINDOWS: read(schemas.DIRECTION_WINDOWS),
+    }

@@ -67,6 +67,10 @@ class StoredTable:
         changed = latest_row(changes, commit.key, ["_commit"]).where("NOT _deleted")
         return union_all([untouched, changed]).select(*schema.names)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in `keys`."""
+        return self.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return the stored copy."""
         folder = self._write(rows, self.partition_by)
@@ -95,8 +99,7 @@ class StoredTable:
         if not self.exists():
             self.replace(latest_row(rows, self.key, version))
             return
-        rivals = self.read().join(rows, self.key, "left_semi")
-        contest = union_all([derive(rows, _stored="false"), derive(rivals, _stored="true")])
+        contest = union_all([derive(rows, _stored="false"), derive(self.read_keys(rows), _stored="true")])
         winners = latest_row(contest, self.key, [*version, "_stored"])
         self.merge(winners.where("NOT _stored").drop("_stored"))
 

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from swellhouse.operators.series import MAX_SERIES_ROWS_SETTING
 from swellhouse.session import build_session
+from tests.settings import EVERY_SERIES_IN_RANGES, configured
 
 
 @pytest.fixture(scope="session")
@@ -32,10 +32,8 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(params=["whole", "in ranges"])
+@pytest.fixture(params=[{}, EVERY_SERIES_IN_RANGES], ids=["whole", "in ranges"])
 def either_scan(request, spark):
     """Runs a test twice: with every series in one task, and with every series cut into ranges."""
-    if request.param == "in ranges":
-        spark.conf.set(MAX_SERIES_ROWS_SETTING, "0")
-    yield
-    spark.conf.unset(MAX_SERIES_ROWS_SETTING)
+    with configured(spark, request.param):
+        yield

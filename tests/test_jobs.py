@@ -14,7 +14,8 @@ from swellhouse.jobs.incremental import incremental_fact_refresh
 from swellhouse.jobs.observations import ingest_buoy_readings
 from swellhouse.jobs.tasks import task_log
 from swellhouse.plans.calibration import historical_score_backtest
-from swellhouse.sources.feeds import FORECAST
+from swellhouse.plans.serving import spot_day
+from swellhouse.sources.feeds import FORECAST, MARINE_HISTORY
 from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, connect, stated_result
 from tests.rows import at, response, tuples, write_tables
@@ -117,7 +118,7 @@ def test_responses_beat_the_log_and_late_ones_only_fill_gaps(spark, tmp_path, wa
 
 def test_a_backfill_never_updates_an_hour(spark, tmp_path, warehouse):
     def archive(height, *hours):
-        arrays = dict.fromkeys(responses.feeds.MARINE_HISTORY.variables, [height] * len(hours))
+        arrays = dict.fromkeys(MARINE_HISTORY.variables, [height] * len(hours))
         return {"hourly": {"time": [at(hour).isoformat() for hour in hours], **arrays}}
 
     for run, body in enumerate([archive(None, 0), archive(2, 0, 1)]):
@@ -145,10 +146,13 @@ def test_serving_reads_the_published_facts_and_orders_them(spark, data_root, tmp
 
     marts.serving_hours(spark, str(data_root / "sf0.001"), warehouse.root)
     published = commits()
-    served = marts.serving_hours(spark, write_tables(tmp_path / "empty"), warehouse.root).collect()
+    table = marts.serving_hours(spark, write_tables(tmp_path / "empty"), warehouse.root)
+    served = table.collect()
     order = [(row.spot_name, row.observation_time, row.spot_id) for row in served]
     assert order and order == sorted(order)
     assert commits() == published
+    page = (served[0].spot_name, served[0].local_date)
+    assert spot_day(table, *page).collect() == [row for row in served if (row.spot_name, row.local_date) == page]
 
 
 def test_the_backtest_scores_history_as_forecasts_are_scored(spark, data_dir):

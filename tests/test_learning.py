@@ -107,6 +107,21 @@ def test_samples_in_step_with_a_constituent_give_no_fit(spark, tmp_path):
     assert tuples(fits) == [("net/1", 300, *[None] * 6)]
 
 
+def test_gaps_are_filled_with_the_withheld_levels(spark, tmp_path):
+    def level(hour):
+        return 2 + 1.2 * math.cos(2 * math.pi * hour / 12.4206012 - 1) + 0.3 * math.sin(2 * math.pi * hour / 23.9344696)
+
+    withheld, unknown = range(100, 130), 7
+    levels = [
+        {"observation_time": at(hour), "water_level_m": None if hour == unknown else level(hour)}
+        for hour in range(400)
+        if hour not in withheld
+    ]
+    estimates = tide_harmonics.tide_gap_estimates(spark, write_tables(tmp_path, tide_levels=levels))
+    expected = [(at(hour), pytest.approx(level(hour))) for hour in (unknown, *withheld)]
+    assert tuples(estimates, "observation_time", "fitted_level_m") == expected
+
+
 def test_buoy_quantiles_are_near_their_ranks(spark, data_dir):
     trusted = stated(data_dir, "ingest_buoy_readings").query("value_qc in (1, 2)").dropna(subset="value")
     groups = {key: np.sort(rows.value) for key, rows in trusted.groupby(["spot_id", "variable"])}

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from swellhouse.operators.asof import asof_join
 from swellhouse.operators.components import connected_components
+from swellhouse.operators.frames import join_lookup
 from swellhouse.operators.intervals import overlapping_pairs
 from swellhouse.operators.keyed import latest_row
 from swellhouse.operators.neighbours import PointIndex, z_order
 from swellhouse.operators.ranking import exact_quantiles, with_position, with_ranks
 from swellhouse.operators.series import Greatest, Next, Previous, Series, TotalAfter, TotalBefore
 from swellhouse.operators.stretches import unbroken_periods, with_trailing_totals
+from swellhouse.operators.vectors import nearest_vectors
 from tests.rows import at, frame, tuples
+from tests.settings import configured
 
 
 @pytest.fixture
@@ -172,3 +175,33 @@ def test_nearest_candidates_hold_the_true_neighbours(crowded_plane):
     for number, point in enumerate(points):
         assert distances[number][:5] == pytest.approx(sorted(math.dist(point, other) for other in points)[:5])
     assert sum(map(len, distances.values())) < len(points) ** 2 / 5
+
+
+@pytest.mark.parametrize("point_count", [0, 3, 1500])
+def test_nearest_vectors_are_exact_across_cells(spark, point_count):
+    generator = np.random.default_rng(point_count)
+    points, queries = generator.normal(size=(point_count, 6)), generator.normal(size=(2500, 6))
+    points[::3], queries[::2], queries[1] = 0.5, 0.4, -999
+
+    def table(vectors):
+        return frame(spark, "id INT, vector ARRAY<DOUBLE>", enumerate(vectors.tolist()))
+
+    found = tuples(nearest_vectors(table(queries), table(points), 5, cell_rows=8), "id", "rank", "neighbour", "distance")
+    distances = np.linalg.norm(queries[:, None] - points, axis=2)
+    assert [row[3] for row in found] == pytest.approx(np.sort(distances)[:, :5].ravel().tolist())
+    assert [row[3] for row in found] == pytest.approx([distances[query, point] for query, _, point, _ in found])
+    assert len({(query, point) for query, _, point, _ in found}) == len(found)
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with configured(spark, tiny_partitions):
+        rows = spark.range(0, 60_000, 1, 6).selectExpr("IF(id % 9 = 0, id, -1) AS k", "id")
+        joined = join_lookup(rows, rows.groupBy("k").count(), ["k"])
+        assert len(joined.collect()) == 60_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out

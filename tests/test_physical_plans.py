@@ -6,6 +6,7 @@ import pytest
 
 from swellhouse.plans import buoys, coverage, history, serving, staging, tides
 from swellhouse.quality import audits
+from tests.settings import configured
 
 
 @pytest.fixture
@@ -19,11 +20,8 @@ def plan_of(spark, data_dir, capsys):
         return capsys.readouterr().out
 
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield explain
 
 
 @pytest.mark.parametrize(

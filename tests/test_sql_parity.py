@@ -3,9 +3,9 @@
 import pytest
 
 from swellhouse import sql_definitions
-from swellhouse.operators.series import MAX_SERIES_ROWS_SETTING
 from swellhouse.registry import entry_points
 from tests.comparison import assert_same_rows, connect, stated_result
+from tests.settings import EVERY_SERIES_IN_RANGES, configured
 
 QUERIES = entry_points()
 
@@ -23,8 +23,5 @@ def test_query_matches_its_sql(spark, data_dir, name):
 )
 def test_cutting_series_into_ranges_changes_nothing(spark, data_root, name):
     data_dir = str(data_root / "sf0.001")
-    spark.conf.set(MAX_SERIES_ROWS_SETTING, "0")
-    try:
+    with configured(spark, EVERY_SERIES_IN_RANGES):
         assert_same_rows(QUERIES[name](spark, data_dir), stated_result(connect(data_dir), name))
-    finally:
-        spark.conf.unset(MAX_SERIES_ROWS_SETTING)

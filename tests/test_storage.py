@@ -4,7 +4,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from swellhouse.sources.schemas import SURF_SPOTS
+from swellhouse.sources.raw import RawTables
+from swellhouse.sources.schemas import DIRECTION_WINDOWS, SPOT_PROFILES, SURF_SPOTS
 from swellhouse.sources.seeds import read_seed, write_seed
 from swellhouse.storage import warehouse
 from swellhouse.storage.scratch import shared_folder
@@ -102,3 +103,19 @@ def test_seed_files_keep_awkward_texts(spark, tmp_path):
     spots = raw_frame(spark, SURF_SPOTS, [{"spot_id": n, "region": name, "latitude": n / 7} for n, name in enumerate(names)])
     write_seed(spots, str(tmp_path / "spots"))
     assert_same_rows(read_seed(spark, SURF_SPOTS, str(tmp_path / "spots")), spots)
+
+
+def test_a_seeds_folder_supplies_the_hand_kept_tables(spark, data_dir, tmp_path):
+    original = RawTables(spark, data_dir)
+    profiles = original.read(SPOT_PROFILES)
+    files = {
+        "surf_spots": original.read(SURF_SPOTS),
+        "spot_characteristics": profiles.drop("scoring"),
+        "spot_scoring": profiles.where("scoring IS NOT NULL").select("spot_id", "scoring.*"),
+        "direction_windows": original.read(DIRECTION_WINDOWS),
+    }
+    for name, rows in files.items():
+        write_seed(rows, str(tmp_path / "seeds" / f"{name}.csv"))
+    for table in (SURF_SPOTS, SPOT_PROFILES, DIRECTION_WINDOWS):
+        seeded = RawTables(spark, str(tmp_path)).read(table)
+        assert sorted(seeded.collect(), key=str) == sorted(original.read(table).collect(), key=str)
