@@ -16,7 +16,7 @@ from swellhouse.quality.checks import run_checks
 from swellhouse.quality.suite import checks_of
 from swellhouse.runs import DEFAULT_RUN_DATE
 from swellhouse.session import run_together
-from swellhouse.sources.feeds import CORE_FEEDS, DAILY_FEEDS, FORECAST, SeriesFeed
+from swellhouse.sources.feeds import CORE_FEEDS, FORECAST, SeriesFeed
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SPOT_DAY, TIDE_STATIONS
 from swellhouse.storage.warehouse import Warehouse

@@ -36,15 +36,11 @@ def touched_spots(raw: RawTables, arrivals: Mapping[Table, DataFrame]) -> DataFr
     return materialize(union_all(spots(table, rows) for table, rows in arrivals.items()).distinct())
 
 
-def days_of_spots(raw: RawTables, current: Mapping[Table, DataFrame], spots: DataFrame, as_of: date) -> DataFrame:
-    """The daily fact rows of some spots. Other spots' rows are dropped before any scoring."""
-    stations = raw.read(TIDE_STATIONS).join(spots, "spot_id", "left_semi").select("tide_station_id")
-
-    def own_rows(table: Table, rows: DataFrame) -> DataFrame:
-        owners = stations if table == TIDE_LEVELS else spots
-        return rows.join(owners, owners.columns, "left_semi")
-
-    return published_days(raw.replacing({table: own_rows(table, rows) for table, rows in current.items()}), as_of)
+def owners(raw: RawTables, log: Table, spots: DataFrame) -> DataFrame:
+    """What a log's rows for some spots are filed under: those spots, or for tide levels their stations."""
+    if log != TIDE_LEVELS:
+        return spots
+    return raw.read(TIDE_STATIONS).join(spots, "spot_id", "left_semi").select("tide_station_id")
 
 
 def day_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,9 +77,13 @@ def incremental_fact_refresh(
     def rescore() -> tuple[DataFrame, DataFrame]:
         parsed = run_together(spark, *(partial(materialize, feed.rows(feed.judge(responses))) for feed in CORE_FEEDS))
         arrivals = dict(zip(CORE_FEEDS.values(), parsed, strict=True))
-        merged = {log: merged_rows(log, [raw.read(log), rows]) for log, rows in arrivals.items()}
         spots = touched_spots(raw, arrivals)
-        return spots, materialize(days_of_spots(raw, merged, spots, as_of))
+
+        def merged(log: Table) -> DataFrame:
+            wanted = owners(raw, log, spots)
+            return merged_rows(log, [raw.read(log).join(wanted, wanted.columns, "left_semi"), arrivals[log]])
+
+        return spots, materialize(published_days(raw.replacing({log: merged(log) for log in arrivals}), as_of))
 
     old, (spots, new) = run_together(spark, stored_days, rescore)
     fact.replace_groups(spots, new)

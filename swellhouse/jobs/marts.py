@@ -30,10 +30,12 @@ LAYERS = {
 DIMENSIONS = ("spot_dimension", "direction_window_dimension")
 FORECAST_FACTS = ("hourly_fact", "daily_fact")
 
+# Hours are mostly read a day at a time, and the daily fact is also changed by key.
+_MART_OPTIONS = {"hourly_fact": {"partition_by": ["local_date"]}, "daily_fact": {"key": schemas.SPOT_DAY}}
+
 
 def mart(warehouse: Warehouse, name: str) -> StoredTable:
-    """A mart's table. Only the daily fact is also changed by key."""
-    return warehouse.table(f"marts/{name}", key=schemas.SPOT_DAY if name == "daily_fact" else ())
+    return warehouse.table(f"marts/{name}", **_MART_OPTIONS.get(name, {}))
 
 
 def publish(models: Catalog, warehouse: Warehouse, *names: str) -> None:
@@ -49,7 +51,7 @@ def _publish_and_check(models: Catalog, warehouse: Warehouse, name: str) -> Data
 
 
 def _through_seed_file(rows: DataFrame, seed: Table, warehouse: Warehouse) -> DataFrame:
-    """Land hand-kept rows as CSV, the form in which people review them, and read that copy."""
+    """Land hand-kept rows as CSV, the form in which people edit them, and read that copy."""
     path = f"{warehouse.root}/seeds/{seed.name}/{uuid.uuid4().hex}"
     write_seed(rows, path)
     return read_seed(warehouse.spark, seed, path)

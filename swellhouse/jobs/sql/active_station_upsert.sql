@@ -6,7 +6,8 @@ WITH saved AS (
     FROM station_choice AS choice LEFT JOIN active_tide_stations AS target USING (spot_id)
     WHERE choice.tide_station_id IS NOT NULL
     QUALIFY spot_id = min(spot_id) OVER (PARTITION BY choice.tide_station_id)
-        AND (choice.tide_station_id = replaced OR choice.tide_station_id NOT IN (SELECT tide_station_id FROM tide_stations))
+        AND (choice.tide_station_id = replaced
+            OR choice.tide_station_id NOT IN (SELECT tide_station_id FROM tide_stations))
 )
 SELECT * EXCLUDE (replaced) FROM saved
 UNION ALL BY NAME

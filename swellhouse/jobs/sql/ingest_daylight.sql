@@ -13,4 +13,5 @@ FROM (
     FROM daylight_days
 )
 QUALIFY row_number() OVER (
-    PARTITION BY spot_id, observation_date ORDER BY id IS NULL DESC, ingested_at DESC, coalesce(id, response_id) DESC) = 1
+    PARTITION BY spot_id, observation_date
+        ORDER BY id IS NULL DESC, ingested_at DESC, coalesce(id, response_id) DESC) = 1

@@ -16,4 +16,5 @@ FROM (
     FROM weather_hours
 )
 QUALIFY row_number() OVER (
-    PARTITION BY spot_id, observation_time ORDER BY id IS NULL DESC, ingested_at DESC, coalesce(id, response_id) DESC) = 1
+    PARTITION BY spot_id, observation_time
+        ORDER BY id IS NULL DESC, ingested_at DESC, coalesce(id, response_id) DESC) = 1

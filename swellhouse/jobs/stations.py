@@ -1,5 +1,6 @@
 """Keeping the tide station registry. Each job changes it in a single commit."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from swellhouse.sources.schemas import API_RESPONSES, SURF_SPOTS, TIDE_STATIONS
 from swellhouse.storage.scratch import checkpoint
 from swellhouse.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_CUT_OVER = datetime(2025, 4, 1)
 
 _SUMMARY = ("station_name", "distance_to_spot_km", "chart_datum")
@@ -76,17 +79,19 @@ def replace_tide_stations(
 ) -> DataFrame:
     """Replace withdrawn stations at `cut_over`, and return the whole registry.
 
-    Any overlap or second active station that involves a new station is stored for review. It can
+    Any overlap or second active station that involves a new station is stored and logged. It can
     only come from a retired row whose period was left open.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir)
     choices = _choices(raw.read(API_RESPONSES))
     switched = checkpoint(stations.switch_withdrawn_stations(_registry(raw, warehouse), choices, cut_over))
-    run_together(
+    _, conflicts = run_together(
         spark,
         lambda: raw_table(warehouse, TIDE_STATIONS).replace(switched.drop("action")),
         lambda: warehouse.table("reports/station_switch_conflicts").replace(_new_conflicts(switched)),
     )
+    if count := conflicts.count():
+        logger.warning("The new stations have %d conflicts; see reports/station_switch_conflicts", count)
     return switched.select(STATION_ID, "spot_id", *_SUMMARY, *_VALIDITY, "action")
 
 

@@ -76,7 +76,9 @@ def with_sea_states(hours: DataFrame, count: int) -> DataFrame:
     return assigned.select(*hours.columns, state.cast("int").alias("sea_state"))
 
 
-def sea_state_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 6) -> DataFrame:
+def sea_state_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 6
+) -> DataFrame:
     """Assign every plausible forecast hour to a typical sea state, and store the states' centres."""
     hours = (
         spot_hours(RawTables(spark, data_dir))
@@ -84,6 +86,8 @@ def sea_state_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str |
         .select(*SPOT_HOUR, *MEASURES)
     )
     states = with_sea_states(hours, count)
-    centres = states.groupBy("sea_state").agg(F.count("*").alias("hours"), *(F.avg(name).alias(name) for name in MEASURES))
+    centres = states.groupBy("sea_state").agg(
+        F.count("*").alias("hours"), *(F.avg(name).alias(name) for name in MEASURES)
+    )
     Warehouse(spark, warehouse_dir).table("models/sea_state_centres").replace(centres)
     return states

@@ -32,7 +32,12 @@ class Ladder(NamedTuple):
 
 LADDERS = {
     "swell_period_s": Ladder(
-        {"period_too_short_s": 0.05, "period_optimal_min_s": 0.5, "period_optimal_max_s": 0.9, "period_too_long_s": 0.99},
+        {
+            "period_too_short_s": 0.05,
+            "period_optimal_min_s": 0.5,
+            "period_optimal_max_s": 0.9,
+            "period_too_long_s": 0.99,
+        },
         spacing=0.25,
     ),
     "wind_speed_kmh": Ladder(

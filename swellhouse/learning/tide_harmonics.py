@@ -63,7 +63,10 @@ def fit_constituents(samples: DataFrame) -> DataFrame:
             IF(i = k, own / m[k][k], own - line[k] * pivot / m[k][k]))) END)"""
     coefficients = ", ".join(f"solved[{position}][{size}] AS {term}" for position, term in enumerate(_TERMS))
     return derive_once(moments, solved=eliminated).selectExpr(
-        "tide_station_id", "samples", f"sqrt(abs(solved[{size}][{size}])) AS residual_rms", f"struct({coefficients}) AS fit"
+        "tide_station_id",
+        "samples",
+        f"sqrt(abs(solved[{size}][{size}])) AS residual_rms",
+        f"struct({coefficients}) AS fit",
     )
 
 
@@ -92,7 +95,9 @@ def tide_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("observation_time").alias("first"), F.max("observation_time").alias("last")
     )
     days = derive(spans, day="explode(sequence(first, last, INTERVAL 24 HOURS))")
-    hours = derive(days, observation_time="explode(sequence(day, least(day + INTERVAL 23 HOURS, last), INTERVAL 1 HOUR))")
+    hours = derive(
+        days, observation_time="explode(sequence(day, least(day + INTERVAL 23 HOURS, last), INTERVAL 1 HOUR))"
+    )
     gaps = hours.join(known, list(STATION_HOUR), "left_anti")
     fits = checkpoint(fit_constituents(levels).where("residual_rms IS NOT NULL"))
     return with_fitted_level(gaps.join(fits, "tide_station_id")).select(*STATION_HOUR, "fitted_level_m", "residual_rms")

@@ -148,6 +148,6 @@ def largest_group(rows: DataFrame, key: Sequence[str]) -> int:
     return rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
 
 
-def distinct_values(rows: DataFrame, column: str) -> int:
+def distinct_values(rows: DataFrame, column: Expression) -> int:
     """About how many values a column has, which bounds every series that is unique in it."""
-    return rows.agg(F.approx_count_distinct(column)).first()[0]
+    return rows.agg(F.approx_count_distinct(as_column(column))).first()[0]

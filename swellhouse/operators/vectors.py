@@ -35,7 +35,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return np.maximum((rows**2).sum(axis=1)[:, None] - 2 * rows @ columns.T + (columns**2).sum(axis=1), 0)
+    """All squared distances as a single matrix product. Rounding can leave one just below zero."""
+    left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
+    right = np.column_stack([-2 * columns, np.ones(len(columns)), (columns**2).sum(axis=1)])
+    return left @ right.T
 
 
 def _cells_in_reach(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray) -> Iterator[list[int]]:
@@ -44,7 +47,7 @@ def _cells_in_reach(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray)
     for start in range(0, len(vectors), step):
         squares = _squared_distances(vectors[start : start + step], centres)
         homes = squares.argmin(axis=1)
-        spacing = np.sqrt(_squared_distances(centres[homes], centres))
+        spacing = np.sqrt(np.abs(_squared_distances(centres[homes], centres)))
         near = squares - squares.min(axis=1, keepdims=True) < 2 * spacing * reach[start : start + step, None]
         near[np.arange(len(homes)), homes] = False
         yield from ([home, *np.flatnonzero(others)] for home, others in zip(homes, near, strict=True))
@@ -53,10 +56,13 @@ def _cells_in_reach(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray)
 def _best_pairs(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, count: int) -> pa.StructArray:
     """The positions and distances of each query's nearest points in a block, if within its reach."""
     count = min(count, len(points))
-    nearest = np.argpartition(_squared_distances(queries, points), count - 1, axis=1)[:, :count]
-    distances = np.linalg.norm(queries[:, None] - points[nearest], axis=2)
-    kept = np.nonzero(distances <= reach[:, None])
-    return pa.StructArray.from_arrays([kept[0], nearest[kept], distances[kept]], ["query", "point", "distance"])
+    squares = _squared_distances(queries, points)
+    hopeful = np.flatnonzero(squares.min(axis=1) <= reach**2 + _ROUNDING_MARGIN)
+    nearest = np.argpartition(squares[hopeful], count - 1, axis=1)[:, :count]
+    distances = np.linalg.norm(queries[hopeful, None] - points[nearest], axis=2)
+    kept = np.nonzero(distances <= reach[hopeful, None])
+    found = {"query": hopeful[kept[0]], "point": nearest[kept], "distance": distances[kept]}
+    return pa.StructArray.from_arrays(list(found.values()), list(found))
 
 
 def _cells(centres: Broadcast, reach: Column) -> Column:

@@ -5,7 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from swellhouse.plans import buoys, conditions, contests, daylight, dimensions, facts, forecasts, history, staging, tides
+from swellhouse.plans import (
+    buoys,
+    conditions,
+    contests,
+    daylight,
+    dimensions,
+    facts,
+    forecasts,
+    history,
+    staging,
+    tides,
+)
 from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.sources import schemas
 from swellhouse.sources.feeds import MARINE_HISTORY, WEATHER_HISTORY

@@ -37,15 +37,18 @@ TIDE_COLUMNS = ("water_level_m", "tide_rate_m_per_hour", "tide_phase")
 
 
 def forecast_hours(raw: RawTables) -> DataFrame:
-    """The hours that have both a weather and a sea forecast."""
+    """The hours that have both a weather and a sea forecast.
+
+    Staging leaves both sides partitioned and sorted by spot and hour, so a merge join is free.
+    """
     weather = staging.weather(raw).selectExpr(*SPOT_HOUR, *WEATHER_MEASURES)
-    return weather.join(staging.marine(raw).selectExpr(*SPOT_HOUR, *SEA_MEASURES), list(SPOT_HOUR))
+    return weather.join(staging.marine(raw).selectExpr(*SPOT_HOUR, *SEA_MEASURES).hint("merge"), list(SPOT_HOUR))
 
 
 def tidal_hours(raw: RawTables) -> DataFrame:
-    """`forecast_hours` with the tide. All three inputs arrive partitioned by spot and hour."""
+    """`forecast_hours` with the tide, which arrives in the same partitions and order."""
     tide = tides.spot_tides(raw).select(*SPOT_HOUR, *TIDE_COLUMNS)
-    return forecast_hours(raw).join(tide, list(SPOT_HOUR), "left")
+    return forecast_hours(raw).join(tide.hint("merge"), list(SPOT_HOUR), "left")
 
 
 def profiled_spots(raw: RawTables) -> DataFrame:

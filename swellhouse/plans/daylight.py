@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swellhouse.functions.times import local_day_start, wall_time
-from swellhouse.operators.frames import derive, derive_once
+from swellhouse.operators.frames import derive, derive_once, join_lookup
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import DAYLIGHT_DAYS, SPOT_DAY, SPOT_HOUR, SURF_SPOTS, WEATHER_HOURS
 
@@ -42,7 +42,7 @@ def with_light(hours: DataFrame, days: DataFrame) -> DataFrame:
     local_time = wall_time("observation_time", "timezone")
     local = derive(hours, local_observation_time=local_time, local_date=local_time.cast("date"))
     return derive(
-        local.join(days, list(SPOT_DAY), "left"),
+        join_lookup(local, days, SPOT_DAY, "left"),
         is_daylight="coalesce(local_observation_time BETWEEN sunrise_local AND sunset_local, false)",
         is_surfable_light=(
             "coalesce(local_observation_time BETWEEN first_light_local AND last_light_local, false)"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swellhouse.functions.angles import angle_between, arc_centre, bearing, clockwise_turn
 from swellhouse.operators.asof import asof_join
 from swellhouse.operators.frames import derive, join_lookup
-from swellhouse.operators.series import Series
+from swellhouse.operators.series import Series, largest_group
 
 DIRECTION_TYPES = ("SWELL", "WIND")
 PREFERENCE_LEVELS = ("PRIMARY", "SECONDARY")
@@ -56,7 +56,8 @@ def with_swell_alignment(hours: DataFrame, windows: DataFrame, hours_per_spot: i
         .selectExpr("spot_id", "centre", "explode(array(centre - 360, centre, centre + 360)) AS heading")
     )
     headed = derive(hours, heading=bearing("swell_direction_deg"))
-    flanked = asof_join(headed, centres, Series(["spot_id"], ["heading"], hours_per_spot))
+    longest = hours_per_spot + 3 * largest_group(windows, ["spot_id"])
+    flanked = asof_join(headed, centres, Series(["spot_id"], ["heading"], longest))
     nearest = F.least(angle_between("heading", "before.centre"), angle_between("heading", "after.centre"))
     return derive(flanked, swell_direction_alignment_deg=nearest).drop("heading", "before", "after")
 

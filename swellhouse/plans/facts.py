@@ -1,6 +1,6 @@
 """The hourly and daily facts, and the gate that lets only complete local days into them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,6 +60,9 @@ HOURLY_FACT_COLUMNS = (
     "last_reliable_tide_observation_time",
 )
 
+# A published hour shares its local day with an hour in the horizon, so it is at most this far away.
+_LONGEST_DAY = timedelta(hours=27)
+
 _USABLE_COUNTS = {
     "hours_usable": "count_if(is_usable)",
     "hours_usable_in_light": "count_if(is_usable AND is_surfable_light)",
@@ -90,7 +93,9 @@ def published_hours(raw: RawTables, as_of: date, scored: DataFrame | None = None
     if the result of `scored_hours` is already at hand.
     """
     scored = scored_hours(raw) if scored is None else scored
-    candidates = _candidate_hours(scored, _expected_days(raw, as_of)).where(
+    start, end = publishing_horizon(as_of)
+    near = F.col("observation_time").between(instant(start - _LONGEST_DAY), instant(end + _LONGEST_DAY))
+    candidates = _candidate_hours(scored.where(near), _expected_days(raw, as_of)).where(
         """hours_in_horizon = hours_expected
         AND (is_surfable_light OR array_contains(expected_times, observation_time))"""
     )

@@ -52,8 +52,8 @@ def positioned_archive(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
 
 def past_hours(raw: RawTables) -> DataFrame:
     """The hours that both archives know, for profiled spots, with the spot's columns."""
-    both = staged_archive(raw, WEATHER_HISTORY).join(staged_archive(raw, MARINE_HISTORY), list(SPOT_HOUR))
-    return with_spot(both, raw)
+    sea = staged_archive(raw, MARINE_HISTORY).hint("merge")
+    return with_spot(staged_archive(raw, WEATHER_HISTORY).join(sea, list(SPOT_HOUR)), raw)
 
 
 def stage_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:

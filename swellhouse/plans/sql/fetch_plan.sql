@@ -1,5 +1,6 @@
 WITH requests AS (
-    SELECT spot_id, unnest(['weather', 'marine', 'daylight', 'forecast']) AS feed, NULL AS tide_station_id FROM surf_spots
+    SELECT spot_id, unnest(['weather', 'marine', 'daylight', 'forecast']) AS feed, NULL AS tide_station_id
+        FROM surf_spots
     UNION ALL
     SELECT spot_id, 'tides', min(tide_station_id) FROM tide_stations WHERE is_active GROUP BY spot_id
     UNION ALL

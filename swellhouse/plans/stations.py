@@ -106,8 +106,8 @@ def overwrite_active_stations(registry: DataFrame, choices: DataFrame) -> DataFr
         .where(f"registered IS NULL OR {STATION_ID} = target")
     )
     kept = registry.join(saved.selectExpr(f"target AS {STATION_ID}"), STATION_ID, "left_anti")
-    merged = union_all([derive(kept, action="'KEPT'"), derive(saved, action="IF(target IS NULL, 'INSERTED', 'UPDATED')")])
-    return merged.select(*registry.columns, "action")
+    changed = derive(saved, action="IF(target IS NULL, 'INSERTED', 'UPDATED')")
+    return union_all([derive(kept, action="'KEPT'"), changed]).select(*registry.columns, "action")
 
 
 def switch_withdrawn_stations(registry: DataFrame, choices: DataFrame, cut_over: datetime) -> DataFrame:

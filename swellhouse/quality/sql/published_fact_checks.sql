@@ -23,7 +23,8 @@ WITH hours AS (
 SELECT target, check_name, count(findings.target) AS violations, violations = 0 AS passed
 FROM (
     SELECT target,
-        unnest(['index_null', 'outside_light', 'tide_range', 'tide_nulls', 'missing_hours', 'band_counts']) AS check_name
+        unnest(['index_null', 'outside_light', 'tide_range', 'tide_nulls', 'missing_hours', 'band_counts'])
+            AS check_name
     FROM (SELECT unnest(['published', 'ungated']) AS target)
 ) LEFT JOIN findings USING (target, check_name)
 GROUP BY target, check_name

@@ -23,8 +23,6 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and all scoring curves in one would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Keys are never null, so inferred filters remove nothing, yet they slow planning of wide rows.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

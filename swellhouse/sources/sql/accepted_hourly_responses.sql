@@ -12,5 +12,6 @@ SELECT * EXCLUDE (times, readable), coalesce(readable, []) AS instants
 FROM hourly_responses LEFT JOIN timed USING (response_id)
 WHERE CASE
     WHEN feed IN ('weather_history', 'marine_history') THEN variables = 7 AND len(instants) = shortest
-    WHEN feed = 'forecast' THEN variables = 42 AND latitude + longitude IS NOT NULL AND list_unique(instants) = len(times)
+    WHEN feed = 'forecast' THEN variables = 42 AND latitude + longitude IS NOT NULL
+        AND list_unique(instants) = len(times)
     WHEN feed IN ('weather', 'marine') THEN list_unique(instants) = len(times) END

@@ -27,4 +27,5 @@ SELECT response_id, feed, run_date, spot_id, fetched_at, series, variables, shor
     unnest(json_transform(doc, '{"latitude": "DOUBLE", "longitude": "DOUBLE", "elevation": "DOUBLE"}'))
 FROM json_responses JOIN typed USING (response_id)
 WHERE json_type(doc, '$.hourly.time') = 'ARRAY'
-    AND NOT list_has_any(json_type(doc, ['$.latitude', '$.longitude', '$.elevation']), ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT'])
+    AND NOT list_has_any(json_type(doc, ['$.latitude', '$.longitude', '$.elevation']), ['VARCHAR', 'BOOLEAN',
+        'ARRAY', 'OBJECT'])

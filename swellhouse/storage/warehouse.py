@@ -5,14 +5,14 @@ whole. So data is only ever written to new folders, and a write counts once a sm
 file names its folder. A job that stops halfway leaves the previous version readable.
 
 An upsert writes just the rows that it changes. Reads lay those changes over the last full
-snapshot, and they are folded into a new snapshot once there are many. Each table takes one writer
-at a time. Nothing is ever deleted here; expiring old folders is left to the platform.
+snapshot; once there are many, they are folded into a new snapshot in time order. Each table takes
+one writer at a time. Nothing is ever deleted here.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from swellhouse.functions.columns import Expression
 from swellhouse.operators.frames import derive, union_all
 from swellhouse.operators.keyed import latest_row
 from swellhouse.storage.files import Folder
-from swellhouse.storage.scratch import new_scratch_path
+from swellhouse.storage.scratch import checkpoint, new_scratch_path
 
 MAX_CHANGE_SETS = 24
 
@@ -39,6 +39,10 @@ class _Commit:
     changes: list[str]
 
 
+def _times(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type in ("date", "timestamp_ntz")]
+
+
 class StoredTable:
     """One warehouse table. Only keyed writes need `key`, whose columns must not hold nulls."""
 
@@ -56,20 +60,28 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
-        commit = self._last_commit()
-        schema = StructType.fromJson(commit.schema)
-        snapshot = self._scan(schema, [commit.snapshot])
-        if not commit.changes:
-            return snapshot
-        marked = StructType([*schema]).add("_deleted", "boolean").add("_commit", "integer")
-        changes = self._scan(marked, commit.changes)
-        untouched = snapshot.join(changes, commit.key, "left_anti")
-        changed = latest_row(changes, commit.key, ["_commit"]).where("NOT _deleted")
-        return union_all([untouched, changed]).select(*schema.names)
+        return self._current_rows(lambda rows: rows)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `keys`, which holds some or all of the key columns.
+
+        Files outside the time span of `keys` are skipped, and rows are matched as they are scanned,
+        so a small batch never shuffles the table.
+        """
+        keys = checkpoint(keys.distinct())
+        spans = {name: keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first() for name in _times(keys)}
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `keys`."""
-        return self.read().join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        def matching(rows: DataFrame) -> DataFrame:
+            for name, span in spans.items():
+                rows = rows.where(F.col(name).between(*span))
+            return rows.join(keys, keys.columns, "left_semi")
+
+        return self._current_rows(matching)
+
+    def live_folders(self) -> list[str]:
+        """The folders that hold the current version. The table's other data folders may be expired."""
+        commit = self._last_commit()
+        return [f"{self.path}/{name}" for name in (commit.snapshot, *commit.changes)]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return the stored copy."""
@@ -89,7 +101,7 @@ class StoredTable:
         folder = self._write(changes.withColumn("_commit", F.lit(last.number + 1)))
         self._commit(replace(last, number=last.number + 1, key=self.key, changes=[*last.changes, folder]))
         if len(last.changes) + 1 >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self.replace(self.read().orderBy(*_times(rows.select(*self.key)), *self.key))
 
     def upsert(self, rows: DataFrame, version: Sequence[Expression]) -> None:
         """Keep the row with the greatest `version` of each key, whether stored or new.
@@ -99,21 +111,36 @@ class StoredTable:
         if not self.exists():
             self.replace(latest_row(rows, self.key, version))
             return
-        contest = union_all([derive(rows, _stored="false"), derive(self.read_keys(rows), _stored="true")])
+        rivals = self.read_matching(rows.select(*self.key))
+        contest = union_all([derive(rows, _stored="false"), derive(rivals, _stored="true")])
         winners = latest_row(contest, self.key, [*version, "_stored"])
         self.merge(winners.where("NOT _stored").drop("_stored"))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those of `rows` (one per key) whose key is not stored yet. Stored rows never change."""
-        self.merge(rows.join(self.read(), self.key, "left_anti") if self.exists() else rows)
+        if self.exists():
+            rows = rows.join(self.read_matching(rows.select(*self.key)), self.key, "left_anti")
+        self.merge(rows)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows of the groups listed in `groups`; other groups stay."""
+        """Make `rows` the only rows of `groups`, which holds some of the key columns. Other groups stay."""
         if not self.exists():
             self.replace(rows)
             return
-        stored = self.read().join(groups, groups.columns, "left_semi")
-        self.merge(rows, delete=stored.join(rows, self.key, "left_anti"))
+        rows = checkpoint(rows)
+        self.merge(rows, delete=self.read_matching(groups).join(rows, self.key, "left_anti"))
+
+    def _current_rows(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        commit = self._last_commit()
+        schema = StructType.fromJson(commit.schema)
+        snapshot = select(self._scan(schema, [commit.snapshot]))
+        if not commit.changes:
+            return snapshot.selectExpr(*schema.names)
+        marked = StructType([*schema]).add("_deleted", "boolean").add("_commit", "integer")
+        changes = select(self._scan(marked, commit.changes))
+        untouched = snapshot.join(changes, commit.key, "left_anti")
+        changed = latest_row(changes, commit.key, ["_commit"]).where("NOT _deleted")
+        return union_all([untouched, changed]).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = uuid.uuid4().hex

@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.jobs.incremental import days_of_spots, touched_spots
+from swellhouse.functions.times import hour_start
+from swellhouse.jobs.incremental import owners, touched_spots
 from swellhouse.jobs.marts import mart
 from swellhouse.jobs.responses import quarantine_rejected, raw_table, upsert_accepted
 from swellhouse.operators.frames import cached, union_all
@@ -14,6 +15,7 @@ from swellhouse.operators.series import Series, distinct_values
 from swellhouse.plans import tides
 from swellhouse.plans.conditions import with_spot
 from swellhouse.plans.directions import with_shore_wind
+from swellhouse.plans.facts import published_days
 from swellhouse.plans.staging import standard_names
 from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.session import run_together
@@ -29,8 +31,8 @@ from swellhouse.sources.schemas import (
     WEATHER_HOURS,
     Table,
 )
-from swellhouse.storage.scratch import materialize
-from swellhouse.streaming.runner import Pace, StreamJob
+from swellhouse.storage.warehouse import StoredTable
+from swellhouse.streaming.runner import Pace, StreamJob, affected_rows
 
 LIVE_VARIABLES = {
     WEATHER_HOURS: ("wind_speed_10m", "wind_direction_10m"),
@@ -38,15 +40,11 @@ LIVE_VARIABLES = {
 }
 
 
-def _absorb(job: StreamJob, arrivals: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """Upsert a batch of log rows into the stream's own tables and return all their current rows."""
-
-    def upsert(log: Table) -> DataFrame:
-        table = job.table(log.name, log.key)
-        table.upsert(arrivals[log], LOAD_ORDER)
-        return table.read()
-
-    return dict(zip(arrivals, run_together(job.raw.spark, *(partial(upsert, log) for log in arrivals)), strict=True))
+def _absorb(job: StreamJob, arrivals: Mapping[Table, DataFrame]) -> dict[Table, StoredTable]:
+    """Upsert a batch of log rows into the stream's own tables of current rows, and return those."""
+    tables = {log: job.table(log.name, log.key) for log in arrivals}
+    run_together(job.raw.spark, *(partial(tables[log].upsert, rows, LOAD_ORDER) for log, rows in arrivals.items()))
+    return tables
 
 
 def stream_marine_upsert(
@@ -77,10 +75,10 @@ def stream_conditions_join(
 
     def refresh(arrivals: Mapping[Table, DataFrame]) -> None:
         current = _absorb(job, arrivals)
-        touched = union_all(rows.select(*SPOT_HOUR) for rows in arrivals.values()).distinct()
+        touched = union_all(rows.select(*SPOT_HOUR) for rows in arrivals.values())
 
         def side(log: Table, id_name: str) -> DataFrame:
-            rows = current[log].join(touched, list(SPOT_HOUR), "left_semi")
+            rows = affected_rows(current[log], touched, conditions)
             return rows.selectExpr(*SPOT_HOUR, f"id AS {id_name}", *standard_names(LIVE_VARIABLES[log]))
 
         paired = side(WEATHER_HOURS, "weather_id").join(side(MARINE_HOURS, "marine_id"), list(SPOT_HOUR))
@@ -111,10 +109,11 @@ def stream_tide_turns(
     turns = job.table("turns", ["tide_station_id", "turning_time"])
 
     def refresh(samples: DataFrame) -> None:
-        levels = _absorb(job, {TIDE_LEVELS: samples})[TIDE_LEVELS]
-        stations = materialize(samples.select("tide_station_id").distinct())
-        hours = tides.with_rate_and_phase(tides.hourly_levels(levels.join(stations, "tide_station_id", "left_semi")))
-        series = Series(["tide_station_id"], ["observation_time"], distinct_values(levels, "observation_time"))
+        stations = samples.select("tide_station_id")
+        levels = affected_rows(_absorb(job, {TIDE_LEVELS: samples})[TIDE_LEVELS], stations, turns)
+        hours = tides.with_rate_and_phase(tides.hourly_levels(levels))
+        longest = distinct_values(levels, hour_start("observation_time"))
+        series = Series(["tide_station_id"], ["observation_time"], longest)
         turns.replace_groups(stations, tides.turning_points(hours, series))
 
     return job.run(job.source(TIDE_LEVELS), refresh, turns)
@@ -132,8 +131,9 @@ def stream_daily_fact(
     fact = mart(job.warehouse, "daily_fact")
 
     def refresh(arrivals: Mapping[Table, DataFrame]) -> None:
-        current, spots = run_together(spark, partial(_absorb, job, arrivals), partial(touched_spots, job.raw, arrivals))
-        fact.replace_groups(spots, days_of_spots(job.raw, current, spots, as_of))
+        stored, spots = run_together(spark, partial(_absorb, job, arrivals), partial(touched_spots, job.raw, arrivals))
+        current = {log: affected_rows(table, owners(job.raw, log, spots), fact) for log, table in stored.items()}
+        fact.replace_groups(spots, published_days(job.raw.replacing(current), as_of))
 
     days = job.run_many({log: job.source(log) for log in CORE_FEEDS.values()}, refresh, fact)
     return days.select(*SPOT_DAY, "scored_hours", "surf_index_avg", "best_hour", "best_surf_index", "surf_quality_band")

@@ -25,7 +25,7 @@ def stream_buoy_hourly(
     """Hourly statistics of trusted readings per platform and variable. Redelivered rows count once."""
     job = StreamJob("buoy_hourly", spark, data_dir, warehouse_dir, pace)
     hour = ["platform_id", "variable", "hour_start"]
-    seen, statistics = job.table("readings", ["id"]), job.table("statistics", hour)
+    seen, statistics = job.table("readings", ["id", *hour]), job.table("statistics", hour)
 
     def summarise(readings: DataFrame) -> DataFrame:
         return readings.groupBy(*hour).agg(
@@ -38,7 +38,7 @@ def stream_buoy_hourly(
 
     def refresh(readings: DataFrame) -> None:
         seen.insert_absent(one_copy(readings, ["id"]))
-        statistics.merge(summarise(affected_rows(seen.read(), readings, hour, statistics)))
+        statistics.merge(summarise(affected_rows(seen, readings.select(*hour), statistics)))
 
     trusted = job.source(BUOY_READINGS).where(f"{TRUSTED} AND abs(value) < double('Infinity')")
     readings = derive(
@@ -59,10 +59,11 @@ def stream_buoy_uptime(
 
     def refresh(reports: DataFrame) -> None:
         seen.insert_absent(reports.distinct())
-        history = affected_rows(seen.read(), reports, ["platform_id"], uptime)
+        platforms = reports.select("platform_id")
+        history = affected_rows(seen, platforms, uptime)
         periods = unbroken_periods(history, ["platform_id"], "observation_time", MAX_REPORT_GAP_HOURS)
         uptime.replace_groups(
-            reports.select("platform_id").distinct(),
+            platforms,
             periods.selectExpr("platform_id", "first AS first_report", "last AS last_report", "events AS reports"),
         )
 
@@ -75,16 +76,12 @@ def stream_feed_alerts(
     """Failures and retries of each feed in sliding hours, with an alert where failures are frequent."""
     job = StreamJob("feed_alerts", spark, data_dir, warehouse_dir, pace)
     feed_window = ["feed", "window_start"]
-    seen, alerts = job.table("attempts", ["response_id"]), job.table("windows", feed_window)
-
-    def in_windows(attempts: DataFrame) -> DataFrame:
-        windowed = attempts.withColumn("window", F.window("fetched_at", ALERT_WINDOW, ALERT_SLIDE))
-        return derive(windowed, window_start="window.start")
+    seen, alerts = job.table("attempts", ["response_id", *feed_window]), job.table("windows", feed_window)
 
     def refresh(attempts: DataFrame) -> None:
-        seen.insert_absent(one_copy(attempts, ["response_id"]))
+        seen.insert_absent(one_copy(attempts, seen.key))
         counts = (
-            affected_rows(in_windows(seen.read()), in_windows(attempts), feed_window, alerts)
+            affected_rows(seen, attempts.select(*feed_window), alerts)
             .groupBy(*feed_window)
             .agg(
                 F.expr("count(*) AS responses"),
@@ -95,5 +92,6 @@ def stream_feed_alerts(
         frequent = f"failures >= {ALERT_MIN_FAILURES} AND 100 * failures >= {ALERT_MIN_FAILURE_PERCENT} * responses"
         alerts.merge(derive(counts, alert=frequent))
 
-    attempts = job.source(API_RESPONSES).select("response_id", "feed", "fetched_at", "http_status", "attempt")
+    windowed = job.source(API_RESPONSES).withColumn("window", F.window("fetched_at", ALERT_WINDOW, ALERT_SLIDE))
+    attempts = windowed.selectExpr("response_id", "feed", "window.start AS window_start", "http_status", "attempt")
     return job.run(attempts, refresh, alerts)

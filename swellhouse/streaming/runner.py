@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import join_lookup, union_all
+from swellhouse.operators.frames import union_all
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
 from swellhouse.storage.warehouse import StoredTable, Warehouse
@@ -74,6 +74,6 @@ class StreamJob:
         return self.run(tagged, split, result)
 
 
-def affected_rows(state: DataFrame, batch: DataFrame, group: Sequence[str], result: StoredTable) -> DataFrame:
+def affected_rows(state: StoredTable, groups: DataFrame, result: StoredTable) -> DataFrame:
     """The rows of `state` in the groups that a batch touches; all rows until `result` is first written."""
-    return join_lookup(state, batch.select(*group).distinct(), group, "left_semi") if result.exists() else state
+    return state.read_matching(groups) if result.exists() else state.read()

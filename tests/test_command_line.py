@@ -14,7 +14,9 @@ def test_help_lists_every_job():
 def test_a_job_writes_its_result(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "raw", surf_spots=[{}]), str(tmp_path / "plan")
     main(["fetch_plan", data_dir, "--run-date", "2026-12-28", "--output", output])
-    assert set(tuples(spark.read.parquet(output), "string(start_date)", "string(end_date)")) == {("2026-12-28", "2027-01-04")}
+    assert set(tuples(spark.read.parquet(output), "string(start_date)", "string(end_date)")) == {
+        ("2026-12-28", "2027-01-04")
+    }
 
 
 def test_dates_must_be_stated():
@@ -23,4 +25,6 @@ def test_dates_must_be_stated():
 
 
 def test_streams_take_an_interval():
-    assert build_parser().parse_args(["stream_feed_alerts", "raw", "--interval", "1 minute"]).pace == Pace(interval="1 minute")
+    assert build_parser().parse_args(["stream_feed_alerts", "raw", "--interval", "1 minute"]).pace == Pace(
+        interval="1 minute"
+    )

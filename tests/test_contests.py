@@ -65,15 +65,21 @@ def test_one_unreadable_number_rejects_its_page(spark, tmp_path):
 
 def test_results_are_upserted_by_event_heat_and_surfer(spark, tmp_path):
     spots = [{"spot_id": 8}, {"spot_id": 3}]
-    newer = {"page_id": 1, "fetched_at": at(5), "html": heat(1, athlete("a", 1), athlete(None, 2)) + heat(1, athlete("a", 3))}
+    newer = {
+        "page_id": 1, "fetched_at": at(5), "html": heat(1, athlete("a", 1), athlete(None, 2)) + heat(1, athlete("a", 3))
+    }
     older = {"page_id": 2, "html": heat(1, athlete("a", 4), athlete("b", 5), athlete(None, 6))}
     elsewhere = {"page_id": 3, "event_id": "away", "spot_name": "home reef", "html": heat(1, athlete("c"))}
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for run, pages in enumerate([[newer], [older, older, elsewhere, newer]]):
         data_dir = write_tables(tmp_path / str(run), surf_spots=spots, contest_pages=pages)
         results = ingest_heat_results(spark, data_dir, warehouse.root)
-    assert tuples(results, "surfer_id", "heat_score", "spot_id") == [(None, 2, 3), (None, 6, 3), ("a", 3, 3), ("b", 5, 3)]
-    assert tuples(warehouse.table("quarantine/contest_pages").read(), "page_id", "error") == [(3, "the spot is unknown")]
+    assert tuples(results, "surfer_id", "heat_score", "spot_id") == [
+        (None, 2, 3), (None, 6, 3), ("a", 3, 3), ("b", 5, 3)
+    ]
+    assert tuples(warehouse.table("quarantine/contest_pages").read(), "page_id", "error") == [
+        (3, "the spot is unknown")
+    ]
     assert tuples(warehouse.table("reports/contest_events").read(), "event_id", "rows_loaded", "failed") == [
         ("away", 0, True),
         ("open", 6, False),
@@ -122,6 +128,8 @@ def test_strengths_match_a_duel_by_duel_fit(spark, data_dir):
 def test_a_heat_too_large_to_list_is_rated_just_as_exactly(spark):
     rng = random.Random(2)
     entries = [(0, f"s{number}", rng.randrange(40)) for number in range(3 * MAX_LISTED_HEAT)]
-    entries += [(key, f"s{number}", rng.randrange(9)) for key in range(1, 60) for number in rng.sample(range(250), key % 4)]
+    entries += [
+        (key, f"s{number}", rng.randrange(9)) for key in range(1, 60) for number in rng.sample(range(250), key % 4)
+    ]
     ratings = rate_surfers(frame(spark, "heat INT, surfer_id STRING, heat_score DOUBLE", entries), updates=3)
     assert_rated_duel_by_duel(ratings, entries, updates=3)

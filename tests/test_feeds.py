@@ -41,7 +41,13 @@ def rows_of(spark, feed, body, *columns):
 
 VERDICTS = {
     feeds.WEATHER: (
-        [hourly(), hourly([]), hourly(rain=None, unknown=["x"]), hourly(rain=[1, None, 3]), {"hourly": {"time": TIMES}}],
+        [
+            hourly(),
+            hourly([]),
+            hourly(rain=None, unknown=["x"]),
+            hourly(rain=[1, None, 3]),
+            {"hourly": {"time": TIMES}},
+        ],
         [
             {},
             "null",
@@ -141,12 +147,18 @@ def test_earlier_forecasts_give_seven_rows_an_hour(spark):
 
 
 def test_archives_stop_at_the_shortest_array(spark):
-    rows = rows_of(spark, feeds.MARINE_HISTORY, archive(wave_period=[9]), "observation_time", "wave_height", "wave_period")
+    rows = rows_of(
+        spark, feeds.MARINE_HISTORY, archive(wave_period=[9]), "observation_time", "wave_height", "wave_period"
+    )
     assert rows == [(at(0), 1, 9)]
 
 
 def test_sun_times_are_converted_to_utc(spark):
-    body = daylight({"date": "2025-04-01", "utc_offset": "+12:00", "sunrise": "2025-04-01T06:10:00+12:00", "day_length": 9})
-    assert rows_of(spark, feeds.DAYLIGHT, body, "observation_date", "utc_offset", "sunrise", "dusk", "day_length_seconds") == [
+    body = daylight(
+        {"date": "2025-04-01", "utc_offset": "+12:00", "sunrise": "2025-04-01T06:10:00+12:00", "day_length": 9}
+    )
+    assert rows_of(
+        spark, feeds.DAYLIGHT, body, "observation_date", "utc_offset", "sunrise", "dusk", "day_length_seconds"
+    ) == [
         (date(2025, 4, 1), "+12:00", datetime(2025, 3, 31, 18, 10), None, 9)
     ]

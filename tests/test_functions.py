@@ -101,7 +101,9 @@ def test_labels(spark):
 
 def test_only_one_complete_value_is_json(spark):
     complete = ['{"a": 1}', " [1, 2] ", "null", "3", '"text"']
-    broken = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "[1,]", "<html>"]
+    broken = [
+        None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "[1,]", "<html>"
+    ]
     check(spark, "text STRING", payloads.is_json("text"), dict.fromkeys(complete, True) | dict.fromkeys(broken, False))
 
 
@@ -121,4 +123,6 @@ def test_curves_survive_equal_disordered_and_missing_thresholds(spark):
         (0, 1, 2, None): None,
         (None, 1, 2, 3): None,
     }
-    assert evaluate(spark, "x DOUBLE, a DOUBLE, b DOUBLE, c DOUBLE", cases, curve) == pytest.approx(list(cases.values()))
+    assert evaluate(spark, "x DOUBLE, a DOUBLE, b DOUBLE, c DOUBLE", cases, curve) == pytest.approx(
+        list(cases.values())
+    )

@@ -45,13 +45,17 @@ def test_nearest_stations_at_any_distance(spark, tmp_path, station_count):
         tmp_path,
         surf_spots=[{"spot_id": spot, "latitude": lat, "longitude": lon} for spot, (lat, lon) in enumerate(spots)],
         tide_stations=[
-            {"tide_station_id": name, "latitude": lat, "longitude": lon} for name, (lat, lon) in (stations | unplaced).items()
+            {"tide_station_id": name, "latitude": lat, "longitude": lon} for name, (lat, lon) in (
+                stations | unplaced
+            ).items()
         ],
     )
     expected = []
     for spot, here in enumerate(spots):
         nearest = sorted((round(haversine_km(here, there), 6), name) for name, there in stations.items())[:10]
-        expected += [(spot, rank, name, pytest.approx(km, abs=1e-6), None) for rank, (km, name) in enumerate(nearest, 1)]
+        expected += [
+            (spot, rank, name, pytest.approx(km, abs=1e-6), None) for rank, (km, name) in enumerate(nearest, 1)
+        ]
     assert tuples(nearest_tide_stations(spark, data_dir)) == expected
 
 

@@ -43,7 +43,9 @@ def test_the_daily_run_publishes_the_facts_of_the_merged_tables(spark, data_dir,
     landed = connect(data_dir).sql("FROM api_responses WHERE run_date = '2025-03-31'").to_arrow_table()
     run = connect(data_dir, {"api_responses": landed})
     run.register("discovered", stated_result(run, "discover_tide_stations"))
-    registry = run.sql("FROM tide_stations UNION ALL BY NAME FROM discovered WHERE outcome = 'CREATED'").to_arrow_table()
+    registry = run.sql(
+        "FROM tide_stations UNION ALL BY NAME FROM discovered WHERE outcome = 'CREATED'"
+    ).to_arrow_table()
     merged = connect(data_dir, merged_logs(run) | {"tide_stations": registry})
     merged.execute("SET VARIABLE as_of = DATE '2025-03-31'")
 

@@ -62,7 +62,9 @@ def test_sea_states_are_tight_and_ordered(spark, data_dir):
 
 @pytest.mark.parametrize("heights", [[], [1, 1], [1, 2, 2, 3], [1, 1.001, 1.002, 1.003, 1.004, 1.005, 90]])
 def test_sea_states_are_never_empty(spark, heights):
-    hours = frame(spark, "swell_height_m DOUBLE, swell_period_s DOUBLE, wind_speed_kmh DOUBLE", [(h, 9, 5) for h in heights])
+    hours = frame(
+        spark, "swell_height_m DOUBLE, swell_period_s DOUBLE, wind_speed_kmh DOUBLE", [(h, 9, 5) for h in heights]
+    )
     states = [state for _, state in tuples(sea_states.with_sea_states(hours, 6), "swell_height_m", "sea_state")]
     assert states == sorted(states)
     assert set(states) == set(range(min(6, len(set(heights)))))
@@ -71,13 +73,17 @@ def test_sea_states_are_never_empty(spark, heights):
 def test_analog_days_are_the_true_nearest(spark, data_dir):
     def vectors(name):
         hours = stated(data_dir, name)
-        hours = hours.assign(day=hours.observation_time.dt.date, hour=hours.observation_time.dt.hour).query("hour % 6 == 0")
+        hours = hours.assign(day=hours.observation_time.dt.date, hour=hours.observation_time.dt.hour).query(
+            "hour % 6 == 0"
+        )
         scaled = hours.set_index(["spot_id", "day", "hour"])[["swell_height_m", "swell_period_s", "wind_speed_kmh"]]
         return (scaled / [0.5, 2, 10]).unstack().dropna()
 
     forecast, past = vectors("surf_conditions"), vectors("historical_fact")
     found = analogs.analog_days(spark, data_dir).toPandas().sort_values("analog_rank")
-    assert len(found.drop_duplicates(["spot_id", "forecast_date", "analog_spot_id", "analog_date"])) == 5 * len(forecast)
+    assert len(found.drop_duplicates(["spot_id", "forecast_date", "analog_spot_id", "analog_date"])) == 5 * len(
+        forecast
+    )
     for key, days in found.groupby(["spot_id", "forecast_date"]):
         distances = np.sqrt(((past - forecast.loc[key]) ** 2).sum(axis=1))
         named = list(zip(days.analog_spot_id, days.analog_date, strict=True))
@@ -87,7 +93,9 @@ def test_analog_days_are_the_true_nearest(spark, data_dir):
 
 def test_harmonic_fit_matches_least_squares(spark, data_dir):
     expected = []
-    for station, samples in stated(data_dir, "stage_tide_levels").dropna(subset="water_level_m").groupby("tide_station_id"):
+    for station, samples in stated(data_dir, "stage_tide_levels").dropna(subset="water_level_m").groupby(
+        "tide_station_id"
+    ):
         if samples.observation_time.dt.floor("h").nunique() < 300:
             continue
         hours = (samples.observation_time - at(0)).dt.total_seconds().to_numpy() / 3600
@@ -102,7 +110,9 @@ def test_harmonic_fit_matches_least_squares(spark, data_dir):
 
 def test_samples_in_step_with_a_constituent_give_no_fit(spark, tmp_path):
     levels = [{"observation_time": at(12 * step), "water_level_m": step % 5} for step in range(300)]
-    levels += [{"tide_station_id": "short", "observation_time": at(step / 2), "water_level_m": 1} for step in range(598)]
+    levels += [
+        {"tide_station_id": "short", "observation_time": at(step / 2), "water_level_m": 1} for step in range(598)
+    ]
     fits = tide_harmonics.tide_harmonic_fit(spark, write_tables(tmp_path, tide_levels=levels))
     assert tuples(fits) == [("net/1", 300, *[None] * 6)]
 

@@ -34,7 +34,9 @@ def skewed_keys(rng, count):
 
 
 def test_the_latest_row_wins_whole(spark):
-    rows = frame(spark, "k INT, loaded INT, id INT, v INT", [(1, 2, 1, None), (1, 1, 9, 5), (1, 2, 0, 6), (1, 2, 1, None)])
+    rows = frame(
+        spark, "k INT, loaded INT, id INT, v INT", [(1, 2, 1, None), (1, 1, 9, 5), (1, 2, 0, 6), (1, 2, 1, None)]
+    )
     assert tuples(latest_row(rows, ["k"], ["loaded", "id"])) == [(1, 2, 1, None)]
 
 
@@ -62,7 +64,9 @@ def test_scans_match_brute_force(spark, rng, either_scan):
 def test_asof_join_is_inclusive_backwards_and_strict_forwards(spark, rng, either_scan):
     rows = [(key, rng.randrange(60)) for key in skewed_keys(rng, 200)]
     marks = sorted({(key, rng.randrange(60)) for key in skewed_keys(rng, 25)})
-    joined = asof_join(frame(spark, "k STRING, t INT", rows), frame(spark, "k STRING, t INT", marks), Series(["k"], ["t"], 300))
+    joined = asof_join(
+        frame(spark, "k STRING, t INT", rows), frame(spark, "k STRING, t INT", marks), Series(["k"], ["t"], 300)
+    )
     expected = [
         (
             key,
@@ -112,7 +116,9 @@ def test_periods_split_only_beyond_the_gap(spark, either_scan):
 def test_trailing_totals_stay_exact_after_a_wild_value(spark, rng, either_scan):
     instants = sorted({(key, at(rng.randrange(1, 96) / 4)) for key in skewed_keys(rng, 200)} | {("hot", at(0))})
     rows = [(key, time, 1e36 if time == at(0) else rng.random()) for key, time in instants]
-    result = with_trailing_totals(frame(spark, "k STRING, t TIMESTAMP_NTZ, v DOUBLE", rows), ["k"], "t", "v", 3).collect()
+    result = with_trailing_totals(
+        frame(spark, "k STRING, t TIMESTAMP_NTZ, v DOUBLE", rows), ["k"], "t", "v", 3
+    ).collect()
     assert len(result) == len(rows)
     for row in result:
         span = [v for k, t, v in rows if k == row.k and row.t - timedelta(hours=3) <= t < row.t]
@@ -124,7 +130,9 @@ def test_overlaps_include_endless_empty_and_reversed_periods(spark, rng):
         return rng.choice([None, *[at(rng.randrange(12) * scale) for scale in (1e-4, 1, 1, 1, 9000)]])
 
     rows = [(key, number, bound(), bound()) for number, key in enumerate(skewed_keys(rng, 120))]
-    pairs = overlapping_pairs(frame(spark, "k STRING, n INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", rows), ["k"], "n", "a", "b")
+    pairs = overlapping_pairs(
+        frame(spark, "k STRING, n INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", rows), ["k"], "n", "a", "b"
+    )
 
     def before(start, end):
         return start is None or end is None or start < end
@@ -186,7 +194,9 @@ def test_nearest_vectors_are_exact_across_cells(spark, point_count):
     def table(vectors):
         return frame(spark, "id INT, vector ARRAY<DOUBLE>", enumerate(vectors.tolist()))
 
-    found = tuples(nearest_vectors(table(queries), table(points), 5, cell_rows=8), "id", "rank", "neighbour", "distance")
+    found = tuples(
+        nearest_vectors(table(queries), table(points), 5, cell_rows=8), "id", "rank", "neighbour", "distance"
+    )
     distances = np.linalg.norm(queries[:, None] - points, axis=2)
     assert [row[3] for row in found] == pytest.approx(np.sort(distances)[:, :5].ravel().tolist())
     assert [row[3] for row in found] == pytest.approx([distances[query, point] for query, _, point, _ in found])

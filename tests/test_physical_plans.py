@@ -25,7 +25,9 @@ def plan_of(spark, data_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [serving.day_headline, history.monthly_climatology, buoys.buoy_model_matchups, audits.station_period_overlaps]
+    "query", [
+        serving.day_headline, history.monthly_climatology, buoys.buoy_model_matchups, audits.station_period_overlaps
+    ]
 )
 def test_nothing_is_forced_through_one_place_or_through_python(plan_of, query):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(query))

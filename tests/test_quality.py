@@ -13,7 +13,9 @@ def test_each_kind_of_check_counts_and_stores_its_violations(spark, tmp_path):
     models, warehouse = Catalog(RawTables(spark, str(tmp_path))), Warehouse(spark)
     models["parent"] = frame(spark, "k INT", [(1,)])
     models["child"] = frame(
-        spark, "k INT, kind STRING, angle_deg DOUBLE", [(1, "A", 360), (1, "a", -1), (2, None, None), *[(None, "A", 0)] * 2]
+        spark, "k INT, kind STRING, angle_deg DOUBLE", [
+            (1, "A", 360), (1, "a", -1), (2, None, None), *[(None, "A", 0)] * 2
+        ]
     )
     declared = [
         *checks.not_null("k"),
@@ -52,7 +54,9 @@ def test_the_suite_agrees_with_the_audits(spark, data_dir):
     model_names = {"ingest_buoy_readings": "stage_buoy_readings", "tide_levels": "stage_tide_levels"}
     for row in audit("null_audit").itertuples():
         assert found[model_names.get(row.model, row.model), f"{row.column_name}_not_null"] == row.null_count
-    for model, name in [("surf_conditions", "condition_range_violations"), ("buoy_wave_conditions", "buoy_range_violations")]:
+    for model, name in [
+        ("surf_conditions", "condition_range_violations"), ("buoy_wave_conditions", "buoy_range_violations")
+    ]:
         for column, count in audit(name).column_name.value_counts().items():
             assert found[model, f"{column}_possible"] == count
     assert found["tide_stations", "periods_do_not_overlap"] == len(audit("station_period_overlaps"))

@@ -48,7 +48,9 @@ def test_curves_hit_their_worked_values(spark, index):
 def test_direction_scores_hit_their_worked_values(spark):
     windows = raw_frame(spark, DIRECTION_WINDOWS, [window(270, 315, "PRIMARY"), window(250, 270), window(315, 330)])
     expected = {292.5: 100, 652.5: 100, 270: 65, 315: 65, 260: 55, 322.5: 55, 250: 45, 240: 42.5, 110: 10, None: None}
-    hours = frame(spark, "spot_id LONG, swell_direction_deg DOUBLE, wind_direction_deg DOUBLE", [(1, d, d) for d in expected])
+    hours = frame(
+        spark, "spot_id LONG, swell_direction_deg DOUBLE, wind_direction_deg DOUBLE", [(1, d, d) for d in expected]
+    )
     scored = with_direction_scores(hours, windows)
     assert dict(tuples(scored, "swell_direction_deg", "swell_direction_score")) == pytest.approx(expected)
     assert scored.where("wind_direction_score IS NOT NULL").isEmpty()
@@ -64,7 +66,9 @@ def test_wind_is_penalised_only_when_both_parts_are_bad(spark):
 
 
 def test_an_excellent_hour_needs_every_component(spark):
-    components = [(None, 90, 90), (10, 10, 10), (30, 30, 30), (50 - 1e-12, 50, 50), (80, 60, 100), (90, 69, 100), (90, 70, 100)]
+    components = [
+        (None, 90, 90), (10, 10, 10), (30, 30, 30), (50 - 1e-12, 50, 50), (80, 60, 100), (90, 69, 100), (90, 70, 100)
+    ]
     hours = frame(spark, "swell_index DOUBLE, wind_index DOUBLE, tide_index DOUBLE", components)
     banded = derive(derive(hours, surf_index=indexes.surf_index()), band=indexes.quality_band())
     assert tuples(banded, "round(surf_index, 6)", "band") == [
@@ -115,7 +119,9 @@ def test_days_on_which_the_clocks_change_have_23_or_25_hours(spark, tmp_path):
             for spot, (_, day) in days.items()
         ],
     )
-    assert tuples(daylight.expected_hours(spark, data_dir).groupBy("spot_id").count()) == [(1, 23), (2, 25), (3, 23), (4, 24)]
+    assert tuples(daylight.expected_hours(spark, data_dir).groupBy("spot_id").count()) == [
+        (1, 23), (2, 25), (3, 23), (4, 24)
+    ]
 
 
 def test_one_unusable_hour_withholds_its_whole_day(spark, tmp_path):
@@ -131,7 +137,11 @@ def test_one_unusable_hour_withholds_its_whole_day(spark, tmp_path):
         surf_spots=[{"spot_id": spot, "timezone": zone} for spot, zone in zones.items()],
         spot_profiles=[{"spot_id": spot, "scoring": SCORING} for spot in zones],
         weather_hours=[
-            *(hour | wind for hour in hours if tuple(hour.values()) not in [(1, missing_at_night), (1, missing_at_noon)]),
+            *(
+                hour | wind
+                for hour in hours
+                if tuple(hour.values()) not in [(1, missing_at_night), (1, missing_at_noon)]
+            ),
             {"observation_time": revised_to_null, **wind, "wind_gusts_10m": None},
         ],
         marine_hours=[hour | sea | {"sea_surface_temperature": 18} for hour in hours],

@@ -31,10 +31,16 @@ def contested(spark, tmp_path_factory):
         return {"tide_station_id": station_id, "spot_id": rng.randrange(120), "is_active": rng.random() < 0.8, **period}
 
     registry = [registered(station_id) for station_id in ids[:110]]
-    answers = [response("stations", [offer() for _ in range(rng.randrange(9))], spot_id=rng.randrange(150)) for _ in range(300)]
-    answers += [response("stations", [candidate(row["tide_station_id"])], spot_id=row["spot_id"]) for row in registry[:9]]
+    answers = [
+        response("stations", [offer() for _ in range(rng.randrange(9))], spot_id=rng.randrange(150)) for _ in range(300)
+    ]
+    answers += [
+        response("stations", [candidate(row["tide_station_id"])], spot_id=row["spot_id"]) for row in registry[:9]
+    ]
     spots = [{"spot_id": spot} for spot in range(10, 160)]
-    return write_tables(tmp_path_factory.mktemp("stations"), surf_spots=spots, tide_stations=registry, api_responses=answers)
+    return write_tables(
+        tmp_path_factory.mktemp("stations"), surf_spots=spots, tide_stations=registry, api_responses=answers
+    )
 
 
 def test_choices_match_their_sql(spark, contested):

@@ -11,7 +11,7 @@ from swellhouse.storage import warehouse
 from swellhouse.storage.scratch import shared_folder
 from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.rows import frame, raw_frame, tuples
+from tests.rows import at, frame, raw_frame, tuples
 
 
 @pytest.fixture
@@ -46,12 +46,24 @@ def test_the_first_write_wins_when_inserting(table, rows):
     assert tuples(table.read()) == [(1, 1, None), (2, 1, "new")]
 
 
-def test_replacing_groups_deletes_their_other_rows(table, rows):
+def test_replacing_groups_deletes_their_other_rows(spark, rows):
+    table = Warehouse(spark).table("grouped", ["v", "k"])
     table.replace(rows((1, 1, "a"), (2, 1, "a"), (3, 1, "b"), (4, 1, "c")))
     table.replace_groups(rows((0, 0, "a"), (0, 0, "b")).select("v"), rows((2, 2, "a")))
     assert tuples(table.read()) == [(2, 2, "a"), (4, 1, "c")]
-    table.merge(rows((1, 3, "back")))
-    assert tuples(table.read()) == [(1, 3, "back"), (2, 2, "a"), (4, 1, "c")]
+    table.merge(rows((1, 3, "a")))
+    assert tuples(table.read()) == [(1, 3, "a"), (2, 2, "a"), (4, 1, "c")]
+
+
+def test_a_lookup_scans_only_the_time_span_of_its_keys(spark, capsys):
+    hours = frame(spark, "k INT, t TIMESTAMP_NTZ", [(key, at(hour + 0.5)) for key in (1, 2) for hour in range(9)])
+    table = Warehouse(spark).table("hours", ["k", "t"])
+    table.replace(hours)
+    found = table.read_matching(hours.where("k = 1 AND hour(t) IN (2, 5)"))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(t,2025-03-30T02:30)" in capsys.readouterr().out
+    assert tuples(found) == [(1, at(2.5)), (1, at(5.5))]
+    assert table.read_matching(hours.limit(0)).isEmpty()
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, table, rows):
@@ -71,7 +83,7 @@ def test_many_changes_are_folded_into_a_snapshot(table, rows, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_CHANGE_SETS", 2)
     for version in range(3):
         table.merge(rows((0, version, "same key"), (version + 1, 0, "own key")))
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+    assert len(table.live_folders()) == 1
     assert tuples(table.read(), "k", "version") == [(0, 2), (1, 0), (2, 0), (3, 0)]
 
 
@@ -99,8 +111,24 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 
 def test_seed_files_keep_awkward_texts(spark, tmp_path):
-    names = ['Ledge, "Outer"', " padded ", "", None, "Rééf ø", "two\nlines", "cr\r\nlf", "back\\slash\\", '"', '""', "#1", "null", " "]
-    spots = raw_frame(spark, SURF_SPOTS, [{"spot_id": n, "region": name, "latitude": n / 7} for n, name in enumerate(names)])
+    names = [
+        'Ledge, "Outer"',
+        " padded ",
+        "",
+        None,
+        "Rééf ø",
+        "two\nlines",
+        "cr\r\nlf",
+        "back\\slash\\",
+        '"',
+        '""',
+        "#1",
+        "null",
+        " ",
+    ]
+    spots = raw_frame(
+        spark, SURF_SPOTS, [{"spot_id": n, "region": name, "latitude": n / 7} for n, name in enumerate(names)]
+    )
     write_seed(spots, str(tmp_path / "spots"))
     assert_same_rows(read_seed(spark, SURF_SPOTS, str(tmp_path / "spots")), spots)
 
