@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from swellhouse.operators.frames import derive, join_lookup
 from swellhouse.operators.ranking import with_position
+from swellhouse.session import shuffle_partitions
 from swellhouse.storage.scratch import checkpoint
 
 FANOUT = 16
 
+# A level is broadcast if it has at most this many boxes, of a few hundred bytes each.
+MAX_BROADCAST_BOXES = 200_000
+
 
 def z_order(*fractions: str) -> Column:
     """A sort key that keeps close points together. Each SQL expression should run from 0 to 1."""
@@ -59,9 +63,10 @@ class PointIndex:
         bounds = [f"{axis} AS {edge}_{axis}" for axis in axes for edge in ("min", "max")]
         boxes = self.points.selectExpr("box_id AS id", "1L AS points", f"{tag} AS tag", *bounds)
         self._levels = []
-        for _ in range(self._depth):
+        for height in range(self._depth):
             families = checkpoint(self._parents(boxes))
-            self._levels.insert(0, families.selectExpr("id AS _parent", "_children"))
+            level = families.selectExpr("id AS _parent", "_children")
+            self._levels.insert(0, F.broadcast(level) if count / FANOUT**height <= MAX_BROADCAST_BOXES else level)
             boxes = families.drop("_children")
 
     def _parents(self, boxes: DataFrame) -> DataFrame:
@@ -86,16 +91,25 @@ class PointIndex:
         return Match(f"{self.least_distance(axes)} <= {radius}D", f"{self.greatest_distance(axes)} <= {radius}D")
 
     def matching_boxes(self, queries: DataFrame, *conditions: Match) -> DataFrame:
-        """Each query with disjoint boxes that hold exactly the points meeting all conditions."""
+        """Each query with disjoint boxes that hold exactly the points meeting all conditions.
+
+        The boxes come without their bounds.
+        """
         some = " AND ".join(f"({condition.some})" for condition in conditions)
         every = " AND ".join(f"({condition.every})" for condition in conditions)
-        frontier = self._top_boxes(queries).where(some)
+
+        def sort_out(opened: DataFrame, taken: str) -> DataFrame:
+            whole = f"coalesce({taken}, IF({every}, struct(box.id, box.points, box.tag), NULL)) AS _whole"
+            kept = opened.where(f"{taken} IS NOT NULL OR {some}")
+            return kept.selectExpr(*queries.columns, whole, "box.id AS _parent")
+
+        frontier = sort_out(self._top_boxes(queries), taken="NULL")
         for level in self._levels[1:]:
             # A box that matches entirely rides along unopened, under a key that finds no children.
-            keyed = derive(frontier, _parent=f"IF({every}, -box.id, box.id)")
-            opened = derive(keyed.join(level, "_parent", "left"), box="explode(coalesce(_children, array(box)))")
-            frontier = opened.drop("_parent", "_children").where(some)
-        return frontier
+            keyed = derive(frontier, _parent="coalesce(-_whole.id, _parent)")
+            opened = derive(keyed.join(level, "_parent", "left"), box="explode_outer(_children)")
+            frontier = sort_out(opened, taken="_whole")
+        return frontier.selectExpr(*queries.columns, "_whole AS box")
 
     def nearest_candidates(self, queries: DataFrame, key: Sequence[str], count: int, slack: float = 0.0) -> DataFrame:
         """Each query with a few points, as `tag` and `distance`, that include its `count` nearest.
@@ -121,5 +135,7 @@ class PointIndex:
         return join_lookup(derive(self.points, box_id=f"explode(array({ancestors}))"), boxes, ["box_id"])
 
     def _top_boxes(self, queries: DataFrame) -> DataFrame:
-        root = self._levels[0].select("_children").scalar()
-        return queries.withColumn("_top", root).withColumn("box", F.explode("_top")).drop("_top")
+        """The queries with the root's children. They are dealt out evenly, as their costs vary by area."""
+        tasks = shuffle_partitions(queries.sparkSession)
+        rooted = queries.repartition(tasks).withColumn("_top", self._levels[0].select("_children").scalar())
+        return rooted.withColumn("box", F.explode("_top")).drop("_top")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellhouse.functions.columns import Expression, as_column
+from swellhouse.session import shuffle_partitions
 from swellhouse.storage.scratch import materialize
 
 MAX_SERIES_ROWS_SETTING = "spark.swellhouse.maxSeriesRows"
@@ -118,7 +119,7 @@ class Series:
         return scanned.drop(*inputs)
 
     def _scan_in_ranges(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = shuffle_partitions(rows.sparkSession)
         # The hash lets a long run of ties be cut too. Writing the ranges fixes their sampled bounds.
         ranged = rows.repartitionByRange(ranges, *self.key, *self.order, F.xxhash64(*rows.columns))
         ranged = materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))

@@ -13,17 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive, join_lookup, union_all
+from swellhouse.operators.frames import derive, union_all
 from swellhouse.operators.keyed import top_rows
 from swellhouse.storage.scratch import checkpoint
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 1024
+CELL_ROWS = 1024
+BLOCK_ROWS = 2048
 MAX_CELLS = 65_536
 
 _MATRIX_ENTRIES = 2**22
@@ -53,16 +54,19 @@ def _cells_in_reach(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray)
         yield from ([home, *np.flatnonzero(others)] for home, others in zip(homes, near, strict=True))
 
 
-def _best_pairs(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, count: int) -> pa.StructArray:
-    """The positions and distances of each query's nearest points in a block, if within its reach."""
-    count = min(count, len(points))
-    squares = _squared_distances(queries, points)
+def _best_pairs(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
+    """Each query's nearest points of one block, as far as they are within its reach."""
+    if not queries.num_rows or not points.num_rows:
+        return pa.table({"id": queries["id"][:0], "neighbour": points["id"][:0], "distance": np.empty(0)})
+    asked, known = (_matrix(block["vector"].combine_chunks()) for block in (queries, points))
+    reach, count = queries["reach"].to_numpy(), min(count, len(known))
+    squares = _squared_distances(asked, known)
     hopeful = np.flatnonzero(squares.min(axis=1) <= reach**2 + _ROUNDING_MARGIN)
     nearest = np.argpartition(squares[hopeful], count - 1, axis=1)[:, :count]
-    distances = np.linalg.norm(queries[hopeful, None] - points[nearest], axis=2)
+    distances = np.linalg.norm(asked[hopeful, None] - known[nearest], axis=2)
     kept = np.nonzero(distances <= reach[hopeful, None])
-    found = {"query": hopeful[kept[0]], "point": nearest[kept], "distance": distances[kept]}
-    return pa.StructArray.from_arrays(list(found.values()), list(found))
+    ids, neighbours = queries["id"].take(hopeful[kept[0]]), points["id"].take(nearest[kept])
+    return pa.table({"id": ids, "neighbour": neighbours, "distance": distances[kept]})
 
 
 def _cells(centres: Broadcast, reach: Column) -> Column:
@@ -73,36 +77,29 @@ def _cells(centres: Broadcast, reach: Column) -> Column:
     return cells("vector", reach)
 
 
-def _in_blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Each cell's rows packed into arrays of about `BLOCK_ROWS` at most."""
-    rows = checkpoint(rows)
-    blocks = rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    packed = F.collect_list(F.struct(*rows.drop("cell").columns)).alias(name)
-    return join_lookup(rows, blocks, ["cell"]).groupBy("cell", F.expr("pmod(xxhash64(id), blocks)")).agg(packed)
+def _compare(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """Each query's nearest points in every block of the `cell` that it is sent to."""
 
+    def block_counts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"{side}_blocks"))
 
-def _compare(queries: DataFrame, point_blocks: DataFrame, count: int) -> DataFrame:
-    """Each query's nearest points in every block of the cell that it is sent to."""
+    # This has at most MAX_CELLS rows.
+    blocks = F.broadcast(checkpoint(block_counts(queries, "query").join(block_counts(points, "point"), "cell")))
 
-    @F.arrow_udf("ARRAY<STRUCT<query LONG, point LONG, distance DOUBLE>>")
-    def best_pairs(query_vectors: pa.Array, reaches: pa.Array, point_vectors: pa.Array) -> pa.Array:
-        found = [
-            _best_pairs(_matrix(block.values), reach.values.to_numpy(), _matrix(points.values), count)
-            for block, reach, points in zip(query_vectors, reaches, point_vectors, strict=True)
-        ]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
+    def meetings(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.join(blocks, "cell").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(id), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
+        )
+        return placed.groupBy("cell", "query_block", "point_block")
 
-    # Pairs of blocks are few, large and equally costly, so they are dealt out evenly.
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meetings = _in_blocks(queries, "queries").join(point_blocks, "cell").repartition(tasks)
-    return meetings.select(
-        F.col("queries.id").alias("query_ids"),
-        F.col("points.id").alias("point_ids"),
-        F.inline(best_pairs("queries.vector", "queries.reach", "points.vector")),
-    ).selectExpr("query_ids[query] AS id", "point_ids[point] AS neighbour", "distance")
+    schema = f"id {dict(queries.dtypes)['id']}, neighbour {dict(points.dtypes)['id']}, distance DOUBLE"
+    paired = meetings(queries, "query", "point").cogroup(meetings(points, "point", "query"))
+    return paired.applyInArrow(lambda asked, known: _best_pairs(asked, known, count), schema)
 
 
-def nearest_vectors(queries: DataFrame, points: DataFrame, count: int, cell_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_vectors(queries: DataFrame, points: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """For tables of (`id`, `vector`): each query's `count` nearest points by Euclidean distance.
 
     The result has the query's `id`, the point's id as `neighbour`, their `distance` and its `rank`.
@@ -113,12 +110,14 @@ def nearest_vectors(queries: DataFrame, points: DataFrame, count: int, cell_rows
     sample = points.where("copy = 1").orderBy(F.xxhash64("vector")).limit(cells).select("vector").collect()
     centres = points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
     own_cell = _cells(centres, F.lit(0.0))[0]
-    point_blocks = checkpoint(_in_blocks(derive(points.drop("copy"), cell=own_cell), "points"))
-
-    queries = checkpoint(derive(queries.where(F.lit(cells > 0)), reach="1E100"))
-    close = checkpoint(_compare(derive(queries, cell=own_cell), point_blocks, count))
-    bounds = top_rows(close, ["id"], ["distance"], count, "rank").where(F.col("rank") == count)
-    bounded = queries.join(bounds, "id", "left").selectExpr("id", "vector", "coalesce(distance, reach) AS reach")
-    other_cells = F.explode(F.slice(_cells(centres, F.col("reach") + _ROUNDING_MARGIN), 2, MAX_CELLS))
-    farther = _compare(derive(bounded, cell=other_cells), point_blocks, count)
-    return top_rows(union_all([close, farther]), ["id"], ["distance", "neighbour"], count, "rank")
+    points = checkpoint(derive(points.drop("copy"), cell=own_cell))
+    queries = checkpoint(derive(queries.where(F.lit(cells > 0)), reach="1E100", cell=own_cell))
+
+    close = checkpoint(_compare(queries, points, count))
+    if len(sample) > 1:
+        bounds = top_rows(close, ["id"], ["distance"], count, "rank").where(F.col("rank") == count)
+        bounded = queries.join(bounds, "id", "left").selectExpr("id", "vector", "coalesce(distance, reach) AS reach")
+        routed = checkpoint(derive(bounded, cells=_cells(centres, F.col("reach") + _ROUNDING_MARGIN)))
+        visits = derive(routed, cell="explode(slice(cells, 2, size(cells)))").drop("cells")
+        close = union_all([close, _compare(visits, points, count)])
+    return top_rows(close, ["id"], ["distance", "neighbour"], count, "rank")

@@ -9,6 +9,7 @@ from swellhouse.functions.geo import AXES, chord_km, great_circle_km
 from swellhouse.operators.frames import derive
 from swellhouse.operators.keyed import top_rows
 from swellhouse.operators.neighbours import Match, PointIndex, z_order
+from swellhouse.operators.ranking import with_position
 from swellhouse.operators.stretches import with_hourly_run
 from swellhouse.plans.facts import best_row, published_days, published_hours
 from swellhouse.plans.geography import NEARBY_KM, map_order, with_coordinates
@@ -84,6 +85,8 @@ def better_alternatives(days: DataFrame, radius_km: float) -> DataFrame:
     Date and index are axes of the search too, so a crowded coast is counted box by box.
     """
     points = derive(with_coordinates(days), day="unix_date(local_date)", score=comparable("surf_index_avg"))
+    # One number that orders the days from worst to best lets a hash aggregate pick the best.
+    points = with_position(points, ["score", "~spot_id"])[0].withColumnRenamed("position", "merit")
     index = PointIndex(
         points,
         axes=[*AXES, "day", "score"],
@@ -92,7 +95,7 @@ def better_alternatives(days: DataFrame, radius_km: float) -> DataFrame:
             map_order("floor(latitude)", "floor(longitude)"),
             z_order("pmod(latitude, 1)", "pmod(longitude, 1)", "score / 100"),
         ],
-        tag=f"struct(score, ~spot_id AS smallest_first, spot_id, surf_index_avg, {', '.join(AXES)})",
+        tag="merit",
     )
     boxes = index.matching_boxes(
         index.points.select(*SPOT_DAY, *index.axes),
@@ -100,9 +103,11 @@ def better_alternatives(days: DataFrame, radius_km: float) -> DataFrame:
         Match("box.max_score > score", "box.min_score > score"),
         index.within(chord_km(radius_km), AXES),
     )
-    found = boxes.groupBy(*SPOT_DAY).agg(F.sum("box.points").alias("alternatives"), F.max("box.tag").alias("best"))
+    found = boxes.groupBy(*SPOT_DAY).agg(F.sum("box.points").alias("alternatives"), F.max("box.tag").alias("merit"))
+    details = points.select("merit", F.struct("spot_id", "surf_index_avg", *AXES).alias("best"))
+    paired = points.drop("merit").join(found.join(details, "merit"), list(SPOT_DAY), "left")
     distance = great_circle_km(f"sqrt({' + '.join(f'pow(best.{axis} - {axis}, 2)' for axis in AXES)})")
-    return derive(index.points.join(found, list(SPOT_DAY), "left"), distance_km=distance).selectExpr(
+    return derive(paired, distance_km=distance).selectExpr(
         *SPOT_DAY,
         "surf_index_avg",
         "coalesce(alternatives, 0) AS alternatives",

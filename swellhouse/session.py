@@ -45,6 +45,11 @@ def apply_tuning_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
