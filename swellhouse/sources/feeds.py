@@ -53,7 +53,8 @@ class Feed(ABC):
             .when(F.isnull("payload") & ~is_json("body"), "NOT_JSON")
             .when(F.isnotnull("error"), "INVALID")
         )
-        return parsed.withColumn("error", F.coalesce(*errors)).withColumn("reason", reason)
+        # Inlined into a filter, a test of dozens of arrays would make constraint inference explode.
+        return derive_once(parsed, error=F.coalesce(*errors)).withColumn("reason", reason)
 
     def _prepare(self, parsed: DataFrame) -> DataFrame:
         """Add columns that both the verdict and the rows need."""

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what that SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from swellhouse import sql_definitions
@@ -13,9 +15,23 @@ QUERIES = entry_points()
 STATED = sorted(name for name in QUERIES.keys() & sql_definitions.names() if not name.startswith("stream_"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), stated_result(connect(data_dir), name))
+@pytest.fixture(scope="class")
+def running(request, spark, data_dir):
+    """The selected queries' results to come. Small queries mostly wait on planning, so several run at once."""
+
+    def result(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(result, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestStatedQueries:
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, running, data_dir, name):
+        assert_same_rows(running[name].result(), stated_result(connect(data_dir), name))
 
 
 @pytest.mark.parametrize(
