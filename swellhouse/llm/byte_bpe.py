@@ -146,10 +146,6 @@ class ByteBpe:
         return ids.reshape(count, width)
 
 
-def _id_chunks(batches: Iterator[pa.ListArray]) -> Iterator[pa.ListArray]:
-    return (ids[run] for ids in batches for run in runs(4 * ids.value_lengths().fill_null(0).to_numpy(), CHUNK_BYTES))
-
-
 def encode(text: Column | str, tokenizer: ByteBpe) -> Column:
     """The token ids of a whole text, without special tokens. A null or empty text has none.
 
@@ -168,18 +164,24 @@ def decode(ids: Column | str, tokenizer: ByteBpe) -> Column:
 
     @F.arrow_udf("BINARY")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(tokenizer.decode, _id_chunks(batches))
+        for lists in batches:
+            for run in runs(4 * lists.value_lengths().fill_null(0).to_numpy(), CHUNK_BYTES):
+                yield tokenizer.decode(lists[run])
 
     return bpe_decode(ids)
 
 
-def pack(ids: Column | str) -> Column:
-    """The ids that `encode` gave, as little-endian unsigned 32-bit integers: the layout of training files."""
+def round_trip(text: Column | str, tokenizer: ByteBpe) -> Column:
+    """`encode` and then `decode` in one worker, as a struct of the `ids`, `packed` and `decoded`.
 
-    @F.arrow_udf("BINARY")
-    def pack_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in _id_chunks(batches):
-            lists = np.split(chunk.flatten().to_numpy().astype("<u4"), np.cumsum(chunk.value_lengths())[:-1])
-            yield pa.array([numbers.tobytes() for numbers in lists], pa.binary())
+    `packed` has the ids as little-endian unsigned 32-bit integers, which is the layout of training files.
+    """
+
+    @F.arrow_udf("STRUCT<ids: ARRAY<INT>, packed: BINARY, decoded: BINARY>")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in (tokenizer.encode(chunk) for texts in batches for chunk in text_chunks(texts)):
+            lists = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+            packed = pa.array([numbers.tobytes() for numbers in lists], pa.binary())
+            yield pa.StructArray.from_arrays([ids, packed, tokenizer.decode(ids)], ["ids", "packed", "decoded"])
 
-    return pack_ids(ids)
+    return bpe_round_trip(plain_text(text))

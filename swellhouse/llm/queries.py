@@ -47,12 +47,12 @@ def standard_mix(documents: DataFrame) -> mixing.Mix:
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's `token_ids`, with their number and the digests of the ids and of what they decode to."""
     tokenizer = byte_bpe.ByteBpe.from_file(tokenizer_file(byte_bpe.RANKS_FILE, tokenizer_dir))
-    return documents.select("doc_id", byte_bpe.encode("text", tokenizer).alias("token_ids")).select(
+    return documents.select("doc_id", byte_bpe.round_trip("text", tokenizer).alias("trip")).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.pack("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", tokenizer), 256).alias("decoded_sha256"),
-        "token_ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(trip.packed, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
+        "trip.ids AS token_ids",
     )
 
 
