@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellhouse.llm.corpus import KEY, keyed, settle, with_findings
+from swellhouse.llm.corpus import KEY, WORD, keyed, settle, with_findings
 from swellhouse.operators.frames import derive, derive_once, join_lookup
 
 WILDCARD = "<*>"
 
-# What gives away a number, date, address or link.
-_VARIABLE = "[0-9@]|://"
+# The characters that give away a number, date, address, path or link.
+_VARIABLE_MARKS = "0-9@/"
+_VARIABLE = f"[{_VARIABLE_MARKS}]"
 _LINE = ["leaf", "line"]
 
 
@@ -37,18 +38,19 @@ class TemplateRules:
 
 
 def _masked(line: Column) -> Column:
-    """A line with wildcards for its variable tokens, unless those are most of it: data is no template."""
-    tokens = F.split(line, " ")
+    """A line's tokens with wildcards for the variable ones, unless those are most of it: data is no template."""
+    tokens = F.regexp_extract_all(line, F.lit(WORD), 0)
     is_prose = 2 * F.size(F.filter(tokens, lambda token: token.rlike(_VARIABLE))) <= F.size(tokens)
     masked = F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
-    return F.when(line.rlike(_VARIABLE) & is_prose, F.array_join(masked, " ")).otherwise(line)
+    # Most lines have nothing to mask and single spaces only; one quick scan spares them the splitting.
+    needs_work = line.rlike(rf"[\x09-\x0D{_VARIABLE_MARKS}]") | line.contains("  ")
+    return F.when(needs_work, F.array_join(F.when(is_prose, masked).otherwise(tokens), " ")).otherwise(F.trim(line))
 
 
 def _parse(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line that is not blank: its document's key, its `number`, its masked `tokens` and its `leaf`."""
     lines = keyed(documents).select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = derive_once(lines, spaced=F.trim(F.regexp_replace("raw", r"[\x09-\x0D]\s*| \s+", " ")))
-    lines = derive_once(lines.where("spaced <> ''"), tokens=_masked(F.col("spaced")))
+    lines = derive_once(lines, tokens=_masked(F.col("raw"))).where("tokens <> ''")
     token_count = "octet_length(tokens) - octet_length(replace(tokens, ' ')) + 1"
     leaf = f"xxhash64({token_count}, substring_index(tokens, ' ', {rules.depth}))"
     return lines.selectExpr(*KEY, "number", "tokens", f"{leaf} AS leaf", "xxhash64(tokens) AS line")
