@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_CELLS_IN_CACHE = 1 << 14
+
 
 def identified_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     """`id`, `vector` and whether the row is `usable`, beside some other SQL expressions.
@@ -27,4 +29,8 @@ class Vectors:
 
     def cosines(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray | int) -> np.ndarray:
         """The cosines of pairs of rows. Each is summed on its own, so equal vectors tie exactly."""
-        return (self.values[rows] * other.values[other_rows]).sum(axis=1) / (self.norms[rows] * other.norms[other_rows])
+        other_rows, dots = np.broadcast_to(other_rows, rows.shape), np.empty(len(rows))
+        step = 1 + _CELLS_IN_CACHE // self.values.shape[1]
+        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+            dots[part] = np.einsum("ij,ij->i", self.values.take(rows[part], 0), other.values.take(other_rows[part], 0))
+        return dots / (self.norms[rows] * other.norms[other_rows])
