@@ -90,7 +90,9 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     sized = _with_origin(documents).select(*_DOCUMENT, "row.doc_id", F.regexp_count("text", F.lit(WORD)).alias("size"))
     sizes = settle(derive(sized, size="bigint(size)").distinct())
     sources = settle(_with_quotas(_with_targets(sizes, weights, recipe), recipe))
-    copies = _taken_copies(sizes, sources, recipe).join(_shard_slots(sources, recipe), ["urn", "slot"])
+    # The slots grow out of the tree's one root row, so Spark would take them for small enough to broadcast.
+    slots = _shard_slots(sources, recipe).hint("merge")
+    copies = _taken_copies(sizes, sources, recipe).join(slots, ["urn", "slot"])
     order = F.xxhash64(F.lit(recipe.seed), *KEY, "epoch").alias("order")
     placements = settle(copies.select(*_DOCUMENT, "size", "shard", order))
     return Mix(sizes, sources.select("origin", "source_size", "target"), placements)
