@@ -5,14 +5,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
+from swellhouse.failures import watching_failures
 from swellhouse.registry import entry_points
 from swellhouse.session import build_session
 from swellhouse.streaming.runner import Pace
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each of a job's parameters. Dates are required, so that a scheduler has to state them."""
+    """Offer each of a job's parameters. A date that the job needs is required, so that a scheduler has to state it."""
     parser.add_argument("data_dir", help="folder of the raw tables")
     parser.add_argument("--output", help="new folder for the result as Parquet; without it, some rows are shown")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -28,7 +30,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, date):
             parser.add_argument(option, type=type(default).fromisoformat, required=True, help=f"as in {default}")
         else:
-            parser.add_argument(option, type=str if default is None else type(default), default=default)
+            kind = get_args(parameter.annotation)[0] if default is None else type(default)
+            parser.add_argument(option, type=date.fromisoformat if kind is date else kind, default=default)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -44,15 +47,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a job to its end, and then exit with a failure status if any of its work failed."""
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("swellhouse").setLevel(logging.INFO)
-    result = job(build_session(f"swellhouse {job.__name__}"), **options)
+    with watching_failures() as failures:
+        result = job(build_session(f"swellhouse {job.__name__}"), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
+    if failures:
+        raise SystemExit(f"{job.__name__} failed: {'; '.join(failures)}")
 
 
 if __name__ == "__main__":

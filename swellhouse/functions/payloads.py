@@ -1,7 +1,9 @@
 """Strict JSON parsing.
 
 On its own, `from_json` ignores text after the first value and converts between a top-level object
-and an array. Nesting the text in an envelope turns both into errors without a second parse.
+and an array. Nesting the text in an envelope turns both into errors without a second parse. The
+envelope is sealed with the digest of the text, which the text cannot contain, so it cannot be closed
+or reopened from inside.
 """
 
 from pyspark.sql import Column
@@ -37,10 +39,10 @@ def is_not_text(member: Expression) -> Column:
 
 def _single_value(text: Expression, shape: str) -> Column:
     """A one-element array with the text's value; null unless the whole text is that value."""
-    enveloped = F.concat(F.lit('{"items":['), as_column(text), F.lit('],"closed":true}'))
-    parsed = F.from_json(enveloped, f"items ARRAY<{shape}>, closed BOOLEAN, corrupt STRING", _STRICT)
-    intact = F.filter(
-        F.array(parsed),
-        lambda it: it["closed"] & it["corrupt"].isNull() & (F.size(it["items"]) == 1),
-    )
-    return F.get(intact, 0)["items"]
+    text = as_column(text)
+    seal = F.md5(text)
+    enveloped = F.concat(F.lit('{"parts":{"'), seal, F.lit('":['), text, F.lit('],"end '), seal, F.lit('":[]}}'))
+    parsed = F.from_json(enveloped, f"parts MAP<STRING, ARRAY<{shape}>>, corrupt STRING", _STRICT)
+    seals = F.array(seal, F.concat(F.lit("end "), seal))
+    intact = F.filter(F.array(parsed), lambda it: it["corrupt"].isNull() & (F.map_keys(it["parts"]) == seals))
+    return F.get(F.filter(F.map_values(F.get(intact, 0)["parts"]), lambda items: F.size(items) == 1), 0)

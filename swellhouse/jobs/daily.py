@@ -1,27 +1,39 @@
 """The daily run, from landed responses to published facts."""
 
-import logging
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swellhouse.failures import report_failure
 from swellhouse.jobs.marts import DIMENSIONS, FORECAST_FACTS, publish
-from swellhouse.jobs.responses import load_daily_feed, raw_table
+from swellhouse.jobs.responses import load_daily_feed
 from swellhouse.jobs.stations import register_missing_stations
 from swellhouse.jobs.tasks import FAILED, SKIPPED, SUCCESS, TaskResult, attempt, record_results
+from swellhouse.operators.frames import union_all
 from swellhouse.plans.catalog import Catalog
+from swellhouse.plans.loads import RUN_PRECEDENCE
+from swellhouse.plans.published import PublishedFacts, facts_to_serve
+from swellhouse.plans.serving import day_pages
 from swellhouse.quality.checks import run_checks
 from swellhouse.quality.suite import checks_of
-from swellhouse.runs import DEFAULT_RUN_DATE
+from swellhouse.runs import DEFAULT_LAST_RUN_DATE, DEFAULT_RUN_DATE
 from swellhouse.session import run_together
+from swellhouse.sources import schemas
 from swellhouse.sources.feeds import CORE_FEEDS, FORECAST, SeriesFeed
 from swellhouse.sources.raw import RawTables
-from swellhouse.sources.schemas import API_RESPONSES, SPOT_DAY, TIDE_STATIONS
-from swellhouse.storage.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
+from swellhouse.sources.schemas import API_RESPONSES, SPOT_DAY
+from swellhouse.storage.warehouse import BY_MONTH, Warehouse
+
+_COUNTED_TABLES = {
+    "weather": schemas.WEATHER_HOURS,
+    "marine": schemas.MARINE_HOURS,
+    "forecast": schemas.FORECAST_HISTORY,
+    "daylight": schemas.DAYLIGHT_DAYS,
+    "tide": schemas.TIDE_LEVELS,
+    "station": schemas.TIDE_STATIONS,
+}
 
 DAY_SUMMARY = (
     *SPOT_DAY,
@@ -40,20 +52,28 @@ DAY_SUMMARY = (
 class DailyRun:
     """The tasks of one run date. Every task can be repeated without changing its outcome."""
 
-    def __init__(self, raw: RawTables, warehouse: Warehouse, run_date: date):
-        self.raw = raw
+    def __init__(self, data_dir: str, warehouse: Warehouse, run_date: date):
+        self.raw = raw = RawTables(warehouse.spark, data_dir, warehouse.root)
         self.warehouse = warehouse
         self.run_date = run_date
         self.models = Catalog(raw, run_date)
         self._responses = raw.read(API_RESPONSES).where(F.col("run_date") == run_date)
 
     def execute(self) -> dict[str, TaskResult]:
-        """Run all tasks and record their results. Earlier forecasts load beside the rest."""
+        """Run all tasks, and record and report their results. Earlier forecasts load beside the rest.
+
+        Bad data only fails its task. An error in a task that the build needs is raised at the end.
+        """
         forecast, results = run_together(
             self.raw.spark, partial(attempt, self._load, FORECAST), self._load_and_build
         )
         results[FORECAST.name] = forecast
         record_results(self.warehouse, self.run_date, results)
+        for name, result in results.items():
+            if result.status != SUCCESS:
+                report_failure(f"run of {self.run_date}, {name}: {result}")
+            if result.crash and name != FORECAST.name:
+                raise result.crash
         return results
 
     def _load_and_build(self) -> dict[str, TaskResult]:
@@ -65,7 +85,7 @@ class DailyRun:
         return {**results, "build": build}
 
     def _load(self, feed: SeriesFeed) -> TaskResult:
-        summary = load_daily_feed(feed, self._responses, self.raw, self.warehouse)
+        summary = load_daily_feed(feed, self._responses, self.raw, self.warehouse, RUN_PRECEDENCE)
         return TaskResult(SUCCESS if summary.spots and not summary.failed_spots else FAILED, str(summary))
 
     def _register_stations(self) -> TaskResult:
@@ -73,8 +93,6 @@ class DailyRun:
         return TaskResult(SUCCESS, "registry stored")
 
     def _build(self) -> TaskResult:
-        merged = {table: raw_table(self.warehouse, table).read() for table in (*CORE_FEEDS.values(), TIDE_STATIONS)}
-        self.models = Catalog(self.raw.replacing(merged), self.run_date)
         chains = (FORECAST_FACTS, DIMENSIONS)
         run_together(self.raw.spark, *(partial(publish, self.models, self.warehouse, *chain) for chain in chains))
         suite = checks_of("tide_stations", *DIMENSIONS, *FORECAST_FACTS)
@@ -90,12 +108,74 @@ def daily_refresh(
     If a core feed has no responses or a spot without an accepted one, nothing is published and no
     rows are returned. A failure of the earlier forecasts is recorded but blocks nothing.
     """
-    run = DailyRun(RawTables(spark, data_dir), Warehouse(spark, warehouse_dir), run_date)
-    results = run.execute()
-    built = results["build"].status == SUCCESS
-    logger.log(logging.INFO if built else logging.WARNING, "build: %s", results["build"])
-    for name, result in results.items():
-        if result.crash and name != FORECAST.name:
-            raise result.crash
+    run = DailyRun(data_dir, Warehouse(spark, warehouse_dir), run_date)
+    built = run.execute()["build"].status == SUCCESS
     days = run.models["daily_fact"].select(*DAY_SUMMARY)
     return days if built else days.limit(0)
+
+
+def _run_and_take_stock(run: DailyRun) -> DataFrame:
+    """One row with a run's outcome and with what the warehouse holds after it."""
+    results, facts = run.execute(), PublishedFacts(run.warehouse)
+    built = results["build"].status == SUCCESS
+    tables = {name: run.raw.read(table) for name, table in _COUNTED_TABLES.items()}
+    tables |= dict(zip(FORECAST_FACTS, facts.read(), strict=True))
+    sizes = [rows.selectExpr(f"count(*) AS {name}_rows") for name, rows in tables.items()]
+    figures = union_all([*sizes, tables["hourly_fact"].selectExpr("avg(surf_index) AS surf_index_avg")])
+    return figures.select(
+        F.lit(run.run_date).alias("run_date"),
+        F.lit(results[FORECAST.name].status if built else FAILED).alias("run_status"),
+        F.lit(built).alias("built"),
+        F.lit(facts.as_of()).alias("published_as_of"),
+        *(F.max(name).alias(name) for name in figures.columns),
+    )
+
+
+def consecutive_daily_runs(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_run: date = DEFAULT_RUN_DATE,
+    last_run: date = DEFAULT_LAST_RUN_DATE,
+) -> DataFrame:
+    """Do several daily runs in turn on one warehouse, and return what it held after each.
+
+    Loads accumulate even when a run fails, and the last good facts stay published; an empty warehouse
+    starts with those of the day before. A restart resumes after the last recorded run, or with it if it failed.
+    """
+    if first_run > last_run:
+        raise ValueError("The first run must not be later than the last.")
+    warehouse = Warehouse(spark, warehouse_dir)
+    log, asked = warehouse.table("reports/runs", ["run_date"], BY_MONTH), F.col("run_date").between(first_run, last_run)
+    if not PublishedFacts(warehouse).as_of():
+        publish(Catalog(RawTables(spark, data_dir, warehouse.root), first_run - timedelta(1)), warehouse, *FORECAST_FACTS)
+
+    run_date = first_run
+    if log.exists() and (latest := log.read().where(asked).orderBy(F.desc("run_date")).first()):
+        run_date = latest.run_date + timedelta(latest.run_status == SUCCESS)
+    while run_date <= last_run:
+        log.merge(_run_and_take_stock(DailyRun(data_dir, warehouse, run_date)))
+        run_date += timedelta(1)
+
+    runs = log.read().where(asked)
+    if failed := runs.where(F.col("run_status") == FAILED).count():
+        report_failure(f"{failed} of the runs from {first_run} to {last_run} failed")
+    return runs
+
+
+def spot_day_page(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    spot_id: int | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """The dashboard's whole page for each published spot and day, or only for the given ones.
+
+    A warehouse is only read. Without one, a daily run first publishes into scratch space.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        DailyRun(data_dir, warehouse, DEFAULT_RUN_DATE).execute()
+    pages = day_pages(*facts_to_serve(spark, data_dir, warehouse.root, None), spot_id, day)
+    return pages if PublishedFacts(warehouse).as_of() else pages.limit(0)

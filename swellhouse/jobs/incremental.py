@@ -1,22 +1,23 @@
-"""Updating the daily fact for just the spots whose inputs changed.
+"""Updating the published facts for just the spots whose inputs changed.
 
 The spot is the unit of recomputation: a revised tide can move turning points, and with them the
 scores of other days, but nothing ever crosses from one spot to another.
 """
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.jobs.marts import mart
+from swellhouse.jobs.responses import raw_table, unloaded_log_rows
 from swellhouse.operators.frames import union_all
-from swellhouse.plans.facts import published_days
-from swellhouse.plans.loads import merged_rows
-from swellhouse.runs import DEFAULT_AS_OF
+from swellhouse.plans.facts import published_hours
+from swellhouse.plans.loads import RESPONSE_PRECEDENCE
+from swellhouse.plans.published import PublishedFacts
 from swellhouse.session import run_together
-from swellhouse.sources.feeds import CORE_FEEDS
+from swellhouse.sources.feeds import CORE_FEEDS, SeriesFeed
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SPOT_DAY, TIDE_LEVELS, TIDE_STATIONS, Table
 from swellhouse.storage.scratch import materialize
@@ -36,11 +37,12 @@ def touched_spots(raw: RawTables, arrivals: Mapping[Table, DataFrame]) -> DataFr
     return materialize(union_all(spots(table, rows) for table, rows in arrivals.items()).distinct())
 
 
-def owners(raw: RawTables, log: Table, spots: DataFrame) -> DataFrame:
-    """What a log's rows for some spots are filed under: those spots, or for tide levels their stations."""
-    if log != TIDE_LEVELS:
-        return spots
-    return raw.read(TIDE_STATIONS).join(spots, "spot_id", "left_semi").select("tide_station_id")
+def rescored_hours(raw: RawTables, spots: DataFrame, as_of: date) -> DataFrame:
+    """The hourly fact of some spots only."""
+    stations = raw.read(TIDE_STATIONS).join(spots, "spot_id", "left_semi").select("tide_station_id")
+    owners = {log: stations if log == TIDE_LEVELS else spots for log in CORE_FEEDS.values()}
+    own = {log: raw.current(log).join(wanted, wanted.columns, "left_semi") for log, wanted in owners.items()}
+    return published_hours(raw.replacing(own), as_of)
 
 
 def day_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -62,29 +64,33 @@ def day_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def incremental_fact_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Merge the effect of all landed responses into the stored daily fact, and return the changes.
+    """Load what has landed since the last refresh, update both facts, and return the days that changed.
 
-    If no daily fact is stored yet, it is first published from the load logs.
+    Published facts must be of `as_of` if that is given. If there are none, they are published first.
+    Input counts as applied only once the facts show it, so a stopped refresh is simply run again.
     """
-    raw, fact = RawTables(spark, data_dir), mart(Warehouse(spark, warehouse_dir), "daily_fact")
-    responses = raw.read(API_RESPONSES)
-
-    def stored_days() -> DataFrame:
-        return fact.read() if fact.exists() else fact.replace(published_days(raw, as_of))
-
-    def rescore() -> tuple[DataFrame, DataFrame]:
-        parsed = run_together(spark, *(partial(materialize, feed.rows(feed.judge(responses))) for feed in CORE_FEEDS))
-        arrivals = dict(zip(CORE_FEEDS.values(), parsed, strict=True))
-        spots = touched_spots(raw, arrivals)
-
-        def merged(log: Table) -> DataFrame:
-            wanted = owners(raw, log, spots)
-            return merged_rows(log, [raw.read(log).join(wanted, wanted.columns, "left_semi"), arrivals[log]])
-
-        return spots, materialize(published_days(raw.replacing({log: merged(log) for log in arrivals}), as_of))
-
-    old, (spots, new) = run_together(spark, stored_days, rescore)
-    fact.replace_groups(spots, new)
-    return day_changes(old.join(spots, "spot_id", "left_semi"), new)
+    warehouse = Warehouse(spark, warehouse_dir)
+    raw, facts = RawTables(spark, data_dir, warehouse.root), PublishedFacts(warehouse)
+    as_of = facts.resolve(as_of)
+    if not facts.can_update(as_of):
+        facts.publish(published_hours(raw, as_of), as_of)
+    _, old = facts.read()
+
+    applied, responses = warehouse.table("progress/refreshed_responses", ["response_id"]), raw.read(API_RESPONSES)
+    if applied.exists():
+        responses = responses.join(applied.read(), applied.key, "left_anti")
+
+    def load(feed: SeriesFeed, logged: DataFrame) -> DataFrame:
+        rows = union_all([logged, materialize(feed.rows(feed.judge(responses)))])
+        raw_table(warehouse, CORE_FEEDS[feed]).upsert(rows, RESPONSE_PRECEDENCE)
+        return rows
+
+    with ExitStack() as progress:
+        logs = {feed: progress.enter_context(unloaded_log_rows(log, raw, warehouse)) for feed, log in CORE_FEEDS.items()}
+        arrivals = run_together(spark, *(partial(load, feed, logged) for feed, logged in logs.items()))
+        spots = touched_spots(raw, dict(zip(CORE_FEEDS.values(), arrivals, strict=True)))
+        facts.update(spots, rescored_hours(raw, spots, as_of))
+    applied.merge(responses.select(*applied.key).distinct())
+    return day_changes(*(days.join(spots, "spot_id", "left_semi") for days in (old, facts.read()[1])))

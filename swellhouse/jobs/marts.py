@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swellhouse.operators.frames import union_all
 from swellhouse.plans.catalog import Catalog
+from swellhouse.plans.published import PublishedFacts
 from swellhouse.plans.serving import dashboard_rows
 from swellhouse.quality.checks import run_checks
 from swellhouse.quality.suite import checks_of
@@ -18,7 +19,7 @@ from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
 from swellhouse.sources.seeds import read_seed, write_seed
-from swellhouse.storage.warehouse import StoredTable, Warehouse
+from swellhouse.storage.warehouse import Warehouse
 
 LAYERS = {
     "staging": ("stage_weather", "stage_marine", "stage_forecast_history"),
@@ -30,18 +31,18 @@ LAYERS = {
 DIMENSIONS = ("spot_dimension", "direction_window_dimension")
 FORECAST_FACTS = ("hourly_fact", "daily_fact")
 
-# Hours are mostly read a day at a time, and the daily fact is also changed by key.
-_MART_OPTIONS = {"hourly_fact": {"partition_by": ["local_date"]}, "daily_fact": {"key": schemas.SPOT_DAY}}
-
-
-def mart(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table(f"marts/{name}", **_MART_OPTIONS.get(name, {}))
-
 
 def publish(models: Catalog, warehouse: Warehouse, *names: str) -> None:
-    """Write marts in the given order, replacing earlier versions; later ones read the written tables."""
+    """Write marts in the given order, replacing earlier versions; later ones read the written tables.
+
+    The hourly and the daily fact are only ever written together.
+    """
+    if set(names) & set(FORECAST_FACTS):
+        hours, days = PublishedFacts(warehouse).publish(models["hourly_fact"], models.as_of)
+        models["hourly_fact"], models["daily_fact"] = hours, days
     for name in names:
-        models[name] = mart(warehouse, name).replace(models[name])
+        if name not in FORECAST_FACTS:
+            models[name] = warehouse.table(f"marts/{name}").replace(models[name])
 
 
 def _publish_and_check(models: Catalog, warehouse: Warehouse, name: str) -> DataFrame:
@@ -59,7 +60,7 @@ def _through_seed_file(rows: DataFrame, seed: Table, warehouse: Warehouse) -> Da
 
 def spot_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the spots that have characteristics, by way of their CSV files."""
-    models, warehouse = Catalog(RawTables(spark, data_dir)), Warehouse(spark, warehouse_dir)
+    models, warehouse = Catalog(RawTables(spark, data_dir, warehouse_dir)), Warehouse(spark, warehouse_dir)
     characteristics = models["spot_profiles"].drop("scoring")
     models["surf_spots"], models["spot_profiles"] = run_together(
         spark,
@@ -71,7 +72,7 @@ def spot_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def direction_window_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the direction windows, by way of their CSV file, each with the outcome of its checks."""
-    models, warehouse = Catalog(RawTables(spark, data_dir)), Warehouse(spark, warehouse_dir)
+    models, warehouse = Catalog(RawTables(spark, data_dir, warehouse_dir)), Warehouse(spark, warehouse_dir)
     models["direction_windows"] = _through_seed_file(models["direction_windows"], schemas.DIRECTION_WINDOWS, warehouse)
     publish(models, warehouse, "direction_window_dimension")
     return models["direction_window_dimension"]
@@ -81,7 +82,7 @@ def hourly_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish every scored surfable-light hour of the complete local days in the week from `as_of`."""
-    models = Catalog(RawTables(spark, data_dir), as_of)
+    models = Catalog(RawTables(spark, data_dir, warehouse_dir), as_of)
     return _publish_and_check(models, Warehouse(spark, warehouse_dir), "hourly_fact")
 
 
@@ -89,48 +90,51 @@ def daily_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish each complete local day's means, hours per band, best hour and quality band."""
-    models = Catalog(RawTables(spark, data_dir), as_of)
+    models = Catalog(RawTables(spark, data_dir, warehouse_dir), as_of)
     return _publish_and_check(models, Warehouse(spark, warehouse_dir), "daily_fact")
 
 
 def historical_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish past hourly weather and sea conditions with each spot's characteristics."""
-    return _publish_and_check(Catalog(RawTables(spark, data_dir)), Warehouse(spark, warehouse_dir), "historical_fact")
+    return _publish_and_check(Catalog(RawTables(spark, data_dir, warehouse_dir)), Warehouse(spark, warehouse_dir), "historical_fact")
 
 
 def serving_hours(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Write the dashboard's table, ordered by spot name and time, from the published facts.
 
-    Facts that are already published are only read; missing ones are published first.
+    Facts that are already published are only read, and must be of `as_of` if that is given. If there
+    are none, they are published first.
     """
-    models, warehouse = Catalog(RawTables(spark, data_dir), as_of), Warehouse(spark, warehouse_dir)
-    for name in FORECAST_FACTS:
-        table = mart(warehouse, name)
-        models[name] = table.read() if table.exists() else table.replace(models[name])
+    warehouse = Warehouse(spark, warehouse_dir)
+    facts = PublishedFacts(warehouse)
+    as_of = facts.resolve(as_of)
+    if not facts.as_of():
+        publish(Catalog(RawTables(spark, data_dir, warehouse_dir), as_of), warehouse, *FORECAST_FACTS)
     order = ("spot_name", "observation_time", "spot_id")
-    rows = dashboard_rows(models["hourly_fact"], models["daily_fact"])
-    return warehouse.table("serving/hours").replace(rows.orderBy(*order)).orderBy(*order)
+    return warehouse.table("serving/hours").replace(dashboard_rows(*facts.read()).orderBy(*order)).orderBy(*order)
 
 
-def warehouse_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Build all models, write the five marts, run and store the checks, and report each model's size."""
-    models, warehouse = Catalog(RawTables(spark, data_dir), as_of), Warehouse(spark, warehouse_dir)
+def build_models(raw: RawTables, warehouse: Warehouse, as_of: date, job: str) -> Catalog:
+    """Build all layers on the current raw rows, write the marts, and store the checks under `job`."""
+    models = Catalog(raw.deduplicated(), as_of)
     run_together(
-        spark,
+        raw.spark,
         *(partial(publish, models, warehouse, *chain) for chain in (FORECAST_FACTS, DIMENSIONS, ["historical_fact"])),
         *(partial(models.materialize, name) for name in checks_of(*LAYERS["intermediate"])),
     )
-    suite = checks_of(*(name for names in LAYERS.values() for name in names))
-    _, sizes = run_together(
-        spark,
-        lambda: run_checks(models, suite, warehouse, "warehouse_build"),
-        lambda: warehouse.table("reports/model_sizes").replace(_model_sizes(models)),
-    )
-    return sizes
+    run_checks(models, checks_of(*(name for names in LAYERS.values() for name in names)), warehouse, job)
+    return models
+
+
+def warehouse_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build all models, write the five marts, run and store the checks, and report each model's size."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    models = build_models(RawTables(spark, data_dir, warehouse_dir), warehouse, as_of, "warehouse_build")
+    return warehouse.table("reports/model_sizes").replace(_model_sizes(models))
 
 
 def _model_sizes(models: Catalog) -> DataFrame:

@@ -5,12 +5,15 @@ report per spot. All writes are keyed, so repeating or restarting a load changes
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import cached, derive, join_lookup
+from swellhouse.failures import report_failure
+from swellhouse.operators.frames import cached, derive, join_lookup, union_all
 from swellhouse.plans import loads
 from swellhouse.plans.history import at_spot_positions, first_archived_hours
 from swellhouse.session import run_together
@@ -19,7 +22,7 @@ from swellhouse.sources.feeds import DAILY_FEEDS, ArchiveFeed, SeriesFeed
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SPOT_HOUR, SURF_SPOTS, Table
 from swellhouse.storage.scratch import checkpoint, materialize
-from swellhouse.storage.warehouse import StoredTable, Warehouse
+from swellhouse.storage.warehouse import BY_MONTH, StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -40,13 +43,32 @@ def raw_table(warehouse: Warehouse, table: Table) -> StoredTable:
     return warehouse.table(f"raw/{table.name}", table.key)
 
 
-def upsert_accepted(feed: SeriesFeed, judged: DataFrame, raw: RawTables, warehouse: Warehouse) -> None:
-    """Upsert a daily feed's rows. Its stored table starts from the feed's load log."""
+@contextmanager
+def unloaded_log_rows(log: Table, raw: RawTables, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The rows of a load log's new or rewritten files, which count as loaded once the block succeeds.
+
+    Loads arrive late, so neither ids nor times can tell which rows are new.
+    """
+    loaded = warehouse.table(f"progress/{log.name}_files", ["file_path", "state"])
+    files, rows = raw.landed_files(log), raw.landed(log)
+    if loaded.exists():
+        files = checkpoint(files.join(loaded.read(), loaded.key, "left_anti"))
+        rows = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in files.collect()]))
+    yield loads.as_loaded_rows(rows)
+    loaded.merge(files)
+
+
+def upsert_accepted(
+    feed: SeriesFeed,
+    judged: DataFrame,
+    raw: RawTables,
+    warehouse: Warehouse,
+    precedence: Sequence[str] = loads.RESPONSE_PRECEDENCE,
+) -> None:
+    """Upsert a daily feed's rows, and with them whatever its load log has gained since the last load."""
     log = DAILY_FEEDS[feed]
-    table, rows = raw_table(warehouse, log), feed.rows(judged)
-    if not table.exists():
-        rows = raw.read(log).unionByName(rows, allowMissingColumns=True)
-    table.upsert(rows, loads.RESPONSE_PRECEDENCE)
+    with unloaded_log_rows(log, raw, warehouse) as logged:
+        raw_table(warehouse, log).upsert(union_all([logged, feed.rows(judged)]), precedence)
 
 
 def quarantine_rejected(feed: SeriesFeed, judged: DataFrame, warehouse: Warehouse) -> None:
@@ -69,24 +91,26 @@ def _load(
         summary, *_ = run_together(
             warehouse.spark, report, lambda: store(judged), lambda: quarantine_rejected(feed, judged, warehouse)
         )
-    logger.log(logging.WARNING if summary.failed_spots else logging.INFO, "%s: %s", feed.name, summary)
+    (report_failure if summary.failed_spots else logger.info)(f"{feed.name}: {summary}")
     return summary
 
 
-def load_daily_feed(feed: SeriesFeed, responses: DataFrame, raw: RawTables, warehouse: Warehouse) -> LoadSummary:
-    return _load(feed, responses, warehouse, lambda judged: upsert_accepted(feed, judged, raw, warehouse))
+def load_daily_feed(
+    feed: SeriesFeed, responses: DataFrame, raw: RawTables, warehouse: Warehouse, precedence: Sequence[str]
+) -> LoadSummary:
+    return _load(feed, responses, warehouse, lambda judged: upsert_accepted(feed, judged, raw, warehouse, precedence))
 
 
 def _ingest(feed: SeriesFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     raw, warehouse, log = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir), DAILY_FEEDS[feed]
-    load_daily_feed(feed, raw.read(API_RESPONSES), raw, warehouse)
+    load_daily_feed(feed, raw.read(API_RESPONSES), raw, warehouse, loads.RESPONSE_PRECEDENCE)
     stored = raw_table(warehouse, log).read()
-    return stored.select(*log.key, *stored.drop("id", "response_id", *log.key).columns)
+    return stored.select(*log.key, *stored.drop("id", "response_id", "run_date", *log.key).columns)
 
 
 def _backfill(feed: ArchiveFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    table = warehouse.table(f"raw/{feed.name}", SPOT_HOUR)
+    table = warehouse.table(f"raw/{feed.name}", SPOT_HOUR, BY_MONTH)
 
     def store(judged: DataFrame) -> None:
         table.insert_absent(at_spot_positions(first_archived_hours(feed, judged), raw.read(SURF_SPOTS)))

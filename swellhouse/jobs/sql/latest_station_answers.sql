@@ -1,7 +1,4 @@
--- uses: json_responses
+-- uses: station_answers
 SELECT spot_id, doc
-FROM json_responses
-WHERE feed = 'stations' AND json_type(doc) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(doc, '$[*]'))
-    AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$[*].id') || json_type(doc, '$[*].name'))
-    AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'], json_type(doc, '$[*].distance'))
+FROM station_answers
 QUALIFY row_number() OVER (PARTITION BY spot_id ORDER BY fetched_at DESC, response_id DESC) = 1

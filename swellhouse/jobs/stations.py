@@ -24,19 +24,13 @@ _SUMMARY = ("station_name", "distance_to_spot_km", "chart_datum")
 _VALIDITY = ("is_active", "valid_from", "valid_to")
 
 
-def _registry(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """The stored registry, or the raw one before any job has stored it."""
-    table = raw_table(warehouse, TIDE_STATIONS)
-    return table.read() if table.exists() else raw.read(TIDE_STATIONS)
-
-
 def _choices(responses: DataFrame) -> DataFrame:
     return checkpoint(stations.chosen_stations(responses))
 
 
 def register_missing_stations(responses: DataFrame, raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Register a station for each spot that lacks an active one, and return every spot's outcome."""
-    registry = _registry(raw, warehouse)
+    registry = raw.read(TIDE_STATIONS)
     outcomes = checkpoint(stations.discovery_outcomes(raw.read(SURF_SPOTS), registry, _choices(responses)))
     created = outcomes.where("outcome = 'CREATED'").drop("outcome")
     unserved = outcomes.where("outcome IN ('TAKEN', 'NO_STATION')").select("spot_id", "outcome")
@@ -50,7 +44,7 @@ def register_missing_stations(responses: DataFrame, raw: RawTables, warehouse: W
 
 def station_choice(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each spot's nearest candidate that allows commercial use. Spots without one are reported."""
-    choices = _choices(RawTables(spark, data_dir).read(API_RESPONSES))
+    choices = _choices(RawTables(spark, data_dir, warehouse_dir).read(API_RESPONSES))
     without = choices.where(f"{STATION_ID} IS NULL").select("spot_id", "candidates")
     Warehouse(spark, warehouse_dir).table("reports/spots_without_candidate").replace(without)
     return stations.with_station_codes(choices).select(
@@ -60,16 +54,16 @@ def station_choice(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def discover_tide_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every spot its active station, registering its best candidate if it has none."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     outcomes = register_missing_stations(raw.read(API_RESPONSES), raw, Warehouse(spark, warehouse_dir))
     return outcomes.select("spot_id", "outcome", STATION_ID, *_SUMMARY)
 
 
 def active_station_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Save each spot's chosen station over its active row, and return the whole registry."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     choices = _choices(raw.read(API_RESPONSES))
-    merged = checkpoint(stations.overwrite_active_stations(_registry(raw, warehouse), choices))
+    merged = checkpoint(stations.overwrite_active_stations(raw.read(TIDE_STATIONS), choices))
     raw_table(warehouse, TIDE_STATIONS).replace(merged.drop("action"))
     return merged.select(STATION_ID, "spot_id", *DESCRIPTION, "commercial_use", *_VALIDITY, "action")
 
@@ -79,27 +73,28 @@ def replace_tide_stations(
 ) -> DataFrame:
     """Replace withdrawn stations at `cut_over`, and return the whole registry.
 
-    Any overlap or second active station that involves a new station is stored and logged. It can
-    only come from a retired row whose period was left open.
+    The registry's rules are checked before the write, and nothing is stored if the switch would break
+    one. Spots that an open retired period blocks are reported.
     """
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     choices = _choices(raw.read(API_RESPONSES))
-    switched = checkpoint(stations.switch_withdrawn_stations(_registry(raw, warehouse), choices, cut_over))
-    _, conflicts = run_together(
-        spark,
-        lambda: raw_table(warehouse, TIDE_STATIONS).replace(switched.drop("action")),
-        lambda: warehouse.table("reports/station_switch_conflicts").replace(_new_conflicts(switched)),
-    )
-    if count := conflicts.count():
-        logger.warning("The new stations have %d conflicts; see reports/station_switch_conflicts", count)
+    switched = checkpoint(stations.switch_withdrawn_stations(raw.read(TIDE_STATIONS), choices, cut_over))
+    if conflict := _new_conflicts(switched).first():
+        raise ValueError(f"The switch would give spot {conflict.spot_id} {conflict.conflict}; nothing was stored.")
+    raw_table(warehouse, TIDE_STATIONS).replace(switched.drop("action"))
+    blocked = switched.where("action = 'BLOCKED'").select("spot_id", STATION_ID)
+    if count := warehouse.table("reports/blocked_station_switches").replace(blocked).count():
+        logger.warning("%d spots keep a withdrawn station; see reports/blocked_station_switches", count)
     return switched.select(STATION_ID, "spot_id", *_SUMMARY, *_VALIDITY, "action")
 
 
 def _new_conflicts(switched: DataFrame) -> DataFrame:
     opened = switched.where("action = 'OPENED'").selectExpr("spot_id", f"{STATION_ID} AS opened")
     affected = switched.join(opened, "spot_id", "left_semi")
-    overlaps = station_overlaps(affected).selectExpr(
-        "spot_id", "'OVERLAP' AS conflict", f"array({STATION_ID}, conflicting_station) AS stations"
-    )
-    doubled = station_counts(affected).where("active_stations > 1").selectExpr("spot_id", "'SECOND_ACTIVE' AS conflict")
-    return union_all([overlaps, doubled]).join(opened, "spot_id").where("array_contains(stations, opened) IS NOT FALSE")
+    overlaps = station_overlaps(affected).join(opened, "spot_id")
+    conflicts = {
+        "an overlap": overlaps.where(f"opened IN ({STATION_ID}, conflicting_station)"),
+        "a second active station": station_counts(affected).where("active_stations > 1"),
+        "an empty period": switched.where("action IN ('OPENED', 'CLOSED') AND valid_from >= valid_to"),
+    }
+    return union_all(rows.selectExpr("spot_id", f"'{name}' AS conflict") for name, rows in conflicts.items())

@@ -10,6 +10,7 @@ from swellhouse.plans.history import past_hours
 from swellhouse.sources.raw import RawTables
 
 SYNOPTIC_HOURS = (0, 6, 12, 18)
+PROBES = 48
 
 # The difference in each measure that counts as one unit of distance.
 MEASURE_UNITS = {"swell_height_m": 0.5, "swell_period_s": 2.0, "wind_speed_kmh": 10.0}
@@ -33,10 +34,16 @@ def day_vectors(hours: DataFrame) -> DataFrame:
     )
 
 
-def analog_days(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each forecast day, the past days with the most similar swell and wind, nearest first."""
-    raw = RawTables(spark, data_dir)
-    return nearest_vectors(day_vectors(spot_hours(raw)), day_vectors(past_hours(raw)), count).selectExpr(
+def analog_days(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 5, probes: int = PROBES
+) -> DataFrame:
+    """For each forecast day, the past days with the most similar swell and wind, nearest first.
+
+    Every past day is indexed. A forecast day is compared with those of its `probes` nearest cells of
+    about a thousand days, so a longer history makes the search approximate instead of slower.
+    """
+    raw = RawTables(spark, data_dir, warehouse_dir)
+    return nearest_vectors(day_vectors(spot_hours(raw)), day_vectors(past_hours(raw)), count, probes=probes).selectExpr(
         "id.spot_id",
         "id.day AS forecast_date",
         "rank AS analog_rank",

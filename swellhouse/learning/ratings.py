@@ -81,6 +81,6 @@ def rate_surfers(entries: DataFrame, updates: int = UPDATES) -> DataFrame:
     return surfers
 
 
-def surfer_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def surfer_strengths(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rate surfers by their head-to-head results, allowing for the strength of their opponents."""
-    return rate_surfers(scored_entries(RawTables(spark, data_dir)))
+    return rate_surfers(scored_entries(RawTables(spark, data_dir, warehouse_dir)))

@@ -15,8 +15,8 @@ from swellhouse.storage.warehouse import Warehouse
 
 MEASURES = ("swell_height_m", "swell_period_s", "wind_speed_kmh")
 
-# Clusters are fitted to grid cells of this many standard deviations, weighted by their rows.
-CELL_SIZE = 0.2
+# The states have settled once at most this share of the rows is nearer to another state's mean.
+UNSETTLED_SHARE = 0.01
 
 _SCALED = tuple(f"scaled_{name}" for name in MEASURES)
 
@@ -32,48 +32,60 @@ def _standardised(hours: DataFrame) -> DataFrame:
     return hours.withColumns(dict(zip(_SCALED, scaled, strict=True)))
 
 
-def _fit_centres(points: DataFrame, count: int) -> list[Centre]:
-    cells = checkpoint(
-        points.groupBy(*(F.floor(F.col(name) / CELL_SIZE) for name in _SCALED)).agg(
-            array_to_vector(F.array(*map(F.avg, _SCALED))).alias("features"), F.count("*").alias("weight")
-        )
-    )
-    if len(few := cells.take(count + 1)) <= count:
-        return [cell.features.toArray().tolist() for cell in few] or [[0.0] * len(MEASURES)]
-    fitted = KMeans(k=count, weightCol="weight", solver="row", seed=1, tol=0.02, maxIter=60).fit(cells)
-    return [centre.tolist() for centre in fitted.clusterCenters()]
+def _first_centres(points: DataFrame, count: int) -> list[Centre]:
+    """Well spread centres from a few k-means steps over all rows."""
+    if count == 1 or points.isEmpty():
+        return [[0.0] * len(MEASURES)]
+    features = points.select(array_to_vector(F.array(*_SCALED)).alias("features"))
+    return [centre.tolist() for centre in KMeans(k=count, solver="row", seed=1, maxIter=15).fit(features).clusterCenters()]
 
 
-def _with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Add the position of the nearest centre as `group`, and the squared `distance` to it."""
+def _nearest(centres: Sequence[Centre]) -> Column:
+    """A struct of the squared `distance` to the nearest centre, and that centre's position as `group`."""
 
-    def squared_distance(centre: Centre) -> Column:
-        return F.expr(" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(_SCALED, centre, strict=True)))
+    def squared_distance(centre: Centre) -> str:
+        return " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(_SCALED, centre, strict=True))
 
-    distances = F.array(*map(squared_distance, centres))
-    least = F.array_min(distances)
-    return points.withColumns({"distance": least, "group": (F.array_position(distances, least) - 1).cast("int")})
+    options = (f"struct({squared_distance(centre)} AS distance, {at} AS group)" for at, centre in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _filled_groups(points: DataFrame, centres: list[Centre], count: int) -> tuple[DataFrame, list[Row]]:
-    """Assigned points and a summary per group. While groups are too few, the farthest point starts one."""
+def _settled_groups(points: DataFrame, centres: list[Centre], count: int) -> tuple[Column, list[Row]]:
+    """Each row's group and a summary per group, after as many Lloyd steps over all rows as it takes.
+
+    The end is judged by rows that would change group, not by distances, so outliers cannot blur it.
+    While groups are too few, the farthest point starts one.
+    """
     while True:
-        assigned = _with_nearest_centre(points, centres)
-        farthest = F.max(F.struct("distance", F.array(*_SCALED).alias("point"))).alias("farthest")
-        groups = assigned.groupBy("group").agg(F.avg(MEASURES[0]).alias("height"), farthest).collect()
+        nearest = _nearest(centres)
+        groups = (
+            points.groupBy(nearest.group.alias("group"))
+            .agg(
+                F.array(*map(F.avg, _SCALED)).alias("mean"),
+                F.avg(MEASURES[0]).alias("height"),
+                F.max(F.struct(nearest.distance, F.array(*_SCALED))).alias("farthest"),
+            )
+            .collect()
+        )
+        groups.sort()
         distance, point = max((group.farthest for group in groups), default=(0, None))
-        if len(groups) == count or distance == 0:
-            return assigned, groups
-        centres = [*(centres[group.group] for group in groups), point]
+        if distance == 0:
+            return nearest.group, groups
+        if len(groups) < count:
+            centres = [*(centres[group.group] for group in groups), point]
+            continue
+        centres = [group.mean for group in groups]
+        if points.agg(F.avg((_nearest(centres).group != nearest.group).cast("int"))).first()[0] <= UNSETTLED_SHARE:
+            return nearest.group, groups
 
 
 def with_sea_states(hours: DataFrame, count: int) -> DataFrame:
     """Add `sea_state`, numbered from 0 by rising mean swell height. No state is empty."""
     points = _standardised(checkpoint(hours))
-    assigned, groups = _filled_groups(points, _fit_centres(points, count), count)
+    own_group, groups = _settled_groups(points, _first_centres(points, count), count)
     by_height = [group.group for group in sorted(groups, key=lambda group: (group.height, group.group))]
-    state = F.array_position(F.lit(by_height).cast("array<int>"), F.col("group")) - 1
-    return assigned.select(*hours.columns, state.cast("int").alias("sea_state"))
+    state = F.array_position(F.lit(by_height).cast("array<int>"), own_group) - 1
+    return points.select(*hours.columns, state.cast("int").alias("sea_state"))
 
 
 def sea_state_clusters(
@@ -81,7 +93,7 @@ def sea_state_clusters(
 ) -> DataFrame:
     """Assign every plausible forecast hour to a typical sea state, and store the states' centres."""
     hours = (
-        spot_hours(RawTables(spark, data_dir))
+        spot_hours(RawTables(spark, data_dir, warehouse_dir))
         .where("swell_height_m >= 0 AND swell_period_s > 0 AND wind_speed_kmh >= 0")
         .select(*SPOT_HOUR, *MEASURES)
     )

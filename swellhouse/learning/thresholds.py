@@ -6,14 +6,16 @@ in proportion to the evidence. The result is written in the shape of the hand-ke
 replace them as it is.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.functions.angles import bearing, signed_turn, vector_bearing
+from swellhouse.functions.times import hour_start
 from swellhouse.operators.frames import derive, union_all
-from swellhouse.plans.buoys import observed_hours
+from swellhouse.plans.buoys import MEAN_DIRECTIONS, SIGNIFICANT_HEIGHTS, TRUSTED, current_readings
 from swellhouse.plans.directions import preferred_arcs
 from swellhouse.plans.history import past_hours
 from swellhouse.session import run_together
@@ -73,15 +75,39 @@ LADDERS = {
 }
 
 # What makes an hour's direction desirable: energy for swell, lightness for wind.
-DIRECTION_WEIGHTS = {"swell": "pow(swell_height_m, 2)", "wind": "exp(-abs(wind_speed_kmh) / 10)"}
+DIRECTION_WEIGHTS = {
+    "swell": "pow(coalesce(swell_height_m, wave_height_m, 1), 2)",
+    "wind": "exp(-abs(wind_speed_kmh) / 10)",
+}
 
 # Hand-kept values weigh as much as this many hours of evidence.
 PRIOR_HOURS = 720
-MIN_HALF_WIDTH_DEG, MAX_HALF_WIDTH_DEG = 10, 60
+
+# The least and greatest half-width that evidence can argue for. Hand-kept widths are not bounded.
+OBSERVED_HALF_WIDTH_DEG = (10, 60)
+
+# The buoy variables that stand in for the swell period, the closest match first.
+MEASURED_PERIODS = ("VTPK", "VTM10", "VAVT", "VTM02", "VGTA")
+
 SECONDARY_WIDTH_DEG = 20
 FITTED_SOURCE = "FITTED"
 
 
+def measured_hours(raw: RawTables) -> DataFrame:
+    """Each spot's hourly wave height, period and direction from its buoys' trusted readings."""
+
+    def mean(variables: Sequence[str], value: str = "value", plausible: str = "value > 0") -> str:
+        return f"avg({value}) FILTER (WHERE variable IN ({', '.join(map(repr, variables))}) AND {plausible})"
+
+    east, north = (mean(MEAN_DIRECTIONS, f"{wave}(radians(value))", "value BETWEEN 0 AND 360") for wave in ("sin", "cos"))
+    readings = current_readings(raw, SIGNIFICANT_HEIGHTS + MEASURED_PERIODS + MEAN_DIRECTIONS).where(TRUSTED)
+    return readings.groupBy("spot_id", hour_start("observation_time").alias("hour")).agg(
+        F.expr(f"{mean(SIGNIFICANT_HEIGHTS)} AS wave_height_m"),
+        F.expr(f"coalesce({', '.join(mean([name]) for name in MEASURED_PERIODS)}) AS swell_period_s"),
+        vector_bearing(east, north).alias("swell_direction_deg"),
+    )
+
+
 def spot_evidence(hours: DataFrame) -> DataFrame:
     """Per spot, each measure's hours and quantiles, and the weighted mean vector of both directions."""
     summaries = []
@@ -119,30 +145,33 @@ def fitted_scoring(spots: DataFrame) -> DataFrame:
     return derive(spots, scoring=f"IF(scoring IS NULL AND evidence_hours IS NULL, NULL, struct({fields}))")
 
 
-def fitted_windows(spots: DataFrame, kind: str) -> DataFrame:
+def fitted_windows(
+    spots: DataFrame, kind: str, observed_half_width: tuple[float, float] = OBSERVED_HALF_WIDTH_DEG
+) -> DataFrame:
     """A primary window with a secondary on each side, for spots with evidence on swell or on wind.
 
     The primary is centred on the weighted mean direction and is as wide as the directions scatter.
+    That scatter is kept within `observed_half_width` before it is blended with the hand-kept window.
     Evidence counts in proportion to how well its directions agree.
     """
+    narrowest, widest = observed_half_width
     seen = derive(
         spots,
         centre=vector_bearing(f"{kind}_east", f"{kind}_north"),
         agreement=f"least(hypot({kind}_east, {kind}_north), 1)",
-        kept_half_width=f"{kind}_arcs.span / 2",
+        kept_half_width=f"nullif({kind}_arcs.span, 0) / 2",
         kept_centre=f"{kind}_arcs.start + {kind}_arcs.span / 2",
     ).where("centre IS NOT NULL")
     weighed = derive(
         seen,
-        half_width="degrees(sqrt(2 * (1 - agreement)))",
+        half_width=f"least({widest}, greatest({narrowest}, degrees(sqrt(2 * (1 - agreement)))))",
         trust=f"agreement * {kind}_hours / (agreement * {kind}_hours + {PRIOR_HOURS})",
         shift=signed_turn("kept_centre", "centre"),
     )
     blended = derive(
         weighed,
         centre="rint(coalesce(kept_centre + trust * shift, centre))",
-        half_width=f"""rint(least({MAX_HALF_WIDTH_DEG}, greatest({MIN_HALF_WIDTH_DEG},
-            coalesce(kept_half_width + trust * (half_width - kept_half_width), half_width))))""",
+        half_width="greatest(1, rint(coalesce(kept_half_width + trust * (half_width - kept_half_width), half_width)))",
     )
     arcs = blended.selectExpr(
         "spot_id",
@@ -167,12 +196,11 @@ def scoring_threshold_fit(spark: SparkSession, data_dir: str, warehouse_dir: str
 
     The evidence is the archived hours plus the hours that the spot's buoys observed.
     """
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     profiles, kept_windows = raw.read(SPOT_PROFILES), raw.read(DIRECTION_WINDOWS)
     archived = past_hours(raw).select("spot_id", *LADDERS, "swell_direction_deg", "wind_direction_deg")
-    measured = observed_hours(raw).selectExpr("spot_id", "observed_height_m AS wave_height_m")
     spots = checkpoint(
-        profiles.join(spot_evidence(union_all([archived, measured])), "spot_id", "left").join(
+        profiles.join(spot_evidence(union_all([archived, measured_hours(raw)])), "spot_id", "left").join(
             preferred_arcs(kept_windows), "spot_id", "left"
         )
     )

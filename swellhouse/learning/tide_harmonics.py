@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.functions.times import EPOCH, hour_start, instant, seconds_between
-from swellhouse.operators.frames import derive, derive_once
+from swellhouse.operators.frames import derive, derive_once, join_lookup
+from swellhouse.operators.series import Next, Series, largest_group
 from swellhouse.plans.tides import hourly_levels
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import STATION_HOUR, TIDE_LEVELS
@@ -20,6 +21,10 @@ from swellhouse.storage.scratch import checkpoint
 CONSTITUENTS = {"m2": 12.4206012, "s2": 12.0, "k1": 23.9344696, "o1": 25.8193417}
 MIN_SAMPLED_HOURS = 300
 
+# Telling the constituents apart takes two weeks, but following their sum across a gap takes far less.
+MIN_HOURS_TO_FILL_GAPS = 72
+MAX_FILLED_GAP_HOURS = 48
+
 # A term whose mean square, once the others are removed, is below this repeats the others.
 _DEPENDENT_TERM = 1e-10
 
@@ -36,7 +41,7 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return derive(timed, constant="1D", **_WAVES)
 
 
-def fit_constituents(samples: DataFrame) -> DataFrame:
+def fit_constituents(samples: DataFrame, min_hours: int = MIN_SAMPLED_HOURS) -> DataFrame:
     """Per station with enough hours: `samples`, `residual_rms` and the struct `fit` of coefficients.
 
     The last two hold nulls if the samples cannot tell the constituents apart.
@@ -45,7 +50,7 @@ def fit_constituents(samples: DataFrame) -> DataFrame:
     well_sampled = (
         samples.groupBy("tide_station_id")
         .agg(F.count_distinct(hour_start("observation_time")).alias("hours"))
-        .where(F.col("hours") >= MIN_SAMPLED_HOURS)
+        .where(F.col("hours") >= min_hours)
     )
     columns, size = [*_TERMS, "water_level_m"], len(_TERMS)
     cells = range(size + 1)
@@ -76,9 +81,9 @@ def with_fitted_level(hours: DataFrame) -> DataFrame:
     return _with_terms(hours).selectExpr(*hours.columns, f"{level} AS fitted_level_m")
 
 
-def tide_harmonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tide_harmonic_fit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each station's mean level, the amplitudes of its main constituents, and what they leave unexplained."""
-    return fit_constituents(RawTables(spark, data_dir).current(TIDE_LEVELS)).selectExpr(
+    return fit_constituents(RawTables(spark, data_dir, warehouse_dir).current(TIDE_LEVELS)).selectExpr(
         "tide_station_id",
         "samples",
         "fit.constant AS mean_level",
@@ -87,17 +92,33 @@ def tide_harmonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tide_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted levels for the hours between a station's first and last that have no level of their own."""
-    levels = RawTables(spark, data_dir).current(TIDE_LEVELS)
-    known = hourly_levels(levels).where("water_level_m IS NOT NULL").select(*STATION_HOUR)
-    spans = known.groupBy("tide_station_id").agg(
-        F.min("observation_time").alias("first"), F.max("observation_time").alias("last")
+def tide_gap_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_gap_hours: int = MAX_FILLED_GAP_HOURS,
+    min_sampled_hours: int = MIN_HOURS_TO_FILL_GAPS,
+) -> DataFrame:
+    """Every gap between a station's first and last hour with a level, and fitted levels where they can be trusted.
+
+    A FILLED gap has one row per hour. Any other has a single row without hour or level: it is TOO_LONG
+    beyond `max_gap_hours`, and has NO_FIT if its station has under `min_sampled_hours` or cannot be fitted.
+    """
+    levels = RawTables(spark, data_dir, warehouse_dir).current(TIDE_LEVELS)
+    known = checkpoint(hourly_levels(levels).where("water_level_m IS NOT NULL").select(*STATION_HOUR))
+    series = Series(["tide_station_id"], ["observation_time"], largest_group(known, ["tide_station_id"]))
+    gaps = series.scan(known, resumes=Next("observation_time")).selectExpr(
+        "tide_station_id",
+        "observation_time + INTERVAL 1 HOUR AS first_missing",
+        "resumes - INTERVAL 1 HOUR AS last_missing",
+        "bigint(resumes - observation_time) DIV 3600 - 1 AS missing_hours",
+    )
+    judged = derive(
+        join_lookup(gaps.where("missing_hours > 0"), fit_constituents(levels, min_sampled_hours), series.key, "left"),
+        status=f"""CASE WHEN missing_hours > {max_gap_hours} THEN 'TOO_LONG'
+            WHEN residual_rms IS NULL THEN 'NO_FIT' ELSE 'FILLED' END""",
     )
-    days = derive(spans, day="explode(sequence(first, last, INTERVAL 24 HOURS))")
-    hours = derive(
-        days, observation_time="explode(sequence(day, least(day + INTERVAL 23 HOURS, last), INTERVAL 1 HOUR))"
+    hours = "explode_outer(IF(status = 'FILLED', sequence(first_missing, last_missing, INTERVAL 1 HOUR), NULL))"
+    return with_fitted_level(derive(judged, observation_time=hours)).select(
+        *gaps.columns, "status", "observation_time", "fitted_level_m", "residual_rms"
     )
-    gaps = hours.join(known, list(STATION_HOUR), "left_anti")
-    fits = checkpoint(fit_constituents(levels).where("residual_rms IS NOT NULL"))
-    return with_fitted_level(gaps.join(fits, "tide_station_id")).select(*STATION_HOUR, "fitted_level_m", "residual_rms")

@@ -43,13 +43,10 @@ def corrected_heights(hours: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def wave_height_correction(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
     """Learn from the observed hours before `training_end`, store the model, and correct the later ones."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     observed = staging.marine(raw).where("wave_height_m >= 0").join(observed_hours(raw), list(SPOT_HOUR))
     examples = checkpoint(observed.select(*SPOT_HOUR, "wave_height_m", "observed_height_m"))
     is_past = F.col("observation_time") < instant(training_end)

@@ -16,15 +16,14 @@ from swellhouse.storage.warehouse import Warehouse
 
 DEFAULT_TRAINING_END = datetime(2025, 3, 29)
 LARGE_REVISION_KMH = 5
-MAX_SPEED_KMH = 300
 
-# Functions of the horizon in days and of the forecast speed in whole km/h.
+# Functions of the horizon in days and of the forecast speed in km/h.
 FEATURES = {
     "per_day": "double(forecast_horizon_days)",
     "per_log_day": "ln(greatest(forecast_horizon_days, 1))",
     "per_kmh": "speed",
-    "per_log_kmh": "log1p(speed)",
-    "per_day_and_log_kmh": "forecast_horizon_days * log1p(speed)",
+    "per_log_kmh": "log1p(abs(speed))",
+    "per_day_and_log_kmh": "forecast_horizon_days * log1p(abs(speed))",
 }
 
 # Both outcomes get this extra weight in every cell, so that the fit is finite even if one is unseen.
@@ -36,7 +35,7 @@ def labelled_examples(evolution: DataFrame) -> DataFrame:
     return evolution.where("wind_speed_absolute_revision_kmh IS NOT NULL").selectExpr(
         *SPOT_HOUR,
         "forecast_horizon_days",
-        f"least(greatest(rint(forecast_wind_speed_kmh), 0), {MAX_SPEED_KMH}) AS speed",
+        "forecast_wind_speed_kmh AS speed",
         f"round(wind_speed_absolute_revision_kmh, 6) > {LARGE_REVISION_KMH} AS large_revision",
     )
 
@@ -69,13 +68,10 @@ def revision_risk(model: DataFrame) -> Column:
 
 
 def wind_revision_risk(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
     """Learn from the hours before `training_end`, store the model, and rate the later forecasts."""
-    examples = checkpoint(labelled_examples(revisions(RawTables(spark, data_dir))))
+    examples = checkpoint(labelled_examples(revisions(RawTables(spark, data_dir, warehouse_dir))))
     is_past = F.col("observation_time") < instant(training_end)
     table = Warehouse(spark, warehouse_dir).table("models/wind_revision_risk")
     model = table.replace(fit_revision_model(examples.where(is_past)))

@@ -1,9 +1,9 @@
-"""Exact nearest neighbours for vectors with too many dimensions for bounding boxes.
+"""Nearest neighbours for vectors with too many dimensions for bounding boxes.
 
 Space is divided into the cells around a bounded sample of the points. A query is first compared
 with the points of its own cell, which tells how far away its neighbours can be, and then only with
-the cells that reach within that distance. Comparisons are made block against block with numpy, and
-a crowded cell is simply more blocks.
+the cells that reach within that distance: all of them for an exact search, or a bounded number of
+the nearest. Comparisons are made block against block with numpy, and a crowded cell is simply more blocks.
 """
 
 import math
@@ -42,14 +42,16 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return left @ right.T
 
 
-def _cells_in_reach(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray) -> Iterator[list[int]]:
-    """For each vector its own cell, then every other whose border with that one is within reach."""
+def _cells_in_reach(vectors: np.ndarray, reach: np.ndarray, centres: np.ndarray, probes: int) -> Iterator[list[int]]:
+    """For each vector its own cell, then those of its `probes` nearest whose border with that one is within reach."""
     step = max(1, _MATRIX_ENTRIES // len(centres))
     for start in range(0, len(vectors), step):
         squares = _squared_distances(vectors[start : start + step], centres)
         homes = squares.argmin(axis=1)
         spacing = np.sqrt(np.abs(_squared_distances(centres[homes], centres)))
         near = squares - squares.min(axis=1, keepdims=True) < 2 * spacing * reach[start : start + step, None]
+        if probes < len(centres):
+            near &= squares <= np.partition(squares, probes - 1, axis=1)[:, [probes - 1]]
         near[np.arange(len(homes)), homes] = False
         yield from ([home, *np.flatnonzero(others)] for home, others in zip(homes, near, strict=True))
 
@@ -69,10 +71,11 @@ def _best_pairs(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     return pa.table({"id": ids, "neighbour": neighbours, "distance": distances[kept]})
 
 
-def _cells(centres: Broadcast, reach: Column) -> Column:
+def _cells(centres: Broadcast, reach: Column, probes: int = MAX_CELLS) -> Column:
     @F.arrow_udf("ARRAY<INT>")
     def cells(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-        return pa.array(_cells_in_reach(_matrix(vectors), reaches.to_numpy(), centres.value), pa.list_(pa.int32()))
+        visited = _cells_in_reach(_matrix(vectors), reaches.to_numpy(), centres.value, probes)
+        return pa.array(visited, pa.list_(pa.int32()))
 
     return cells("vector", reach)
 
@@ -99,10 +102,13 @@ def _compare(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
     return paired.applyInArrow(lambda asked, known: _best_pairs(asked, known, count), schema)
 
 
-def nearest_vectors(queries: DataFrame, points: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_vectors(
+    queries: DataFrame, points: DataFrame, count: int, cell_rows: int = CELL_ROWS, probes: int = MAX_CELLS
+) -> DataFrame:
     """For tables of (`id`, `vector`): each query's `count` nearest points by Euclidean distance.
 
     The result has the query's `id`, the point's id as `neighbour`, their `distance` and its `rank`.
+    A query visits at most `probes` cells, or `count` if that is more. By default the search is exact.
     """
     # Of points with equal vectors, no more than `count` can be needed.
     points = checkpoint(top_rows(points, ["vector"], ["id"], count, "copy"))
@@ -117,7 +123,8 @@ def nearest_vectors(queries: DataFrame, points: DataFrame, count: int, cell_rows
     if len(sample) > 1:
         bounds = top_rows(close, ["id"], ["distance"], count, "rank").where(F.col("rank") == count)
         bounded = queries.join(bounds, "id", "left").selectExpr("id", "vector", "coalesce(distance, reach) AS reach")
-        routed = checkpoint(derive(bounded, cells=_cells(centres, F.col("reach") + _ROUNDING_MARGIN)))
+        cells_to_visit = _cells(centres, F.col("reach") + _ROUNDING_MARGIN, max(probes, count))
+        routed = checkpoint(derive(bounded, cells=cells_to_visit))
         visits = derive(routed, cell="explode(slice(cells, 2, size(cells)))").drop("cells")
         close = union_all([close, _compare(visits, points, count)])
     return top_rows(close, ["id"], ["distance", "neighbour"], count, "rank")

@@ -85,10 +85,11 @@ def current_readings(
     raw: RawTables, variables: Sequence[str] = (), columns: Sequence[str] = ("value", "value_qc")
 ) -> DataFrame:
     """The current reading of each platform, instant and variable; only of `variables` if given."""
-    log = raw.read(BUOY_READINGS)
-    if variables:
-        log = log.where(F.col("variable").isin(*variables))
-    return merge_versions(as_versions(timed_readings(log), columns)).drop("id", *CORRECTION_ORDER)
+    wanted = F.col("variable").isin(*variables) if variables else F.lit(True)
+    readings = raw.stored(BUOY_READINGS.name)
+    if readings is None:
+        readings = merge_versions(as_versions(timed_readings(raw.landed(BUOY_READINGS).where(wanted)), columns))
+    return readings.where(wanted).select(*READING_KEY, "spot_id", *columns, "ingested_at")
 
 
 def positioned_readings(raw: RawTables) -> DataFrame:
@@ -124,19 +125,19 @@ def observed_hours(raw: RawTables) -> DataFrame:
     )
 
 
-def buoy_wave_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def buoy_wave_conditions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Long buoy measurements as one wide row per platform report. Quality flags filter nothing."""
-    return wave_reports(positioned_readings(RawTables(spark, data_dir)))
+    return wave_reports(positioned_readings(RawTables(spark, data_dir, warehouse_dir)))
 
 
-def observed_wave_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_wave_hours(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One observed wave height and direction per spot and hour, from trusted readings."""
-    return observed_hours(RawTables(spark, data_dir))
+    return observed_hours(RawTables(spark, data_dir, warehouse_dir))
 
 
-def buoy_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def buoy_spikes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Wave heights more than twice the mean of the three hours before, whatever their flag."""
-    heights = current_readings(RawTables(spark, data_dir), HEIGHTS).where("value > 0")
+    heights = current_readings(RawTables(spark, data_dir, warehouse_dir), HEIGHTS).where("value > 0")
     series = ["platform_id", "variable"]
     return (
         with_trailing_totals(heights, series, "observation_time", "value", SPIKE_BASELINE_HOURS)
@@ -153,12 +154,13 @@ def buoy_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def buoy_model_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+def buoy_model_matchups(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every trusted significant height beside the forecast interpolated to its instant."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     readings = current_readings(raw, SIGNIFICANT_HEIGHTS).where(f"{TRUSTED} AND value > 0")
     forecasts = staging.marine(raw).where("wave_height_m >= 0").select(*SPOT_HOUR, "wave_height_m")
-    logged = [raw.read(BUOY_READINGS).where(F.col("variable").isin(*SIGNIFICANT_HEIGHTS)), raw.read(MARINE_HOURS)]
+    every_reading = raw.stored(BUOY_READINGS.name) or raw.landed(BUOY_READINGS)
+    logged = [every_reading.where(F.col("variable").isin(*SIGNIFICANT_HEIGHTS)), raw.read(MARINE_HOURS)]
     longest = largest_group(union_all(log.select("spot_id") for log in logged), ["spot_id"])
 
     reach = f"INTERVAL {MATCHUP_REACH_HOURS} HOURS"
@@ -180,9 +182,9 @@ def buoy_model_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wave_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def wave_forecast_errors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Errors of all wave height forecasts ever loaded against the buoys, per spot and lead time."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     forecasts = issued_sea_forecasts(raw).where("wave_height >= 0 AND ingested_at <= observation_time")
     errors = join_lookup(forecasts, observed_hours(raw), SPOT_HOUR).selectExpr(
         "spot_id",
@@ -197,10 +199,10 @@ def wave_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def buoy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def buoy_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Typical and extreme trusted values per spot and variable, within 0.1% of their true rank."""
     return (
-        current_readings(RawTables(spark, data_dir))
+        current_readings(RawTables(spark, data_dir, warehouse_dir))
         .where(f"{TRUSTED} AND value IS NOT NULL")
         .groupBy("spot_id", "variable")
         .agg(F.count("*").alias("readings"), F.percentile_approx("value", [0.5, 0.9, 0.99], 1000).alias("at"))

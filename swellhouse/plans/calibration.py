@@ -5,12 +5,21 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive
-from swellhouse.operators.ranking import exact_quantiles
+from swellhouse.operators.frames import derive, derive_once, join_lookup
+from swellhouse.operators.ranking import exact_quantiles, value_counts
 from swellhouse.plans.history import past_hours
-from swellhouse.plans.indexes import BANDS, EXCELLENT_COMPONENT_FLOORS, Weights, quality_band, reaches, surf_index
+from swellhouse.plans.indexes import (
+    BANDS,
+    EXCELLENT_COMPONENT_FLOORS,
+    Weights,
+    comparable,
+    quality_band,
+    reaches,
+    surf_index,
+)
 from swellhouse.plans.scoring import scored_hours, with_swell_and_wind
 from swellhouse.sources.raw import RawTables
+from swellhouse.sources.schemas import SESSION_RATINGS, SPOT_HOUR
 from swellhouse.storage.scratch import materialize
 
 SWELL_PERCENTAGES = (50, 60, 70)
@@ -18,12 +27,12 @@ WIND_PERCENTAGES = (20, 25, 30)
 PERIOD_QUANTILES = {"period_p25_s": 0.25, "period_median_s": 0.5, "period_p75_s": 0.75, "period_p90_s": 0.9}
 
 
-def historical_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_score_backtest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Swell and wind scores over each spot's past, to show if its thresholds are too kind or strict.
 
     Prime hours are those whose swell and wind would both allow an excellent band.
     """
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     scored = "swell_index IS NOT NULL AND wind_index IS NOT NULL"
     prime = " AND ".join(reaches(f"{name}_index", EXCELLENT_COMPONENT_FLOORS[name]) for name in ("swell", "wind"))
     return (
@@ -39,7 +48,7 @@ def historical_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_sensitivity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many of each spot's hours change band when the component weights change."""
 
     def standing(band: Column | str) -> Column:
@@ -47,7 +56,7 @@ def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     weightings = ", ".join(f"({swell}, {wind})" for swell, wind in product(SWELL_PERCENTAGES, WIND_PERCENTAGES))
     weights = Weights("swell_pct / 100", "wind_pct / 100", "(100 - swell_pct - wind_pct) / 100")
-    hours = derive(scored_hours(RawTables(spark, data_dir)), standing=standing(F.col("surf_quality_band")))
+    hours = derive(scored_hours(RawTables(spark, data_dir, warehouse_dir)), standing=standing(F.col("surf_quality_band")))
     reweighted = derive(
         hours.selectExpr("*", f"inline(array({weightings})) AS (swell_pct, wind_pct)"),
         reweighted_index=surf_index(weights),
@@ -65,10 +74,10 @@ def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def swell_period_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def swell_period_calibration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Exact percentiles of each spot's past swell periods, and the share in its optimal range."""
     periods = materialize(
-        past_hours(RawTables(spark, data_dir))
+        past_hours(RawTables(spark, data_dir, warehouse_dir))
         .where("swell_period_s > 0")
         .selectExpr(
             "spot_id",
@@ -83,3 +92,30 @@ def swell_period_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("value_count", "period_hours")
         .join(shares, "spot_id")
     )
+
+
+def index_rating_agreement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How well the surf index and each component rank a spot's hours as its surfers rated them.
+
+    The measure is Spearman's correlation, with ties sharing their mean rank; null if either side is constant.
+    """
+    raw = RawTables(spark, data_dir, warehouse_dir)
+    ratings = raw.current(SESSION_RATINGS).where("rating BETWEEN 0 AND 10")
+    components = ", ".join(f"'{name}', {name}_index" for name in ("surf", "swell", "wind", "tide"))
+    scored = derive_once(scored_hours(raw), surf_index="surf_index").where("surf_index IS NOT NULL")
+    rated = ratings.join(scored, list(SPOT_HOUR))
+    pairs = rated.selectExpr("spot_id", "rater_id", "rating", f"stack(4, {components}) AS (component, index)")
+    pairs, group = materialize(derive(pairs, score=comparable("index"))), ["spot_id", "component"]
+
+    ranked = pairs
+    for side in ("rating", "score"):
+        ranks = value_counts(pairs, group, [side]).selectExpr(*group, side, f"rows_before + ties / 2 AS {side}_rank")
+        ranked = join_lookup(ranked, ranks, [*group, side])
+    spearman = "try_divide(covar_pop(rating_rank, score_rank), stddev_pop(rating_rank) * stddev_pop(score_rank))"
+    return ranked.groupBy(*group).agg(
+        F.expr("count(*) AS ratings"),
+        F.expr("count(DISTINCT rater_id) AS raters"),
+        F.expr("avg(rating) AS rating_avg"),
+        F.expr("avg(index) AS index_avg"),
+        F.expr(f"round({spearman}, 9) AS rank_correlation"),
+    )

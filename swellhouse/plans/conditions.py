@@ -89,37 +89,37 @@ def unified_conditions(raw: RawTables) -> DataFrame:
     )
 
 
-def surf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def surf_conditions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Weather, sea, tide and light per spot and hour, by day and night, in UTC and local time.
 
     An hour needs both forecasts and a profiled spot. Missing tide, light or windows give nulls.
     """
-    return unified_conditions(RawTables(spark, data_dir))
+    return unified_conditions(RawTables(spark, data_dir, warehouse_dir))
 
 
-def wind_shore_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_shore_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each weather hour's wind as offshore, cross-shore or onshore for its spot."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     hours = staging.weather(raw).join(raw.read(SPOT_PROFILES), "spot_id")
     return with_shore_wind(hours).select(*SPOT_HOUR, *SHORE_WIND_COLUMNS)
 
 
-def swell_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def swell_alignment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far each sea hour's swell is from the nearest centre of its spot's swell windows."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     hours = staging.marine(raw).select(*SPOT_HOUR, "swell_direction_deg")
     return with_swell_alignment(hours, raw.read(DIRECTION_WINDOWS), spot_series(raw).longest)
 
 
-def tide_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def tide_turning_points(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each spot's high and low waters, as seen in its hourly conditions."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     return tides.turning_points(with_spot(tidal_hours(raw), raw), spot_series(raw))
 
 
-def tide_cycle_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def tide_cycle_position(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every hour's place between the surrounding low and high water, from 0 to 1."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     hours = with_spot(tidal_hours(raw), raw).select(*SPOT_HOUR, *TIDE_COLUMNS)
     return tides.with_cycle_position(hours, spot_series(raw)).selectExpr(
         *SPOT_HOUR,

@@ -31,9 +31,10 @@ RESULT_VERSION = ("fetched_at", *RECORD_ID)
 
 
 def judge_event_pages(raw: RawTables) -> DataFrame:
-    """Judged pages with the `spot_id` of their spot name; an unknown name is an error."""
+    """Each distinct page, judged, with the `spot_id` of its spot name. An unknown name is an error unread."""
     spot_ids = raw.read(SURF_SPOTS).groupBy("spot_name").agg(F.min("spot_id").alias("spot_id"))
-    pages = join_lookup(judge_pages(raw.read(CONTEST_PAGES)), spot_ids, ["spot_name"], "left")
+    placed = join_lookup(one_copy(raw.read(CONTEST_PAGES), ["page_id"]), spot_ids, ["spot_name"], "left")
+    pages = judge_pages(placed, wanted="spot_id IS NOT NULL")
     return derive(pages, error="IF(spot_id IS NULL, 'the spot is unknown', error)")
 
 
@@ -45,7 +46,10 @@ def keyed_records(judged: DataFrame) -> DataFrame:
 
 def heat_results(raw: RawTables) -> DataFrame:
     """The latest record of each event, heat number and surfer."""
-    return latest_row(keyed_records(judge_event_pages(raw)), RESULT_KEY, RESULT_VERSION).select(*RESULT_COLUMNS)
+    results = raw.stored("heat_results")
+    if results is None:
+        results = latest_row(keyed_records(judge_event_pages(raw)), RESULT_KEY, RESULT_VERSION)
+    return results.select(*RESULT_COLUMNS)
 
 
 def scored_entries(raw: RawTables) -> DataFrame:
@@ -66,12 +70,12 @@ def scored_entries(raw: RawTables) -> DataFrame:
 def heat_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned heat-by-athlete records of every readable contest page."""
     pages = RawTables(spark, data_dir).read(CONTEST_PAGES).select("page_id", "html")
-    return one_copy(page_records(judge_pages(pages)), RECORD_ID)
+    return page_records(judge_pages(one_copy(pages, ["page_id"])))
 
 
-def surfer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def surfer_leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Surfers ranked within each tour by heats won, then by mean heat score. Ties share a rank."""
-    entries = checkpoint(scored_entries(RawTables(spark, data_dir)))
+    entries = checkpoint(scored_entries(RawTables(spark, data_dir, warehouse_dir)))
     heats = entries.groupBy("heat").agg(F.count("*").alias("surfers"), F.max("heat_score").alias("top_score"))
     totals = (
         join_lookup(entries, heats, ["heat"])

@@ -13,18 +13,22 @@ from swellhouse.plans.stations import active_stations, with_station_codes
 from swellhouse.plans.tides import served_hours
 from swellhouse.runs import DEFAULT_AS_OF, DEFAULT_RUN_DATE, run_window
 from swellhouse.sources import schemas
-from swellhouse.sources.feeds import CORE_FEEDS, DAILY_FEEDS
+from swellhouse.sources.feeds import CORE_FEEDS, DAILY_FEEDS, STATIONS
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import SPOT_HOUR
+from swellhouse.storage.scratch import materialize
+from swellhouse.storage.warehouse import Warehouse
 
 
-def run_window_coverage(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_AS_OF) -> DataFrame:
+def run_window_coverage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_AS_OF
+) -> DataFrame:
     """How completely and how freshly each core feed covers a run's window, for every spot.
 
     A slot is a date for daylight and a UTC hour for the other feeds. It is fresh if it was loaded
     on or after the run date. Tide levels count for the spot at which their station is active.
     """
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     window = run_window(run_date)
     start = datetime.combine(window.first_date, time.min)
     hour = F.col("observation_time")
@@ -67,9 +71,9 @@ def run_window_coverage(spark: SparkSession, data_dir: str, run_date: date = DEF
     )
 
 
-def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_hour_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stretches of expected hours that lack weather, sea or tide data, to direct re-fetching."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     feeds = {
         "weather": raw.read(schemas.WEATHER_HOURS),
         "marine": raw.read(schemas.MARINE_HOURS),
@@ -92,12 +96,14 @@ def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetch_plan(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fetch_plan(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The requests that a daily run has to make: one per spot and feed, for the run's window.
 
     Tides are asked for by station. A spot without an active one asks for station candidates instead.
     """
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     window = run_window(run_date)
     stations = active_stations(raw.read(schemas.TIDE_STATIONS)).select("spot_id", "tide_station_id")
     spots = raw.read(schemas.SURF_SPOTS).join(stations, "spot_id", "left")
@@ -113,5 +119,42 @@ def fetch_plan(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
     return with_station_codes(requests)
 
 
+def unanswered_requests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The requests of `fetch_plan` that got no loadable answer: REJECTED, or with NO_RESPONSE at all.
+
+    The numbers of planned, answered, rejected and silent spots per feed are stored.
+    """
+    request = ["spot_id", "feed"]
+    landed = RawTables(spark, data_dir).read(schemas.API_RESPONSES).where(F.col("run_date") == run_date)
+    judged = union_all(
+        feed.judge(landed).select(*request, "fetched_at", "response_id", "http_status", "error")
+        for feed in (*DAILY_FEEDS, STATIONS)
+    )
+    answers = judged.groupBy(*request).agg(
+        F.expr("count(DISTINCT response_id) AS responses"),
+        F.expr("IF(bool_or(error IS NULL), 'ANSWERED', 'REJECTED') AS outcome"),
+        F.expr("max(struct(fetched_at, response_id, http_status)) AS last"),
+    )
+    planned = fetch_plan(spark, data_dir, warehouse_dir, run_date).join(answers, request, "left")
+    outcomes = materialize(
+        planned.selectExpr(
+            *request,
+            "start_date AS run_date",
+            "tide_station_id",
+            "coalesce(outcome, 'NO_RESPONSE') AS outcome",
+            "coalesce(responses, 0) AS responses",
+            *(f"last.{name} AS last_{name}" for name in ("response_id", "fetched_at", "http_status")),
+        )
+    )
+    kinds = {"answered": "ANSWERED", "rejected": "REJECTED", "silent": "NO_RESPONSE"}
+    summary = outcomes.groupBy("run_date", "feed").agg(
+        F.count("*").alias("planned"), *(F.count_if(F.col("outcome") == kind).alias(name) for name, kind in kinds.items())
+    )
+    Warehouse(spark, warehouse_dir).table("reports/requests", ["run_date", "feed"]).merge(summary)
+    return outcomes.where("outcome <> 'ANSWERED'")
+
+
 def _per_feed(rows: DataFrame, feeds: list[str]) -> DataFrame:
     return rows.withColumn("feed", F.explode(F.lit(feeds)))

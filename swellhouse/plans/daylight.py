@@ -50,15 +50,15 @@ def with_light(hours: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def local_light_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_light_flags(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every weather hour in its spot's local time, flagged for daylight and surfable light."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     hours = raw.read(WEATHER_HOURS).select(*SPOT_HOUR).distinct().join(raw.read(SURF_SPOTS), "spot_id")
     return with_light(hours, local_days(raw)).select(
         *SPOT_HOUR, "local_observation_time", "local_date", *LIGHT_COLUMNS
     )
 
 
-def expected_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_hours(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The surfable-light hours that each spot's local day needs, whether forecast or not."""
-    return expected_spot_hours(RawTables(spark, data_dir))
+    return expected_spot_hours(RawTables(spark, data_dir, warehouse_dir))

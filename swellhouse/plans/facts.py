@@ -1,17 +1,17 @@
 """The hourly and daily facts, and the gate that lets only complete local days into them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swellhouse.functions.times import instant
+from swellhouse.functions import times
 from swellhouse.operators.frames import derive
 from swellhouse.plans.daylight import LIGHT_TIMES, local_days, with_light
 from swellhouse.plans.directions import with_shore_wind
 from swellhouse.plans.indexes import BANDS, comparable, quality_band
 from swellhouse.plans.scoring import SWELL_INDEXES, WIND_INDEXES, scored_hours
-from swellhouse.runs import DEFAULT_AS_OF, publishing_horizon
+from swellhouse.runs import DEFAULT_AS_OF, HORIZON_DAYS
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import SPOT_DAY, SPOT_HOUR
 
@@ -61,7 +61,7 @@ HOURLY_FACT_COLUMNS = (
 )
 
 # A published hour shares its local day with an hour in the horizon, so it is at most this far away.
-_LONGEST_DAY = timedelta(hours=27)
+_LONGEST_DAY_HOURS = 27
 
 _USABLE_COUNTS = {
     "hours_usable": "count_if(is_usable)",
@@ -70,8 +70,14 @@ _USABLE_COUNTS = {
 _IS_COMPLETE = "hours_in_horizon = hours_expected AND hours_usable = hours_expected AND hours_usable_in_light > 0"
 
 
-def _expected_days(raw: RawTables, as_of: date) -> DataFrame:
-    start, end = map(instant, publishing_horizon(as_of))
+def _horizon(as_of: date | Column, margin_hours: int = 0) -> tuple[Column, Column]:
+    """The UTC instants between which hours may be published, the end excluded, with a margin either side."""
+    start = F.lit(as_of).cast("timestamp_ntz")
+    return start - times.hours(margin_hours), start + times.hours(24 * HORIZON_DAYS + margin_hours)
+
+
+def _expected_days(raw: RawTables, as_of: date | Column) -> DataFrame:
+    start, end = _horizon(as_of)
     in_horizon = F.filter("expected_times", lambda hour: (hour >= start) & (hour < end))
     return derive(
         local_days(raw),
@@ -86,16 +92,16 @@ def _candidate_hours(scored: DataFrame, days: DataFrame) -> DataFrame:
     return derive(with_light(scored, days), is_usable=f"array_contains(expected_times, observation_time) AND {filled}")
 
 
-def published_hours(raw: RawTables, as_of: date, scored: DataFrame | None = None) -> DataFrame:
+def published_hours(raw: RawTables, as_of: date | Column, scored: DataFrame | None = None) -> DataFrame:
     """The hourly fact: the surfable-light hours of the complete days in the horizon of `as_of`.
 
     Each day is judged by a window over its own hours, so the scoring runs only once. Pass `scored`
-    if the result of `scored_hours` is already at hand.
+    if the result of `scored_hours` is already at hand. `as_of` may also be an expression of `spot_id`.
     """
-    scored = scored_hours(raw) if scored is None else scored
-    start, end = publishing_horizon(as_of)
-    near = F.col("observation_time").between(instant(start - _LONGEST_DAY), instant(end + _LONGEST_DAY))
-    candidates = _candidate_hours(scored.where(near), _expected_days(raw, as_of)).where(
+    reach = _horizon(as_of, _LONGEST_DAY_HOURS)
+    near = F.col("observation_time").between(*reach)
+    days = _expected_days(raw, as_of).where(F.col("local_date").between(*(bound.cast("date") for bound in reach)))
+    candidates = _candidate_hours(scored_hours(raw, near) if scored is None else scored.where(near), days).where(
         """hours_in_horizon = hours_expected
         AND (is_surfable_light OR array_contains(expected_times, observation_time))"""
     )
@@ -144,13 +150,11 @@ def summarise_days(hours: DataFrame) -> DataFrame:
     )
 
 
-def published_days(raw: RawTables, as_of: date) -> DataFrame:
-    return summarise_days(published_hours(raw, as_of))
-
-
-def complete_days(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def complete_days(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Why each local day is published or not: its expected, in-horizon and usable hours."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     days = _expected_days(raw, as_of)
     counts = (
         _candidate_hours(scored_hours(raw), days)

@@ -51,15 +51,15 @@ def revisions(raw: RawTables) -> DataFrame:
 
 def issued_sea_forecasts(raw: RawTables) -> DataFrame:
     """Every sea forecast that was ever loaded: one row per spot, hour and load time."""
-    return latest_row(raw.read(MARINE_HOURS), [*SPOT_HOUR, "ingested_at"], ["id"])
+    return latest_row(raw.landed(MARINE_HOURS), [*SPOT_HOUR, "ingested_at"], ["id"])
 
 
-def forecast_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_evolution(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How forecasts made one to seven days ahead differ from the latest one for the same hour."""
-    return revisions(RawTables(spark, data_dir))
+    return revisions(RawTables(spark, data_dir, warehouse_dir))
 
 
-def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_reliability(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The bias and size of forecast revisions per spot, horizon and measure."""
     signed = {
         **{measure: f"{measure}_revision_{unit}" for measure, (_, unit) in REVISED_MEASURES.items()},
@@ -72,7 +72,7 @@ def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
         for measure in signed
     )
     return (
-        derive(revisions(RawTables(spark, data_dir)), **signed)
+        derive(revisions(RawTables(spark, data_dir, warehouse_dir)), **signed)
         .groupBy("spot_id", "forecast_horizon_days")
         .agg(F.expr(f"array({summaries}) AS summaries"))
         .selectExpr("spot_id", "forecast_horizon_days", "inline(summaries)")
@@ -85,7 +85,7 @@ def swell_forecast_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     swell = "struct(swell_wave_height, swell_wave_period, swell_wave_direction) AS swell"
     issued = issued_sea_forecasts(raw).selectExpr(*SPOT_HOUR, "ingested_at AS known_from", swell)
-    loads = Series(SPOT_HOUR, ["known_from"], largest_group(raw.read(MARINE_HOURS), SPOT_HOUR))
+    loads = Series(SPOT_HOUR, ["known_from"], largest_group(raw.landed(MARINE_HOURS), SPOT_HOUR))
     changes = loads.scan(issued, replaced=Previous("swell")).where("swell IS DISTINCT FROM replaced")
     versions = loads.scan(changes.drop("replaced"), older_versions=TotalBefore("1"), known_to=Next("known_from"))
     return versions.selectExpr(

@@ -90,18 +90,22 @@ def group_swell_days(swell_days: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def nearest_tide_stations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def nearest_tide_stations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """The nearest registered stations of every spot, active or not, as candidates for its tides."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     return nearest_stations(raw.read(SURF_SPOTS), raw.read(TIDE_STATIONS), count)
 
 
-def swell_systems(spark: SparkSession, data_dir: str, radius_km: float = NEARBY_KM) -> DataFrame:
+def swell_systems(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, radius_km: float = NEARBY_KM
+) -> DataFrame:
     """Big-swell days grouped into events, linking neighbouring spots on the same or adjacent dates.
 
     Each system is named after its earliest member and comes with its size and peak height.
     """
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     swell_days = (
         staging.marine(raw)
         .where(F.col("swell_height_m") >= BIG_SWELL_M)

@@ -42,8 +42,11 @@ def at_spot_positions(hours: DataFrame, spots: DataFrame) -> DataFrame:
 
 
 def staged_archive(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
-    hours = first_archived_hours(feed, feed.judge(raw.read(API_RESPONSES)))
-    return hours.selectExpr(*standard_names(hours.columns))
+    """The stored history under standard names; before any backfill, what the landed responses would give."""
+    hours = raw.stored(feed.name)
+    if hours is None:
+        hours = first_archived_hours(feed, feed.judge(raw.read(API_RESPONSES)))
+    return hours.selectExpr(*SPOT_HOUR, *standard_names(feed.variables))
 
 
 def positioned_archive(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
@@ -56,17 +59,17 @@ def past_hours(raw: RawTables) -> DataFrame:
     return with_spot(staged_archive(raw, WEATHER_HISTORY).join(sea, list(SPOT_HOUR)), raw)
 
 
-def stage_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_weather_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archived weather per registered spot and hour, under standard names."""
-    return positioned_archive(RawTables(spark, data_dir), WEATHER_HISTORY)
+    return positioned_archive(RawTables(spark, data_dir, warehouse_dir), WEATHER_HISTORY)
 
 
-def stage_marine_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_marine_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archived sea conditions per registered spot and hour, under standard names."""
-    return positioned_archive(RawTables(spark, data_dir), MARINE_HISTORY)
+    return positioned_archive(RawTables(spark, data_dir, warehouse_dir), MARINE_HISTORY)
 
 
-def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_climatology(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Typical conditions by local calendar month for each spot, each country and all spots."""
     means = {
         "swell_height_avg": "swell_height_m",
@@ -75,7 +78,7 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
         "water_temperature_avg": "sea_surface_temperature_c",
         "offshore_share": "IF(wind_relative_angle_deg IS NULL, NULL, double(wind_condition = 'OFFSHORE'))",
     }
-    hours = with_shore_wind(past_hours(RawTables(spark, data_dir)))
+    hours = with_shore_wind(past_hours(RawTables(spark, data_dir, warehouse_dir)))
     levels = [["country", "spot_id", "month_number"], ["country", "month_number"], ["month_number"]]
     return (
         derive(hours, month_number=F.month(wall_time("observation_time", "timezone")))
@@ -93,10 +96,10 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def swell_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def swell_rose(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How often swell has reached each spot, by compass sector and whole metres of height."""
     cells = (
-        past_hours(RawTables(spark, data_dir))
+        past_hours(RawTables(spark, data_dir, warehouse_dir))
         .where("swell_height_m >= 0 AND swell_direction_deg BETWEEN 0 AND 360")
         .groupBy(
             "spot_id",

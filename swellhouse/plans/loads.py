@@ -1,26 +1,26 @@
 """What became of landed responses: merged rows, rejections and the status of each feed's task."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellhouse.operators.frames import derive, union_all
-from swellhouse.operators.keyed import latest_row, one_copy
+from swellhouse.operators.keyed import one_copy
 from swellhouse.sources.feeds import CORE_FEEDS, DAILY_FEEDS
-from swellhouse.sources.schemas import Table
 
 # A row from a response beats any row of the load log; among each kind the later one wins.
 RESPONSE_PRECEDENCE = ("response_id IS NOT NULL", "ingested_at", "response_id", "id")
 
+# From one daily run to the next, the later run wins even over a response that landed after its own.
+RUN_PRECEDENCE = ("run_date", *RESPONSE_PRECEDENCE)
+
 SPOT_TASK = ("run_date", "feed", "spot_id")
 
 _VERDICT = ("response_id", *SPOT_TASK, "attempt", "fetched_at", "http_status", "reason", "error")
 
 
-def merged_rows(log: Table, sources: Iterable[DataFrame]) -> DataFrame:
-    """The winning row of each key, among a load log and rows from responses."""
-    return latest_row(union_all(sources), log.key, RESPONSE_PRECEDENCE)
+def as_loaded_rows(log_rows: DataFrame) -> DataFrame:
+    """Rows of a load log in the shape of the stored table, which says what response a row came from."""
+    return derive(log_rows, response_id="bigint(NULL)", run_date="date(NULL)")
 
 
 def verdicts(judged: DataFrame) -> DataFrame:

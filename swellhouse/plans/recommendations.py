@@ -11,10 +11,10 @@ from swellhouse.operators.keyed import top_rows
 from swellhouse.operators.neighbours import Match, PointIndex, z_order
 from swellhouse.operators.ranking import with_position
 from swellhouse.operators.stretches import with_hourly_run
-from swellhouse.plans.facts import best_row, published_days, published_hours
+from swellhouse.plans.facts import best_row
 from swellhouse.plans.geography import NEARBY_KM, map_order, with_coordinates
 from swellhouse.plans.indexes import BANDS, comparable
-from swellhouse.runs import DEFAULT_AS_OF
+from swellhouse.plans.published import facts_to_serve
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import SPOT_DAY, SURF_SPOTS
 from swellhouse.storage.scratch import checkpoint
@@ -22,9 +22,12 @@ from swellhouse.storage.scratch import checkpoint
 GOOD_BANDS = BANDS[BANDS.index("GOOD") :]
 
 
-def surf_sessions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def surf_sessions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """The unbroken stretches of good or better hours of each published day."""
-    good = published_hours(RawTables(spark, data_dir), as_of).where(F.col("surf_quality_band").isin(*GOOD_BANDS))
+    hours, _ = facts_to_serve(spark, data_dir, warehouse_dir, as_of)
+    good = hours.where(F.col("surf_quality_band").isin(*GOOD_BANDS))
     return (
         with_hourly_run(good, SPOT_DAY, "observation_time")
         .groupBy(*SPOT_DAY, "run")
@@ -50,10 +53,15 @@ def surf_sessions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
 
 
 def best_surf_window(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, window_hours: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
+    window_hours: int = 3,
 ) -> DataFrame:
     """The consecutive hours with the best mean index of each spot's day; the earliest on a tie."""
-    hours = with_hourly_run(published_hours(RawTables(spark, data_dir), as_of), SPOT_DAY, "observation_time")
+    hours, _ = facts_to_serve(spark, data_dir, warehouse_dir, as_of)
+    hours = with_hourly_run(hours, SPOT_DAY, "observation_time")
     ahead = Window.partitionBy(*SPOT_DAY, "run").orderBy("observation_time").rowsBetween(0, window_hours - 1)
     windows = hours.select(
         *SPOT_DAY,
@@ -67,13 +75,16 @@ def best_surf_window(
     return windows.groupBy(*SPOT_DAY).agg(best.alias("best")).select(*SPOT_DAY, "best.*")
 
 
-def country_top_spots(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, count: int = 5) -> DataFrame:
+def country_top_spots(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None, count: int = 5
+) -> DataFrame:
     """The best spots of each country on every published day, and how many spots were ranked."""
-    raw = RawTables(spark, data_dir)
+    spots = RawTables(spark, data_dir).read(SURF_SPOTS)
+    _, days = facts_to_serve(spark, data_dir, warehouse_dir, as_of)
     shown = ("spot_id", "spot_name", "surf_index_avg", "surf_quality_band", "best_hour")
     country_day = ["country", "local_date"]
-    countries = raw.read(SURF_SPOTS).where("country IS NOT NULL").select("spot_id", "country")
-    days = checkpoint(published_days(raw, as_of).join(countries, "spot_id").select(*country_day, *shown))
+    countries = spots.where("country IS NOT NULL").select("spot_id", "country")
+    days = checkpoint(days.join(countries, "spot_id").select(*country_day, *shown))
     sizes = days.groupBy(*country_day).agg(F.count("*").alias("ranked_spots"))
     best = top_rows(days, country_day, [F.desc(comparable("surf_index_avg")), "spot_id"], count, "spot_rank")
     return best.join(sizes, country_day).select(*country_day, "spot_rank", *shown, "ranked_spots")
@@ -118,9 +129,14 @@ def better_alternatives(days: DataFrame, radius_km: float) -> DataFrame:
 
 
 def better_spot_nearby(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, radius_km: float = NEARBY_KM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
+    radius_km: float = NEARBY_KM,
 ) -> DataFrame:
     """For each spot and published day, the best higher-scoring spot within reach."""
-    raw = RawTables(spark, data_dir)
-    days = published_days(raw, as_of).join(raw.read(SURF_SPOTS), "spot_id")
+    spots = RawTables(spark, data_dir).read(SURF_SPOTS)
+    _, days = facts_to_serve(spark, data_dir, warehouse_dir, as_of)
+    days = days.join(spots, "spot_id")
     return better_alternatives(days.select(*SPOT_DAY, "surf_index_avg", "latitude", "longitude"), radius_km)

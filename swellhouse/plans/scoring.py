@@ -1,11 +1,19 @@
 """Scored hours: the scoring rules applied to every hour of every spot that has thresholds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from swellhouse.operators.frames import derive
 from swellhouse.operators.series import Greatest
 from swellhouse.plans import indexes
-from swellhouse.plans.conditions import spot_hours, spot_series, tidal_hours, with_spot
+from swellhouse.plans.conditions import (
+    SEA_MEASURES,
+    WEATHER_MEASURES,
+    forecast_hours,
+    spot_hours,
+    spot_series,
+    tidal_hours,
+    with_spot,
+)
 from swellhouse.plans.directions import with_direction_scores
 from swellhouse.plans.tides import with_cycle_position
 from swellhouse.sources.raw import RawTables
@@ -33,16 +41,24 @@ def tide_scored_hours(raw: RawTables) -> DataFrame:
     )
 
 
-def scored_hours(raw: RawTables) -> DataFrame:
-    """Every hour with all indexes and its band, nights and incomplete days included."""
-    components = with_swell_and_wind(tide_scored_hours(raw), raw)
+def scored_hours(raw: RawTables, wanted: Column | None = None) -> DataFrame:
+    """Every hour with all indexes and its band, nights and incomplete days included.
+
+    `wanted` picks hours by their key. The tide still needs each spot's whole series, but that is then
+    followed on keys and levels alone, and weather and sea measures are read only for the wanted hours.
+    """
+    hours = tide_scored_hours(raw)
+    if wanted is not None:
+        tide = hours.drop(*WEATHER_MEASURES, *SEA_MEASURES).where(wanted)
+        hours = forecast_hours(raw).where(wanted).join(tide.hint("merge"), list(SPOT_HOUR))
+    components = with_swell_and_wind(hours, raw)
     totals = derive(components, size_index=indexes.size_index(), surf_index=indexes.surf_index())
     return derive(totals, surf_quality_band=indexes.quality_band())
 
 
-def direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each hour's swell and wind direction, scored against the spot's windows: two rows an hour."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     return with_direction_scores(spot_hours(raw), raw.read(DIRECTION_WINDOWS)).selectExpr(
         *SPOT_HOUR,
         """stack(2, 'SWELL', swell_direction_deg, swell_direction_score,
@@ -51,33 +67,33 @@ def direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wind_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each hour's wind, scored by speed and direction."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     return with_swell_and_wind(spot_hours(raw), raw).select(*SPOT_HOUR, *WIND_INDEXES)
 
 
-def swell_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def swell_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each hour's swell, scored by height, period and direction."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     return with_swell_and_wind(spot_hours(raw), raw).select(*SPOT_HOUR, *SWELL_INDEXES)
 
 
-def size_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How well each hour's overall wave height suits the spot."""
-    hours = spot_hours(RawTables(spark, data_dir)).where(HAS_THRESHOLDS)
+    hours = spot_hours(RawTables(spark, data_dir, warehouse_dir)).where(HAS_THRESHOLDS)
     return hours.select(*SPOT_HOUR, "wave_height_m", indexes.size_index().alias("size_index"))
 
 
-def tide_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def tide_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each hour's tide position and index, and the last hour of its spot that has an index."""
-    return tide_scored_hours(RawTables(spark, data_dir)).select(
+    return tide_scored_hours(RawTables(spark, data_dir, warehouse_dir)).select(
         *SPOT_HOUR, "tide_position", "tide_index", "last_reliable_tide_observation_time"
     )
 
 
-def surf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def surf_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each hour's three component indexes, its surf index and its quality band."""
-    return scored_hours(RawTables(spark, data_dir)).select(
+    return scored_hours(RawTables(spark, data_dir, warehouse_dir)).select(
         *SPOT_HOUR, "swell_index", "wind_index", "tide_index", "surf_index", "surf_quality_band"
     )

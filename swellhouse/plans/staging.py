@@ -46,26 +46,26 @@ def tide_levels(raw: RawTables) -> DataFrame:
     return _staged(raw, schemas.TIDE_LEVELS, "water_level_m", "datum", "units")
 
 
-def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest weather forecast for each spot and hour."""
-    return weather(RawTables(spark, data_dir))
+    return weather(RawTables(spark, data_dir, warehouse_dir))
 
 
-def stage_marine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_marine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest sea forecast for each spot and hour."""
-    return marine(RawTables(spark, data_dir))
+    return marine(RawTables(spark, data_dir, warehouse_dir))
 
 
-def stage_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_forecast_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What was forecast for each spot and hour, once for every horizon."""
-    return earlier_forecasts(RawTables(spark, data_dir))
+    return earlier_forecasts(RawTables(spark, data_dir, warehouse_dir))
 
 
-def stage_daylight(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_daylight(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest sun times for each spot and local day."""
-    return daylight(RawTables(spark, data_dir))
+    return daylight(RawTables(spark, data_dir, warehouse_dir))
 
 
-def stage_tide_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_tide_levels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest predicted level for each station and instant."""
-    return tide_levels(RawTables(spark, data_dir))
+    return tide_levels(RawTables(spark, data_dir, warehouse_dir))

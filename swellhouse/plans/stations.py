@@ -114,7 +114,8 @@ def switch_withdrawn_stations(registry: DataFrame, choices: DataFrame, cut_over:
     """The registry after replacing stations that are no longer offered, with each row's `action`.
 
     The old period closes and the new one opens at `cut_over`. Old levels stay with the old id, and
-    a spot is left alone unless its only active station is valid at that instant.
+    a spot is left alone unless its only active station is valid at that instant. It is BLOCKED if
+    the period of one of its retired stations reaches beyond the cut-over, where the new one would overlap it.
     """
     moment = instant(cut_over)
     sole_stations = (
@@ -131,11 +132,13 @@ def switch_withdrawn_stations(registry: DataFrame, choices: DataFrame, cut_over:
         .join(sole_stations, "spot_id")
         .where(f"array_contains(offered, old.{STATION_ID}) IS NOT TRUE")
     )
+    outlasting = registry.where(~F.col("is_active") & (F.isnull("valid_to") | (F.col("valid_to") > moment)))
+    due = successors.join(outlasting.selectExpr("spot_id", "'BLOCKED' AS action").distinct(), "spot_id", "left")
+    verdicts = due.selectExpr(f"old.{STATION_ID}", "coalesce(action, 'CLOSED') AS action")
     stored = derive(
-        registry.join(successors.selectExpr(f"old.{STATION_ID}", "true AS closes"), STATION_ID, "left"),
-        is_active="is_active AND closes IS NULL",
-        valid_to=F.when(F.col("closes"), moment).otherwise(F.col("valid_to")),
-        action="IF(closes, 'CLOSED', 'KEPT')",
+        registry.join(verdicts, STATION_ID, "left").fillna({"action": "KEPT"}),
+        is_active="is_active AND action <> 'CLOSED'",
+        valid_to=F.when(F.col("action") == "CLOSED", moment).otherwise(F.col("valid_to")),
     )
-    opened = derive(successors, valid_from=moment, action="'OPENED'")
+    opened = derive(due.where("action IS NULL"), valid_from=moment, action="'OPENED'")
     return union_all([stored, opened]).select(*registry.columns, "action")

@@ -112,11 +112,11 @@ def with_cycle_position(hours: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def tide_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def tide_hourly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tide timelines of any cadence, thinned to one level per station and hour."""
-    return hourly_levels(RawTables(spark, data_dir).read(TIDE_LEVELS))
+    return hourly_levels(RawTables(spark, data_dir, warehouse_dir).read(TIDE_LEVELS))
 
 
-def tide_rate_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+def tide_rate_phase(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each spot's hourly level, rate and phase. No rate spans a gap or a change of station."""
-    return spot_tides(RawTables(spark, data_dir))
+    return spot_tides(RawTables(spark, data_dir, warehouse_dir))

@@ -13,6 +13,7 @@ from swellhouse.plans.conditions import spot_hours
 from swellhouse.plans.daylight import local_days, with_light
 from swellhouse.plans.facts import WAVE_MEASURES, published_hours
 from swellhouse.plans.scoring import scored_hours
+from swellhouse.plans.tides import hourly_levels
 from swellhouse.quality import suite
 from swellhouse.quality.checks import RowCheck, impossible, run_checks
 from swellhouse.quality.rules import HOURLY_RULES, station_counts, station_overlaps
@@ -56,9 +57,9 @@ def impossible_values(rows: DataFrame, kept: Sequence[str], columns: Sequence[st
     )
 
 
-def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The number of nulls in each required column that the sources do not guarantee."""
-    models = Catalog(RawTables(spark, data_dir))
+    models = Catalog(RawTables(spark, data_dir, warehouse_dir))
     required = {
         "stage_weather": (models["stage_weather"], suite.POSITION),
         "stage_marine": (models["stage_marine"], suite.POSITION),
@@ -103,40 +104,40 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([orphans(schemas.SURF_SPOTS, SPOT_CHILDREN), orphans(TIDE_STATIONS, [schemas.TIDE_LEVELS])])
 
 
-def condition_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_range_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Impossible directions, heights and periods in the unified conditions."""
-    return impossible_values(spot_hours(RawTables(spark, data_dir)), SPOT_HOUR, suite.BOUNDED_CONDITIONS)
+    return impossible_values(spot_hours(RawTables(spark, data_dir, warehouse_dir)), SPOT_HOUR, suite.BOUNDED_CONDITIONS)
 
 
-def buoy_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def buoy_range_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Impossible directions, heights and periods in the wide buoy reports, whatever their flag."""
-    reports = Catalog(RawTables(spark, data_dir))["buoy_wave_conditions"]
+    reports = Catalog(RawTables(spark, data_dir, warehouse_dir))["buoy_wave_conditions"]
     return impossible_values(reports, [*SPOT_HOUR, "platform_id"], suite.BOUNDED_BUOY_MEASURES).select(
         "platform_id", "observation_time", "column_name", "spot_id", "bad_value"
     )
 
 
-def station_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_registry_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Spots that have stations but not exactly one active, or one with an impossible period."""
-    counts = station_counts(RawTables(spark, data_dir).read(TIDE_STATIONS))
+    counts = station_counts(RawTables(spark, data_dir, warehouse_dir).read(TIDE_STATIONS))
     return counts.where("active_stations <> 1 OR invalid_periods > 0")
 
 
-def station_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_period_overlaps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Pairs of stations that are valid for the same spot at the same time, and when."""
-    return station_overlaps(RawTables(spark, data_dir).read(TIDE_STATIONS))
+    return station_overlaps(RawTables(spark, data_dir, warehouse_dir).read(TIDE_STATIONS))
 
 
-def station_handover_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_handover_offsets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How the levels of two stations of one spot differ, to show if their datums and units agree.
 
     Stations meet only in the hours for which both have a level, so pairs without any cost nothing.
     """
-    models = Catalog(RawTables(spark, data_dir))
+    models = Catalog(RawTables(spark, data_dir, warehouse_dir))
     registry = models["tide_stations"].select("tide_station_id", "spot_id")
     sharing = registry.join(repeated_keys(registry, ["spot_id"]), "spot_id", "left_semi")
     levels = (
-        models["tide_hourly"]
+        hourly_levels(models.raw.read(schemas.TIDE_LEVELS).join(sharing, "tide_station_id", "left_semi"))
         .where("water_level_m IS NOT NULL")
         .join(sharing, "tide_station_id")
         .selectExpr(*SPOT_HOUR, "tide_station_id AS id", "water_level_m AS level", "(datum, units) AS scale")
@@ -160,7 +161,7 @@ def published_fact_checks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The hourly consistency checks on published and on all scored hours: what the gate keeps out."""
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir, warehouse_dir)
     models = Catalog(raw, as_of)
     scored = materialize(scored_hours(raw).drop("scoring"))
     checked = ("timezone", "water_level_m", "tide_position", "tide_index", "surf_index", "surf_quality_band")

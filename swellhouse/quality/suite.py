@@ -45,14 +45,17 @@ DECLARED_CHECKS: Suite = {
         *not_null("tide_station_id", "spot_id", "station_name", *REQUIRED_STATION_COLUMNS),
         *REGISTRY_RULES,
     ],
-    "stage_weather": [unique("id"), *not_null("id", *SPOT_HOUR, *POSITION)],
-    "stage_marine": [unique("id"), *not_null("id", *SPOT_HOUR, *POSITION)],
-    "stage_forecast_history": [unique("id"), *not_null("id", *SPOT_HOUR, "forecast_horizon_days", *POSITION)],
+    "stage_weather": [unique("id"), *not_null("ingested_at", *SPOT_HOUR, *POSITION)],
+    "stage_marine": [unique("id"), *not_null("ingested_at", *SPOT_HOUR, *POSITION)],
+    "stage_forecast_history": [
+        unique("id"),
+        *not_null("ingested_at", *SPOT_HOUR, "forecast_horizon_days", *POSITION),
+    ],
     "stage_daylight": [
         unique("id"),
-        *not_null("id", "spot_id", "observation_date", "timezone", "utc_offset", *POSITION),
+        *not_null("ingested_at", "spot_id", "observation_date", "timezone", "utc_offset", *POSITION),
     ],
-    "stage_tide_levels": [unique("id"), *not_null("id", *STATION_HOUR, *REQUIRED_LEVEL_COLUMNS)],
+    "stage_tide_levels": [unique("id"), *not_null("ingested_at", *STATION_HOUR, *REQUIRED_LEVEL_COLUMNS)],
     "stage_weather_history": not_null(*SPOT_HOUR, *POSITION, *REQUIRED_WEATHER),
     "stage_marine_history": not_null(*SPOT_HOUR, *POSITION, "wave_height_m", "wave_direction_deg", "wave_period_s"),
     "stage_buoy_readings": [unique(*READING_KEY), *not_null(*READING_KEY, "spot_id", *POSITION, "ingested_at")],
@@ -119,7 +122,7 @@ def declared_check_suite(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run every declared check on every model, store the failing rows, and return one row per check."""
-    models = Catalog(RawTables(spark, data_dir), as_of)
+    models = Catalog(RawTables(spark, data_dir, warehouse_dir).deduplicated(), as_of)
     read_repeatedly = [
         ["hourly_fact", "daily_fact"],
         ["stage_buoy_readings", "buoy_wave_conditions"],

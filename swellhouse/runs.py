@@ -1,12 +1,13 @@
 """Run dates and the windows derived from them. Nothing in the library reads the clock."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 HORIZON_DAYS = 7
 
 DEFAULT_AS_OF = date(2025, 3, 30)
 DEFAULT_RUN_DATE = date(2025, 3, 31)
+DEFAULT_LAST_RUN_DATE = date(2025, 4, 2)
 
 
 class RunWindow(NamedTuple):
@@ -23,9 +24,3 @@ class RunWindow(NamedTuple):
 def run_window(run_date: date) -> RunWindow:
     """The window of a run. It depends on the run date alone, so a retry gets the same one."""
     return RunWindow(run_date, run_date + timedelta(days=HORIZON_DAYS))
-
-
-def publishing_horizon(as_of: date) -> tuple[datetime, datetime]:
-    """The UTC instants between which hours may be published; the end is excluded."""
-    start = datetime.combine(as_of, time.min)
-    return start, start + timedelta(days=HORIZON_DAYS)

@@ -14,9 +14,6 @@ STARTUP_SETTINGS = {
     # The models share most of their generated code; the default cache is too small to keep it.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
-}
-
-TUNING_DEFAULTS = {
     # Load logs compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Split a hot join partition even where that costs a further shuffle.
@@ -38,13 +35,6 @@ def build_session(
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_tuning_defaults(spark: SparkSession) -> None:
-    """Set the tuning options that the session leaves unset. None of them affects results."""
-    for name, value in TUNING_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

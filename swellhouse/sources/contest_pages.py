@@ -9,9 +9,11 @@ import sys
 from functools import cache
 from html import unescape
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from swellhouse.operators.frames import derive, derive_once, spread
 from swellhouse.sources.schemas import typed
@@ -100,8 +102,17 @@ def _read_markup(html: str | None) -> dict:
     return {"round_links": round_links, "athletes": named}
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their cleaned `records` in document order, and an `error` if they cannot be used."""
+def judge_pages(pages: DataFrame, wanted: str = "true") -> DataFrame:
+    """Pages with their cleaned `records` in document order, and an `error` if they cannot be used.
+
+    Pages that do not meet the condition `wanted` are not parsed and have no records.
+    """
+
+    @F.arrow_udf(f"STRUCT<{_MARKUP_TYPE}>")
+    def read_markup(pages: pa.Array) -> pa.Array:
+        return pa.array(map(_read_markup, pages.to_pylist()), markup_type)
+
+    markup_type = to_arrow_type(read_markup.returnType)
 
     def link_field(name: str) -> str:
         return f"""nullif(regexp_extract(link, '"{name}":"([^"]+)"'), '')"""
@@ -112,7 +123,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
 
     parsed = derive_once(
         spread(pages),
-        markup=F.udf(_read_markup, _MARKUP_TYPE, useArrow=True)("html"),
+        markup=read_markup(F.expr(f"IF({wanted}, html, NULL)")),
         last_links_first=f"""reverse(filter(
             transform(markup.round_links, link -> named_struct('id', {link_field("round_ids")},
                 'name', {link_field("round_names")}, 'number', {link_field("round_numbers")})),

@@ -19,7 +19,7 @@ from swellhouse.sources.schemas import SUN_TIMES, typed, variable_type
 
 FORECAST_HORIZONS = range(1, 8)
 
-_ORIGIN = ("fetched_at AS ingested_at", "response_id")
+_ORIGIN = ("fetched_at AS ingested_at", "response_id", "run_date")
 _WRONG_TYPE = "a text member has another type"
 _MISSING_MEMBER = "a required member is missing"
 _SHORT_ARRAY = "an array is shorter than the times"
@@ -71,7 +71,7 @@ class SeriesFeed(Feed):
     rows_per_entry = 1
 
     def rows(self, judged: DataFrame) -> DataFrame:
-        """The rows of the accepted responses, with `response_id` and `ingested_at`."""
+        """The rows of the accepted responses, with `ingested_at`, `response_id` and `run_date`."""
         return self._unfold(judged.where("error IS NULL"))
 
     def _prepare(self, parsed):

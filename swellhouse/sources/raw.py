@@ -2,49 +2,86 @@
 
 from collections.abc import Mapping
 from copy import copy
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellhouse.operators.keyed import latest_row
-from swellhouse.session import apply_tuning_defaults
+from swellhouse.session import run_together
+from swellhouse.sources import schemas
 from swellhouse.sources.schemas import LOAD_ORDER, Table
 from swellhouse.sources.seeds import read_seed_folder
 from swellhouse.storage.files import Folder
+from swellhouse.storage.scratch import materialize
+from swellhouse.storage.warehouse import Warehouse
+
+DAILY_LOGS = (
+    schemas.WEATHER_HOURS,
+    schemas.MARINE_HOURS,
+    schemas.FORECAST_HISTORY,
+    schemas.DAYLIGHT_DAYS,
+    schemas.TIDE_LEVELS,
+)
 
 
 class RawTables:
-    """The raw tables under `data_dir`, each a Parquet file or folder called `<name>.parquet`.
+    """The raw tables: what a warehouse has loaded or, until it has, what has landed in `data_dir`.
 
-    If `data_dir` has a folder `seeds`, the hand-kept tables come from the CSV files in it instead.
+    A landed table is a Parquet file or folder called `<name>.parquet`. If `data_dir` has a folder
+    `seeds`, the hand-kept tables come from the CSV files in it instead.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        apply_tuning_defaults(spark)
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
         has_seeds = Folder(spark, self.data_dir).has("seeds")
         self._replaced = read_seed_folder(spark, f"{self.data_dir}/seeds") if has_seeds else {}
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Self:
         """The same tables, with some taken from the given frames, which must hold each key once.
 
-        That is how jobs run the models on freshly merged tables, or on just some of the spots.
+        That is how jobs run the models on just some of the spots, or on what was known earlier.
         """
         other = copy(self)
         other._replaced = {**self._replaced, **tables}
         return other
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of a table, with its declared schema."""
-        if table in self._replaced:
-            return self._replaced[table]
+    def deduplicated(self) -> Self:
+        """The same tables with each landed daily log reduced to its current rows once, for many models to read."""
+        logs = [log for log in DAILY_LOGS if self._one_row_per_key(log) is None]
+        current = run_together(self.spark, *(partial(materialize, self.current(log)) for log in logs))
+        return self.replacing(dict(zip(logs, current, strict=True)))
+
+    def landed(self, table: Table) -> DataFrame:
+        """All rows of a table in the data folder, with its declared schema."""
         return self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
 
+    def landed_files(self, table: Table) -> DataFrame:
+        """The `file_path` of each of a table's files, and a `state` that changes when it is rewritten."""
+        files = self.spark.read.format("binaryFile").load(f"{self.data_dir}/{table.name}.parquet")
+        return files.selectExpr("_metadata.file_path", "length || ' ' || unix_micros(modificationTime) AS state")
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The warehouse's raw table of that name, if a job has loaded it."""
+        table = self._warehouse and self._warehouse.table(f"raw/{name}")
+        return table.read() if table and table.exists() else None
+
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table. Only a landed load log has several versions of a key."""
+        rows = self._one_row_per_key(table)
+        return self.landed(table) if rows is None else rows
+
     def current(self, log: Table) -> DataFrame:
         """The current row of each key of a load log."""
-        rows = self.read(log)
-        return rows if log in self._replaced else latest_row(rows, log.key, LOAD_ORDER)
+        rows = self._one_row_per_key(log)
+        return latest_row(self.landed(log), log.key, LOAD_ORDER) if rows is None else rows
+
+    def _one_row_per_key(self, table: Table) -> DataFrame | None:
+        if table in self._replaced:
+            return self._replaced[table]
+        return self.stored(table.name) if table in (*DAILY_LOGS, schemas.TIDE_STATIONS) else None
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""

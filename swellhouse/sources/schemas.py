@@ -208,6 +208,11 @@ BUOY_READINGS = _load_log(
     product_doi STRING""",
     ("id",),
 )
+SESSION_RATINGS = _load_log(
+    "session_ratings",
+    "spot_id BIGINT, rater_id BIGINT, observation_time TIMESTAMP_NTZ, rating DOUBLE",
+    ("spot_id", "rater_id", "observation_time"),
+)
 API_RESPONSES = Table(
     "api_responses",
     """response_id BIGINT, feed STRING, run_date DATE, attempt INT, spot_id BIGINT,

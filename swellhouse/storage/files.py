@@ -16,6 +16,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._file(name))
 
+    def subfolders(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path) if entry.isDirectory()]
+
     def read(self, name: str) -> str:
         stream = self._file_system.open(self._file(name))
         try:

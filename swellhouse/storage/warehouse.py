@@ -4,18 +4,19 @@ Plain Parquet has no MERGE, and overwriting a folder destroys the old table befo
 whole. So data is only ever written to new folders, and a write counts once a small numbered commit
 file names its folder. A job that stops halfway leaves the previous version readable.
 
-An upsert writes just the rows that it changes. Reads lay those changes over the last full
-snapshot; once there are many, they are folded into a new snapshot in time order. Each table takes
-one writer at a time. Nothing is ever deleted here.
+A table whose key holds a time is kept in one part per day of that time, and a keyed read or write
+touches only the parts that it names. An upsert writes just the rows that it changes. Reads lay those
+changes over the part's first folder; a part with many is folded into one folder again. Each table
+takes one writer at a time. Nothing is ever deleted here.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,81 +28,99 @@ from swellhouse.storage.scratch import checkpoint, new_scratch_path
 
 MAX_CHANGE_SETS = 24
 
+# How much of an ISO date names a part.
+BY_DAY, BY_MONTH = len("2025-01-31"), len("2025-01")
+
+_WHOLE_TABLE = ""
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table: a snapshot folder and the folders of later changes, oldest first."""
+    """One version of a table: the folders of each part, oldest first, and the writer's notes."""
 
     number: int
     schema: dict
     key: list[str]
-    snapshot: str
-    changes: list[str]
-
-
-def _times(rows: DataFrame) -> list[str]:
-    return [name for name, data_type in rows.dtypes if data_type in ("date", "timestamp_ntz")]
+    parts: dict[str, list[str]]
+    notes: dict
 
 
 class StoredTable:
-    """One warehouse table. Only keyed writes need `key`, whose columns must not hold nulls."""
+    """One warehouse table. Only keyed reads and writes need `key`, whose columns must not hold nulls."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), parts: int = BY_DAY):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.partition_by = list(partition_by)
+        self._part_length = parts
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
         return self._has_commit(1)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned frame."""
-        return self._current_rows(lambda rows: rows)
+    def version(self) -> int:
+        """Commits are numbered from 1 without gaps, so the last is found without listing them all."""
+        beyond = 1
+        while self._has_commit(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._has_commit(number))
+
+    def notes(self, version: int | None = None) -> dict:
+        """What the writer of a version noted down with it."""
+        return self._read_commit(version).notes
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at `version`. Later writes do not affect the returned frame."""
+        commit = self._read_commit(version)
+        return self._rows(commit, commit.parts)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of `keys`, which holds some or all of the key columns.
 
-        Files outside the time span of `keys` are skipped, and rows are matched as they are scanned,
-        so a small batch never shuffles the table.
+        Only the parts that `keys` names are opened, and rows are matched as they are scanned.
         """
-        keys = checkpoint(keys.distinct())
-        spans = {name: keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first() for name in _times(keys)}
-
-        def matching(rows: DataFrame) -> DataFrame:
-            for name, span in spans.items():
-                rows = rows.where(F.col(name).between(*span))
-            return rows.join(keys, keys.columns, "left_semi")
-
-        return self._current_rows(matching)
+        commit, keys = self._read_commit(), checkpoint(keys.distinct())
+        parts = commit.parts.keys()
+        if time := self._time(keys.schema):
+            parts &= {part for (part,) in keys.select(self._part_of(time)).distinct().collect()}
+        return self._rows(commit, parts, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+
+    def read_between(self, spans: DataFrame) -> DataFrame:
+        """The stored rows from `start` to just before `end` of each group in `spans`. A null bound is open."""
+        commit = self._read_commit()
+        time, group = self._time(StructType.fromJson(commit.schema)), spans.drop("start", "end").columns
+        bounds = spans.select(self._part_of("start"), self._part_of("end")).distinct().collect()
+        parts = [part for part in commit.parts if any((low or part) <= part <= (high or part) for low, high in bounds)]
+        inside = f"({time} < start OR {time} >= end) IS NOT TRUE"
+        return self._rows(commit, parts, lambda rows: rows.join(spans, group).where(inside))
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current version. The table's other data folders may be expired."""
-        commit = self._last_commit()
-        return [f"{self.path}/{name}" for name in (commit.snapshot, *commit.changes)]
+        return [f"{self.path}/{name}" for folders in self._read_commit().parts.values() for name in folders]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make `rows` the whole table and return the stored copy."""
-        folder = self._write(rows, self.partition_by)
-        self._commit(_Commit(self._last_number() + 1, rows.schema.jsonValue(), self.key, folder, []))
-        return self._scan(rows.schema, [folder])
+        parts = self._write(rows)
+        commit = _Commit(self.version() + 1, rows.schema.jsonValue(), self.key, parts, dict(notes or {}))
+        self._commit(commit)
+        return self._rows(commit, parts)
 
-    def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, delete: DataFrame | None = None, notes: Mapping | None = None) -> None:
         """In one step, write `rows` (one per key) over their keys and remove the keys `delete`."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, notes)
             return
-        last = self._last_commit()
+        last = self._read_commit()
         changes = derive(rows.to(StructType.fromJson(last.schema).toNullable()), _deleted="false")
         if delete is not None:
             changes = union_all([changes, derive(delete.select(*self.key), _deleted="true")])
-        folder = self._write(changes.withColumn("_commit", F.lit(last.number + 1)))
-        self._commit(replace(last, number=last.number + 1, key=self.key, changes=[*last.changes, folder]))
-        if len(last.changes) + 1 >= MAX_CHANGE_SETS:
-            self.replace(self.read().orderBy(*_times(rows.select(*self.key)), *self.key))
+        written = self._write(changes.withColumn("_commit", F.lit(last.number + 1)))
+        parts = last.parts | {part: last.parts.get(part, []) + folders for part, folders in written.items()}
+        commit = replace(last, number=last.number + 1, key=self.key, parts=parts, notes=dict(notes or {}))
+        if crowded := [part for part in written if len(parts[part]) > MAX_CHANGE_SETS]:
+            others = {part: folders for part, folders in parts.items() if part not in crowded}
+            commit = replace(commit, parts=others | self._write(self._rows(commit, crowded)))
+        self._commit(commit)
 
     def upsert(self, rows: DataFrame, version: Sequence[Expression]) -> None:
         """Keep the row with the greatest `version` of each key, whether stored or new.
@@ -122,34 +141,57 @@ class StoredTable:
             rows = rows.join(self.read_matching(rows.select(*self.key)), self.key, "left_anti")
         self.merge(rows)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make `rows` the only rows of `groups`, which holds some of the key columns. Other groups stay."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        rows = checkpoint(rows)
-        self.merge(rows, delete=self.read_matching(groups).join(rows, self.key, "left_anti"))
-
-    def _current_rows(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        commit = self._last_commit()
+        if self.exists():
+            self._exchange(self.read_matching(groups), rows, notes)
+        else:
+            self.replace(rows, notes)
+
+    def replace_between(self, spans: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows within `spans`, which are as for `read_between`."""
+        self._exchange(self.read_between(spans), rows)
+
+    def _exchange(self, old: DataFrame, new: DataFrame, notes: Mapping | None = None) -> None:
+        new = checkpoint(new)
+        self.merge(new, delete=old.join(new, self.key, "left_anti"), notes=notes)
+
+    def _time(self, schema: StructType) -> str | None:
+        """The key column that decides a row's part, if there is one."""
+        times = {field.name for field in schema if field.dataType.typeName() in ("date", "timestamp_ntz")}
+        return next((name for name in self.key if name in times), None)
+
+    def _part_of(self, time: str) -> Column:
+        return F.expr(f"left(string(date({time})), {self._part_length})")
+
+    def _rows(
+        self, commit: _Commit, parts: Iterable[str], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The selected rows of some parts. Only the parts that have changes need more than a scan."""
         schema = StructType.fromJson(commit.schema)
-        snapshot = select(self._scan(schema, [commit.snapshot]))
-        if not commit.changes:
-            return snapshot.selectExpr(*schema.names)
         marked = StructType([*schema]).add("_deleted", "boolean").add("_commit", "integer")
-        changes = select(self._scan(marked, commit.changes))
-        untouched = snapshot.join(changes, commit.key, "left_anti")
-        changed = latest_row(changes, commit.key, ["_commit"]).where("NOT _deleted")
-        return union_all([untouched, changed]).selectExpr(*schema.names)
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        return folder
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows.selectExpr(*schema.names)
+        def scan(folders: Iterable[str]) -> DataFrame:
+            return select(self.spark.read.schema(marked).parquet(*(f"{self.path}/{name}" for name in folders)))
+
+        histories = [commit.parts[part] for part in parts]
+        frames = [scan(first for first, *later in histories if not later)]
+        if changed := [folders for folders in histories if len(folders) > 1]:
+            changes = scan(name for _, *later in changed for name in later)
+            untouched = scan(first for first, *_ in changed).join(changes, commit.key, "left_anti")
+            frames += [untouched, latest_row(changes, commit.key, ["_commit"])]
+        return union_all(frames).where("_deleted IS NOT TRUE").selectExpr(*schema.names)
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows to a new folder and return its parts."""
+        folder, time = uuid.uuid4().hex, self._time(rows.schema)
+        if time is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return {_WHOLE_TABLE: [folder]}
+        dated = rows.withColumn("_part", self._part_of(time)).hint("rebalance", "_part")
+        dated.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        names = Folder(self.spark, f"{self.path}/{folder}").subfolders()
+        return {name.removeprefix("_part="): [f"{folder}/{name}"] for name in names}
 
     def _commit(self, commit: _Commit) -> None:
         self._commits.create(f"{commit.number}.json", json.dumps(asdict(commit)))
@@ -157,16 +199,8 @@ class StoredTable:
     def _has_commit(self, number: int) -> bool:
         return self._commits.has(f"{number}.json")
 
-    def _last_number(self) -> int:
-        """Commits are numbered without gaps, so the last is found without listing them all."""
-        beyond = 1
-        while self._has_commit(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda number: not self._has_commit(number))
-
-    def _last_commit(self) -> _Commit:
-        number = self._last_number()
-        if not number:
+    def _read_commit(self, version: int | None = None) -> _Commit:
+        if not (number := version or self.version()):
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return _Commit(**json.loads(self._commits.read(f"{number}.json")))
 
@@ -178,5 +212,5 @@ class Warehouse:
         self.spark = spark
         self.root = (root or new_scratch_path(spark)).rstrip("/")
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", key, partition_by)
+    def table(self, name: str, key: Sequence[str] = (), parts: int = BY_DAY) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", key, parts)

@@ -5,17 +5,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swellhouse.functions.times import hour_start
-from swellhouse.jobs.incremental import owners, touched_spots
-from swellhouse.jobs.marts import mart
+from swellhouse.jobs.incremental import rescored_hours, touched_spots
 from swellhouse.jobs.responses import quarantine_rejected, raw_table, upsert_accepted
-from swellhouse.operators.frames import cached, union_all
+from swellhouse.operators.frames import cached, derive, union_all
 from swellhouse.operators.series import Series, distinct_values
 from swellhouse.plans import tides
 from swellhouse.plans.conditions import with_spot
 from swellhouse.plans.directions import with_shore_wind
-from swellhouse.plans.facts import published_days
+from swellhouse.plans.facts import published_hours
+from swellhouse.plans.loads import RESPONSE_PRECEDENCE, as_loaded_rows
+from swellhouse.plans.published import PublishedFacts
 from swellhouse.plans.staging import standard_names
 from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.session import run_together
@@ -31,6 +33,7 @@ from swellhouse.sources.schemas import (
     WEATHER_HOURS,
     Table,
 )
+from swellhouse.storage.scratch import checkpoint
 from swellhouse.storage.warehouse import StoredTable
 from swellhouse.streaming.runner import Pace, StreamJob, affected_rows
 
@@ -101,6 +104,23 @@ def stream_conditions_join(
     return job.run_many(streams, refresh, conditions)
 
 
+def _between_unaffected_turns(samples: DataFrame, turns: DataFrame) -> DataFrame:
+    """Per station, the last turn before the hours that new samples affect and the first one after them.
+
+    The tide still moves as it did at both, so no turn outside that span can change.
+    """
+    hours = samples.select("tide_station_id", hour_start("observation_time").alias("hour"))
+    touched = hours.groupBy("tide_station_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    return (
+        touched.join(turns, "tide_station_id", "left")
+        .groupBy("tide_station_id")
+        .agg(
+            F.expr("max(turning_time) FILTER (WHERE turning_time < first) AS start"),
+            F.expr("min(turning_time) FILTER (WHERE turning_time > last + INTERVAL 1 HOUR) AS end"),
+        )
+    )
+
+
 def stream_tide_turns(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -108,13 +128,18 @@ def stream_tide_turns(
     job = StreamJob("tide_turns", spark, data_dir, warehouse_dir, pace)
     turns = job.table("turns", ["tide_station_id", "turning_time"])
 
+    def turns_in(levels: DataFrame) -> DataFrame:
+        series = Series(["tide_station_id"], ["observation_time"], distinct_values(levels, hour_start("observation_time")))
+        return tides.turning_points(tides.with_rate_and_phase(tides.hourly_levels(levels)), series)
+
     def refresh(samples: DataFrame) -> None:
-        stations = samples.select("tide_station_id")
-        levels = affected_rows(_absorb(job, {TIDE_LEVELS: samples})[TIDE_LEVELS], stations, turns)
-        hours = tides.with_rate_and_phase(tides.hourly_levels(levels))
-        longest = distinct_values(levels, hour_start("observation_time"))
-        series = Series(["tide_station_id"], ["observation_time"], longest)
-        turns.replace_groups(stations, tides.turning_points(hours, series))
+        levels = _absorb(job, {TIDE_LEVELS: samples})[TIDE_LEVELS]
+        if not turns.exists():
+            turns.replace(turns_in(levels.read()))
+            return
+        spans = checkpoint(_between_unaffected_turns(samples, turns.read()))
+        needed = derive(spans, start="start - INTERVAL 1 HOUR", end="end + INTERVAL 1 HOUR")
+        turns.replace_between(spans, turns_in(levels.read_between(needed)))
 
     return job.run(job.source(TIDE_LEVELS), refresh, turns)
 
@@ -126,14 +151,23 @@ def stream_daily_fact(
     as_of: date = DEFAULT_AS_OF,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the daily fact current: days appear once complete, are rescored, or are withdrawn."""
+    """Keep the raw tables and both facts current: days appear once complete, are rescored, or are withdrawn."""
     job = StreamJob("daily_fact", spark, data_dir, warehouse_dir, pace)
-    fact = mart(job.warehouse, "daily_fact")
+    facts = PublishedFacts(job.warehouse)
 
-    def refresh(arrivals: Mapping[Table, DataFrame]) -> None:
-        stored, spots = run_together(spark, partial(_absorb, job, arrivals), partial(touched_spots, job.raw, arrivals))
-        current = {log: affected_rows(table, owners(job.raw, log, spots), fact) for log, table in stored.items()}
-        fact.replace_groups(spots, published_days(job.raw.replacing(current), as_of))
+    def load(log: Table, rows: DataFrame) -> None:
+        raw_table(job.warehouse, log).upsert(as_loaded_rows(rows), RESPONSE_PRECEDENCE)
 
-    days = job.run_many({log: job.source(log) for log in CORE_FEEDS.values()}, refresh, fact)
+    def refresh(arrivals: Mapping[Table, DataFrame]) -> None:
+        run_together(spark, *(partial(load, log, rows) for log, rows in arrivals.items()))
+        if facts.can_update(as_of):
+            spots = touched_spots(job.raw, arrivals)
+            facts.update(spots, rescored_hours(job.raw, spots, as_of))
+        else:
+            facts.publish(published_hours(job.raw, as_of), as_of)
+
+    if facts.as_of() not in (None, as_of):
+        refresh({})
+    streams = {log: job.source(log) for log in CORE_FEEDS.values()}
+    days = job.run_many(streams, refresh, job.warehouse.table("marts/daily_fact"))
     return days.select(*SPOT_DAY, "scored_hours", "surf_index_avg", "best_hour", "best_surf_index", "surf_quality_band")

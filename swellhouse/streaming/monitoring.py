@@ -9,6 +9,7 @@ from swellhouse.operators.keyed import one_copy
 from swellhouse.operators.stretches import unbroken_periods
 from swellhouse.plans.buoys import TRUSTED, timed_readings
 from swellhouse.sources.schemas import API_RESPONSES, BUOY_READINGS
+from swellhouse.storage.scratch import checkpoint
 from swellhouse.streaming.runner import Pace, StreamJob, affected_rows
 
 LATE_AFTER_HOURS = 24
@@ -49,6 +50,21 @@ def stream_buoy_hourly(
     return job.run(readings.select("id", *hour, "value", "is_late"), refresh, statistics)
 
 
+def _across_touched_periods(reports: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per platform, the span of its new reports and of the periods that they can extend or join."""
+    time, gap = "observation_time", f"INTERVAL {MAX_REPORT_GAP_HOURS} HOURS"
+    new = reports.groupBy("platform_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    touched = f"FILTER (WHERE last_report >= first - {gap} AND first_report <= last + {gap})"
+    return (
+        new.join(periods, "platform_id", "left")
+        .groupBy("platform_id")
+        .agg(
+            F.expr(f"least(min(first), min(first_report) {touched}) AS start"),
+            F.expr(f"greatest(max(last), max(last_report) {touched}) + INTERVAL 1 SECOND AS end"),
+        )
+    )
+
+
 def stream_buoy_uptime(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -57,15 +73,17 @@ def stream_buoy_uptime(
     report = ["platform_id", "observation_time"]
     seen, uptime = job.table("reports", report), job.table("periods", ["platform_id", "first_report"])
 
+    def periods_in(reports: DataFrame) -> DataFrame:
+        periods = unbroken_periods(reports, ["platform_id"], "observation_time", MAX_REPORT_GAP_HOURS)
+        return periods.selectExpr("platform_id", "first AS first_report", "last AS last_report", "events AS reports")
+
     def refresh(reports: DataFrame) -> None:
         seen.insert_absent(reports.distinct())
-        platforms = reports.select("platform_id")
-        history = affected_rows(seen, platforms, uptime)
-        periods = unbroken_periods(history, ["platform_id"], "observation_time", MAX_REPORT_GAP_HOURS)
-        uptime.replace_groups(
-            platforms,
-            periods.selectExpr("platform_id", "first AS first_report", "last AS last_report", "events AS reports"),
-        )
+        if not uptime.exists():
+            uptime.replace(periods_in(seen.read()))
+            return
+        spans = checkpoint(_across_touched_periods(reports, uptime.read()))
+        uptime.replace_between(spans, periods_in(seen.read_between(spans)))
 
     return job.run(timed_readings(job.source(BUOY_READINGS)).select(*report), refresh, uptime)
 

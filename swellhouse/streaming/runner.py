@@ -30,8 +30,8 @@ class StreamJob:
     """One stream, with its progress and its tables under `streams/<name>` in the warehouse."""
 
     def __init__(self, name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None, pace: Pace):
-        self.raw = RawTables(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self.raw = RawTables(spark, data_dir, self.warehouse.root)
         self._folder = f"streams/{name}"
         self._pace = pace
 

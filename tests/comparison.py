@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame
 
 from swellhouse import sql_definitions
 
+DAILY_LOADS = {
+    "weather_hours": "ingest_weather",
+    "marine_hours": "ingest_marine",
+    "forecast_history": "ingest_forecast_history",
+    "daylight_days": "ingest_daylight",
+    "tide_levels": "ingest_tides",
+}
+CORE_LOADS = {table: load for table, load in DAILY_LOADS.items() if table != "forecast_history"}
+
 
 def connect(data_dir: str | Path, replaced: Mapping[str, pa.Table] | None = None) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each raw table, or with a given table in its place."""
@@ -28,6 +37,19 @@ def stated_result(connection: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
     return connection.sql(sql_definitions.statement(name)).to_arrow_table()
 
 
+def merged_logs(connection: duckdb.DuckDBPyConnection, loads: Mapping[str, str] = CORE_LOADS) -> dict[str, pa.Table]:
+    """Tables after loading the connection's responses, in the shape of load logs."""
+    merged = {table: stated_result(connection, load) for table, load in loads.items()}
+    return {table: rows.append_column("id", pa.array(range(rows.num_rows))) for table, rows in merged.items()}
+
+
+def after_loading(connection: duckdb.DuckDBPyConnection) -> dict[str, pa.Table]:
+    """The five daily tables and the station registry after loading the connection's responses."""
+    connection.register("discovered", stated_result(connection, "discover_tide_stations"))
+    registry = connection.sql("FROM tide_stations UNION ALL BY NAME FROM discovered WHERE outcome = 'CREATED'")
+    return merged_logs(connection, DAILY_LOADS) | {"tide_stations": registry.to_arrow_table().drop_columns("outcome")}
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that float noise cannot reorder rows."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

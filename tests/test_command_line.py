@@ -3,7 +3,7 @@ import pytest
 from swellhouse.__main__ import build_parser, main
 from swellhouse.registry import entry_points
 from swellhouse.streaming.runner import Pace
-from tests.rows import tuples, write_tables
+from tests.rows import response, tuples, write_tables
 
 
 def test_help_lists_every_job():
@@ -19,6 +19,14 @@ def test_a_job_writes_its_result(spark, tmp_path):
     }
 
 
+def test_a_failed_spot_fails_the_job_once_the_others_are_loaded(spark, tmp_path):
+    landed = [response("weather", "", spot_id=2), response("weather", {"hourly": {"time": ["2025-03-31T00:00"]}})]
+    data_dir, output = write_tables(tmp_path / "raw", api_responses=landed), str(tmp_path / "loaded")
+    with pytest.raises(SystemExit, match="1 of 2 spots failed"):
+        main(["ingest_weather", data_dir, "--output", output])
+    assert tuples(spark.read.parquet(output), "spot_id") == [(1,)]
+
+
 def test_dates_must_be_stated():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["daily_refresh", "raw"])

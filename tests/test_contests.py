@@ -131,5 +131,5 @@ def test_a_heat_too_large_to_list_is_rated_just_as_exactly(spark):
     entries += [
         (key, f"s{number}", rng.randrange(9)) for key in range(1, 60) for number in rng.sample(range(250), key % 4)
     ]
-    ratings = rate_surfers(frame(spark, "heat INT, surfer_id STRING, heat_score DOUBLE", entries), updates=3)
-    assert_rated_duel_by_duel(ratings, entries, updates=3)
+    ratings = rate_surfers(frame(spark, "heat INT, surfer_id STRING, heat_score DOUBLE", entries))
+    assert_rated_duel_by_duel(ratings, entries, updates=20)

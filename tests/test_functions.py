@@ -104,6 +104,7 @@ def test_only_one_complete_value_is_json(spark):
     broken = [
         None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "[1,]", "<html>"
     ]
+    broken += ['{}],"x":[1', '{}],"closed":true}', "{}]}}", '{}]},"parts":{"x":[{}', '{}],"end ":[]}}']
     check(spark, "text STRING", payloads.is_json("text"), dict.fromkeys(complete, True) | dict.fromkeys(broken, False))
 
 

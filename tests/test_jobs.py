@@ -5,7 +5,6 @@ import shutil
 from datetime import date
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,45 +13,27 @@ from swellhouse.jobs.incremental import incremental_fact_refresh
 from swellhouse.jobs.observations import ingest_buoy_readings
 from swellhouse.jobs.tasks import task_log
 from swellhouse.plans.calibration import historical_score_backtest
-from swellhouse.plans.serving import spot_day
-from swellhouse.sources.feeds import FORECAST, MARINE_HISTORY
+from swellhouse.plans.published import PublishedFacts
+from swellhouse.sources.feeds import FORECAST, MARINE_HISTORY, WEATHER_HISTORY
 from swellhouse.storage.warehouse import Warehouse
-from tests.comparison import assert_same_rows, connect, stated_result
+from tests.comparison import after_loading, assert_same_rows, connect, merged_logs, stated_result
 from tests.rows import at, response, tuples, write_tables
 
-CORE_LOADS = {
-    "weather_hours": "ingest_weather",
-    "marine_hours": "ingest_marine",
-    "daylight_days": "ingest_daylight",
-    "tide_levels": "ingest_tides",
-}
-
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def merged_logs(connection):
-    """The four core tables after loading the connection's responses, in the shape of load logs."""
-    merged = {table: stated_result(connection, load) for table, load in CORE_LOADS.items()}
-    return {table: rows.append_column("id", pa.array(range(rows.num_rows))) for table, rows in merged.items()}
-
-
 def test_the_daily_run_publishes_the_facts_of_the_merged_tables(spark, data_dir, warehouse):
     landed = connect(data_dir).sql("FROM api_responses WHERE run_date = '2025-03-31'").to_arrow_table()
-    run = connect(data_dir, {"api_responses": landed})
-    run.register("discovered", stated_result(run, "discover_tide_stations"))
-    registry = run.sql(
-        "FROM tide_stations UNION ALL BY NAME FROM discovered WHERE outcome = 'CREATED'"
-    ).to_arrow_table()
-    merged = connect(data_dir, merged_logs(run) | {"tide_stations": registry})
+    merged = connect(data_dir, after_loading(connect(data_dir, {"api_responses": landed})))
     merged.execute("SET VARIABLE as_of = DATE '2025-03-31'")
 
     days = daily.daily_refresh(spark, data_dir, warehouse.root)
 
     assert_same_rows(days, stated_result(merged, "daily_fact").select(list(daily.DAY_SUMMARY)))
-    assert_same_rows(marts.mart(warehouse, "hourly_fact").read(), stated_result(merged, "hourly_fact"))
+    assert_same_rows(warehouse.table("marts/hourly_fact").read(), stated_result(merged, "hourly_fact"))
     assert not warehouse.table("checks/daily_refresh/results").read().isEmpty()
     assert tuples(task_log(warehouse).read().where("task = 'build'"), "status", "first_date", "last_date") == [
         ("SUCCESS", date(2025, 3, 31), date(2025, 4, 7))
@@ -71,7 +52,7 @@ def test_a_blocked_run_publishes_once_its_retry_has_landed(spark, data_root, tmp
 
     assert daily.daily_refresh(spark, str(broken), warehouse.root).isEmpty()
     assert statuses().items() >= {"weather": "SUCCESS", "tides": "FAILED", "build": "SKIPPED"}.items()
-    assert not marts.mart(warehouse, "daily_fact").exists()
+    assert not warehouse.table("marts/daily_fact").exists()
 
     monkeypatch.setattr(FORECAST, "shape", "not a type")
     assert not daily.daily_refresh(spark, str(complete), warehouse.root).isEmpty()
@@ -80,7 +61,8 @@ def test_a_blocked_run_publishes_once_its_retry_has_landed(spark, data_root, tmp
 
 def test_an_incremental_refresh_equals_a_full_rebuild(spark, data_dir, warehouse):
     connection = connect(data_dir)
-    rebuilt = stated_result(connect(data_dir, merged_logs(connection)), "daily_fact")
+    merged = connect(data_dir, merged_logs(connection))
+    rebuilt = stated_result(merged, "daily_fact")
     connection.register("was", stated_result(connection, "daily_fact"))
     connection.register("now", rebuilt)
     expected = connection.sql(
@@ -96,7 +78,17 @@ def test_an_incremental_refresh_equals_a_full_rebuild(spark, data_dir, warehouse
 
     assert_same_rows(incremental_fact_refresh(spark, data_dir, warehouse.root), expected)
     assert incremental_fact_refresh(spark, data_dir, warehouse.root).isEmpty()
-    assert_same_rows(marts.mart(warehouse, "daily_fact").read(), rebuilt)
+    hours, days = PublishedFacts(warehouse).read()
+    assert_same_rows(days, rebuilt)
+    assert_same_rows(hours, stated_result(merged, "hourly_fact"))
+
+
+def test_rows_that_a_log_gains_later_are_loaded_however_old_they_are(spark, tmp_path, warehouse):
+    first = {"id": 9, "observation_time": at(0), "rain": 1, "ingested_at": at(50)}
+    late = [{"id": hour, "observation_time": at(hour), "rain": 2} for hour in (0, 1, 30)]
+    for log in ([first], [first, *late]):
+        merged = responses.ingest_weather(spark, write_tables(tmp_path / "raw data", weather_hours=log), warehouse.root)
+    assert tuples(merged, "observation_time", "rain") == [(at(0), 1), (at(1), 2), (at(30), 2)]
 
 
 def test_responses_beat_the_log_and_late_ones_only_fill_gaps(spark, tmp_path, warehouse):
@@ -118,16 +110,23 @@ def test_responses_beat_the_log_and_late_ones_only_fill_gaps(spark, tmp_path, wa
     ]
 
 
-def test_a_backfill_never_updates_an_hour(spark, tmp_path, warehouse):
+def test_a_backfill_never_updates_an_hour_and_the_fact_reads_all_that_it_stored(spark, tmp_path, warehouse):
     def archive(height, *hours):
-        arrays = dict.fromkeys(MARINE_HISTORY.variables, [height] * len(hours))
+        arrays = dict.fromkeys(MARINE_HISTORY.variables + WEATHER_HISTORY.variables, [height] * len(hours))
         return {"hourly": {"time": [at(hour).isoformat() for hour in hours], **arrays}}
 
-    for run, body in enumerate([archive(None, 0), archive(2, 0, 1)]):
-        landed = [response("marine_history", body), response("marine_history", body, spot_id=404)]
-        data_dir = write_tables(tmp_path / str(run), surf_spots=[{"latitude": 7}], api_responses=landed)
+    for run, body in enumerate([archive(None, -999, 0), archive(2, 0, 1)]):
+        feeds = ("marine_history", "weather_history")
+        landed = [response(feed, body, spot_id=spot) for feed in feeds for spot in (1, 404)]
+        spot = {"surf_spots": [{"latitude": 7}], "spot_profiles": [{}]}
+        data_dir = write_tables(tmp_path / str(run), api_responses=landed, **spot)
         history = responses.backfill_marine_history(spark, data_dir, warehouse.root)
-    assert tuples(history, "observation_time", "latitude", "wave_height") == [(at(0), 7, None), (at(1), 7, 2)]
+        responses.backfill_weather_history(spark, data_dir, warehouse.root)
+    assert tuples(history, "latitude") == [(7,)] * 3
+    fact = marts.historical_fact(spark, data_dir, warehouse.root)
+    heights = [(at(-999), None), (at(0), None), (at(1), 2)]
+    assert tuples(history, "observation_time", "wave_height") == heights
+    assert tuples(fact, "observation_time", "wave_height_m") == heights
 
 
 def test_buoy_corrections_merge_across_runs_in_any_order(spark, tmp_path, warehouse):
@@ -153,8 +152,6 @@ def test_serving_reads_the_published_facts_and_orders_them(spark, data_root, tmp
     order = [(row.spot_name, row.observation_time, row.spot_id) for row in served]
     assert order and order == sorted(order)
     assert commits() == published
-    page = (served[0].spot_name, served[0].local_date)
-    assert spot_day(table, *page).collect() == [row for row in served if (row.spot_name, row.local_date) == page]
 
 
 def test_the_backtest_scores_history_as_forecasts_are_scored(spark, data_dir):

@@ -8,7 +8,7 @@ import pytest
 from swellhouse.jobs.observations import buoy_report_estimates
 from swellhouse.learning import analogs, sea_states, thresholds, tide_harmonics, wave_heights, wind_revisions
 from swellhouse.plans.buoys import buoy_quantiles
-from swellhouse.sources.schemas import SPOT_PROFILES
+from swellhouse.sources.schemas import SPOT_PROFILES, typed
 from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import connect, stated_result
 from tests.rows import at, frame, raw_frame, tuples, write_tables
@@ -60,6 +60,17 @@ def test_sea_states_are_tight_and_ordered(spark, data_dir):
     assert warehouse.table("models/sea_state_centres").read().count() == 6
 
 
+@pytest.mark.parametrize("outlier", [9999, 99999])
+def test_an_outlier_leaves_rows_nearest_to_their_own_state(spark, outlier):
+    rows = [*np.random.default_rng(0).gamma(3, [0.5, 3, 6], (3000, 3)).tolist(), [outlier] * 3]
+    hours = sea_states.with_sea_states(frame(spark, typed(sea_states.MEASURES), rows), 6).toPandas()
+    measures = hours[list(sea_states.MEASURES)]
+    points = (measures - measures.mean()) / measures.std(ddof=0)
+    distances = ((points.to_numpy()[:, None] - points.groupby(hours.sea_state).mean().to_numpy()) ** 2).sum(axis=2)
+    assert hours.sea_state.nunique() == 6
+    assert (distances.argmin(axis=1) == hours.sea_state).mean() >= 0.98
+
+
 @pytest.mark.parametrize("heights", [[], [1, 1], [1, 2, 2, 3], [1, 1.001, 1.002, 1.003, 1.004, 1.005, 90]])
 def test_sea_states_are_never_empty(spark, heights):
     hours = frame(
@@ -124,12 +135,17 @@ def test_gaps_are_filled_with_the_withheld_levels(spark, tmp_path):
     withheld, unknown = range(100, 130), 7
     levels = [
         {"observation_time": at(hour), "water_level_m": None if hour == unknown else level(hour)}
-        for hour in range(400)
+        for hour in (-480_000, *range(250))
         if hour not in withheld
     ]
+    levels += [{"tide_station_id": "short", "observation_time": at(hour), "water_level_m": 1} for hour in (0, 3)]
     estimates = tide_harmonics.tide_gap_estimates(spark, write_tables(tmp_path, tide_levels=levels))
     expected = [(at(hour), pytest.approx(level(hour))) for hour in (unknown, *withheld)]
-    assert tuples(estimates, "observation_time", "fitted_level_m") == expected
+    assert tuples(estimates.where("status = 'FILLED'"), "observation_time", "fitted_level_m") == expected
+    assert tuples(estimates.where("status <> 'FILLED'"), "first_missing", "missing_hours", "status", "fitted_level_m") == [
+        (at(-479_999), 479_999, "TOO_LONG", None),
+        (at(1), 2, "NO_FIT", None),
+    ]
 
 
 def test_buoy_quantiles_are_near_their_ranks(spark, data_dir):
@@ -171,6 +187,21 @@ def test_thresholds_move_with_the_weight_of_evidence(spark):
     assert medians == pytest.approx({1: 50, 2: 30, 3: None}, abs=0.2)
 
 
+def test_measurements_move_windows_and_periods_by_their_weight(spark, tmp_path):
+    readings = [
+        {"spot_id": spot, "platform_id": str(spot), "time_text": at(hour).isoformat(), "variable": name, "value": value}
+        for spot, hours in [(1, thresholds.PRIOR_HOURS), (2, 1)]
+        for hour in range(hours)
+        for name, value in [("VMDR", 90), ("VTPK", 16)]
+    ]
+    primary = {"direction_type": "SWELL", "preference_level": "PRIMARY", "direction_max_deg": 200}
+    windows = [primary | {"spot_id": 1, "direction_min_deg": 140}, primary | {"spot_id": 2, "direction_min_deg": 20}]
+    profiles = [{"spot_id": 1}, {"spot_id": 2}]
+    data_dir = write_tables(tmp_path, spot_profiles=profiles, direction_windows=windows, buoy_readings=readings)
+    shown = ("spot_id", "swell_direction_min_deg", "swell_direction_max_deg", "period_too_short_s")
+    assert tuples(thresholds.scoring_threshold_fit(spark, data_dir), *shown) == [(1, 110, 150, 16), (2, 20, 200, 16)]
+
+
 def test_fitted_parameters_are_usable(spark, data_dir):
     warehouse = Warehouse(spark)
     spots = thresholds.scoring_threshold_fit(spark, data_dir, warehouse.root).toPandas()

@@ -39,9 +39,13 @@ def test_old_versions_are_dropped_before_the_only_shuffle(plan_of, query):
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
-def test_the_facts_read_each_large_table_once_and_only_in_part(plan_of):
+def test_the_facts_read_measures_only_near_the_horizon(plan_of):
     plan = plan_of(serving.day_headline)
-    assert [plan.count(f"{table}.parquet") for table in ("weather_hours", "marine_hours", "tide_levels")] == [1, 1, 1]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    for measure in ("wind_speed_10m", "swell_wave_height", "sunrise"):
+        (wide,) = (scan for scan in scans if measure in scan)
+        assert re.search(r"GreaterThanOrEqual\(observation_.*LessThanOrEqual\(observation_", wide)
+    assert plan.count("tide_levels.parquet") == 1
     assert "pressure_msl" not in plan
 
 

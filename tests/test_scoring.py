@@ -6,10 +6,13 @@ from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
+from swellhouse.functions.times import instant
 from swellhouse.operators.frames import derive
 from swellhouse.plans import conditions, daylight, facts, indexes, scoring
 from swellhouse.plans.directions import with_direction_scores
+from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import DIRECTION_WINDOWS, SCORING_PARAMETERS, SPOT_PROFILES
 from tests.comparison import assert_same_rows, connect, stated_result
 from tests.rows import at, frame, raw_frame, tuples, write_tables
@@ -161,3 +164,12 @@ def test_one_unusable_hour_withholds_its_whole_day(spark, tmp_path):
     assert_same_rows(days, stated_result(connect(data_dir), "complete_days"))
     complete = sorted((day["spot_id"], day["local_date"]) for day in days.to_pylist() if day["is_complete"])
     assert complete == [(1, dates[1]), (1, dates[4]), (2, dates[2]), (2, dates[3]), (2, dates[4])]
+
+
+def test_turns_far_outside_the_wanted_hours_still_place_their_tide(spark, tmp_path):
+    levels = {-900: 1, -899: 0, 0: 1, 900: 3, 901: 4, 902: 3}
+    hours = [{"observation_time": at(hour), "water_level_m": level} for hour, level in levels.items()]
+    tables = dict.fromkeys(["weather_hours", "marine_hours", "tide_levels"], hours)
+    data_dir = write_tables(tmp_path, surf_spots=[{}], spot_profiles=[{"scoring": SCORING}], tide_stations=[{}], **tables)
+    scored = scoring.scored_hours(RawTables(spark, data_dir), F.col("observation_time") == instant(at(0)))
+    assert tuples(scored, "tide_position") == [(0.25,)]

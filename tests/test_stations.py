@@ -66,15 +66,21 @@ def test_a_rerun_leaves_the_registry_unchanged(spark, contested, job):
     assert_same_rows(warehouse.table("raw/tide_stations").read(), first)
 
 
-def test_a_switch_that_meets_an_open_retired_period_is_reported(spark, tmp_path):
-    registry = [{"tide_station_id": "old"}, {"tide_station_id": "retired", "is_active": False}]
-    data_dir = write_tables(tmp_path, tide_stations=registry, api_responses=[response("stations", [candidate("new")])])
-    warehouse = Warehouse(spark)
+def test_an_open_retired_period_blocks_a_switch(spark, tmp_path):
+    registry = [
+        {"tide_station_id": "blocked"},
+        {"tide_station_id": "endless", "is_active": False},
+        {"tide_station_id": "old", "spot_id": 2},
+        {"tide_station_id": "retired", "spot_id": 2, "is_active": False, "valid_to": CUT_OVER},
+    ]
+    offers = [response("stations", [candidate(f"new {spot}")], spot_id=spot) for spot in (1, 2)]
+    data_dir, warehouse = write_tables(tmp_path, tide_stations=registry, api_responses=offers), Warehouse(spark)
     switched = stations.replace_tide_stations(spark, data_dir, warehouse.root)
     assert tuples(switched, "tide_station_id", "is_active", "valid_from", "valid_to", "action") == [
-        ("new", True, CUT_OVER, None, "OPENED"),
+        ("blocked", True, None, None, "BLOCKED"),
+        ("endless", False, None, None, "KEPT"),
+        ("new 2", True, CUT_OVER, None, "OPENED"),
         ("old", False, None, CUT_OVER, "CLOSED"),
-        ("retired", False, None, None, "KEPT"),
+        ("retired", False, None, CUT_OVER, "KEPT"),
     ]
-    conflicts = warehouse.table("reports/station_switch_conflicts").read()
-    assert tuples(conflicts, "conflict", "stations") == [("OVERLAP", ["new", "retired"])]
+    assert tuples(warehouse.table("reports/blocked_station_switches").read()) == [(1, "blocked")]

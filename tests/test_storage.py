@@ -55,15 +55,28 @@ def test_replacing_groups_deletes_their_other_rows(spark, rows):
     assert tuples(table.read()) == [(1, 3, "a"), (2, 2, "a"), (4, 1, "c")]
 
 
-def test_a_lookup_scans_only_the_time_span_of_its_keys(spark, capsys):
-    hours = frame(spark, "k INT, t TIMESTAMP_NTZ", [(key, at(hour + 0.5)) for key in (1, 2) for hour in range(9)])
-    table = Warehouse(spark).table("hours", ["k", "t"])
-    table.replace(hours)
-    found = table.read_matching(hours.where("k = 1 AND hour(t) IN (2, 5)"))
-    found.explain("formatted")
-    assert "GreaterThanOrEqual(t,2025-03-30T02:30)" in capsys.readouterr().out
-    assert tuples(found) == [(1, at(2.5)), (1, at(5.5))]
-    assert table.read_matching(hours.limit(0)).isEmpty()
+def test_a_batch_of_one_day_reads_and_rewrites_only_that_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_CHANGE_SETS", 2)
+
+    def hours(version, *times):
+        return frame(spark, "k INT, t TIMESTAMP_NTZ, version INT", [(1, at(hour), version) for hour in times])
+
+    table = Warehouse(spark, str(tmp_path)).table("hours", ["k", "t"])
+    table.replace(hours(0, -1, 0, 5, 24))
+    before = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
+    other_days = [path for path in before if "2025-03-30" not in path.parent.name]
+    for path in other_days:
+        path.write_text("deliberately corrupted for this test, so that any read of it fails")
+
+    for version in (1, 2, 3):
+        table.upsert(hours(version, 5, 6), ["version"])
+    assert table.read_matching(hours(0).drop("version")).isEmpty()
+    assert {path.parent.name for path in Path(table.path).rglob("*.parquet") if path not in before} == {"_part=2025-03-30"}
+    assert (len(other_days), len(table.live_folders())) == (2, 4)
+
+    for path in other_days:
+        path.write_bytes(before[path])
+    assert [version for _, _, version in tuples(table.read())] == [0, 0, 3, 3, 0]
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, table, rows):

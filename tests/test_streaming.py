@@ -54,6 +54,19 @@ def test_a_resumed_stream_equals_its_sql(spark, data_root, tmp_path, stream):
     assert_same_rows(result, stated_result(connect(source), stream.__name__))
 
 
+@pytest.mark.parametrize(
+    ("stream", "time"), [(forecasts.stream_tide_turns, "observation_time"), (monitoring.stream_buoy_uptime, "time_text")]
+)
+def test_a_stretch_that_lands_late_is_mended_between_its_neighbours(spark, data_root, tmp_path, stream, time):
+    source, (table,) = data_root / "sf0.001", STREAMED_TABLES[stream]
+    landing = Landing(source, tmp_path / "landing", [table])
+    for late in ("NOT TRUE", "TRUE"):
+        rows = connect(source).sql(f"FROM {table} WHERE ({time}::VARCHAR LIKE '2025-03-30_1%') IS {late}")
+        pq.write_table(rows.to_arrow_table(), f"{landing.data_dir}/{table}.parquet/{len(late)}.parquet")
+        result = stream(spark, landing.data_dir, str(tmp_path / "warehouse"))
+    assert_same_rows(result, stated_result(connect(source), stream.__name__))
+
+
 def test_a_batch_that_stopped_between_two_writes_is_finished(spark, data_root, tmp_path, monkeypatch):
     source, warehouse_dir = data_root / "sf0.001", str(tmp_path / "warehouse")
     landing = Landing(source, tmp_path / "landing", ["buoy_readings"])
