@@ -1,9 +1,12 @@
 """What the text operators share: reading a text, telling documents apart, and writing a step down."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellhouse.operators.frames import join_lookup
+from swellhouse.operators.keyed import first_row
 from swellhouse.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,9 +36,17 @@ def keyed(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_row_each(documents: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """One of the keyed rows of each key, and the same one on every run even if their other columns differ."""
+    return first_row(documents, key, [F.xxhash64(F.to_json("row"))])
+
+
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Keyed documents with the columns of `findings`, which has at most one row per key."""
-    return join_lookup(documents, findings, KEY, "left")
+    """Keyed documents with the columns of `findings`, which has at most one row per key.
+
+    Findings grow with the corpus and their lists unpack to many times their file size, so they are never broadcast.
+    """
+    return join_lookup(documents.hint("merge"), findings, KEY, "left")
 
 
 def settle(rows: DataFrame) -> DataFrame:

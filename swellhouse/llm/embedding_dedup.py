@@ -108,4 +108,5 @@ def near_duplicate_vectors(
     )
     linked = rows.where(takes_part).join(classes, ["block", "vector"])
     alone = derive(rows.where(~takes_part), n_links="0L", component_id="id")
-    return union_all([linked, alone]).selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
+    judged = union_all([linked, alone])
+    return judged.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")

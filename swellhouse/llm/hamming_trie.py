@@ -105,4 +105,5 @@ def spanning_links(fingerprints: DataFrame, budget: int, leaf_rows: int = LEAF_R
     leaves = members.groupBy("node").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     meetings = join_lookup(derive(pairs, node="explode(array_distinct(array(left, right)))"), leaves, ["node"])
     meetings = meetings.repartition(shuffle_partitions(fingerprints.sparkSession), "left", "right")
-    return meetings.groupBy("left", "right").applyInArrow(lambda pair: _forest(pair, budget), "source LONG, target LONG")
+    by_pair = meetings.groupBy("left", "right")
+    return by_pair.applyInArrow(lambda pair: _forest(pair, budget), "source LONG, target LONG")

@@ -58,7 +58,9 @@ def _parse(documents: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _recurring(rows: DataFrame, group: list[str], rules: TemplateRules) -> DataFrame:
     """The groups that occur in enough distinct texts, with the number of those `documents` and the `first_id`."""
-    counts = rows.groupBy(*group).agg(F.count_distinct("key_text").alias("documents"), F.min("key_id").alias("first_id"))
+    counts = rows.groupBy(*group).agg(
+        F.count_distinct("key_text").alias("documents"), F.min("key_id").alias("first_id")
+    )
     return counts.where(F.col("documents") >= rules.min_documents)
 
 
@@ -126,7 +128,9 @@ def boilerplate_report(documents: DataFrame, rules: TemplateRules = TemplateRule
     )
 
 
-def drop_boilerplate(documents: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False) -> DataFrame:
+def drop_boilerplate(
+    documents: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False
+) -> DataFrame:
     """The documents with their `text` cleaned as in `boilerplate_report`, and other columns untouched.
 
     A document that loses all its words is dropped; one that never had any stays. With `keep_first`, the

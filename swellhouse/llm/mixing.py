@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellhouse.llm.corpus import KEY, WORD, keyed, settle
+from swellhouse.llm.corpus import KEY, WORD, keyed, one_row_each, settle
 from swellhouse.operators.frames import derive, derive_once, join_lookup
-from swellhouse.operators.keyed import first_row
 from swellhouse.operators.ranking import with_position
 from swellhouse.operators.series import Series, TotalBefore
 from swellhouse.session import shuffle_partitions
@@ -65,7 +64,7 @@ class Mix:
 
     def documents(self, documents: DataFrame) -> DataFrame:
         """The rows that the mix was planned from, each as often as it is taken, shard by shard in shuffled order."""
-        rows = first_row(_with_origin(documents), _DOCUMENT, [F.to_json("row")]).join(self.placements, _DOCUMENT)
+        rows = one_row_each(_with_origin(documents), _DOCUMENT).join(self.placements, _DOCUMENT)
         shards = rows.repartition(shuffle_partitions(documents.sparkSession), "shard")
         return shards.sortWithinPartitions("shard", "order").select("row.*")
 
@@ -175,9 +174,12 @@ def _multivariate_hypergeometric(counts: Column, pool: Column, draws: Column, se
         return F.struct(taken.alias("taken"), pool.alias("pool"), draws.alias("draws"))
 
     def draw(so_far: Column, count: Column) -> Column:
-        drawn = F.array(_hypergeometric(count, so_far.pool, so_far.draws, F.xxhash64(seed, F.size(so_far.taken))))
-        after = F.transform(drawn, lambda n: state(F.array_append(so_far.taken, n), so_far.pool - count, so_far.draws - n))
-        return after[0]
+        def after(drawn: Column) -> Column:
+            return state(F.array_append(so_far.taken, drawn), so_far.pool - count, so_far.draws - drawn)
+
+        urn_seed = F.xxhash64(seed, F.size(so_far.taken))
+        # Passing the draw through a one-element array evaluates it once for both of its uses.
+        return F.transform(F.array(_hypergeometric(count, so_far.pool, so_far.draws, urn_seed)), after)[0]
 
     return F.aggregate(counts, state(F.array().cast("ARRAY<LONG>"), pool, draws), draw).taken
 

@@ -91,7 +91,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, count: int, recall: float,
     query_ids, asked = queries["id"].to_numpy(), Vectors(queries["vector"])
     found = (forest.search(asked, at, keys, query_ids[at], count, recall) for at, keys in enumerate(forest.keys(asked)))
     ids, scores, _ = zip(*found, strict=True)
-    return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+    askers = np.repeat(query_ids, list(map(len, ids)))
+    return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellhouse.llm.arrays import as_lists, byte_lengths, offsets, owners, ranges, split_words, text_chunks
-from swellhouse.llm.corpus import KEY, keyed, plain_text, settle
+from swellhouse.llm.corpus import KEY, keyed, one_row_each, plain_text, settle
 from swellhouse.llm.hamming_trie import LEAF_ROWS, spanning_links
 from swellhouse.operators.components import connected_components
 from swellhouse.operators.frames import derive, join_lookup
@@ -86,5 +86,4 @@ def drop_near_duplicates(
     """Exactly one whole row of each of the `near_duplicate_groups`: that with the least id, null last."""
     grouped = _grouped(documents, shingle_words, max_distance, leaf_rows)
     keepers = first_row(grouped, ["group"], [F.asc_nulls_last("doc_id"), "key_text"]).select(*KEY)
-    kept = keyed(documents).join(keepers, KEY, "left_semi")
-    return first_row(kept, KEY, [F.xxhash64(F.to_json("row"))]).select("row.*")
+    return one_row_each(keyed(documents).join(keepers, KEY, "left_semi")).select("row.*")

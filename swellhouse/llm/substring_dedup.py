@@ -144,8 +144,10 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 35, period: i
         return (_Chunk(chunk, layout).without_repeats() for chunk in chunks)
 
     rows = keyed(documents)
-    rows = with_findings(rows, _lone_positions(rows, layout, _Chunk.anchors, layout.anchor, ["hash"], "lone_anchors"))
-    rows = with_findings(rows, _lone_positions(rows, layout, _Chunk.extensions, window, ["high", "low"], "lone_windows"))
+    lone_anchors = _lone_positions(rows, layout, _Chunk.anchors, layout.anchor, ["hash"], "lone_anchors")
+    rows = with_findings(rows, lone_anchors)
+    lone_windows = _lone_positions(rows, layout, _Chunk.extensions, window, ["high", "low"], "lone_windows")
+    rows = with_findings(rows, lone_windows)
     results = rows.select("row", cut(F.struct("text", "lone_anchors", "lone_windows")).alias("result"))
 
     row = F.col("row")

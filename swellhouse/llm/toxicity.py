@@ -165,7 +165,9 @@ def fit_toxicity(
 
     def english(lexicon: list[str]) -> dict[str, Entry]:
         seen = [*((word, 0, 0) for word in lexicon), *words.where(F.col("word").isin(lexicon)).collect()]
-        return {word: Entry.from_counts(_PRIOR_CREDIT + toxic / _VOTES_PER_EXAMPLE, clean) for word, toxic, clean in seen}
+        return {
+            word: Entry.from_counts(_PRIOR_CREDIT + toxic / _VOTES_PER_EXAMPLE, clean) for word, toxic, clean in seen
+        }
 
     elected = _elected_entries(uses, _best_entries(words, chance, min_evidence))
     elected = elected.orderBy(F.desc("evidence"), "entry").limit(max_entries).collect()
@@ -209,5 +211,5 @@ def _elected_entries(uses: DataFrame, entries: DataFrame) -> DataFrame:
     votes = top_rows(offered, ["example"], [F.desc("evidence"), "entry"], _VOTES_PER_EXAMPLE, "rank")
     odds = F.expr("toxic / (clean + 1)")
     votes = votes.withColumn("credit", odds / F.sum(odds).over(Window.partitionBy("example")))
-    tally = votes.groupBy("entry", "evidence", "clean").agg(F.sum("credit").alias("credit"), F.count("*").alias("votes"))
-    return tally.where("votes >= 2")
+    tally = votes.groupBy("entry", "evidence", "clean")
+    return tally.agg(F.sum("credit").alias("credit"), F.count("*").alias("votes")).where("votes >= 2")

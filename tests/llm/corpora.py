@@ -11,7 +11,9 @@ DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
 EMBEDDINGS = "vec_id LONG, embedding ARRAY<DOUBLE>, label INT"
 
 # Names that the operators use for their own working columns.
-CLASHING = "row key_id key_text tag word size origin fingerprint group id vector block lines kept dropped result a.b".split()
+CLASHING = (
+    "row key_id key_text tag word size origin fingerprint group id vector block lines kept dropped result a.b"
+).split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -30,7 +32,10 @@ def prose(seed: int, words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from tuples of id, text and, if wanted, source."""
-    full = [(doc_id, text, None, *(source or ["web"]), None if text is None else len(text)) for doc_id, text, *source in rows]
+    full = [
+        (doc_id, text, None, *(source or ["web"]), None if text is None else len(text))
+        for doc_id, text, *source in rows
+    ]
     return spark.createDataFrame(full, DOCUMENTS).coalesce(3)
 
 

@@ -29,5 +29,6 @@ def best_path(word: str, scores: Mapping[bytes, float]) -> tuple[float, int]:
     """The score and the number of pieces of the best segmentation."""
     data, best = f" {word}".encode(), [(0.0, 0)]
     for end in range(1, len(data) + 1):
-        best.append(max((best[start][0] + score, best[start][1] + 1) for start, score in _last_pieces(data, end, scores)))
+        pieces = _last_pieces(data, end, scores)
+        best.append(max((best[start][0] + score, best[start][1] + 1) for start, score in pieces))
     return best[-1]

@@ -61,7 +61,8 @@ def test_odd_rows(spark, library):
 
 def test_the_sample_documents(spark, data_dir, library):
     rows = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
-    assert in_order(queries.bpe_round_trip(spark, data_dir).collect()) == in_order(digests(library, **row) for row in rows)
+    expected = [digests(library, **row) for row in rows]
+    assert in_order(queries.bpe_round_trip(spark, data_dir).collect()) == in_order(expected)
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):

@@ -23,7 +23,8 @@ def test_the_lattice_equals_listing_every_segmentation(vocabulary):
     scores = dict(zip(vocabulary.pieces, vocabulary.scores, strict=True))
     marginals, uses = [], Counter()
     for occurrences, word in enumerate(WORDS, 1):
-        paths = [(path, math.exp(sum(map(scores.get, path)))) for path in all_segmentations(f" {word}".encode(), scores)]
+        cuts = all_segmentations(f" {word}".encode(), scores)
+        paths = [(path, math.exp(sum(map(scores.get, path)))) for path in cuts]
         marginals.append(sum(probability for _, probability in paths))
         for path, probability in paths:
             for piece in path:
@@ -80,5 +81,6 @@ def test_learning_helps_on_held_out_documents(spark, data_dir):
 @pytest.mark.parametrize("rows", [[], [(1, "only held out")]])
 def test_nothing_to_learn_from(spark, vocabulary, rows):
     scored = score_documents(documents(spark, rows), vocabulary, F.lit(True)).collect()
-    assert [(row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in scored] == [(4, 0, 0, 0)] * len(rows)
+    counts = [(row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in scored]
+    assert counts == [(4, 0, 0, 0)] * len(rows)
     assert all(row.score == pytest.approx(row.vocabulary_score, abs=1e-3) for row in scored)

@@ -36,7 +36,8 @@ def clustered_fingerprints(seed: int, count: int) -> list[int]:
 def test_the_trie_join_finds_exactly_the_close_pairs(budget):
     values = clustered_fingerprints(1, 600)
     left, right = values[::2], values[::3]
-    found = [pair for batch in close_pairs(np.array(left), np.array(right), budget) for pair in zip(*batch, strict=True)]
+    batches = close_pairs(np.array(left), np.array(right), budget)
+    found = [pair for batch in batches for pair in zip(*batch, strict=True)]
     close = [(a, b) for a, x in enumerate(left) for b, y in enumerate(right) if distance(x, y) <= budget]
     assert sorted(found) == close
 

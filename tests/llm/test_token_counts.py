@@ -39,7 +39,8 @@ def test_sums_do_not_depend_on_which_words_are_joined(spark, vocabulary):
     frame = documents(spark, ODD_ROWS[:-2])
     texts, table = frame.selectExpr("doc_id AS tag", "coalesce(text, '') AS text"), pre_token_table(frame, vocabulary)
     none, some, every = (
-        in_order(sum_over_words(texts, table, ["n_tokens"], max_common_words=limit).collect()) for limit in (0, 30, 10**6)
+        in_order(sum_over_words(texts, table, ["n_tokens"], max_common_words=limit).collect())
+        for limit in (0, 30, 10**6)
     )
     assert none == some == every
 

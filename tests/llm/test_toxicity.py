@@ -62,7 +62,8 @@ def test_a_composition_equals_running_one_machine_after_the_other():
         return written, total
 
     first, second = (
-        Transducer(0, lambda *_: (chance.randrange(4), chance.choice(list(Symbol)), 0.5 + chance.random())) for _ in "ab"
+        Transducer(0, lambda *_: (chance.randrange(4), chance.choice(list(Symbol)), 0.5 + chance.random()))
+        for _ in range(2)
     )
     symbols = chance.choices(list(Symbol), k=50)
     between, first_weight = run(first, symbols)
@@ -95,7 +96,8 @@ def test_without_labels_the_english_lexicon_is_left(spark):
 def test_accuracy_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
-    rows = scored.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id").select("predicted", "toxic").toPandas()
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    rows = scored.join(labels, "doc_id").select("predicted", "toxic").toPandas()
     caught = (rows.predicted & rows.toxic).sum()
     assert caught >= 0.95 * rows.toxic.sum()
     assert caught >= 0.95 * rows.predicted.sum()
