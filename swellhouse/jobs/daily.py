@@ -148,7 +148,8 @@ def consecutive_daily_runs(
     warehouse = Warehouse(spark, warehouse_dir)
     log, asked = warehouse.table("reports/runs", ["run_date"], BY_MONTH), F.col("run_date").between(first_run, last_run)
     if not PublishedFacts(warehouse).as_of():
-        publish(Catalog(RawTables(spark, data_dir, warehouse.root), first_run - timedelta(1)), warehouse, *FORECAST_FACTS)
+        day_before = Catalog(RawTables(spark, data_dir, warehouse.root), first_run - timedelta(1))
+        publish(day_before, warehouse, *FORECAST_FACTS)
 
     run_date = first_run
     if log.exists() and (latest := log.read().where(asked).orderBy(F.desc("run_date")).first()):

@@ -88,8 +88,8 @@ def incremental_fact_refresh(
         return rows
 
     with ExitStack() as progress:
-        logs = {feed: progress.enter_context(unloaded_log_rows(log, raw, warehouse)) for feed, log in CORE_FEEDS.items()}
-        arrivals = run_together(spark, *(partial(load, feed, logged) for feed, logged in logs.items()))
+        logs = [progress.enter_context(unloaded_log_rows(log, raw, warehouse)) for log in CORE_FEEDS.values()]
+        arrivals = run_together(spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
         spots = touched_spots(raw, dict(zip(CORE_FEEDS.values(), arrivals, strict=True)))
         facts.update(spots, rescored_hours(raw, spots, as_of))
     applied.merge(responses.select(*applied.key).distinct())

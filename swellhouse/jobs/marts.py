@@ -96,7 +96,8 @@ def daily_fact(
 
 def historical_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish past hourly weather and sea conditions with each spot's characteristics."""
-    return _publish_and_check(Catalog(RawTables(spark, data_dir, warehouse_dir)), Warehouse(spark, warehouse_dir), "historical_fact")
+    models = Catalog(RawTables(spark, data_dir, warehouse_dir))
+    return _publish_and_check(models, Warehouse(spark, warehouse_dir), "historical_fact")
 
 
 def serving_hours(

@@ -37,7 +37,8 @@ def _first_centres(points: DataFrame, count: int) -> list[Centre]:
     if count == 1 or points.isEmpty():
         return [[0.0] * len(MEASURES)]
     features = points.select(array_to_vector(F.array(*_SCALED)).alias("features"))
-    return [centre.tolist() for centre in KMeans(k=count, solver="row", seed=1, maxIter=15).fit(features).clusterCenters()]
+    fitted = KMeans(k=count, solver="row", seed=1, maxIter=15).fit(features)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

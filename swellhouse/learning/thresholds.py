@@ -99,7 +99,8 @@ def measured_hours(raw: RawTables) -> DataFrame:
     def mean(variables: Sequence[str], value: str = "value", plausible: str = "value > 0") -> str:
         return f"avg({value}) FILTER (WHERE variable IN ({', '.join(map(repr, variables))}) AND {plausible})"
 
-    east, north = (mean(MEAN_DIRECTIONS, f"{wave}(radians(value))", "value BETWEEN 0 AND 360") for wave in ("sin", "cos"))
+    on_compass = "value BETWEEN 0 AND 360"
+    east, north = (mean(MEAN_DIRECTIONS, f"{wave}(radians(value))", on_compass) for wave in ("sin", "cos"))
     readings = current_readings(raw, SIGNIFICANT_HEIGHTS + MEASURED_PERIODS + MEAN_DIRECTIONS).where(TRUSTED)
     return readings.groupBy("spot_id", hour_start("observation_time").alias("hour")).agg(
         F.expr(f"{mean(SIGNIFICANT_HEIGHTS)} AS wave_height_m"),

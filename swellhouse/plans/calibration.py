@@ -56,7 +56,8 @@ def weight_sensitivity(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     weightings = ", ".join(f"({swell}, {wind})" for swell, wind in product(SWELL_PERCENTAGES, WIND_PERCENTAGES))
     weights = Weights("swell_pct / 100", "wind_pct / 100", "(100 - swell_pct - wind_pct) / 100")
-    hours = derive(scored_hours(RawTables(spark, data_dir, warehouse_dir)), standing=standing(F.col("surf_quality_band")))
+    raw = RawTables(spark, data_dir, warehouse_dir)
+    hours = derive(scored_hours(raw), standing=standing(F.col("surf_quality_band")))
     reweighted = derive(
         hours.selectExpr("*", f"inline(array({weightings})) AS (swell_pct, wind_pct)"),
         reweighted_index=surf_index(weights),

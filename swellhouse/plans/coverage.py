@@ -150,7 +150,8 @@ def unanswered_requests(
     )
     kinds = {"answered": "ANSWERED", "rejected": "REJECTED", "silent": "NO_RESPONSE"}
     summary = outcomes.groupBy("run_date", "feed").agg(
-        F.count("*").alias("planned"), *(F.count_if(F.col("outcome") == kind).alias(name) for name, kind in kinds.items())
+        F.count("*").alias("planned"),
+        *(F.count_if(F.col("outcome") == kind).alias(name) for name, kind in kinds.items()),
     )
     Warehouse(spark, warehouse_dir).table("reports/requests", ["run_date", "feed"]).merge(summary)
     return outcomes.where("outcome <> 'ANSWERED'")

@@ -15,7 +15,10 @@ from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import LOAD_ORDER, SPOT_DAY
 
 _HAND_KEPT = (schemas.SURF_SPOTS, schemas.SPOT_PROFILES, schemas.DIRECTION_WINDOWS, schemas.TIDE_STATIONS)
-_IDS_PER_RUN = {"spot_id": "struct(spot_id AS id, run_date)", "tide_station_id": "tide_station_id || char(0) || run_date"}
+_IDS_PER_RUN = {
+    "spot_id": "struct(spot_id AS id, run_date)",
+    "tide_station_id": "string(run_date) || tide_station_id",
+}
 
 
 def _as_known_to_runs(raw: RawTables, first: date, last: date) -> RawTables:
@@ -26,7 +29,8 @@ def _as_known_to_runs(raw: RawTables, first: date, last: date) -> RawTables:
 
     def per_run(rows: DataFrame, known: str) -> DataFrame:
         copies = derive(rows, run_date=f"explode(sequence(DATE '{first}', DATE '{last}'))").where(known)
-        return derive(copies, **{name: new for name, new in _IDS_PER_RUN.items() if name in rows.columns}).drop("run_date")
+        ids = {name: new for name, new in _IDS_PER_RUN.items() if name in rows.columns}
+        return derive(copies, **ids).drop("run_date")
 
     logs = {
         log: latest_row(per_run(raw.landed(log), "date(ingested_at) <= run_date"), log.key, LOAD_ORDER)

@@ -142,7 +142,8 @@ def test_gaps_are_filled_with_the_withheld_levels(spark, tmp_path):
     estimates = tide_harmonics.tide_gap_estimates(spark, write_tables(tmp_path, tide_levels=levels))
     expected = [(at(hour), pytest.approx(level(hour))) for hour in (unknown, *withheld)]
     assert tuples(estimates.where("status = 'FILLED'"), "observation_time", "fitted_level_m") == expected
-    assert tuples(estimates.where("status <> 'FILLED'"), "first_missing", "missing_hours", "status", "fitted_level_m") == [
+    unfilled = estimates.where("status <> 'FILLED'")
+    assert tuples(unfilled, "first_missing", "missing_hours", "status", "fitted_level_m") == [
         (at(-479_999), 479_999, "TOO_LONG", None),
         (at(1), 2, "NO_FIT", None),
     ]

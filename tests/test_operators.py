@@ -220,8 +220,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
 def test_a_bounded_number_of_probes_finds_most_true_neighbours(spark):
     generator = np.random.default_rng(0)
     points, queries = (generator.normal(size=(size, 12)).cumsum(axis=1) for size in (4000, 100))
-    queries_and_points = (frame(spark, "id INT, vector ARRAY<DOUBLE>", enumerate(x.tolist())) for x in (queries, points))
-    found = tuples(nearest_vectors(*queries_and_points, 5, cell_rows=32, probes=12), "id", "distance")
+    tables = (frame(spark, "id INT, vector ARRAY<DOUBLE>", enumerate(x.tolist())) for x in (queries, points))
+    found = tuples(nearest_vectors(*tables, 5, cell_rows=32, probes=12), "id", "distance")
     fifth = np.sort(np.linalg.norm(queries[:, None] - points, axis=2))[:, 4]
     assert len(found) == 5 * len(queries)
     assert np.mean([distance <= fifth[query] + 1e-6 for query, distance in found]) >= 0.9

@@ -170,6 +170,7 @@ def test_turns_far_outside_the_wanted_hours_still_place_their_tide(spark, tmp_pa
     levels = {-900: 1, -899: 0, 0: 1, 900: 3, 901: 4, 902: 3}
     hours = [{"observation_time": at(hour), "water_level_m": level} for hour, level in levels.items()]
     tables = dict.fromkeys(["weather_hours", "marine_hours", "tide_levels"], hours)
-    data_dir = write_tables(tmp_path, surf_spots=[{}], spot_profiles=[{"scoring": SCORING}], tide_stations=[{}], **tables)
+    spot = {"surf_spots": [{}], "spot_profiles": [{"scoring": SCORING}], "tide_stations": [{}]}
+    data_dir = write_tables(tmp_path, **spot, **tables)
     scored = scoring.scored_hours(RawTables(spark, data_dir), F.col("observation_time") == instant(at(0)))
     assert tuples(scored, "tide_position") == [(0.25,)]

@@ -118,7 +118,8 @@ def test_a_bootstrap_builds_on_what_it_loaded_and_so_does_a_later_build(spark, s
 def test_a_replay_equals_building_each_run_from_the_rows_known_then(spark, data_dir):
     outlooks = []
     for run_date in (date(2025, 3, 27) + timedelta(step) for step in range(4)):
-        known = {log: connect(data_dir).sql(f"FROM {log} WHERE ingested_at::DATE <= '{run_date}'") for log in CORE_LOADS}
+        by_then = f"ingested_at::DATE <= '{run_date}'"
+        known = {log: connect(data_dir).sql(f"FROM {log} WHERE {by_then}") for log in CORE_LOADS}
         _, days = facts_as_of(connect(data_dir, {log: rows.to_arrow_table() for log, rows in known.items()}), run_date)
         outlooks.append(days.append_column("run_date", pa.array([run_date] * days.num_rows, pa.date32())))
     connection = connect(data_dir)

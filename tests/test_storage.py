@@ -71,7 +71,8 @@ def test_a_batch_of_one_day_reads_and_rewrites_only_that_day(spark, tmp_path, mo
     for version in (1, 2, 3):
         table.upsert(hours(version, 5, 6), ["version"])
     assert table.read_matching(hours(0).drop("version")).isEmpty()
-    assert {path.parent.name for path in Path(table.path).rglob("*.parquet") if path not in before} == {"_part=2025-03-30"}
+    written = {path.parent.name for path in Path(table.path).rglob("*.parquet") if path not in before}
+    assert written == {"_part=2025-03-30"}
     assert (len(other_days), len(table.live_folders())) == (2, 4)
 
     for path in other_days:

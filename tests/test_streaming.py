@@ -55,7 +55,8 @@ def test_a_resumed_stream_equals_its_sql(spark, data_root, tmp_path, stream):
 
 
 @pytest.mark.parametrize(
-    ("stream", "time"), [(forecasts.stream_tide_turns, "observation_time"), (monitoring.stream_buoy_uptime, "time_text")]
+    ("stream", "time"),
+    [(forecasts.stream_tide_turns, "observation_time"), (monitoring.stream_buoy_uptime, "time_text")],
 )
 def test_a_stretch_that_lands_late_is_mended_between_its_neighbours(spark, data_root, tmp_path, stream, time):
     source, (table,) = data_root / "sf0.001", STREAMED_TABLES[stream]

@@ -75,7 +75,8 @@ def test_turns_are_found_across_gaps_and_bound_the_position(spark, coast):
 
 
 def test_45_degrees_are_still_offshore_and_135_still_cross_shore(spark, coast):
-    classes = [kind for _, kind in tuples(conditions.wind_shore_classes(spark, coast), "observation_time", "wind_condition")]
+    hours = tuples(conditions.wind_shore_classes(spark, coast), "observation_time", "wind_condition")
+    classes = [kind for _, kind in hours]
     assert classes[:7] == ["OFFSHORE", "CROSS_SHORE", "CROSS_SHORE", "ONSHORE", "OFFSHORE", "CROSS_SHORE", "UNKNOWN"]
 
 
@@ -130,14 +131,15 @@ def test_a_poor_or_missing_hour_ends_a_session_and_no_window_spans_a_gap(spark,
 
 def test_every_rule_catches_a_planted_violation(spark, coast, published):
     models, (hours, days) = Catalog(RawTables(spark, coast)), PublishedFacts(published).read()
-    models["expected_hours"] = derive(hours, observation_time="observation_time - INTERVAL 1 HOUR").where("surf_index = 75")
+    models["expected_hours"] = derive(days, observation_time="TIMESTAMP_NTZ '2025-03-30 13:00'")
     models["hours"] = derive(
         hours,
         tide_position="CASE hour(observation_time) WHEN 6 THEN 1.01 WHEN 7 THEN NULL ELSE 0 END",
         surf_quality_band="nullif(surf_quality_band, 'POOR')",
     )
     models["days"] = derive(days, good_hours="good_hours + 1", surf_index_avg="79D")
-    stations = [{"tide_station_id": "a"}, {"tide_station_id": "b"}, {"spot_id": 2, "valid_from": at(1), "valid_to": at(1)}]
+    never_valid = {"spot_id": 2, "valid_from": at(1), "valid_to": at(1)}
+    stations = [{"tide_station_id": "a"}, {"tide_station_id": "b"}, never_valid]
     models["stations"] = raw_frame(spark, TIDE_STATIONS, stations)
     suite = {"hours": rules.HOURLY_RULES, "days": rules.DAILY_RULES, "stations": rules.REGISTRY_RULES}
     found = tuples(failing_rows(models, suite), "model", "check_name")
