@@ -55,6 +55,12 @@ MODELS: dict[str, Callable[[Catalog], DataFrame]] = {
     "spot_profiles": lambda models: models.raw.read(schemas.SPOT_PROFILES),
     "direction_windows": lambda models: models.raw.read(schemas.DIRECTION_WINDOWS),
     "tide_stations": lambda models: models.raw.read(schemas.TIDE_STATIONS),
+    "daylight_days": lambda models: models.raw.current(schemas.DAYLIGHT_DAYS),
+    "tide_levels": lambda models: models.raw.current(schemas.TIDE_LEVELS),
+    "backfill_weather_history": lambda models: history.backfilled_hours(models.raw, WEATHER_HISTORY),
+    "backfill_marine_history": lambda models: history.backfilled_hours(models.raw, MARINE_HISTORY),
+    "ingest_buoy_readings": lambda models: buoys.current_readings(models.raw, columns=buoys.CORRECTABLE),
+    "ingest_heat_results": lambda models: models["stage_heat_results"],
     "stage_weather": lambda models: staging.weather(models.raw),
     "stage_marine": lambda models: staging.marine(models.raw),
     "stage_forecast_history": lambda models: staging.earlier_forecasts(models.raw),

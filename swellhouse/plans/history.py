@@ -41,12 +41,20 @@ def at_spot_positions(hours: DataFrame, spots: DataFrame) -> DataFrame:
     return hours.join(spots, "spot_id").select(*SPOT_HOUR, "latitude", "longitude", *measures)
 
 
-def staged_archive(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
-    """The stored history under standard names; before any backfill, what the landed responses would give."""
+def archived_hours(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
+    """The stored history; before any backfill, what the landed responses would give."""
     hours = raw.stored(feed.name)
     if hours is None:
         hours = first_archived_hours(feed, feed.judge(raw.read(API_RESPONSES)))
-    return hours.selectExpr(*SPOT_HOUR, *standard_names(feed.variables))
+    return hours.select(*SPOT_HOUR, *feed.variables)
+
+
+def staged_archive(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
+    return archived_hours(raw, feed).selectExpr(*SPOT_HOUR, *standard_names(feed.variables))
+
+
+def backfilled_hours(raw: RawTables, feed: ArchiveFeed) -> DataFrame:
+    return at_spot_positions(archived_hours(raw, feed), raw.read(SURF_SPOTS))
 
 
 def positioned_archive(raw: RawTables, feed: ArchiveFeed) -> DataFrame:

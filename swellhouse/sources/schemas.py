@@ -226,3 +226,9 @@ CONTEST_PAGES = Table(
     tour STRING, url STRING, fetched_at TIMESTAMP_NTZ, html STRING""",
     ("page_id",),
 )
+CHECK_LIST = Table(
+    "declared_checks",
+    """check_id BIGINT, model STRING, check_name STRING, check_kind STRING, column_names ARRAY<STRING>,
+    accepted ARRAY<STRING>, parent_model STRING""",
+    ("check_id",),
+)

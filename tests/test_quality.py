@@ -2,11 +2,12 @@ import json
 
 from swellhouse.plans.catalog import MODELS, Catalog
 from swellhouse.quality import checks
+from swellhouse.quality.listed import listed_checks
 from swellhouse.quality.suite import DECLARED_CHECKS, declared_check_suite
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import connect, stated_result
-from tests.rows import frame, tuples
+from tests.rows import frame, tuples, write_tables
 
 
 def test_each_kind_of_check_counts_and_stores_its_violations(spark, tmp_path):
@@ -61,3 +62,31 @@ def test_the_suite_agrees_with_the_audits(spark, data_dir):
             assert found[model, f"{column}_possible"] == count
     assert found["tide_stations", "periods_do_not_overlap"] == len(audit("station_period_overlaps"))
     assert not any(count for (model, _), count in found.items() if model in ("hourly_fact", "daily_fact"))
+
+
+def test_listed_checks_run_or_say_why_they_cannot(spark, tmp_path):
+    cases = [
+        ({"check_kind": "not_null"}, ("PASS", 0, None)),
+        ({"check_kind": "not_null", "column_names": ["license"]}, ("FAIL", 1, None)),
+        *[({"check_kind": "unique"}, ("FAIL", 1, None))] * 2,
+        ({"check_kind": "relationships", "parent_model": "surf_spots"}, ("FAIL", 1, None)),
+        ({"check_kind": "accepted_values", "column_names": ["license"], "accepted": ["it's"]}, ("FAIL", 1, None)),
+        ({"check_kind": "positive"}, ("FAIL", 1, None)),
+        ({"check_kind": "custom", "check_name": "one_active"}, ("FAIL", 1, None)),
+        ({"check_kind": "custom", "check_name": "hunch"}, ("INVALID", None, "unknown custom check")),
+        ({"check_kind": "Not_Null"}, ("INVALID", None, "unknown kind")),
+        ({"check_kind": "unique", "model": "currents"}, ("INVALID", None, "unknown model")),
+        ({"check_kind": "unique", "column_names": []}, ("INVALID", None, "wrong number of columns")),
+        ({"check_kind": "not_null", "column_names": ["1) OR (1"]}, ("INVALID", None, "unknown column")),
+        ({"check_kind": "relationships"}, ("INVALID", None, "unknown parent")),
+        ({"check_kind": "positive", "column_names": ["license"]}, ("INVALID", None, "not a number column")),
+    ]
+    usual = {"model": "tide_stations", "check_name": "trial", "column_names": ["spot_id"]}
+    data_dir = write_tables(
+        tmp_path,
+        surf_spots=[{}],
+        tide_stations=[{"license": "it's"}, {"license": "closed"}, {"spot_id": 0}],
+        declared_checks=[usual | entry | {"check_id": number} for number, (entry, _) in enumerate(cases)],
+    )
+    found = tuples(listed_checks(spark, data_dir), "check_id", "status", "violations", "problem")
+    assert [row[1:] for row in found] == [outcome for _, outcome in cases]
