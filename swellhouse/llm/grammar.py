@@ -149,7 +149,7 @@ def attack_grammar(weights: Weights = Weights()) -> Transducer:
 
 
 class Clause(NamedTuple):
-    """A clause that holds an attack: its character span, the kind of its worst attack, and its score."""
+    """A clause that holds an attack: its character span, whether it insults or also threatens, and its score."""
 
     start: int
     end: int
@@ -160,15 +160,16 @@ class Clause(NamedTuple):
 def matched_clauses(grammar: Transducer, tokens: Iterable[tuple[Symbol, float, int]]) -> Iterator[Clause]:
     """Run tokens of (symbol, strength, end offset), the last of them a boundary, through the grammar.
 
-    A clause scores its best match: the word's strength times the weights on that word and on the clause's end.
+    A match is real with the word's strength times the weight on it. A clause scores the chance that
+    any of its matches is real, times the weight on its end.
     """
     arcs, state, start = grammar.arcs, 0, 0
-    best, kind = 0.0, Symbol.INSULT
+    harmless, kind = 1.0, Symbol.INSULT
     for symbol, strength, end in tokens:
         state, written, weight = arcs[state][symbol]
-        if strength * weight > best:
-            best, kind = strength * weight, written
+        if strength:
+            harmless, kind = harmless * (1 - strength * weight), max(kind, written)
         elif written in BOUNDARIES:
-            if best:
-                yield Clause(start, end, kind.name.lower(), best * weight)
-            start, best = end, 0.0
+            if harmless < 1:
+                yield Clause(start, end, kind.name.lower(), (1 - harmless) * weight)
+            start, harmless, kind = end, 1.0, Symbol.INSULT

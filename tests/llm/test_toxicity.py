@@ -31,6 +31,7 @@ LABELS = "doc_id LONG, toxic INT"
         ("Kill the process first.", [0.05]),
         ("Smoking can hurt you.", [0.25]),
         ("You blargish thing", [0.8]),
+        ("You blargish blargface", [0.96]),
         ("An idiotic idea and an unblarged one", []),
     ],
 )
