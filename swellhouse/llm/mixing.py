@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from swellhouse.llm.corpus import KEY, WORD, keyed, one_row_each, settle
 from swellhouse.operators.frames import derive, derive_once, join_lookup
+from swellhouse.operators.keyed import first_row
 from swellhouse.operators.ranking import with_position
 from swellhouse.operators.series import Series, TotalBefore
 from swellhouse.session import shuffle_partitions
@@ -79,8 +80,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     """Plan a mix of `documents` by their `source`, for a table `weights` of `source` and `weight`.
 
     The sources share the recipe's volume by weight. One that would exceed `max_epochs` stops there,
-    and the others share the excess. Documents are taken whole, so a source comes within half a document
-    of its target, and no document is repeated before all of its source have been taken.
+    and the others share the excess. Documents are taken whole, and each source closes with the
+    one that brings it nearest to its target. No document is repeated before all of its source have been taken.
 
     The null source is a source of its own. Sources without a positive weight and documents without
     words are never taken. Rows equal in id, text and source are one document; a null id is an id like
@@ -128,15 +129,24 @@ def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return derive(quotas, first_block=first_block, urn_blocks=F.sum("quota").over(urn)).drop("position")
 
 
+def _up_to_target(copies: DataFrame) -> DataFrame:
+    """The copies that end within their source's target, and the one that best fills what is then missing."""
+    fits = F.expr("start + size <= target")
+    spare = copies.where(~fits)
+    spare = join_lookup(spare.drop("start"), spare.groupBy("origin").agg(F.min("start").alias("start")), ["origin"])
+    closing = first_row(spare, ["origin"], [F.expr("abs(target - start - size)"), "lot"])
+    return copies.where(fits).unionByName(closing.where("start + size / 2 < target"))
+
+
 def _taken_copies(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per document and `epoch` whose middle falls within the target, with its block's `slot` in the urn."""
+    """One row per document and `epoch` that the mix takes, with its block's `slot` in the urn."""
     lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(recipe.seed), *KEY))
     laid = Series(["origin"], ["lot", *KEY], longest=sys.maxsize).scan(lots, words_before=TotalBefore("size"))
     copies = derive(
         laid.join(sources.where("quota > 0"), "origin"), epoch="explode(sequence(0L, ceil(target / source_size) - 1))"
     )
-    taken = derive(copies, middle="epoch * source_size + words_before + size / 2").where("middle < target")
-    block = f"CAST(first_block + floor(middle / {recipe.block_words}) AS DECIMAL(18))"
+    taken = _up_to_target(settle(derive(copies, start="epoch * source_size + words_before")))
+    block = f"CAST(first_block + floor((start + size / 2) / {recipe.block_words}) AS DECIMAL(18))"
     # Multiplying by a prime that is larger than the urn permutes its blocks.
     return derive(taken, slot=f"bigint(pmod({block} * {_LARGE_PRIME}BD + xxhash64({recipe.seed}, urn), urn_blocks))")
 

@@ -85,5 +85,10 @@ def test_odd_rows_and_more_sources_than_urns(spark, monkeypatch):
     assert sum(len(words_of(row.text)) for row in mixed.collect()) == sum(row.taken for row in summary)
 
 
+def test_even_small_sources_come_close_to_their_targets(spark, data_dir):
+    sources = queries.source_mix(spark, data_dir).groupBy("source", "target").sum("taken").collect()
+    assert [taken for _, _, taken in sources] == pytest.approx([target for _, target, _ in sources], rel=0.03)
+
+
 def test_an_empty_table(spark):
     assert queries.standard_mix(documents(spark, [])).summary().collect() == []
