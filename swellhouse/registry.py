@@ -1,4 +1,4 @@
-"""Finding the library's entry points: the public functions of a session and a data folder."""
+"""Finding the library's entry points: the public functions from a session and a data folder to a DataFrame."""
 
 import importlib
 import inspect
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from swellhouse import jobs, learning, plans, quality, streaming
 
 
+def _is_query(signature: inspect.Signature) -> bool:
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Every query and job by its name."""
     modules = (
@@ -21,5 +25,5 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and _is_query(inspect.signature(function))
     }
