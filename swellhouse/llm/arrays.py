@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
+# For work that needs some fifty bytes of memory per byte of text.
+SMALL_CHUNK_BYTES = 1 << 20
 
 
 def runs(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -21,16 +23,23 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy()
 
 
-def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+def _chunks(rows: pa.Array | pa.RecordBatch, texts: pa.Array, limit: int) -> Iterator:
+    for run in runs(byte_lengths(texts), limit):
+        yield rows[run]
+        # Workers outlive their tasks, and Arrow would keep its freed memory while they are idle.
+        pa.default_memory_pool().release_unused()
+
+
+def text_chunks(texts: pa.Array, limit: int = SMALL_CHUNK_BYTES) -> Iterator[pa.Array]:
     """Whole texts in chunks of about `limit` bytes, which bounds the memory needed to work on them."""
-    return (texts[run] for run in runs(byte_lengths(texts), limit))
+    return _chunks(texts, texts, limit)
 
 
 def batch_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Whole rows in chunks of about `limit` bytes of one text column."""
-    return (batch[run] for batch in batches for run in runs(byte_lengths(batch[column]), limit))
+    return (chunk for batch in batches for chunk in _chunks(batch, batch[column], limit))
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swellhouse.llm.arrays import CHUNK_BYTES
 from swellhouse.operators.frames import join_lookup
 from swellhouse.operators.keyed import first_row
 from swellhouse.storage.scratch import materialize
@@ -15,6 +16,16 @@ KEY = ["key_id", "key_text"]
 KEY_SCHEMA = "key_id LONG, key_text LONG"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a chunk at a time, unless it states a batch size of its own.
+
+    No result depends on this. Spark's 64 MB would be held outside the heap and again in every worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES)
 
 
 def plain_text(text: Column | str = "text") -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.llm import byte_bpe, lattice_lm, mixing, simhash, toxicity
+from swellhouse.llm.corpus import use_small_arrow_batches
 from swellhouse.llm.embedding_dedup import near_duplicate_vectors
 from swellhouse.llm.line_dedup import boilerplate_report
 from swellhouse.llm.prefix_forest import nearest_neighbours
@@ -21,6 +22,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_arrow_batches(spark)
     return spread(_table(spark, data_dir, "documents"))
 
 
