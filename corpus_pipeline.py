@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.llm import line_dedup, queries, simhash, toxicity
-from swellhouse.llm.corpus import settle
+from swellhouse.llm.corpus import settle, use_small_arrow_batches
 from swellhouse.operators.frames import spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the threshold, by a model fitted on the folder's labels."""
+    use_small_arrow_batches(spark)
     verdict = toxicity.toxicity("text", queries.toxicity_model(spark, sf_dir))
     return spread(docs).where(verdict.score < toxicity.THRESHOLD)
 
@@ -30,6 +31,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of fingerprints."""
+    use_small_arrow_batches(spark)
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
 
@@ -40,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, with the digests that verify the round trip."""
+    use_small_arrow_batches(spark)
     return queries.tokenized(docs)
 
 
