@@ -6,6 +6,7 @@ a million bytes takes n log n work. The distinct pre-tokens of a chunk are merge
 """
 
 import base64
+import unicodedata
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import Self
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from swellhouse.llm.arrays import (
     CHUNK_BYTES,
@@ -41,6 +44,23 @@ _POSITION_MASK = 2**32 - 1
 _CELLS_AT_ONCE = 1 << 16
 
 
+class _Splitter:
+    """Cuts a text into the matches of a pattern, classing its characters as the tokenizer libraries do.
+
+    The `regex` package is several times faster than their engine, but knows letters and digits that are
+    too recent for them. So the rare text with a character that is newer than Python goes to their engine.
+    """
+
+    def __init__(self, pattern: str):
+        self._fast = regex.compile(pattern)
+        self._conservative = Split(Regex(pattern), "removed", invert=True)
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self._fast.findall(text)
+        return [match for match, _ in self._conservative.pre_tokenize_str(text)]
+
+
 class _SegmentTrees:
     """One tree of minima per row of `ranks`, whose width is a power of two.
 
@@ -71,7 +91,7 @@ class ByteBpe:
     """A tokenizer given by `ranks`, which must cover all 256 bytes. A token's id is its rank."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._pattern = regex.compile(pattern)
+        self._split = _Splitter(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
@@ -91,7 +111,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()))
+        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
         pre_tokens = split.values.cast(pa.binary()).dictionary_encode()
         ids = self._encode_pre_tokens(pre_tokens.dictionary).take(pre_tokens.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)

@@ -37,13 +37,20 @@ def digests(library: tiktoken.Encoding, doc_id: int | None, text: str | None) ->
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(max_codepoint=0x7FF)) | st.text("ab= \n'"), min_size=1))
+@given(st.lists(st.text() | st.text("ab= \n'"), min_size=1))
 def test_any_texts_encode_as_in_the_library_and_come_back(tokenizer, library, texts):
     ids = tokenizer.encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_ends_a_pre_token_where_it_does_in_the_library(tokenizer, library):
+    # The contraction is a pre-token of its own only after a letter or a digit.
+    blocks = (range(first, first + 256) for first in range(0, 0x40000, 256) if not 0xD800 <= first < 0xE000)
+    texts = ["".join(f"{chr(code)}'s " for code in block) for block in blocks]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_long_pre_tokens(tokenizer, library):
     texts = ["a" * 4096, "=" * 1023, prose(1, 1500).replace(" ", "")]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
