@@ -30,6 +30,7 @@ class Forest:
 
     def __init__(self, ids: np.ndarray, vectors: Vectors, trees: int, seed: int):
         self._ids, self._vectors = ids, vectors
+        self._rough_units = (vectors.values / vectors.norms[:, None]).astype(np.float32)
         self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.values.shape[1], HASH_BITS), "f4")
         keys = self.keys(vectors).T
         order = np.argsort(keys, axis=1)
@@ -46,11 +47,18 @@ class Forest:
         at = np.searchsorted(self._keys, keys)
         return int((self._keys.take([at - 1, at], mode="clip") ^ keys).min()).bit_length()
 
+    def _contenders(self, rows: np.ndarray, unit: np.ndarray, best: np.ndarray, count: int) -> np.ndarray:
+        """The rows that could join the `best` cosines so far, judged in single precision with room for its error."""
+        rough = self._rough_units.take(rows, 0) @ unit
+        error = (len(unit) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= _last_of_best(np.concatenate([best, rough]), count) - 2 * error]
+
     def search(
         self, queries: Vectors, query: int, keys: np.ndarray, own_id: int, count: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and cosines of one query's `count` nearest found, and how many vectors it was compared with."""
         unseen = self._ids != own_id
+        unit = (queries.values[query] / queries.norms[query]).astype(np.float32)
         ids, scores, compared = self._ids[:0], np.empty(0), 0
         low = high = np.searchsorted(self._keys, keys)
         for free in range(self._fewest_free_bits(keys), HASH_BITS + 1):
@@ -59,10 +67,11 @@ class Forest:
             met = self._rows[ranges(np.concatenate([lower, high]), np.concatenate([low - lower, higher - high]))]
             low, high = lower, higher
 
-            met = np.sort(met[unseen[met]])
-            if len(met):
-                new = met[np.diff(met, prepend=-1) > 0]
-                unseen[new], compared = False, compared + len(new)
+            unseen_before = unseen.copy()
+            unseen[met] = False
+            if len(new := np.flatnonzero(unseen_before != unseen)):
+                compared += len(new)
+                new = self._contenders(new, unit, scores, count)
                 ids = np.concatenate([ids, self._ids[new]])
                 scores = np.concatenate([scores, self._vectors.cosines(new, queries, query)])
                 ids, scores = _best(ids, scores, count)
@@ -71,9 +80,15 @@ class Forest:
         return ids, scores, compared
 
 
+def _last_of_best(scores: np.ndarray, count: int) -> float:
+    """The least of the `count` greatest scores."""
+    place = max(len(scores) - count, 0)
+    return np.partition(scores, place)[place]
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The `count` greatest scores in order, ties to the smaller id."""
-    contenders = np.flatnonzero(scores >= np.sort(scores)[-count:][0])
+    contenders = np.flatnonzero(scores >= _last_of_best(scores, count))
     best = contenders[np.lexsort([ids[contenders], -scores[contenders]])[:count]]
     return ids[best], scores[best]
 

@@ -51,6 +51,16 @@ def test_clustered_vectors_need_few_comparisons():
     assert max(compared for _, _, compared in searches.values()) < 100
 
 
+def test_differences_too_fine_for_single_precision_still_decide():
+    chance = np.random.default_rng(1)
+    values = chance.normal(size=64) + 1e-5 * chance.normal(size=(500, 64))
+    vectors = Vectors(pa.chunked_array([list(values)]))
+    forest = Forest(np.arange(500), vectors, trees=8, seed=0)
+    keys = forest.keys(vectors)
+    searches = {query: forest.search(vectors, query, keys[query], query, 5, 1) for query in range(0, 500, 50)}
+    assert [(query, row) for query, (rows, _, _) in searches.items() for row in rows] == list(brute_force(values, 50))
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(number, [0.3, 0.7], None) for number in range(20, 0, -1)] * 2 + [(None, [0.3, 0.7], 1)]
