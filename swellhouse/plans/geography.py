@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swellhouse.functions.geo import AXES, cartesian_km, chord_km, great_circle_km
 from swellhouse.operators.components import connected_components
 from swellhouse.operators.frames import derive, join_lookup, union_all
-from swellhouse.operators.keyed import top_rows
+from swellhouse.operators.keyed import first_row, top_rows
 from swellhouse.operators.neighbours import Match, PointIndex, z_order
 from swellhouse.plans import staging
 from swellhouse.sources.raw import RawTables
@@ -49,32 +49,50 @@ def nearest_stations(spots: DataFrame, stations: DataFrame, count: int) -> DataF
     )
 
 
-def group_swell_days(swell_days: DataFrame, radius_km: float) -> DataFrame:
-    """Group swell days (`spot_id`, `swell_date`, `peak_m`, position) into systems of linked days.
+def _cube(side_km: float) -> str:
+    """SQL for a swell day's date and the cube of space that it lies in."""
+    corner = ", ".join(f"int(floor({axis} / {side_km}D)) AS {axis}" for axis in AXES)
+    return f"struct(day, {corner})"
 
-    Days in one small cube of space on one date are all linked, so each such cell is a single node
-    of the graph, however many spots it holds.
-    """
-    reach = chord_km(radius_km)
-    cube = ", ".join(f"int(floor({axis} / {reach / math.sqrt(3)}D)) AS {axis}" for axis in AXES)
-    points = derive(with_coordinates(swell_days), day="unix_date(swell_date)", cell=f"struct(swell_date, {cube})")
-    index = PointIndex(points, axes=[*AXES, "day"], order=["day", map_order()], tag="cell")
 
+def _linked_systems(points: DataFrame, reach: float) -> DataFrame:
+    """The components that the points' preliminary `system`s form by links of at most `reach`.
+
+    A point never looks into an area that holds nothing but its own system.
+    """
+    index = PointIndex(points, axes=[*AXES, "day", "system"], order=["day", map_order()], tag="system")
     # Links are mutual, so each day need only look at its own date and the one before.
-    queries = index.points.selectExpr("cell", *AXES, "explode(array(day, day - 1)) AS day")
+    queries = index.points.selectExpr("system", *AXES, "explode(array(day, day - 1)) AS day")
     same_day = Match("day BETWEEN box.min_day AND box.max_day", "box.min_day = box.max_day")
+    foreign = "box.min_system <> system OR box.max_system <> system"
     reached = checkpoint(
-        index.matching_boxes(queries, same_day, index.within(reach, AXES))
-        .selectExpr("cell AS source", "box.tag AS target", "IF(box.points > 1, box.id, NULL) AS box_id")
+        index.matching_boxes(queries, same_day, Match(foreign, foreign), index.within(reach, AXES))
+        .selectExpr("system AS source", "box.tag AS target", "IF(box.points > 1, box.id, NULL) AS box_id")
         .distinct()
     )
     whole_boxes = reached.where("box_id IS NOT NULL").select("box_id", "target").distinct()
-    inside = index.members(whole_boxes).selectExpr("cell AS source", "target")
-    components = connected_components(union_all([reached.select("source", "target"), inside]))
+    inside = index.members(whole_boxes).selectExpr("system AS source", "target")
+    return connected_components(union_all([reached.select("source", "target"), inside]))
 
-    members = index.points.join(components.withColumnRenamed("node", "cell"), "cell", "left").selectExpr(
-        "spot_id", "swell_date", "peak_m", "coalesce(component, cell) AS system"
-    )
+
+def _merged(points: DataFrame, components: DataFrame) -> DataFrame:
+    renamed = points.join(components.withColumnRenamed("node", "system"), "system", "left")
+    return derive(renamed, system="coalesce(component, system)").drop("component")
+
+
+def group_swell_days(swell_days: DataFrame, radius_km: float) -> DataFrame:
+    """Group swell days (`spot_id`, `swell_date`, `peak_m`, position) into systems of linked days.
+
+    Days in one small cube of space on one date are all linked, so each such cube starts as one system.
+    A few landmarks per cube then join up crowded areas, at a cost that the crowds do not affect.
+    Last, every day looks for the links that are still missing, which only the rim of a system can have.
+    """
+    reach = chord_km(radius_km)
+    side = reach / math.sqrt(3)
+    points = checkpoint(derive(derive(with_coordinates(swell_days), day="unix_date(swell_date)"), system=_cube(side)))
+    landmarks = first_row(derive(points, part=_cube(side / 2)), ["part"], ["spot_id"]).drop("part")
+    points = _merged(points, _linked_systems(landmarks, reach))
+    members = _merged(points, _linked_systems(points, reach))
     systems = members.groupBy("system").agg(
         F.min(F.struct("swell_date", "spot_id")).alias("origin"),
         F.count("*").alias("system_size"),

@@ -80,6 +80,15 @@ def test_better_alternatives_are_counted_exactly(spark):
     assert tuples(better_alternatives(frame(spark, schema, days), 50)) == expected
 
 
+@pytest.mark.parametrize(("gap_km", "sizes"), [(49.99, {600}), (50.01, {300})])
+def test_two_crowds_are_joined_only_by_their_closest_spots(spark, gap_km, sizes):
+    # The two spots that face one another have the greatest ids, so neither is a landmark.
+    offsets_km = [side * (gap_km / 2 + 0.02 * step) for step in reversed(range(300)) for side in (-1, 1)]
+    days = [(spot, FIRST_DAY, 2.0, 10 + math.degrees(km / 6371), 30.0) for spot, km in enumerate(offsets_km)]
+    schema = "spot_id LONG, swell_date DATE, peak_m DOUBLE, latitude DOUBLE, longitude DOUBLE"
+    assert {row.system_size for row in group_swell_days(frame(spark, schema, days), 50).collect()} == sizes
+
+
 def test_swell_systems_follow_chains_of_links(spark):
     rng = random.Random(4)
     coast = [(10 + 0.4 * step, 30.0) for step in range(25)]
