@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import union_all
+from swellhouse.operators.frames import derive, join_lookup, union_all
 from swellhouse.operators.keyed import repeated_keys
 from swellhouse.plans.catalog import Catalog
 from swellhouse.plans.conditions import spot_hours
@@ -18,7 +18,7 @@ from swellhouse.quality import suite
 from swellhouse.quality.checks import RowCheck, impossible, run_checks
 from swellhouse.quality.rules import HOURLY_RULES, station_counts, station_overlaps
 from swellhouse.runs import DEFAULT_AS_OF
-from swellhouse.session import run_together
+from swellhouse.session import run_together, shuffle_partitions
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import SPOT_HOUR, TIDE_STATIONS, Table
@@ -128,23 +128,31 @@ def station_period_overlaps(spark: SparkSession, data_dir: str, warehouse_dir: s
     return station_overlaps(RawTables(spark, data_dir, warehouse_dir).read(TIDE_STATIONS))
 
 
-def station_handover_offsets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def station_handover_offsets(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, block_stations: int = 32
+) -> DataFrame:
     """How the levels of two stations of one spot differ, to show if their datums and units agree.
 
     Stations meet only in the hours for which both have a level, so pairs without any cost nothing.
+    A spot's stations are dealt into blocks of about `block_stations`, which share its pairs among tasks.
     """
     models = Catalog(RawTables(spark, data_dir, warehouse_dir))
     registry = models["tide_stations"].select("tide_station_id", "spot_id")
-    sharing = registry.join(repeated_keys(registry, ["spot_id"]), "spot_id", "left_semi")
-    levels = (
+    crowds = repeated_keys(registry, ["spot_id"]).selectExpr("spot_id", f"ceil(row_count / {block_stations}) AS blocks")
+    sharing = join_lookup(registry, crowds, ["spot_id"])
+    levels = materialize(
         hourly_levels(models.raw.read(schemas.TIDE_LEVELS).join(sharing, "tide_station_id", "left_semi"))
         .where("water_level_m IS NOT NULL")
         .join(sharing, "tide_station_id")
-        .selectExpr(*SPOT_HOUR, "tide_station_id AS id", "water_level_m AS level", "(datum, units) AS scale")
+        .selectExpr(*SPOT_HOUR, "blocks", "tide_station_id AS id", "water_level_m AS level", "(datum, units) AS scale")
     )
+    in_own_block = derive(levels, block="pmod(xxhash64(id), blocks)")
+    in_every_block = derive(levels, block="explode(sequence(0L, blocks - 1))")
+    meeting = [*SPOT_HOUR, "block"]
     return (
-        levels.alias("a")
-        .join(levels.alias("b"), list(SPOT_HOUR))
+        in_own_block.repartition(shuffle_partitions(spark), *meeting)
+        .alias("a")
+        .join(in_every_block.hint("merge").alias("b"), meeting)
         .where("a.id < b.id")
         .groupBy(F.expr("a.id AS station_a"), F.expr("b.id AS station_b"), "spot_id")
         .agg(

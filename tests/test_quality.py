@@ -1,13 +1,15 @@
 import json
+from itertools import combinations
 
 from swellhouse.plans.catalog import MODELS, Catalog
 from swellhouse.quality import checks
+from swellhouse.quality.audits import station_handover_offsets
 from swellhouse.quality.listed import listed_checks
 from swellhouse.quality.suite import DECLARED_CHECKS, declared_check_suite
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import connect, stated_result
-from tests.rows import frame, tuples, write_tables
+from tests.rows import at, frame, tuples, write_tables
 
 
 def test_each_kind_of_check_counts_and_stores_its_violations(spark, tmp_path):
@@ -90,3 +92,19 @@ def test_listed_checks_run_or_say_why_they_cannot(spark, tmp_path):
     )
     found = tuples(listed_checks(spark, data_dir), "check_id", "status", "violations", "problem")
     assert [row[1:] for row in found] == [outcome for _, outcome in cases]
+
+
+def test_stations_in_different_blocks_are_each_compared_once(spark, tmp_path):
+    names = [f"net/{number:02}" for number in range(12)]
+    data_dir = write_tables(
+        tmp_path,
+        tide_stations=[{"tide_station_id": name} for name in names],
+        tide_levels=[
+            {"tide_station_id": name, "observation_time": at(hour), "water_level_m": float(number * hour)}
+            for number, name in enumerate(names)
+            for hour in (1, 3)
+        ],
+    )
+    pairs = combinations(enumerate(names), 2)
+    expected = [(one, other, 1, 2, 2 * (j - i), j - i, 3 * (j - i), True) for (i, one), (j, other) in pairs]
+    assert tuples(station_handover_offsets(spark, data_dir, block_stations=3)) == expected
