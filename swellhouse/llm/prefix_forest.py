@@ -8,6 +8,7 @@ structureless ones look further.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from swellhouse.session import shuffle_partitions
 
 HASH_BITS = 32
 
+# How far the key just outside a span lies before its start, and before its excluded end.
+_OUTSIDE = np.array([[1], [0]])
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -42,55 +45,45 @@ class Forest:
         hashes = [np.packbits(values @ planes > 0).view(">u4") for planes in self._planes]
         return (np.arange(len(hashes))[:, None] << HASH_BITS | np.array(hashes, np.int64)).T
 
-    def _fewest_free_bits(self, keys: np.ndarray) -> int:
-        """The bits left below the longest prefix that any tree shares with the query: a sorted neighbour has it."""
-        at = np.searchsorted(self._keys, keys)
-        return int((self._keys.take([at - 1, at], mode="clip") ^ keys).min()).bit_length()
-
-    def _contenders(self, rows: np.ndarray, unit: np.ndarray, best: np.ndarray, count: int) -> np.ndarray:
-        """The rows that could join the `best` cosines so far, judged in single precision with room for its error."""
-        rough = self._rough_units.take(rows, 0) @ unit
-        error = (len(unit) + 2) * np.finfo(np.float32).eps
-        return rows[rough >= _last_of_best(np.concatenate([best, rough]), count) - 2 * error]
+    def _ascend(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """From the longest match up to the roots: each prefix length, and the rows that any tree adds there."""
+        spans = np.tile(np.searchsorted(self._keys, keys), (2, 1))
+        free = 0
+        while free <= HASH_BITS:
+            # A span can only grow if the sorted neighbour just outside it shares the shorter prefix.
+            differences = self._keys.take(spans - _OUTSIDE, mode="clip") ^ keys
+            free = min(max(free, int(differences.min()).bit_length()), HASH_BITS)
+            growing, wider = differences >> free == 0, spans.copy()
+            wider[growing] = np.searchsorted(self._keys, ((keys >> free) + 1 - _OUTSIDE)[growing] << free)
+            yield HASH_BITS - free, self._rows[ranges(np.minimum(spans, wider)[growing], abs(wider - spans)[growing])]
+            spans, free = wider, free + 1
 
     def search(
         self, queries: Vectors, query: int, keys: np.ndarray, own_id: int, count: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and cosines of one query's `count` nearest found, and how many vectors it was compared with."""
-        unseen = self._ids != own_id
-        unit = (queries.values[query] / queries.norms[query]).astype(np.float32)
-        ids, scores, compared = self._ids[:0], np.empty(0), 0
-        low = high = np.searchsorted(self._keys, keys)
-        for free in range(self._fewest_free_bits(keys), HASH_BITS + 1):
-            prefixes = keys >> free
-            lower, higher = np.searchsorted(self._keys, [prefixes << free, (prefixes + 1) << free])
-            met = self._rows[ranges(np.concatenate([lower, high]), np.concatenate([low - lower, higher - high]))]
-            low, high = lower, higher
+        """The ids and cosines of one query's `count` nearest found, and how many vectors it was compared with.
 
+        Candidates are compared in single precision. All within its rounding error of the best are then
+        ranked exactly, ties to the smaller id.
+        """
+        unit = (queries.values[query] / queries.norms[query]).astype(np.float32)
+        margin = 2 * (len(unit) + 2) * np.finfo(np.float32).eps
+        unseen = self._ids != own_id
+        rows, rough, compared = self._rows[:0], unit[:0], 0
+        for prefix_bits, met in self._ascend(keys):
             unseen_before = unseen.copy()
             unseen[met] = False
-            if len(new := np.flatnonzero(unseen_before != unseen)):
-                compared += len(new)
-                new = self._contenders(new, unit, scores, count)
-                ids = np.concatenate([ids, self._ids[new]])
-                scores = np.concatenate([scores, self._vectors.cosines(new, queries, query)])
-                ids, scores = _best(ids, scores, count)
-            if len(ids) == count and _chance_to_miss(scores[-1], HASH_BITS - free, len(keys)) < 1 - recall:
-                break
-        return ids, scores, compared
-
-
-def _last_of_best(scores: np.ndarray, count: int) -> float:
-    """The least of the `count` greatest scores."""
-    place = max(len(scores) - count, 0)
-    return np.partition(scores, place)[place]
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `count` greatest scores in order, ties to the smaller id."""
-    contenders = np.flatnonzero(scores >= _last_of_best(scores, count))
-    best = contenders[np.lexsort([ids[contenders], -scores[contenders]])[:count]]
-    return ids[best], scores[best]
+            new = np.flatnonzero(unseen_before != unseen)
+            rows, rough = np.concatenate([rows, new]), np.concatenate([rough, self._rough_units.take(new, 0) @ unit])
+            compared += len(new)
+            if compared >= count:
+                bar = np.partition(rough, -count)[-count] - margin
+                rows, rough = rows[rough >= bar], rough[rough >= bar]
+                if _chance_to_miss(bar, prefix_bits, len(keys)) < 1 - recall:
+                    break
+        ids, scores = self._ids[rows], self._vectors.cosines(rows, queries, query)
+        best = np.lexsort([ids, -scores])[:count]
+        return ids[best], scores[best], compared
 
 
 def _chance_to_miss(cosine: float, prefix_bits: int, trees: int) -> float:
