@@ -2,6 +2,7 @@ import pytest
 
 from swellhouse.__main__ import build_parser, main
 from swellhouse.registry import entry_points
+from swellhouse.sources.feeds import FORECAST
 from swellhouse.streaming.runner import Pace
 from tests.rows import response, tuples, write_tables
 
@@ -27,12 +28,20 @@ def test_a_failed_spot_fails_the_job_once_the_others_are_loaded(spark, tmp_path)
     assert tuples(spark.read.parquet(output), "spot_id") == [(1,)]
 
 
+def test_a_failed_forecast_alone_fails_the_run_after_publishing(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(FORECAST, "shape", "not a type")
+    output = str(tmp_path / "published")
+    with pytest.raises(SystemExit, match="forecast") as stop:
+        main(["daily_refresh", str(data_root / "sf0.001"), "--run-date", "2025-03-31", "--output", output])
+    assert str(stop.value).count("run of 2025-03-31") == 1
+    assert not spark.read.parquet(output).isEmpty()
+
+
 def test_dates_must_be_stated():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["daily_refresh", "raw"])
 
 
 def test_streams_take_an_interval():
-    assert build_parser().parse_args(["stream_feed_alerts", "raw", "--interval", "1 minute"]).pace == Pace(
-        interval="1 minute"
-    )
+    options = build_parser().parse_args(["stream_feed_alerts", "raw", "--interval", "1 minute"])
+    assert options.pace == Pace(interval="1 minute")
