@@ -64,9 +64,9 @@ def rate_surfers(entries: DataFrame, updates: int = UPDATES) -> DataFrame:
     places = value_counts(entries, ["heat"], ["heat_score"])
     entries = materialize(join_lookup(join_lookup(entries, places, ["heat", "heat_score"]), sizes, ["heat"]))
     surfers = entries.groupBy("surfer_id").agg(
-        F.expr("sum(size - 1) AS duels"), F.expr("sum(rows_before + (ties - 1) / 2) AS points"), F.expr(
-            "1D AS strength"
-        )
+        F.expr("sum(size - 1) AS duels"),
+        F.expr("sum(rows_before + (ties - 1) / 2) AS points"),
+        F.expr("1D AS strength"),
     )
     listed, crowded = entries.where(f"size <= {MAX_LISTED_HEAT}"), entries.where(f"size > {MAX_LISTED_HEAT}")
     has_crowds = not crowded.isEmpty()

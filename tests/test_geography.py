@@ -45,9 +45,8 @@ def test_nearest_stations_at_any_distance(spark, tmp_path, station_count):
         tmp_path,
         surf_spots=[{"spot_id": spot, "latitude": lat, "longitude": lon} for spot, (lat, lon) in enumerate(spots)],
         tide_stations=[
-            {"tide_station_id": name, "latitude": lat, "longitude": lon} for name, (lat, lon) in (
-                stations | unplaced
-            ).items()
+            {"tide_station_id": name, "latitude": lat, "longitude": lon}
+            for name, (lat, lon) in (stations | unplaced).items()
         ],
     )
     expected = []

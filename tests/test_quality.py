@@ -15,11 +15,8 @@ from tests.rows import at, frame, tuples, write_tables
 def test_each_kind_of_check_counts_and_stores_its_violations(spark, tmp_path):
     models, warehouse = Catalog(RawTables(spark, str(tmp_path))), Warehouse(spark)
     models["parent"] = frame(spark, "k INT", [(1,)])
-    models["child"] = frame(
-        spark, "k INT, kind STRING, angle_deg DOUBLE", [
-            (1, "A", 360), (1, "a", -1), (2, None, None), *[(None, "A", 0)] * 2
-        ]
-    )
+    children = [(1, "A", 360), (1, "a", -1), (2, None, None), (None, "A", 0), (None, "A", 0)]
+    models["child"] = frame(spark, "k INT, kind STRING, angle_deg DOUBLE", children)
     declared = [
         *checks.not_null("k"),
         checks.unique("k"),
