@@ -1,52 +1,35 @@
 """Bradley-Terry strengths of surfers, from the duels within their heats.
 
-Every two surfers of a heat have a duel, but the duels are never listed. Points follow from ranks.
-The sum over opponents is taken directly in heats of normal size; in larger ones it is split into
-a part for each surfer and a part for the whole heat, so the work stays linear in the entries.
+Every two surfers of a heat have a duel, but the duels are never listed. Points follow from ranks,
+and the sum over opponents is split into factors of each surfer and their totals over the heat. So
+heats of every size are treated alike, and the work is linear in the entries.
 """
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive, join_lookup, union_all
+from swellhouse.functions.reciprocals import poles_between, reciprocal_factors
+from swellhouse.operators.frames import derive_once, join_lookup
 from swellhouse.operators.ranking import value_counts
 from swellhouse.plans.contests import scored_entries
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.scratch import checkpoint, materialize
 
 UPDATES = 20
-MAX_LISTED_HEAT = 64
 
-_UPDATES_PER_WRITE = 4
 _TOTALS = ("surfer_id", "duels", "points")
 
-# 1/x is the integral of exp(u - x * exp(u)) over all u. Summed at this step between these values
-# of u + ln(x), it is right to about 13 digits.
-_STEP, _LOWEST_EXPONENT, _HIGHEST_EXPONENT = 0.28, -30.0, 3.6
 
-
-def _listed_exposure(rated: DataFrame) -> DataFrame:
-    """Each entry's sum of 1 / (own + opponent's strength), in heats small enough to list."""
-    fields = rated.groupBy("heat").agg(F.collect_list(F.struct(*_TOTALS, "strength")).alias("field"))
-    return fields.selectExpr("field", "inline(field)").selectExpr(
-        *_TOTALS,
-        "strength",
-        """aggregate(field, 0D, (total, other) ->
-            total + IF(other.surfer_id = surfer_id, 0, 1 / (strength + other.strength))) AS exposure""",
-    )
-
-
-def _separated_exposure(rated: DataFrame, weakest: float, strongest: float) -> DataFrame:
-    """The same sum for heats of any size: each exponential is a product of one factor per surfer."""
-    first = math.floor((_LOWEST_EXPONENT - math.log(2 * strongest)) / _STEP)
-    last = math.ceil((_HIGHEST_EXPONENT - math.log(2 * weakest)) / _STEP)
-    terms = derive(rated, term=f"explode(sequence({first}, {last}))")
-    terms = derive(derive(terms, rate=f"exp(term * {_STEP}D)"), factor="exp(-rate * strength)")
-    fields = terms.groupBy("heat", "term").agg(F.sum("factor").alias("field"))
-    return join_lookup(terms, fields, ["heat", "term"]).selectExpr(
-        *_TOTALS, "strength", f"{_STEP}D * rate * factor * (field - factor) AS exposure"
+def _exposures(entries: DataFrame, surfers: DataFrame, poles: Sequence[float]) -> DataFrame:
+    """Each entry's sum of 1 / (own + opponent's strength) over its heat."""
+    rated = join_lookup(entries, derive_once(surfers, factors=reciprocal_factors("strength", poles)), ["surfer_id"])
+    totals = ", ".join(f"sum(factors[{term}])" for term in range(len(poles)))
+    fields = rated.groupBy("heat").agg(F.expr(f"array({totals}) AS field"))
+    products = "zip_with(factors, field, (own, everyone) -> own * (everyone - own))"
+    return join_lookup(rated, fields, ["heat"]).selectExpr(
+        *_TOTALS, "strength", f"aggregate({products}, 0D, (total, product) -> total + product) AS exposure"
     )
 
 
@@ -68,16 +51,11 @@ def rate_surfers(entries: DataFrame, updates: int = UPDATES) -> DataFrame:
         F.expr("sum(rows_before + (ties - 1) / 2) AS points"),
         F.expr("1D AS strength"),
     )
-    listed, crowded = entries.where(f"size <= {MAX_LISTED_HEAT}"), entries.where(f"size > {MAX_LISTED_HEAT}")
-    has_crowds = not crowded.isEmpty()
-    for update in range(1, updates + 1):
-        exposures = [_listed_exposure(join_lookup(listed, surfers, ["surfer_id"]))]
-        if has_crowds:
-            extremes = surfers.agg(F.min("strength"), F.max("strength")).first()
-            exposures.append(_separated_exposure(join_lookup(crowded, surfers, ["surfer_id"]), *extremes))
-        surfers = _updated(union_all(exposures))
-        if has_crowds or update % _UPDATES_PER_WRITE == 0:
-            surfers = materialize(surfers)
+    for _ in range(updates):
+        weakest, strongest = surfers.agg(F.min("strength"), F.max("strength")).first()
+        if weakest is None:
+            break
+        surfers = materialize(_updated(_exposures(entries, surfers, poles_between(weakest, strongest))))
     return surfers
 
 

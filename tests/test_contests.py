@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 
 from swellhouse.jobs.observations import ingest_heat_results
-from swellhouse.learning.ratings import MAX_LISTED_HEAT, rate_surfers, surfer_strengths
+from swellhouse.learning.ratings import rate_surfers, surfer_strengths
 from swellhouse.plans.contests import heat_page_records, scored_entries, surfer_leaderboard
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import Warehouse
@@ -125,11 +125,17 @@ def test_strengths_match_a_duel_by_duel_fit(spark, data_dir):
     assert_rated_duel_by_duel(surfer_strengths(spark, data_dir), entries, updates=20)
 
 
-def test_a_heat_too_large_to_list_is_rated_just_as_exactly(spark):
+def test_a_crowded_heat_is_rated_just_as_exactly(spark):
     rng = random.Random(2)
-    entries = [(0, f"s{number}", rng.randrange(40)) for number in range(3 * MAX_LISTED_HEAT)]
+    entries = [(0, f"s{number}", rng.randrange(40)) for number in range(192)]
     entries += [
         (key, f"s{number}", rng.randrange(9)) for key in range(1, 60) for number in rng.sample(range(250), key % 4)
     ]
     ratings = rate_surfers(frame(spark, "heat INT, surfer_id STRING, heat_score DOUBLE", entries))
     assert_rated_duel_by_duel(ratings, entries, updates=20)
+
+
+def test_without_duels_nobody_is_rated(spark):
+    ratings = rate_surfers(frame(spark, "heat INT, surfer_id STRING, heat_score DOUBLE", [(1, "a", 5), (2, "b", 6)]))
+    assert ratings.columns == ["surfer_id", "duels", "points", "strength"]
+    assert ratings.isEmpty()

@@ -1,10 +1,12 @@
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from swellhouse.functions import angles, labels, payloads, times
 from swellhouse.functions.curves import Knot, score_curve
+from swellhouse.functions.reciprocals import poles_between, reciprocal_factors
 from tests.rows import frame
 
 
@@ -127,3 +129,11 @@ def test_curves_survive_equal_disordered_and_missing_thresholds(spark):
     assert evaluate(spark, "x DOUBLE, a DOUBLE, b DOUBLE, c DOUBLE", cases, curve) == pytest.approx(
         list(cases.values())
     )
+
+
+@pytest.mark.parametrize(("least", "greatest", "most_poles"), [(1, 1, 1), (0.1, 10, 30), (1e-6, 1e6, 135)])
+def test_reciprocal_factors_multiply_to_the_reciprocal_of_a_sum(spark, least, greatest, most_poles):
+    values, poles = np.geomspace(least, greatest, 200), poles_between(least, greatest)
+    factors = np.array(evaluate(spark, "x DOUBLE", values.tolist(), reciprocal_factors("x", poles)))
+    assert len(poles) <= most_poles
+    assert np.abs(factors @ factors.T * np.add.outer(values, values) - 1).max() < 1e-14
