@@ -5,11 +5,12 @@ Cauchy-Schwarz inequality, cos(u, v) <= s_u·s_v·(q_u · q_v) + e_u + e_v + e_u
 that bound reaches the threshold are recomputed in double precision, so no link is missed or made up.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellhouse.llm.arrays import Groups
@@ -19,9 +20,13 @@ from swellhouse.operators.components import connected_components
 from swellhouse.operators.frames import derive, join_lookup, union_all
 from swellhouse.session import shuffle_partitions
 
-TILE_ROWS = 4096
+TILE_ROWS = 32_768
+TILE_COMPONENTS = 1 << 22
 
-_CELLS_AT_ONCE = 1 << 20
+_SMALL_TILE_ROWS = 4096
+_MEETINGS_PER_TASK = 4
+# The products of so many vectors with as many others stay in the processor's cache.
+_SQUARE_ROWS = 256
 # Covers the rounding of the bound itself, which is evaluated in single precision.
 _ROUNDING_MARGIN = 1e-5
 
@@ -40,22 +45,28 @@ class QuantisedVectors:
         # BLAS has no integer product, but floats hold these sums exactly while they stay below 2^24.
         exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
         ceilings = self.codes[rows].astype(exact) @ self.codes[columns].astype(exact).T
-        ceilings *= np.outer(self.scales[rows].astype(exact), self.scales[columns].astype(exact))
+        ceilings *= self.scales[rows, None].astype(exact)
+        ceilings *= self.scales[columns].astype(exact)
         ceilings += np.outer(1 + self.errors[rows].astype(exact), 1 + self.errors[columns].astype(exact))
         return ceilings - (1 - _ROUNDING_MARGIN)
 
 
+def _squares(tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of small squares that cover two tiles' product, or the upper half of the only one's."""
+    rows, columns = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+    for top in range(0, len(rows), _SQUARE_ROWS):
+        for left in range(top if rows[0] == columns[0] else 0, len(columns), _SQUARE_ROWS):
+            yield rows[top : top + _SQUARE_ROWS], columns[left : left + _SQUARE_ROWS]
+
+
 def _links(vectors: Vectors, tiles: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked pairs of rows between two tiles, or within the only one, in bounded batches."""
     quantised = QuantisedVectors(vectors)
-    rows, columns = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
-    for strip in np.array_split(rows, 1 + len(rows) * len(columns) // _CELLS_AT_ONCE):
-        possible = quantised.cosine_ceilings(strip, columns) >= threshold
-        if tiles.min() == tiles.max():
-            possible &= strip[:, None] < columns
-        pairs = np.argwhere(possible)
-        for batch in np.array_split(pairs, 1 + len(pairs) * vectors.values.shape[1] // _CELLS_AT_ONCE):
-            left, right = strip[batch[:, 0]], columns[batch[:, 1]]
+    for rows, columns in _squares(tiles):
+        possible = quantised.cosine_ceilings(rows, columns) >= threshold
+        cells = np.flatnonzero(np.triu(possible, 1) if rows[0] == columns[0] else possible)
+        if len(cells):
+            left, right = rows[cells // len(columns)], columns[cells % len(columns)]
             linked = vectors.cosines(left, vectors, right) >= threshold
             yield left[linked], right[linked]
 
@@ -71,14 +82,27 @@ def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids, "links": links, "root": ids[groups.roots()]}).filter(links > 0)
 
 
+def tile_count(rows: Column, length: Column, tasks: int, tile_rows: int = TILE_ROWS) -> Column:
+    """Into how many tiles a block of `rows` vectors of some `length` is cut.
+
+    Each vector is shuffled once per tile of its block, so tiles are as large as memory allows, and
+    smaller only as far as that is needed to keep all `tasks` busy.
+    """
+    to_fit = F.ceil(F.greatest(rows / tile_rows, rows * length / TILE_COMPONENTS))
+    to_share = F.least(F.ceil(rows / _SMALL_TILE_ROWS), F.lit(math.isqrt(2 * _MEETINGS_PER_TASK * tasks)))
+    return F.greatest(to_fit, to_share)
+
+
 def _tile_products(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Cut each block into tiles, and compare every tile with itself and with each other tile of its block."""
-    sizes = distinct.groupBy("block").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    tasks = shuffle_partitions(distinct.sparkSession)
+    tiles = tile_count(F.count("*"), F.col("block.length"), tasks, tile_rows)
+    sizes = distinct.groupBy("block").agg(tiles.alias("tiles"))
     tiled = derive(join_lookup(distinct, sizes, ["block"]), tile="pmod(xxhash64(id), tiles)")
     meetings = derive(tiled, other="explode(sequence(0L, tiles - 1))").selectExpr(
         "struct(block, least(tile, other), greatest(tile, other)) AS meeting", "tile", "id", "vector", "copies"
     )
-    meetings = meetings.repartition(shuffle_partitions(distinct.sparkSession), "meeting").groupBy("meeting")
+    meetings = meetings.repartition(tasks, "meeting").groupBy("meeting")
     return meetings.applyInArrow(lambda rows: _compare_tiles(rows, threshold), "id LONG, links LONG, root LONG")
 
 

@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from swellhouse.llm import queries
-from swellhouse.llm.embedding_dedup import QuantisedVectors, near_duplicate_vectors
+from swellhouse.llm.embedding_dedup import QuantisedVectors, near_duplicate_vectors, tile_count
 from swellhouse.llm.embeddings import Vectors
 from tests.comparison import assert_same_rows, connect, stated_result
 from tests.llm.corpora import EMBEDDINGS, in_order, with_clashing_columns
@@ -33,6 +34,23 @@ def test_tiles_of_a_crowded_label_equal_comparing_all_pairs(spark, data_dir):
     assert_same_rows(near_duplicate_vectors(frame, tile_rows=50), expected)
 
 
+@pytest.mark.parametrize("tile_rows", [700, 2000])
+def test_large_tiles_count_every_link_once(spark, tile_rows):
+    chance = np.random.default_rng(1)
+    values = chance.normal(size=(5, 16))[chance.integers(5, size=1300)] + 0.3 * chance.normal(size=(1300, 16))
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(number, vector.tolist(), 0) for number, vector in enumerate(values)], EMBEDDINGS)
+    found = sorted(near_duplicate_vectors(frame, tile_rows=tile_rows).collect())
+    assert [row.n_links for row in found] == list((units @ units.T >= 0.93).sum(axis=1) - 1)
+
+
+def test_tiles_are_as_large_as_memory_and_parallelism_allow(spark):
+    cases = {(100, 64): 1, (12_000, 64): 3, (200_000, 64): 8, (1 << 20, 64): 32, (1 << 20, 4096): 1024}
+    blocks = spark.createDataFrame(list(cases), "rows LONG, length INT")
+    counts = blocks.select(tile_count(F.col("rows"), F.col("length"), tasks=8))
+    assert [row[0] for row in counts.collect()] == list(cases.values())
+
+
 def test_odd_rows_and_cosines_at_the_threshold(spark):
     def at(cosine: float, side: int) -> list[float]:
         return [cosine, side * math.sqrt(1 - cosine**2)]
