@@ -10,7 +10,16 @@ from swellhouse.failures import report_failure
 from swellhouse.jobs.marts import DIMENSIONS, FORECAST_FACTS, publish
 from swellhouse.jobs.responses import load_daily_feed
 from swellhouse.jobs.stations import register_missing_stations
-from swellhouse.jobs.tasks import FAILED, SKIPPED, SUCCESS, TaskResult, attempt, record_results
+from swellhouse.jobs.tasks import (
+    FAILED,
+    SKIPPED,
+    SUCCESS,
+    TaskResult,
+    attempt,
+    is_overtaken,
+    record_results,
+    record_start,
+)
 from swellhouse.operators.frames import union_all
 from swellhouse.plans.catalog import Catalog
 from swellhouse.plans.loads import RUN_PRECEDENCE
@@ -64,6 +73,7 @@ class DailyRun:
 
         Bad data only fails its task. An error in a task that the build needs is raised at the end.
         """
+        record_start(self.warehouse, self.run_date)
         forecast, results = run_together(
             self.raw.spark, partial(attempt, self._load, FORECAST), self._load_and_build
         )
@@ -141,7 +151,8 @@ def consecutive_daily_runs(
     """Do several daily runs in turn on one warehouse, and return what it held after each.
 
     Loads accumulate even when a run fails, and the last good facts stay published; an empty warehouse
-    starts with those of the day before. A restart resumes after the last recorded run, or with it if it failed.
+    starts with those of the day before. A restart resumes after the last recorded run. If that one
+    failed it is tried again, unless a later run has already begun to load.
     """
     if first_run > last_run:
         raise ValueError("The first run must not be later than the last.")
@@ -153,7 +164,8 @@ def consecutive_daily_runs(
 
     run_date = first_run
     if log.exists() and (latest := log.read().where(asked).orderBy(F.desc("run_date")).first()):
-        run_date = latest.run_date + timedelta(latest.run_status == SUCCESS)
+        is_final = latest.run_status == SUCCESS or is_overtaken(warehouse, latest.run_date)
+        run_date = latest.run_date + timedelta(is_final)
     while run_date <= last_run:
         log.merge(_run_and_take_stock(DailyRun(data_dir, warehouse, run_date)))
         run_date += timedelta(1)

@@ -8,6 +8,7 @@ from datetime import date
 import pyarrow as pa
 
 from swellhouse.runs import run_window
+from swellhouse.storage.files import Folder
 from swellhouse.storage.warehouse import StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,21 @@ def attempt(task: Callable[..., TaskResult], *arguments: object) -> TaskResult:
         return TaskResult(FAILED, f"{type(error).__name__}: {error}", error)
 
 
+def _runs_begun(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/progress/runs_begun")
+
+
+def record_start(warehouse: Warehouse, run_date: date) -> None:
+    begun = _runs_begun(warehouse)
+    if not begun.has(run_date.isoformat()):
+        begun.create(run_date.isoformat(), "")
+
+
+def is_overtaken(warehouse: Warehouse, run_date: date) -> bool:
+    """Whether a later run has begun, finished or not, so that the warehouse may hold its rows."""
+    return any(name > run_date.isoformat() for name in _runs_begun(warehouse).files())
+
+
 def task_log(warehouse: Warehouse) -> StoredTable:
     """The latest result of each task of each run."""
     return warehouse.table("reports/tasks", ["run_date", "task"])

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_DRAFT = "_draft-"
+
 
 class Folder:
     """A folder of small text files."""
@@ -19,6 +21,12 @@ class Folder:
     def subfolders(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path) if entry.isDirectory()]
 
+    def files(self) -> list[str]:
+        """The names of the finished files; none if the folder does not exist."""
+        entries = self._file_system.listStatus(self._path) if self._file_system.exists(self._path) else []
+        names = (entry.getPath().getName() for entry in entries if entry.isFile())
+        return [name for name in names if not name.startswith(_DRAFT)]
+
     def read(self, name: str) -> str:
         stream = self._file_system.open(self._file(name))
         try:
@@ -28,7 +36,7 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
-        draft = self._file(f"_draft-{uuid.uuid4().hex}")
+        draft = self._file(f"{_DRAFT}{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
