@@ -69,7 +69,8 @@ def incremental_fact_refresh(
     """Load what has landed since the last refresh, update both facts, and return the days that changed.
 
     Published facts must be of `as_of` if that is given. If there are none, they are published first.
-    Input counts as applied only once the facts show it, so a stopped refresh is simply run again.
+    Input counts as applied only once the facts show it, even if another job has loaded it before.
+    So a stopped refresh is simply run again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     raw, facts = RawTables(spark, data_dir, warehouse.root), PublishedFacts(warehouse)
@@ -88,7 +89,8 @@ def incremental_fact_refresh(
         return rows
 
     with ExitStack() as progress:
-        logs = [progress.enter_context(unloaded_log_rows(log, raw, warehouse)) for log in CORE_FEEDS.values()]
+        unapplied = (unloaded_log_rows(log, raw, warehouse, "progress/refreshed") for log in CORE_FEEDS.values())
+        logs = [progress.enter_context(rows) for rows in unapplied]
         arrivals = run_together(spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
         spots = touched_spots(raw, dict(zip(CORE_FEEDS.values(), arrivals, strict=True)))
         facts.update(spots, rescored_hours(raw, spots, as_of))

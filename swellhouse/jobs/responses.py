@@ -44,12 +44,15 @@ def raw_table(warehouse: Warehouse, table: Table) -> StoredTable:
 
 
 @contextmanager
-def unloaded_log_rows(log: Table, raw: RawTables, warehouse: Warehouse) -> Iterator[DataFrame]:
+def unloaded_log_rows(
+    log: Table, raw: RawTables, warehouse: Warehouse, progress: str = "progress"
+) -> Iterator[DataFrame]:
     """The rows of a load log's new or rewritten files, which count as loaded once the block succeeds.
 
-    Loads arrive late, so neither ids nor times can tell which rows are new.
+    Loads arrive late, so neither ids nor times can tell which rows are new. A job that does more with
+    the rows than store them keeps its own record, in another `progress` folder.
     """
-    loaded = warehouse.table(f"progress/{log.name}_files", ["file_path", "state"])
+    loaded = warehouse.table(f"{progress}/{log.name}_files", ["file_path", "state"])
     files, rows = raw.landed_files(log), raw.landed(log)
     if loaded.exists():
         files = checkpoint(files.join(loaded.read(), loaded.key, "left_anti"))
