@@ -3,18 +3,22 @@
 from datetime import date, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from swellhouse.failures import watching_failures
 from swellhouse.jobs import daily, marts
 from swellhouse.jobs.bootstrap import warehouse_bootstrap
+from swellhouse.jobs.incremental import incremental_fact_refresh
+from swellhouse.jobs.responses import ingest_marine
 from swellhouse.plans import contests, serving
 from swellhouse.plans.published import PublishedFacts
 from swellhouse.plans.replay import published_forecast_replay
 from swellhouse.sources.raw import RawTables
+from swellhouse.sources.schemas import MARINE_VARIABLES
 from swellhouse.storage.warehouse import StoredTable, Warehouse
 from tests.comparison import CORE_LOADS, after_loading, assert_same_rows, connect, stated_result
-from tests.rows import tuples, write_tables
+from tests.rows import response, tuples, write_tables
 
 
 def facts_as_of(connection, as_of):
@@ -61,6 +65,47 @@ def test_a_restart_repeats_no_finished_run(spark, small_dir, operated):
     assert (tuples(again), warehouse.table("raw/weather_hours").version()) == (runs[:1], version)
 
 
+def test_a_failed_run_is_tried_again_only_until_a_later_one_begins(spark, tmp_path, monkeypatch):
+    warehouse, first, second = Warehouse(spark), date(2025, 3, 31), date(2025, 4, 1)
+
+    def marine_rows(hours_landed: int, last_run: date) -> list[tuple]:
+        times = [f"{second}T{hour:02}:00" for hour in range(hours_landed)]
+        hourly = {"time": times, **dict.fromkeys(MARINE_VARIABLES, [1.0] * hours_landed)}
+        body = {"latitude": 0.0, "longitude": 0.0, "elevation": 0.0, "hourly": hourly}
+        landed = write_tables(tmp_path, api_responses=[response("marine", body, run_date=second)])
+        runs = daily.consecutive_daily_runs(spark, landed, warehouse.root, first, last_run)
+        return tuples(runs, "run_date", "run_status", "marine_rows")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    assert marine_rows(1, first) == [(first, "FAILED", 0)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(daily, "record_results", stop)
+        daily.daily_refresh(spark, str(tmp_path), warehouse.root, second)
+    assert marine_rows(1, second) == [(first, "FAILED", 0), (second, "FAILED", 1)]
+    assert marine_rows(2, second) == [(first, "FAILED", 0), (second, "FAILED", 2)]
+
+
+def test_a_refresh_scores_log_rows_that_another_job_loaded_first(spark, small_dir, tmp_path):
+    warehouse, sample, landed = Warehouse(spark), connect(small_dir), write_tables(tmp_path)
+
+    def land(*names: str) -> None:
+        for name in names:
+            pq.write_table(sample.sql(f"FROM {name}").to_arrow_table(), tmp_path / f"{name}.parquet")
+
+    land("surf_spots", "spot_profiles", "direction_windows", "tide_stations")
+    land("weather_hours", "daylight_days", "tide_levels")
+    assert incremental_fact_refresh(spark, landed, warehouse.root).isEmpty()
+
+    land("marine_hours")
+    ingest_marine(spark, landed, warehouse.root)
+    changes = tuples(incremental_fact_refresh(spark, landed, warehouse.root), "change_kind")
+    _, days = facts_as_of(sample, date(2025, 3, 30))
+    assert changes and changes == [("INSERT",)] * days.num_rows
+    assert_same_rows(PublishedFacts(warehouse).read()[1], days)
+
+
 def test_the_dashboard_reads_only_the_published_facts(spark, tmp_path, operated):
     warehouse, no_data = operated[0], write_tables(tmp_path)
     hours, days = PublishedFacts(warehouse).read()
