@@ -74,6 +74,12 @@ def flat_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(joined[0].as_py(), np.uint8)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, one text after another, and how many each text has."""
+    points = np.frombuffer(flat_bytes(texts).tobytes().decode().encode("utf-32-le"), np.uint32)
+    return points, pc.utf8_length(texts).to_numpy().astype(np.int64)
+
+
 class IntegerMap:
     """A mapping between integers that is looked up a whole array at a time."""
 
