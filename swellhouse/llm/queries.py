@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.llm import byte_bpe, lattice_lm, mixing, simhash, toxicity
+from swellhouse.llm.conversation_trie import NODE, PrefixTrie
 from swellhouse.llm.corpus import use_small_arrow_batches
 from swellhouse.llm.embedding_dedup import near_duplicate_vectors
+from swellhouse.llm.language_id import fit_language_model, identify_language
 from swellhouse.llm.line_dedup import boilerplate_report
 from swellhouse.llm.prefix_forest import nearest_neighbours
 from swellhouse.llm.substring_dedup import remove_repeated_substrings
@@ -58,6 +60,13 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node of a trie, with a digest of the conversations that end in it."""
+    nodes = trie.nodes.join(trie.end_digests(), NODE, "left")
+    digest = "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256"
+    return nodes.selectExpr(*trie.nodes.drop("n_ends").columns, digest, "n_ends")
+
+
 def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's probability under a subword model that is learned from nine tenths of them."""
     return lattice_lm.score_documents(_documents(spark, data_dir), _vocabulary(tokenizer_dir), _in_fold(0, 10))
@@ -112,3 +121,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of three-word shingles, and its group at two differing bits."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that is learned from four fifths of them."""
+    held_out = _in_fold(0, 5)
+    documents = _documents(spark, data_dir)
+    model = fit_language_model(_table(spark, data_dir, "documents").where(~held_out))
+    guesses = documents.select("doc_id", held_out.alias("held_out"), identify_language("text", model).alias("guess"))
+    return guesses.selectExpr("doc_id", "held_out", "guess.language AS lang_pred", "guess.score", "guess.accepted")
