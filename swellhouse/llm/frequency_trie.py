@@ -191,11 +191,11 @@ def _pairs_below(pairs: DataFrame, children: DataFrame, depth: int) -> DataFrame
 
 def _descend(words: DataFrame, node_letters: int) -> tuple[DataFrame, int]:
     """The pairs of nodes (`left` <= `right`) that are small enough for a task, and the greatest depth of any."""
-    pairs, inside = words.limit(1).selectExpr("'' AS left", "'' AS right", "0 AS spent"), words
+    pairs, inside = None, words
     for depth in count():
         too_large = F.expr(f"sum(length(word)) > {node_letters} AND count(*) > 1 AS crowded")
         nodes = settle(inside.groupBy(F.expr(f"{_node(depth)} AS node")).agg(too_large))
-        pairs = _pairs_below(pairs, nodes, depth) if depth else pairs
+        pairs = _pairs_below(pairs, nodes, depth) if depth else derive(nodes, left="node", right="node", spent="0")
         crowded = nodes.where("crowded")
         if crowded.isEmpty():
             return pairs, depth
