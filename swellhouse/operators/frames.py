@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.functions.columns import Expression, as_column
@@ -26,6 +26,17 @@ def derive_once(rows: DataFrame, /, **columns: Expression) -> DataFrame:
     return rows
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame with the given DDL schema, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
+
+
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two frames do not hold equally often."""
+    signed = derive(one, _sign="1").unionByName(derive(other, _sign="-1"))
+    return signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0").drop("_sign")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; columns that one lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._path_type(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's path with its file system, whatever the working directory."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._file(name))
 

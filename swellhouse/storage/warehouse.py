@@ -15,15 +15,18 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swellhouse.functions.columns import Expression
-from swellhouse.operators.frames import derive, union_all
+from swellhouse.operators.frames import derive, differing_rows, union_all
 from swellhouse.operators.keyed import latest_row
+from swellhouse.session import shuffle_partitions
 from swellhouse.storage.files import Folder
+from swellhouse.storage.layout import Buckets, Layout
 from swellhouse.storage.scratch import checkpoint, new_scratch_path
 
 MAX_CHANGE_SETS = 24
@@ -33,6 +36,12 @@ BY_DAY, BY_MONTH = len("2025-01-31"), len("2025-01")
 
 _WHOLE_TABLE = ""
 
+type Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -43,16 +52,20 @@ class _Commit:
     key: list[str]
     parts: dict[str, list[str]]
     notes: dict
+    buckets: dict | None = None
 
 
 class StoredTable:
     """One warehouse table. Only keyed reads and writes need `key`, whose columns must not hold nulls."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), parts: int = BY_DAY):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), parts: int = BY_DAY, layout: Layout = Layout()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._part_length = parts
+        self._layout = layout
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -74,6 +87,21 @@ class StoredTable:
         commit = self._read_commit(version)
         return self._rows(commit, commit.parts)
 
+    def read_days(self, first: date = date.min, last: date = date.max, version: int | None = None) -> DataFrame:
+        """The parts that hold the days from `first` to `last`. No other is listed or opened."""
+        commit, low, high = self._read_commit(version), str(first)[: self._part_length], str(last)
+        return self._rows(commit, [part for part in commit.parts if part == _WHOLE_TABLE or low <= part <= high])
+
+    def has_days_until(self, last: date) -> bool:
+        """Whether any part begins on or before a day."""
+        return any(part <= str(last) for part in self._read_commit().parts)
+
+    def read_rewritten(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The parts that were written to after version `since`: as they were then, and as they are now."""
+        then, now = self._read_commit(since), self._read_commit()
+        parts = {part for part in then.parts | now.parts if then.parts.get(part) != now.parts.get(part)}
+        return self._rows(then, parts & then.parts.keys()), self._rows(now, parts & now.parts.keys())
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of `keys`, which holds some or all of the key columns.
 
@@ -98,15 +126,25 @@ class StoredTable:
         """The folders that hold the current version. The table's other data folders may be expired."""
         return [f"{self.path}/{name}" for folders in self._read_commit().parts.values() for name in folders]
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Make `rows` the whole table and return the stored copy."""
-        parts = self._write(rows)
-        commit = _Commit(self.version() + 1, rows.schema.jsonValue(), self.key, parts, dict(notes or {}))
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, watch: Step = unchanged) -> DataFrame:
+        """Make `rows` the whole table and return the stored copy. `watch` sees them in the tasks that write."""
+        joined_on = self._layout.joined_on
+        buckets = asdict(Buckets(list(joined_on), shuffle_partitions(self.spark))) if joined_on else None
+        parts = self._write(rows, buckets, watch)
+        commit = _Commit(self.version() + 1, rows.schema.jsonValue(), self.key, parts, dict(notes or {}), buckets)
         self._commit(commit)
         return self._rows(commit, parts)
 
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, unless they already are."""
+        if not self.exists() or not differing_rows(rows, self.read()).isEmpty():
+            self.replace(rows)
+
     def merge(self, rows: DataFrame, delete: DataFrame | None = None, notes: Mapping | None = None) -> None:
-        """In one step, write `rows` (one per key) over their keys and remove the keys `delete`."""
+        """In one step, write `rows` (one per key) over their keys and remove the keys `delete`.
+
+        With nothing to write, remove or note down, the table keeps its version.
+        """
         if not self.exists():
             self.replace(rows, notes)
             return
@@ -114,12 +152,16 @@ class StoredTable:
         changes = derive(rows.to(StructType.fromJson(last.schema).toNullable()), _deleted="false")
         if delete is not None:
             changes = union_all([changes, derive(delete.select(*self.key), _deleted="true")])
-        written = self._write(changes.withColumn("_commit", F.lit(last.number + 1)))
+        written = self._write(changes.withColumn("_commit", F.lit(last.number + 1)), last.buckets)
+        if _WHOLE_TABLE in written and self._scan(last, written[_WHOLE_TABLE]).isEmpty():
+            written = {}
+        if not written and last.notes == dict(notes or {}):
+            return
         parts = last.parts | {part: last.parts.get(part, []) + folders for part, folders in written.items()}
         commit = replace(last, number=last.number + 1, key=self.key, parts=parts, notes=dict(notes or {}))
         if crowded := [part for part in written if len(parts[part]) > MAX_CHANGE_SETS]:
             others = {part: folders for part, folders in parts.items() if part not in crowded}
-            commit = replace(commit, parts=others | self._write(self._rows(commit, crowded)))
+            commit = replace(commit, parts=others | self._write(self._rows(commit, crowded), last.buckets))
         self._commit(commit)
 
     def upsert(self, rows: DataFrame, version: Sequence[Expression]) -> None:
@@ -164,34 +206,49 @@ class StoredTable:
     def _part_of(self, time: str) -> Column:
         return F.expr(f"left(string(date({time})), {self._part_length})")
 
-    def _rows(
-        self, commit: _Commit, parts: Iterable[str], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _scan(self, commit: _Commit, folders: Iterable[str]) -> DataFrame:
+        """All rows of some folders, with the marks that change sets carry."""
+        marked = StructType.fromJson(commit.schema).add("_deleted", "boolean").add("_commit", "integer")
+        if (folders := list(folders)) and commit.buckets:
+            return Buckets(**commit.buckets).scan(self.spark, Folder(self.spark, self.path).uri(), folders, marked)
+        return self.spark.read.schema(marked).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _rows(self, commit: _Commit, parts: Iterable[str], select: Step = unchanged) -> DataFrame:
         """The selected rows of some parts. Only the parts that have changes need more than a scan."""
-        schema = StructType.fromJson(commit.schema)
-        marked = StructType([*schema]).add("_deleted", "boolean").add("_commit", "integer")
 
         def scan(folders: Iterable[str]) -> DataFrame:
-            return select(self.spark.read.schema(marked).parquet(*(f"{self.path}/{name}" for name in folders)))
+            return select(self._scan(commit, folders))
 
         histories = [commit.parts[part] for part in parts]
-        frames = [scan(first for first, *later in histories if not later)]
-        if changed := [folders for folders in histories if len(folders) > 1]:
+        changed = [folders for folders in histories if len(folders) > 1]
+        if not changed:
+            rows = scan(first for (first,) in histories)
+        elif commit.buckets:
+            # All versions of a key share a bucket, so picking the latest needs no shuffle and keeps the buckets.
+            rows = latest_row(scan(name for folders in histories for name in folders), commit.key, ["_commit"])
+        else:
             changes = scan(name for _, *later in changed for name in later)
             untouched = scan(first for first, *_ in changed).join(changes, commit.key, "left_anti")
-            frames += [untouched, latest_row(changes, commit.key, ["_commit"])]
-        return union_all(frames).where("_deleted IS NOT TRUE").selectExpr(*schema.names)
+            others = scan(first for first, *later in histories if not later)
+            rows = union_all([others, untouched, latest_row(changes, commit.key, ["_commit"])])
+        return rows.where("_deleted IS NOT TRUE").selectExpr(*StructType.fromJson(commit.schema).names)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, bucketing: dict | None, watch: Step = unchanged) -> dict[str, list[str]]:
         """Write rows to a new folder and return its parts."""
-        folder, time = uuid.uuid4().hex, self._time(rows.schema)
+        name, time = uuid.uuid4().hex, self._time(rows.schema)
+        folder = Folder(self.spark, f"{self.path}/{name}")
         if time is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {_WHOLE_TABLE: [folder]}
-        dated = rows.withColumn("_part", self._part_of(time)).hint("rebalance", "_part")
-        dated.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
-        names = Folder(self.spark, f"{self.path}/{folder}").subfolders()
-        return {name.removeprefix("_part="): [f"{folder}/{name}"] for name in names}
+            watch(rows).write.parquet(folder.uri())
+            return {_WHOLE_TABLE: [name]}
+        dated = rows.withColumn("_part", self._part_of(time))
+        if bucketing:
+            buckets = Buckets(**bucketing)
+            writer = watch(dated.repartition(buckets.count, *buckets.columns)).write.partitionBy("_part")
+            buckets.save(self.spark, writer, folder.uri(), self.key)
+        else:
+            in_order = watch(dated.hint("rebalance", "_part")).sortWithinPartitions("_part", *self.key)
+            in_order.write.options(**self._layout.parquet_options()).partitionBy("_part").parquet(folder.uri())
+        return {part.removeprefix("_part="): [f"{name}/{part}"] for part in folder.subfolders()}
 
     def _commit(self, commit: _Commit) -> None:
         self._commits.create(f"{commit.number}.json", json.dumps(asdict(commit)))
@@ -212,5 +269,5 @@ class Warehouse:
         self.spark = spark
         self.root = (root or new_scratch_path(spark)).rstrip("/")
 
-    def table(self, name: str, key: Sequence[str] = (), parts: int = BY_DAY) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", key, parts)
+    def table(self, name: str, key: Sequence[str] = (), parts: int = BY_DAY, layout: Layout = Layout()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", key, parts, layout)
