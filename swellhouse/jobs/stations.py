@@ -1,18 +1,22 @@
-"""Keeping the tide station registry. Each job changes it in a single commit."""
+"""Keeping the tide station registry.
+
+Each job first takes in the operator's edits, and then makes its own change in a single checked commit.
+"""
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.jobs.responses import raw_table
-from swellhouse.operators.frames import union_all
+from swellhouse.jobs.arrivals import readable_rows
 from swellhouse.plans import stations
-from swellhouse.plans.stations import DESCRIPTION, STATION_ID
-from swellhouse.quality.rules import station_counts, station_overlaps
+from swellhouse.plans.stations import DESCRIPTION
+from swellhouse.quality.rules import station_overlaps
 from swellhouse.session import run_together
+from swellhouse.sources.feeds import STATIONS
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SURF_SPOTS, TIDE_STATIONS
+from swellhouse.sources.station_registry import STATION_ID
 from swellhouse.storage.scratch import checkpoint
 from swellhouse.storage.warehouse import Warehouse
 
@@ -24,19 +28,26 @@ _SUMMARY = ("station_name", "distance_to_spot_km", "chart_datum")
 _VALIDITY = ("is_active", "valid_from", "valid_to")
 
 
-def _choices(responses: DataFrame) -> DataFrame:
-    return checkpoint(stations.chosen_stations(responses))
+def _choices(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    return checkpoint(stations.chosen_stations(_answers(raw, warehouse)))
+
+
+def _answers(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    return readable_rows(API_RESPONSES, raw, warehouse, STATIONS.name, f"feed = '{STATIONS.name}'")
 
 
 def register_missing_stations(responses: DataFrame, raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Register a station for each spot that lacks an active one, and return every spot's outcome."""
-    registry = raw.read(TIDE_STATIONS)
-    outcomes = checkpoint(stations.discovery_outcomes(raw.read(SURF_SPOTS), registry, _choices(responses)))
+    registry = raw.station_registry(warehouse)
+    stored, choices = run_together(
+        raw.spark, registry.catch_up, lambda: checkpoint(stations.chosen_stations(responses))
+    )
+    outcomes = checkpoint(stations.discovery_outcomes(raw.read(SURF_SPOTS), stored, choices))
     created = outcomes.where("outcome = 'CREATED'").drop("outcome")
     unserved = outcomes.where("outcome IN ('TAKEN', 'NO_STATION')").select("spot_id", "outcome")
     run_together(
         raw.spark,
-        lambda: raw_table(warehouse, TIDE_STATIONS).replace(registry.unionByName(created)),
+        lambda: registry.store(stored.unionByName(created)),
         lambda: warehouse.table("reports/spots_without_station").replace(unserved),
     )
     return outcomes
@@ -44,9 +55,10 @@ def register_missing_stations(responses: DataFrame, raw: RawTables, warehouse: W
 
 def station_choice(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each spot's nearest candidate that allows commercial use. Spots without one are reported."""
-    choices = _choices(RawTables(spark, data_dir, warehouse_dir).read(API_RESPONSES))
+    warehouse = Warehouse(spark, warehouse_dir)
+    choices = _choices(RawTables(spark, data_dir), warehouse)
     without = choices.where(f"{STATION_ID} IS NULL").select("spot_id", "candidates")
-    Warehouse(spark, warehouse_dir).table("reports/spots_without_candidate").replace(without)
+    warehouse.table("reports/spots_without_candidate").replace(without)
     return stations.with_station_codes(choices).select(
         "spot_id", "candidates", STATION_ID, "source_code", "station_code", *DESCRIPTION
     )
@@ -54,17 +66,17 @@ def station_choice(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def discover_tide_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every spot its active station, registering its best candidate if it has none."""
-    raw = RawTables(spark, data_dir, warehouse_dir)
-    outcomes = register_missing_stations(raw.read(API_RESPONSES), raw, Warehouse(spark, warehouse_dir))
+    raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    outcomes = register_missing_stations(_answers(raw, warehouse), raw, warehouse)
     return outcomes.select("spot_id", "outcome", STATION_ID, *_SUMMARY)
 
 
 def active_station_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Save each spot's chosen station over its active row, and return the whole registry."""
     raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-    choices = _choices(raw.read(API_RESPONSES))
-    merged = checkpoint(stations.overwrite_active_stations(raw.read(TIDE_STATIONS), choices))
-    raw_table(warehouse, TIDE_STATIONS).replace(merged.drop("action"))
+    registry = raw.station_registry(warehouse)
+    merged = checkpoint(stations.overwrite_active_stations(registry.catch_up(), _choices(raw, warehouse)))
+    registry.store(merged.drop("action"))
     return merged.select(STATION_ID, "spot_id", *DESCRIPTION, "commercial_use", *_VALIDITY, "action")
 
 
@@ -77,24 +89,34 @@ def replace_tide_stations(
     one. Spots that an open retired period blocks are reported.
     """
     raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-    choices = _choices(raw.read(API_RESPONSES))
-    switched = checkpoint(stations.switch_withdrawn_stations(raw.read(TIDE_STATIONS), choices, cut_over))
-    if conflict := _new_conflicts(switched).first():
-        raise ValueError(f"The switch would give spot {conflict.spot_id} {conflict.conflict}; nothing was stored.")
-    raw_table(warehouse, TIDE_STATIONS).replace(switched.drop("action"))
+    registry = raw.station_registry(warehouse)
+    switched = checkpoint(stations.switch_withdrawn_stations(registry.catch_up(), _choices(raw, warehouse), cut_over))
+    if overlap := _new_overlaps(switched).first():
+        raise ValueError(f"The switch would give spot {overlap.spot_id} an overlap; nothing was stored.")
+    registry.store(switched.drop("action"))
     blocked = switched.where("action = 'BLOCKED'").select("spot_id", STATION_ID)
     if count := warehouse.table("reports/blocked_station_switches").replace(blocked).count():
         logger.warning("%d spots keep a withdrawn station; see reports/blocked_station_switches", count)
     return switched.select(STATION_ID, "spot_id", *_SUMMARY, *_VALIDITY, "action")
 
 
-def _new_conflicts(switched: DataFrame) -> DataFrame:
+def _new_overlaps(switched: DataFrame) -> DataFrame:
     opened = switched.where("action = 'OPENED'").selectExpr("spot_id", f"{STATION_ID} AS opened")
-    affected = switched.join(opened, "spot_id", "left_semi")
-    overlaps = station_overlaps(affected).join(opened, "spot_id")
-    conflicts = {
-        "an overlap": overlaps.where(f"opened IN ({STATION_ID}, conflicting_station)"),
-        "a second active station": station_counts(affected).where("active_stations > 1"),
-        "an empty period": switched.where("action IN ('OPENED', 'CLOSED') AND valid_from >= valid_to"),
-    }
-    return union_all(rows.selectExpr("spot_id", f"'{name}' AS conflict") for name, rows in conflicts.items())
+    overlaps = station_overlaps(switched.join(opened, "spot_id", "left_semi")).join(opened, "spot_id")
+    return overlaps.where(f"opened IN ({STATION_ID}, conflicting_station)")
+
+
+def merge_registry_edits(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, edited_registry: str | None = None
+) -> DataFrame:
+    """Merge an operator's added, retired and corrected stations, and return the registry with each spot's outcome.
+
+    `edited_registry` is the path of a whole registry as Parquet; by default it is the data folder's.
+    A spot is UNEDITED or APPLIED, or keeps its stored rows because of a CLASH with a job's change or
+    because its edits were REFUSED for breaking a constraint. Those two are reported and fail the job.
+    """
+    raw = RawTables(spark, data_dir)
+    registry = raw.station_registry(Warehouse(spark, warehouse_dir))
+    edited = spark.read.schema(TIDE_STATIONS.schema).parquet(edited_registry) if edited_registry else None
+    merged = registry.land(edited).registry()
+    return merged.select(STATION_ID, "spot_id", "station_name", "chart_datum", *_VALIDITY, "outcome")

@@ -9,8 +9,7 @@ from swellhouse.functions.times import instant
 from swellhouse.operators.frames import derive, derive_once, union_all
 from swellhouse.operators.keyed import first_row, latest_row
 from swellhouse.sources.feeds import STATIONS
-
-STATION_ID = "tide_station_id"
+from swellhouse.sources.station_registry import STATION_ID
 
 # What the provider says about a station.
 DESCRIPTION = (

@@ -2,20 +2,27 @@
 
 from collections.abc import Mapping
 from copy import copy
+from datetime import datetime
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from swellhouse.functions.times import instant
+from swellhouse.operators.frames import derive, no_rows
 from swellhouse.operators.keyed import latest_row
 from swellhouse.session import run_together
 from swellhouse.sources import schemas
 from swellhouse.sources.schemas import LOAD_ORDER, Table
-from swellhouse.sources.seeds import read_seed_folder
+from swellhouse.sources.seeds import SEEDED_TABLES, seed_reader
+from swellhouse.sources.station_registry import STATION_ID, StationRegistry
 from swellhouse.storage.files import Folder
 from swellhouse.storage.scratch import materialize
-from swellhouse.storage.warehouse import Warehouse
+from swellhouse.storage.warehouse import Step, StoredTable, Warehouse, unchanged
 
+# The key of each begins with whose rows they are and their time.
 DAILY_LOGS = (
     schemas.WEATHER_HOURS,
     schemas.MARINE_HOURS,
@@ -24,64 +31,106 @@ DAILY_LOGS = (
     schemas.TIDE_LEVELS,
 )
 
+MAX_KEYS_IN_FILTER = 200
+
+
+def _only(keys: DataFrame) -> Step:
+    """Keep the rows that match a table of one column. A few keys become a filter, by which scans skip row groups."""
+    (column,) = keys.schema
+    if isinstance(column.dataType, AtomicType) and len(few := keys.take(MAX_KEYS_IN_FILTER + 1)) <= MAX_KEYS_IN_FILTER:
+        return lambda rows: rows.where(F.col(column.name).isin([key for (key,) in few]))
+    return lambda rows: rows.join(keys, column.name, "left_semi")
+
 
 class RawTables:
     """The raw tables: what a warehouse has loaded or, until it has, what has landed in `data_dir`.
 
     A landed table is a Parquet file or folder called `<name>.parquet`. If `data_dir` has a folder
-    `seeds`, the hand-kept tables come from the CSV files in it instead.
+    `seeds`, the hand-kept tables come from the CSV files in it instead. Edits to the landed station
+    registry and spot profiles show at once, merged with what the warehouse has changed in them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._folder = Folder(spark, self.data_dir)
         self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
-        has_seeds = Folder(spark, self.data_dir).has("seeds")
-        self._replaced = read_seed_folder(spark, f"{self.data_dir}/seeds") if has_seeds else {}
+        self._seeds = self._folder.has("seeds") and seed_reader(spark, f"{self.data_dir}/seeds", self._warehouse)
+        self._replaced: dict[Table, DataFrame] = {}
+        self._owners: dict[str, Step] = {}
+        self._start, self._end = datetime.min, datetime.max
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Self:
-        """The same tables, with some taken from the given frames, which must hold each key once.
+        """The same tables, with some taken from the given frames, which must hold each key once."""
+        other = copy(self)
+        other._replaced = {**self._replaced, **tables}
+        return other
 
-        That is how jobs run the models on just some of the spots, or on what was known earlier.
+    def between(self, start: datetime = datetime.min, end: datetime = datetime.max) -> Self:
+        """The same tables with the daily logs cut to the times from `start` to just before `end`.
+
+        Sun times keep the days of both ends. Of a stored table, only the parts of those days are opened.
         """
         other = copy(self)
-        other._replaced = {**self._replaced, **tables}
+        other._start, other._end = max(start, self._start), min(end, self._end)
+        return other
+
+    def of_spots(self, spots: DataFrame) -> Self:
+        """The same tables with the daily logs cut to some spots, given by distinct `spot_id`, and their stations."""
+        other, own = copy(self), _only(spots.select("spot_id"))
+        other._owners = {"spot_id": own, STATION_ID: _only(own(self.read(schemas.TIDE_STATIONS)).select(STATION_ID))}
         return other
 
+    def reaches_before(self, log: Table, moment: datetime) -> bool:
+        """Whether a daily log may hold earlier times. A stored table answers without opening a file."""
+        if log not in self._replaced and (table := self._stored_table(log.name)):
+            return table.has_days_until(moment.date())
+        return not self.between(end=moment).read(log).isEmpty()
+
     def deduplicated(self) -> Self:
         """The same tables with each landed daily log reduced to its current rows once, for many models to read."""
-        logs = [log for log in DAILY_LOGS if self._one_row_per_key(log) is None]
+        logs = [log for log in DAILY_LOGS if not self._has_one_row_per_key(log)]
         current = run_together(self.spark, *(partial(materialize, self.current(log)) for log in logs))
         return self.replacing(dict(zip(logs, current, strict=True)))
 
+    def has_landed(self, table: Table) -> bool:
+        return self._folder.has(f"{table.name}.parquet")
+
+    def landed_path(self, table: Table) -> str:
+        return f"{self.data_dir}/{table.name}.parquet"
+
     def landed(self, table: Table) -> DataFrame:
         """All rows of a table in the data folder, with its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
-
-    def landed_files(self, table: Table) -> DataFrame:
-        """The `file_path` of each of a table's files, and a `state` that changes when it is rewritten."""
-        files = self.spark.read.format("binaryFile").load(f"{self.data_dir}/{table.name}.parquet")
-        return files.selectExpr("_metadata.file_path", "length || ' ' || unix_micros(modificationTime) AS state")
+        return self.spark.read.schema(table.schema).parquet(self.landed_path(table))
 
     def stored(self, name: str) -> DataFrame | None:
         """The warehouse's raw table of that name, if a job has loaded it."""
-        table = self._warehouse and self._warehouse.table(f"raw/{name}")
-        return table.read() if table and table.exists() else None
+        return table.read() if (table := self._stored_table(name)) else None
+
+    def station_registry(self, warehouse: Warehouse) -> StationRegistry:
+        """A warehouse's registry, beside the one in the data folder."""
+        table = schemas.TIDE_STATIONS
+        landed = self.landed(table) if self.has_landed(table) else no_rows(self.spark, table.schema)
+        return StationRegistry(warehouse, landed)
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table. Only a landed load log has several versions of a key."""
-        rows = self._one_row_per_key(table)
-        return self.landed(table) if rows is None else rows
+        if table in DAILY_LOGS:
+            return self._daily_rows(table)
+        if table in self._replaced:
+            return self._replaced[table]
+        if table == schemas.TIDE_STATIONS and self._stored_table(table.name):
+            return self.station_registry(self._warehouse).read()
+        rows = self.hand_kept(table)
+        return self._with_reloaded_scoring(rows) if table == schemas.SPOT_PROFILES else rows
+
+    def hand_kept(self, table: Table) -> DataFrame:
+        """A table as the data folder has it, whether as Parquet or among the seeds."""
+        return self._seeds(table) if self._seeds and table in SEEDED_TABLES else self.landed(table)
 
     def current(self, log: Table) -> DataFrame:
         """The current row of each key of a load log."""
-        rows = self._one_row_per_key(log)
-        return latest_row(self.landed(log), log.key, LOAD_ORDER) if rows is None else rows
-
-    def _one_row_per_key(self, table: Table) -> DataFrame | None:
-        if table in self._replaced:
-            return self._replaced[table]
-        return self.stored(table.name) if table in (*DAILY_LOGS, schemas.TIDE_STATIONS) else None
+        return self.read(log) if self._has_one_row_per_key(log) else latest_row(self.read(log), log.key, LOAD_ORDER)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
@@ -90,3 +139,35 @@ class RawTables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the plain path of a single file, but takes a pattern matching it.
         return reader.parquet(f"{self.data_dir}/{{{table.name}}}.parquet")
+
+    def _stored_table(self, name: str) -> StoredTable | None:
+        table = self._warehouse and self._warehouse.table(f"raw/{name}")
+        return table if table and table.exists() else None
+
+    def _has_one_row_per_key(self, log: Table) -> bool:
+        return log in self._replaced or (log in DAILY_LOGS and self._stored_table(log.name) is not None)
+
+    def _daily_rows(self, log: Table) -> DataFrame:
+        if log in self._replaced:
+            rows = self._replaced[log]
+        elif table := self._stored_table(log.name):
+            rows = table.read_days(self._start.date(), self._end.date())
+        else:
+            rows = self.landed(log)
+
+        owner, time = log.key[0], F.col(log.key[1])
+        by_day = log == schemas.DAYLIGHT_DAYS
+        if self._start > datetime.min:
+            rows = rows.where(time >= (self._start.date() if by_day else instant(self._start)))
+        if self._end < datetime.max:
+            rows = rows.where(time <= self._end.date() if by_day else time < instant(self._end))
+        return self._owners.get(owner, unchanged)(rows)
+
+    def _with_reloaded_scoring(self, profiles: DataFrame) -> DataFrame:
+        """A reloaded scoring holds for as long as the data folder still has the one that it `replaces`."""
+        reloaded = self.stored(schemas.SPOT_SCORING.name)
+        if reloaded is None:
+            return profiles
+        both = profiles.join(reloaded.withColumnRenamed("scoring", "reloaded"), "spot_id", "left")
+        scoring = "IF(reloaded IS NOT NULL AND replaces <=> scoring, reloaded, scoring)"
+        return derive(both, scoring=scoring).select(*profiles.columns)

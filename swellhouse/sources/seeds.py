@@ -1,10 +1,24 @@
-"""The hand-kept spot files: CSV with a header, read with declared schemas."""
+"""The hand-kept spot files: CSV with a header, read with declared schemas.
+
+People edit these files, so each line is judged on its own: a bad one is set aside with a reason and
+the others load. Only a wrong header stops a whole file, since its columns could be in any order.
+"""
+
+import threading
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swellhouse.failures import report_failure
+from swellhouse.operators.frames import derive, derive_once, join_lookup
 from swellhouse.sources import schemas
-from swellhouse.sources.schemas import Table
+from swellhouse.sources.schemas import SCORING_PARAMETERS, Table
+from swellhouse.storage.scratch import checkpoint
+from swellhouse.storage.warehouse import Warehouse
+
+SEEDED_TABLES = (schemas.SURF_SPOTS, schemas.SPOT_PROFILES, schemas.DIRECTION_WINDOWS)
 
 # An empty field is null and "" is an empty text. Padding, quotes and line breaks are kept.
 _DIALECT = {
@@ -14,7 +28,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\0"}
+_KEEP_BAD_LINES = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_line"}
+
+_NUMBER_CHARACTERS = r'\A[-+.0-9eE," \t]*\z'
+
+_quarantining = threading.Lock()
 
 
 def write_seed(rows: DataFrame, path: str) -> None:
@@ -23,22 +42,68 @@ def write_seed(rows: DataFrame, path: str) -> None:
 
 
 def read_seed(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read a CSV file or folder. A wrong header or a malformed line is an error."""
-    return spark.read.schema(table.schema).options(**_DIALECT, **_STRICT_READING).csv(path)
+    """Read a CSV file or folder that nobody has edited. A wrong header or a malformed line is an error."""
+    return spark.read.schema(table.schema).options(**_READING, mode="FAILFAST").csv(path)
+
 
+def judge_seed_lines(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Every record of a CSV file or folder. A malformed one has a `reason`, and its text as `line`."""
+    records = spark.read.schema(f"{table.schema}, bad_line STRING").options(**_READING, **_KEEP_BAD_LINES).csv(path)
+    # The reader only notices faults in the columns that a query asks for, so all are read once here.
+    lines = checkpoint(records).withColumnRenamed("bad_line", "line")
+    return derive(lines, reason="IF(line IS NULL, NULL, 'a field is missing, surplus or of another type')")
 
-def read_seed_folder(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
-    """The three hand-kept tables, from four files called `<name>.csv`.
+
+def judge_scoring_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` of a scoring file with its `spot_id`, its `scoring` and, if it is unusable, the `reason`.
+
+    The file holds only numbers, so it is split into lines first and a stray quote spoils no other line.
+    Lines that give one spot different values are all unusable.
+    """
+    names = ["spot_id", *SCORING_PARAMETERS]
+    texts = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path").where("trim(line) <> ''")
+    texts = checkpoint(texts.withColumn("is_header", F.translate("line", '" ', "") == ",".join(names)))
+    if headless := texts.groupBy("file_path").agg(F.bool_or("is_header").alias("found")).where("NOT found").first():
+        raise ValueError(f"{headless.file_path} lacks the header {','.join(names)}")
+
+    fields = F.from_csv("line", f"{schemas.SPOT_SCORING.schema}, bad_line STRING", _KEEP_BAD_LINES)
+    parsed = derive_once(texts.where("NOT is_header"), fields=fields).select("line", "fields.*")
+    lines = derive(
+        parsed,
+        scoring=F.struct(*SCORING_PARAMETERS),
+        reason=f"""CASE WHEN size(split(line, ',')) <> {len(names)} THEN 'a field is missing or surplus'
+            WHEN bad_line IS NOT NULL OR line NOT RLIKE r'{_NUMBER_CHARACTERS}' THEN 'a value is no number'
+            WHEN spot_id IS NULL THEN 'the spot is not named' END""",
+    )
+    versions = lines.where("reason IS NULL").groupBy("spot_id").agg(F.count_distinct("scoring").alias("versions"))
+    reason = "coalesce(reason, IF(versions > 1, 'the spot has several different lines', NULL)) AS reason"
+    return join_lookup(lines, versions, ["spot_id"], "left").selectExpr("spot_id", "scoring", "line", reason)
+
+
+def usable_lines(lines: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
+    """The judged lines that have no `reason`. The others are quarantined unchanged and fail the job."""
+    rejected = lines.where("reason IS NOT NULL").select("line", "reason")
+    if count := rejected.count():
+        if warehouse:
+            with _quarantining:
+                warehouse.table(f"quarantine/{name}", rejected.columns).insert_absent(rejected.distinct())
+        report_failure(f"{count} lines of {name} were rejected; see quarantine/{name}")
+    return lines.where("reason IS NULL").drop("line", "reason")
+
+
+def seed_reader(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> Callable[[Table], DataFrame]:
+    """A function that reads any of the `SEEDED_TABLES`, once, from four files called `<name>.csv`.
 
     A spot's profile is its line of characteristics plus its line of scoring parameters, if any.
     """
 
+    @cache
     def read(table: Table) -> DataFrame:
-        return read_seed(spark, table, f"{folder}/{table.name}.csv")
-
-    scoring = read(schemas.SPOT_SCORING).select("spot_id", F.struct(*schemas.SCORING_PARAMETERS).alias("scoring"))
-    return {
-        schemas.SURF_SPOTS: read(schemas.SURF_SPOTS),
-        schemas.SPOT_PROFILES: read(schemas.SPOT_CHARACTERISTICS).join(scoring, "spot_id", "left"),
-        schemas.DIRECTION_WINDOWS: read(schemas.DIRECTION_WINDOWS),
-    }
+        if table == schemas.SPOT_PROFILES:
+            return read(schemas.SPOT_CHARACTERISTICS).join(read(schemas.SPOT_SCORING).distinct(), "spot_id", "left")
+        path = f"{folder}/{table.name}.csv"
+        if table == schemas.SPOT_SCORING:
+            return usable_lines(checkpoint(judge_scoring_lines(spark, path)), table.name, warehouse)
+        return usable_lines(judge_seed_lines(spark, table, path), table.name, warehouse)
+
+    return read

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from swellhouse.session import build_session
+from swellhouse.storage.warehouse import Warehouse
 from tests.settings import EVERY_SERIES_IN_RANGES, configured
 
 
@@ -34,6 +35,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(params=[{}, EVERY_SERIES_IN_RANGES], ids=["whole", "in ranges"])
 def either_scan(request, spark):
     """Runs a test twice: with every series in one task, and with every series cut into ranges."""

@@ -74,6 +74,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, table: Table, rows: Iterable[Mapping]) -> Path:
+    """Add a file with the given rows to a table of a data folder."""
+    files = folder / f"{table.name}.parquet"
+    files.mkdir(exist_ok=True)
+    path = files / f"{len(list(files.iterdir()))}.parquet"
+    pq.write_table(_filled(table, rows), path)
+    return path
+
+
 def response(feed: str, body: object, **columns: object) -> dict:
     return {"feed": feed, "body": body if body is None or isinstance(body, str) else json.dumps(body), **columns}
 
