@@ -34,12 +34,22 @@ SEA_MEASURES = (
 )
 SHORE_WIND_COLUMNS = ("offshore_wind_direction_deg", "wind_relative_angle_deg", "wind_condition")
 TIDE_COLUMNS = ("water_level_m", "tide_rate_m_per_hour", "tide_phase")
+CYCLE_COLUMNS = (
+    *SPOT_HOUR,
+    "water_level_m",
+    "previous_turn.time AS previous_turning_time",
+    "previous_turn.level AS previous_turning_level",
+    "next_turn.time AS next_turning_time",
+    "next_turn.level AS next_turning_level",
+    "tide_position",
+)
 
 
 def forecast_hours(raw: RawTables) -> DataFrame:
     """The hours that have both a weather and a sea forecast.
 
-    Staging leaves both sides partitioned and sorted by spot and hour, so a merge join is free.
+    Both sides are partitioned by spot and hour, stored tables by their buckets and landed logs by
+    staging, so a merge join needs no shuffle.
     """
     weather = staging.weather(raw).selectExpr(*SPOT_HOUR, *WEATHER_MEASURES)
     return weather.join(staging.marine(raw).selectExpr(*SPOT_HOUR, *SEA_MEASURES).hint("merge"), list(SPOT_HOUR))
@@ -121,12 +131,4 @@ def tide_cycle_position(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Every hour's place between the surrounding low and high water, from 0 to 1."""
     raw = RawTables(spark, data_dir, warehouse_dir)
     hours = with_spot(tidal_hours(raw), raw).select(*SPOT_HOUR, *TIDE_COLUMNS)
-    return tides.with_cycle_position(hours, spot_series(raw)).selectExpr(
-        *SPOT_HOUR,
-        "water_level_m",
-        "previous_turn.time AS previous_turning_time",
-        "previous_turn.level AS previous_turning_level",
-        "next_turn.time AS next_turning_time",
-        "next_turn.level AS next_turning_level",
-        "tide_position",
-    )
+    return tides.with_cycle_position(hours, spot_series(raw)).selectExpr(*CYCLE_COLUMNS)

@@ -1,6 +1,6 @@
 """The hourly and daily facts, and the gate that lets only complete local days into them."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,6 +76,11 @@ def _horizon(as_of: date | Column, margin_hours: int = 0) -> tuple[Column, Colum
     return start - times.hours(margin_hours), start + times.hours(24 * HORIZON_DAYS + margin_hours)
 
 
+def first_published_time(as_of: date) -> datetime:
+    """No hour of the facts of `as_of` is earlier than this."""
+    return datetime.combine(as_of, time()) - timedelta(hours=_LONGEST_DAY_HOURS)
+
+
 def _expected_days(raw: RawTables, as_of: date | Column) -> DataFrame:
     start, end = _horizon(as_of)
     in_horizon = F.filter("expected_times", lambda hour: (hour >= start) & (hour < end))
@@ -92,16 +97,20 @@ def _candidate_hours(scored: DataFrame, days: DataFrame) -> DataFrame:
     return derive(with_light(scored, days), is_usable=f"array_contains(expected_times, observation_time) AND {filled}")
 
 
-def published_hours(raw: RawTables, as_of: date | Column, scored: DataFrame | None = None) -> DataFrame:
+def published_hours(
+    raw: RawTables, as_of: date | Column, scored: DataFrame | None = None, earliest: date | None = None
+) -> DataFrame:
     """The hourly fact: the surfable-light hours of the complete days in the horizon of `as_of`.
 
     Each day is judged by a window over its own hours, so the scoring runs only once. Pass `scored`
-    if the result of `scored_hours` is already at hand. `as_of` may also be an expression of `spot_id`.
+    if the result of `scored_hours` is already at hand. `as_of` may also be an expression of `spot_id`,
+    together with the `earliest` date that it gives.
     """
-    reach = _horizon(as_of, _LONGEST_DAY_HOURS)
+    reach, since = _horizon(as_of, _LONGEST_DAY_HOURS), first_published_time(earliest or as_of)
     near = F.col("observation_time").between(*reach)
-    days = _expected_days(raw, as_of).where(F.col("local_date").between(*(bound.cast("date") for bound in reach)))
-    candidates = _candidate_hours(scored_hours(raw, near) if scored is None else scored.where(near), days).where(
+    days = _expected_days(raw.between(since), as_of)
+    days = days.where(F.col("local_date").between(*(bound.cast("date") for bound in reach)))
+    candidates = _candidate_hours(scored_hours(raw, near, since) if scored is None else scored.where(near), days).where(
         """hours_in_horizon = hours_expected
         AND (is_surfable_light OR array_contains(expected_times, observation_time))"""
     )

@@ -6,37 +6,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swellhouse.operators.frames import derive
-from swellhouse.operators.keyed import latest_row
 from swellhouse.plans.facts import published_hours, summarise_days
 from swellhouse.runs import DEFAULT_AS_OF, HORIZON_DAYS
-from swellhouse.sources import schemas
 from swellhouse.sources.feeds import CORE_FEEDS
 from swellhouse.sources.raw import RawTables
-from swellhouse.sources.schemas import LOAD_ORDER, SPOT_DAY
+from swellhouse.sources.schemas import SPOT_DAY, Table
 
-_HAND_KEPT = (schemas.SURF_SPOTS, schemas.SPOT_PROFILES, schemas.DIRECTION_WINDOWS, schemas.TIDE_STATIONS)
 _IDS_PER_RUN = {
     "spot_id": "struct(spot_id AS id, run_date)",
     "tide_station_id": "string(run_date) || tide_station_id",
 }
 
 
-def _as_known_to_runs(raw: RawTables, first: date, last: date) -> RawTables:
+class _KnownToRuns(RawTables):
     """The tables with every spot and station once per run, holding the rows that had been loaded by then.
 
     Nothing crosses from one spot to another, so the ordinary models then score all runs in one pass.
+    Their filters on time reach the scans, so only rows near the runs are ever copied.
     """
 
-    def per_run(rows: DataFrame, known: str) -> DataFrame:
-        copies = derive(rows, run_date=f"explode(sequence(DATE '{first}', DATE '{last}'))").where(known)
+    def __init__(self, spark: SparkSession, data_dir: str, first: date, last: date):
+        super().__init__(spark, data_dir)
+        self._plain = RawTables(spark, data_dir)
+        self._runs = f"sequence(DATE '{first}', DATE '{last}')"
+
+    def landed(self, table: Table) -> DataFrame:
+        rows = self._plain.read(table)
+        copies = derive(rows, run_date=f"explode({self._runs})")
+        known = copies.where("date(ingested_at) <= run_date") if table in CORE_FEEDS.values() else copies
         ids = {name: new for name, new in _IDS_PER_RUN.items() if name in rows.columns}
-        return derive(copies, **ids).drop("run_date")
+        return derive(known, **ids).drop("run_date")
 
-    logs = {
-        log: latest_row(per_run(raw.landed(log), "date(ingested_at) <= run_date"), log.key, LOAD_ORDER)
-        for log in CORE_FEEDS.values()
-    }
-    return raw.replacing(logs | {table: per_run(raw.read(table), "true") for table in _HAND_KEPT})
+    hand_kept = landed
 
 
 def published_forecast_replay(
@@ -48,8 +49,8 @@ def published_forecast_replay(
     """Each past run's outlook for every spot and day, beside the outlook before it. Nothing is published."""
     if first_run > last_run:
         raise ValueError("The first run must not be later than the last.")
-    known = _as_known_to_runs(RawTables(spark, data_dir), first_run, last_run)
-    days = summarise_days(published_hours(known, F.col("spot_id.run_date"))).selectExpr(
+    known = _KnownToRuns(spark, data_dir, first_run, last_run)
+    days = summarise_days(published_hours(known, F.col("spot_id.run_date"), earliest=first_run)).selectExpr(
         "spot_id.run_date",
         "spot_id.id AS spot_id",
         "local_date",

@@ -1,21 +1,15 @@
 """Scored hours: the scoring rules applied to every hour of every spot that has thresholds."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from swellhouse.operators.frames import derive
 from swellhouse.operators.series import Greatest
 from swellhouse.plans import indexes
-from swellhouse.plans.conditions import (
-    SEA_MEASURES,
-    WEATHER_MEASURES,
-    forecast_hours,
-    spot_hours,
-    spot_series,
-    tidal_hours,
-    with_spot,
-)
+from swellhouse.plans.conditions import SEA_MEASURES, WEATHER_MEASURES, forecast_hours, spot_hours, with_spot
 from swellhouse.plans.directions import with_direction_scores
-from swellhouse.plans.tides import with_cycle_position
+from swellhouse.plans.tide_bounds import tide_cycles
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import DIRECTION_WINDOWS, SPOT_HOUR
 
@@ -31,26 +25,29 @@ def with_swell_and_wind(hours: DataFrame, raw: RawTables) -> DataFrame:
     return indexes.with_swell_indexes(indexes.with_wind_indexes(directed))
 
 
-def tide_scored_hours(raw: RawTables) -> DataFrame:
-    """The hours of spots that have thresholds, with the tide's position, index and reach."""
-    series = spot_series(raw)
-    hours = with_spot(with_cycle_position(tidal_hours(raw), series), raw).where(HAS_THRESHOLDS)
+def tide_scored_hours(raw: RawTables, since: datetime | None = None) -> DataFrame:
+    """The `tide_cycles` of spots that have thresholds, with the tide's index and reach."""
+    cycles, series = tide_cycles(raw, since)
+    hours = with_spot(cycles, raw).where(HAS_THRESHOLDS)
     return series.scan(
         derive(hours, tide_index=indexes.tide_index()),
         last_reliable_tide_observation_time=Greatest("IF(tide_index IS NULL, NULL, observation_time)"),
     )
 
 
-def scored_hours(raw: RawTables, wanted: Column | None = None) -> DataFrame:
+def scored_hours(raw: RawTables, wanted: Column | None = None, since: datetime | None = None) -> DataFrame:
     """Every hour with all indexes and its band, nights and incomplete days included.
 
-    `wanted` picks hours by their key. The tide still needs each spot's whole series, but that is then
-    followed on keys and levels alone, and weather and sea measures are read only for the wanted hours.
+    `wanted` picks hours by their key. The tide is then followed on keys and levels alone, and weather and
+    sea measures are read only for the wanted hours. If none of those is before `since`, old history is
+    not read at all, and a last reliable tide time before `since` may be null.
     """
-    hours = tide_scored_hours(raw)
-    if wanted is not None:
-        tide = hours.drop(*WEATHER_MEASURES, *SEA_MEASURES).where(wanted)
-        hours = forecast_hours(raw).where(wanted).join(tide.hint("merge"), list(SPOT_HOUR))
+    if wanted is None:
+        hours = tide_scored_hours(raw)
+    else:
+        tide = tide_scored_hours(raw, since).drop(*WEATHER_MEASURES, *SEA_MEASURES).where(wanted)
+        measures = forecast_hours(raw.between(since or datetime.min)).where(wanted)
+        hours = measures.join(tide.hint("merge"), list(SPOT_HOUR))
     components = with_swell_and_wind(hours, raw)
     totals = derive(components, size_index=indexes.size_index(), surf_index=indexes.surf_index())
     return derive(totals, surf_quality_band=indexes.quality_band())

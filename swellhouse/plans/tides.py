@@ -13,6 +13,15 @@ from swellhouse.sources.schemas import LOAD_ORDER, SPOT_HOUR, STATION_HOUR, TIDE
 
 STABLE_RATE_M_PER_HOUR = 0.01
 
+TURN = "struct(observation_time AS time, water_level_m AS level, tide_phase AS phase)"
+
+# Where a level lies between the turns around it: 0 at the lower one and 1 at the higher.
+POSITION = """
+    CASE WHEN water_level_m IS NOT NULL AND previous_turn.level <> next_turn.level THEN
+        least(1D, greatest(0D, (water_level_m - least(previous_turn.level, next_turn.level))
+            / abs(next_turn.level - previous_turn.level)))
+    END"""
+
 
 def hourly_levels(levels: DataFrame) -> DataFrame:
     """The earliest sample of each station and UTC hour, stamped with the start of that hour.
@@ -97,19 +106,16 @@ def turning_points(hours: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def with_cycle_position(hours: DataFrame, series: Series) -> DataFrame:
-    """Add the surrounding turns and `tide_position`, 0 at the lower one's level and 1 at the higher."""
-    turn = "CASE WHEN is_turn THEN struct(observation_time AS time, water_level_m AS level) END"
+def with_surrounding_turns(hours: DataFrame, series: Series) -> DataFrame:
+    """Add the `previous_turn`, which may be the hour itself, and the `next_turn`."""
+    turn = f"CASE WHEN is_turn THEN {TURN} END"
     scanned = series.scan(with_turns(hours, series), previous_turn=Previous(turn), next_turn=Next(turn))
-    bounded = derive(scanned, previous_turn=f"coalesce({turn}, previous_turn)").drop("is_turn")
-    return derive(
-        bounded,
-        tide_position="""
-            CASE WHEN water_level_m IS NOT NULL AND previous_turn.level <> next_turn.level THEN
-                least(1D, greatest(0D, (water_level_m - least(previous_turn.level, next_turn.level))
-                    / abs(next_turn.level - previous_turn.level)))
-            END""",
-    )
+    return derive(scanned, previous_turn=f"coalesce({turn}, previous_turn)").drop("is_turn")
+
+
+def with_cycle_position(hours: DataFrame, series: Series) -> DataFrame:
+    """Add the surrounding turns and the `tide_position` between them."""
+    return derive(with_surrounding_turns(hours, series), tide_position=POSITION)
 
 
 def tide_hourly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

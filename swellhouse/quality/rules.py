@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from swellhouse.operators.intervals import overlapping_pairs
 from swellhouse.plans.catalog import Catalog
+from swellhouse.plans.daylight import expected_spot_hours
+from swellhouse.plans.facts import first_published_time
 from swellhouse.plans.indexes import BANDS, INDEX_DECIMALS
 from swellhouse.quality.checks import QueryCheck, RowCheck
 from swellhouse.sources.schemas import SPOT_DAY, SPOT_HOUR
-
-_EMPTY_PERIOD = "valid_from >= valid_to"
+from swellhouse.sources.station_registry import EMPTY_PERIOD
 
 
 def station_counts(registry: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def station_counts(registry: DataFrame) -> DataFrame:
     return registry.groupBy("spot_id").agg(
         F.count("*").alias("stations"),
         F.count_if("is_active").alias("active_stations"),
-        F.count_if(F.expr(_EMPTY_PERIOD)).alias("invalid_periods"),
+        F.count_if(F.expr(EMPTY_PERIOD)).alias("invalid_periods"),
     )
 
 
@@ -34,7 +35,8 @@ def station_overlaps(registry: DataFrame) -> DataFrame:
 
 
 def _missing_hours(hours: DataFrame, models: Catalog) -> DataFrame:
-    due = models["expected_hours"].join(hours.select(*SPOT_DAY).distinct(), list(SPOT_DAY), "left_semi")
+    expected = expected_spot_hours(models.raw.between(first_published_time(models.as_of)))
+    due = expected.join(hours.select(*SPOT_DAY).distinct(), list(SPOT_DAY), "left_semi")
     return due.join(hours.select(*SPOT_HOUR), list(SPOT_HOUR), "left_anti")
 
 
@@ -47,7 +49,7 @@ def _unbanded_days(hours: DataFrame, _: Catalog) -> DataFrame:
 
 
 REGISTRY_RULES = (
-    RowCheck("period_not_empty", _EMPTY_PERIOD),
+    RowCheck("period_not_empty", EMPTY_PERIOD),
     QueryCheck("one_active_station", lambda registry, _: station_counts(registry).where("active_stations <> 1")),
     QueryCheck("periods_do_not_overlap", lambda registry, _: station_overlaps(registry)),
 )
