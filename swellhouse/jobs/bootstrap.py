@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swellhouse.jobs import observations, responses, stations
 from swellhouse.jobs.marts import LAYERS, build_models
 from swellhouse.operators.frames import union_all
+from swellhouse.plans.published import PublishedFacts
 from swellhouse.runs import DEFAULT_LAST_RUN_DATE
 from swellhouse.session import run_together
 from swellhouse.sources.raw import RawTables
@@ -46,10 +47,12 @@ def warehouse_bootstrap(
     """Load all ten raw tables, build and check every model on them, and list what the warehouse holds.
 
     Responses of all run dates count, and rejected input is quarantined without blocking anything.
+    Facts that are already published for a later date are rebuilt for that one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     jobs = (*LOADS, stations.discover_tide_stations)
     *loaded, _ = run_together(spark, *(partial(job, spark, data_dir, warehouse.root) for job in jobs))
+    as_of = PublishedFacts(warehouse).not_before_published(as_of)
     models = build_models(RawTables(spark, data_dir, warehouse.root), warehouse, as_of, "warehouse_bootstrap")
     inventory = [
         *(_inventory_row(load.__name__, "raw", rows) for load, rows in zip(LOADS, loaded, strict=True)),

@@ -1,4 +1,7 @@
-"""Publishing the marts. Each one is written whole, then checked; failed checks remove no rows."""
+"""Publishing the marts. Each one is written whole and checked; failed checks remove no rows.
+
+A job that is given no as-of date keeps that of the published facts, so only a stated date can take them back.
+"""
 
 import uuid
 from datetime import date
@@ -11,15 +14,14 @@ from swellhouse.operators.frames import union_all
 from swellhouse.plans.catalog import Catalog
 from swellhouse.plans.published import PublishedFacts
 from swellhouse.plans.serving import dashboard_rows
-from swellhouse.quality.checks import run_checks
-from swellhouse.quality.suite import checks_of
-from swellhouse.runs import DEFAULT_AS_OF
+from swellhouse.quality.checks import checking, run_checks
+from swellhouse.quality.suite import DECLARED_CHECKS, checks_of
 from swellhouse.session import run_together
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
 from swellhouse.sources.seeds import read_seed, write_seed
-from swellhouse.storage.warehouse import Warehouse
+from swellhouse.storage.warehouse import Step, Warehouse
 
 LAYERS = {
     "staging": ("stage_weather", "stage_marine", "stage_forecast_history"),
@@ -35,14 +37,24 @@ FORECAST_FACTS = ("hourly_fact", "daily_fact")
 def publish(models: Catalog, warehouse: Warehouse, *names: str) -> None:
     """Write marts in the given order, replacing earlier versions; later ones read the written tables.
 
-    The hourly and the daily fact are only ever written together.
+    The hourly and the daily fact are only ever written together. Row checks run during the writes.
     """
+
+    def checked(name: str) -> Step:
+        return checking(models, name, DECLARED_CHECKS[name])
+
     if set(names) & set(FORECAST_FACTS):
-        hours, days = PublishedFacts(warehouse).publish(models["hourly_fact"], models.as_of)
-        models["hourly_fact"], models["daily_fact"] = hours, days
+        facts = PublishedFacts(warehouse).publish(models["hourly_fact"], models.as_of, *map(checked, FORECAST_FACTS))
+        models["hourly_fact"], models["daily_fact"] = facts
     for name in names:
         if name not in FORECAST_FACTS:
-            models[name] = warehouse.table(f"marts/{name}").replace(models[name])
+            models[name] = warehouse.table(f"marts/{name}").replace(models[name], None, checked(name))
+
+
+def publish_marts(models: Catalog, warehouse: Warehouse) -> None:
+    """Write all five marts, side by side where they do not build on one another."""
+    chains = (FORECAST_FACTS, DIMENSIONS, ["historical_fact"])
+    run_together(warehouse.spark, *(partial(publish, models, warehouse, *chain) for chain in chains))
 
 
 def _publish_and_check(models: Catalog, warehouse: Warehouse, name: str) -> DataFrame:
@@ -78,20 +90,24 @@ def direction_window_dimension(spark: SparkSession, data_dir: str, warehouse_dir
     return models["direction_window_dimension"]
 
 
+def _publish_fact(name: str, raw: RawTables, warehouse: Warehouse, as_of: date | None) -> DataFrame:
+    return _publish_and_check(Catalog(raw, as_of or PublishedFacts(warehouse).resolve(None)), warehouse, name)
+
+
 def hourly_fact(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Publish every scored surfable-light hour of the complete local days in the week from `as_of`."""
-    models = Catalog(RawTables(spark, data_dir, warehouse_dir), as_of)
-    return _publish_and_check(models, Warehouse(spark, warehouse_dir), "hourly_fact")
+    raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    return _publish_fact("hourly_fact", raw, warehouse, as_of)
 
 
 def daily_fact(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Publish each complete local day's means, hours per band, best hour and quality band."""
-    models = Catalog(RawTables(spark, data_dir, warehouse_dir), as_of)
-    return _publish_and_check(models, Warehouse(spark, warehouse_dir), "daily_fact")
+    raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    return _publish_fact("daily_fact", raw, warehouse, as_of)
 
 
 def historical_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -122,7 +138,7 @@ def build_models(raw: RawTables, warehouse: Warehouse, as_of: date, job: str) ->
     models = Catalog(raw.deduplicated(), as_of)
     run_together(
         raw.spark,
-        *(partial(publish, models, warehouse, *chain) for chain in (FORECAST_FACTS, DIMENSIONS, ["historical_fact"])),
+        partial(publish_marts, models, warehouse),
         *(partial(models.materialize, name) for name in checks_of(*LAYERS["intermediate"])),
     )
     run_checks(models, checks_of(*(name for names in LAYERS.values() for name in names)), warehouse, job)
@@ -130,10 +146,11 @@ def build_models(raw: RawTables, warehouse: Warehouse, as_of: date, job: str) ->
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Build all models, write the five marts, run and store the checks, and report each model's size."""
     warehouse = Warehouse(spark, warehouse_dir)
+    as_of = as_of or PublishedFacts(warehouse).resolve(None)
     models = build_models(RawTables(spark, data_dir, warehouse_dir), warehouse, as_of, "warehouse_build")
     return warehouse.table("reports/model_sizes").replace(_model_sizes(models))
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from swellhouse.plans import (
     buoys,
@@ -28,12 +28,13 @@ class Catalog:
     """The models over one set of raw tables.
 
     A model is a lazy plan until a stored copy is assigned to its name; models that are looked up
-    later build on that copy.
+    later build on that copy. `observations` holds what was measured while such copies were written.
     """
 
     def __init__(self, raw: RawTables, as_of: date = DEFAULT_AS_OF):
         self.raw = raw
         self.as_of = as_of
+        self.observations: dict[str, Observation] = {}
         self._models: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -8,8 +8,11 @@ from swellhouse.plans.facts import published_hours, summarise_days
 from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import SPOT_DAY
+from swellhouse.storage.layout import Layout
 from swellhouse.storage.scratch import materialize
-from swellhouse.storage.warehouse import Warehouse
+from swellhouse.storage.warehouse import Step, Warehouse, unchanged
+
+_BY_SPOT = Layout(looked_up_by="spot_id")
 
 
 class PublishedFacts:
@@ -20,8 +23,8 @@ class PublishedFacts:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._hourly = warehouse.table("marts/hourly_fact", [*SPOT_DAY, "observation_time"])
-        self._daily = warehouse.table("marts/daily_fact", SPOT_DAY)
+        self._hourly = warehouse.table("marts/hourly_fact", [*SPOT_DAY, "observation_time"], layout=_BY_SPOT)
+        self._daily = warehouse.table("marts/daily_fact", SPOT_DAY, layout=_BY_SPOT)
 
     def as_of(self) -> date | None:
         """The as-of date of the published facts; None before any are."""
@@ -34,15 +37,22 @@ class PublishedFacts:
             raise ValueError(f"The published facts are as of {published}, not {as_of}. Rebuild them first.")
         return as_of or published or DEFAULT_AS_OF
 
-    def read(self) -> tuple[DataFrame, DataFrame]:
-        """The hourly and the daily fact of one and the same publication."""
-        version = self._daily.version()
-        return self._hourly.read(self._daily.notes(version)["hourly_version"]), self._daily.read(version)
+    def not_before_published(self, as_of: date | None) -> date:
+        """The as-of date for a job that keeps the facts current, and so must never take them back."""
+        return max(filter(None, (as_of, self.as_of())), default=DEFAULT_AS_OF)
 
-    def publish(self, hours: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-        """Replace both facts, and return the stored copies."""
-        hours = self._hourly.replace(hours)
-        return hours, self._daily.replace(summarise_days(hours), self._notes(as_of))
+    def read(self, day: date | None = None) -> tuple[DataFrame, DataFrame]:
+        """The hourly and the daily fact of one and the same publication; the hours only of `day` if given."""
+        version = self._daily.version()
+        hours = self._hourly.read_days(day or date.min, day or date.max, self._daily.notes(version)["hourly_version"])
+        return hours, self._daily.read(version)
+
+    def publish(
+        self, hours: DataFrame, as_of: date, watch_hours: Step = unchanged, watch_days: Step = unchanged
+    ) -> tuple[DataFrame, DataFrame]:
+        """Replace both facts, and return the stored copies. The two steps see the rows as they are written."""
+        hours = self._hourly.replace(hours, None, watch_hours)
+        return hours, self._daily.replace(summarise_days(hours), self._notes(as_of), watch_days)
 
     def can_update(self, as_of: date) -> bool:
         """Whether facts of that date are published, with no unfinished write on top of them."""

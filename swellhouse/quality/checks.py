@@ -1,23 +1,37 @@
-"""Declaring data checks, running them and storing what they find. Checks never remove rows."""
+"""Declaring data checks, running them and storing what they find. Checks never remove rows.
+
+The row checks of a model that is being written are evaluated by the tasks that write it. Those of
+any other model share one scan.
+"""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import union_all
+from swellhouse.operators.frames import no_rows, union_all
 from swellhouse.operators.keyed import repeated_keys
 from swellhouse.plans.catalog import Catalog
-from swellhouse.storage.warehouse import Warehouse
+from swellhouse.storage.warehouse import Step, Warehouse
 
 logger = logging.getLogger(__name__)
 
+SAMPLE_ROWS = 3
+
+_AS_JSON = "to_json(struct({}), map('ignoreNullFields', 'false'))"
+_FAILURE = "model STRING, check_name STRING, failing_row STRING"
+_DECLARATION = pa.schema(
+    dict.fromkeys(("model", "check_name", "check_kind"), pa.string())
+    | {"observed": pa.int64(), "observed_sample": pa.list_(pa.string())}
+)
+
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A SQL condition that is true for a bad row. All row checks of a model share one scan."""
+    """A SQL condition that is true for a bad row."""
 
     name: str
     violated: str
@@ -76,15 +90,49 @@ def relationship(column: str, parent: str) -> Check:
     )
 
 
+def _sample(counted: str = "true") -> str:
+    """SQL aggregate: up to `SAMPLE_ROWS` values of `failing_row`, the least from each of as many hash classes.
+
+    Its state is as small as its result, and it does not depend on the order of the rows.
+    """
+    classes = (f"pmod(hash(failing_row), {SAMPLE_ROWS}) = {number}" for number in range(SAMPLE_ROWS))
+    return f"array_compact(array({', '.join(f'min(IF(({counted}) AND {own}, failing_row, NULL))' for own in classes)}))"
+
+
+def _row_checks(checks: Iterable[Check]) -> list[RowCheck]:
+    return [check for check in checks if isinstance(check, RowCheck)]
+
+
+def _any_violated(checks: Sequence[RowCheck]) -> str:
+    return f"array_contains(array({', '.join(f'({check.violated})' for check in checks)}), true)"
+
+
+def checking(models: Catalog, model: str, checks: Sequence[Check]) -> Step:
+    """A step for the write of a model, which evaluates its row checks on the rows that pass, for `run_checks`."""
+
+    def watch(rows: DataFrame) -> DataFrame:
+        if not (row_checks := _row_checks(checks)):
+            return rows
+        as_json = _AS_JSON.format(", ".join(name for name in rows.columns if not name.startswith("_")))
+        findings = (
+            F.expr(f"struct(count_if({check.violated}), {_sample(check.violated)})").alias(check.name)
+            for check in row_checks
+        )
+        models.observations[model] = Observation()
+        marked = rows.withColumn("failing_row", F.expr(f"IF({_any_violated(row_checks)}, {as_json}, NULL)"))
+        return marked.observe(models.observations[model], *findings).drop("failing_row")
+
+    return watch
+
+
 def failing_rows(models: Catalog, suite: Suite) -> DataFrame:
     """One row per violation: `model`, `check_name` and the `failing_row` as JSON."""
-    found = []
+    found = [no_rows(models.raw.spark, _FAILURE)]
     for model, checks in suite.items():
         rows = models[model]
-        row_checks = [check for check in checks if isinstance(check, RowCheck)]
-        if row_checks:
+        if row_checks := _row_checks(checks):
             broken = ", ".join(f"IF({check.violated}, '{check.name}', NULL)" for check in row_checks)
-            bad = rows.where(" OR ".join(f"({check.violated})" for check in row_checks))
+            bad = rows.where(_any_violated(row_checks))
             found.append(_reported(bad, model, f"explode(array_compact(array({broken})))"))
         found += [
             _reported(check.violations(rows, models), model, f"'{check.name}'")
@@ -96,30 +144,44 @@ def failing_rows(models: Catalog, suite: Suite) -> DataFrame:
 
 def _reported(violations: DataFrame, model: str, check_name: str) -> DataFrame:
     return violations.selectExpr(
-        f"'{model}' AS model",
-        f"{check_name} AS check_name",
-        "to_json(struct(*), map('ignoreNullFields', 'false')) AS failing_row",
+        f"'{model}' AS model", f"{check_name} AS check_name", f"{_AS_JSON.format('*')} AS failing_row"
     )
 
 
-def run_checks(models: Catalog, suite: Suite, warehouse: Warehouse, job: str) -> DataFrame:
-    """Run a suite, store its failing rows and results under `checks/<job>`, and return the results.
-
-    There is one result per check, with its number of `violations` and the `status` PASS or FAIL.
-    """
-    failures = warehouse.table(f"checks/{job}/failures").replace(failing_rows(models, suite))
-    results = (
-        union_all([_declared(warehouse.spark, suite), failures.select("model", "check_name")])
-        .groupBy("model", "check_name")
-        .agg(F.max("check_kind").alias("check_kind"), F.expr("count_if(check_kind IS NULL) AS violations"))
-        .selectExpr("*", "IF(violations = 0, 'PASS', 'FAIL') AS status")
+def declarations(models: Catalog, suite: Suite) -> tuple[DataFrame, Suite]:
+    """A row for each check, with what was `observed` during its model's write; and the checks that are yet to run."""
+    rows, pending = [], {}
+    for model, checks in suite.items():
+        observed = models.observations[model].get if model in models.observations else {}
+        pending[model] = [check for check in checks if check.name not in observed]
+        rows += [(model, check.name, check.kind, *observed.get(check.name, (0, None))) for check in checks]
+    listed = pa.Table.from_pylist([dict(zip(_DECLARATION.names, row, strict=True)) for row in rows], _DECLARATION)
+    return models.raw.spark.createDataFrame(listed), pending
+
+
+def store_results(declared: DataFrame, failures: DataFrame, warehouse: Warehouse, job: str) -> DataFrame:
+    """Store failing rows and one result per declared check under `checks/<job>`, and return the results."""
+    failures = warehouse.table(f"checks/{job}/failures").replace(failures)
+    totals = union_all([declared, failures]).groupBy("model", "check_name")
+    results = totals.agg(
+        F.expr("max(check_kind) AS check_kind"),
+        F.expr("sum(observed) + count(failing_row) AS violations"),
+        F.expr("IF(violations = 0, 'PASS', 'FAIL') AS status"),
+        F.expr(f"coalesce(max(observed_sample), {_sample()}) AS sample"),
     )
     stored = warehouse.table(f"checks/{job}/results").replace(results)
-    for failed in stored.where("status = 'FAIL'").collect():
-        logger.warning("%s: check %s has %d violations", failed.model, failed.check_name, failed.violations)
+    failed = stored.where("status = 'FAIL'").groupBy("model").agg(F.count("*"), F.sum("violations"))
+    for model, checks, violations in failed.collect():
+        logger.warning("%s: %d checks failed with %d violations; see checks/%s", model, checks, violations, job)
     return stored
 
 
-def _declared(spark: SparkSession, suite: Suite) -> DataFrame:
-    rows = ", ".join(f"('{model}', '{check.name}', '{check.kind}')" for model in suite for check in suite[model])
-    return spark.sql(f"VALUES {rows} AS declared(model, check_name, check_kind)")
+def run_checks(models: Catalog, suite: Suite, warehouse: Warehouse, job: str) -> DataFrame:
+    """Run a suite, store what it finds under `checks/<job>`, and return the results.
+
+    There is one result per check, with its number of `violations`, the `status` PASS or FAIL, and a
+    small `sample` of its failing rows. All failing rows are stored too, except for the checks that
+    were evaluated during a write: their model is not read again.
+    """
+    declared, pending = declarations(models, suite)
+    return store_results(declared, failing_rows(models, pending), warehouse, job)

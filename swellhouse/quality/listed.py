@@ -1,27 +1,41 @@
 """Running the checks that analysts list in a table, beside those that the models declare in code."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from swellhouse.operators.frames import derive
+from swellhouse.operators.frames import derive, union_all
 from swellhouse.plans.catalog import MODELS, Catalog
 from swellhouse.plans.daylight import local_days, with_light
-from swellhouse.quality.checks import Check, QueryCheck, RowCheck, not_null, relationship, run_checks, unique
+from swellhouse.quality.checks import (
+    Check,
+    QueryCheck,
+    RowCheck,
+    declarations,
+    failing_rows,
+    not_null,
+    relationship,
+    store_results,
+    unique,
+)
 from swellhouse.quality.suite import DECLARED_CHECKS
 from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.session import run_together
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import CHECK_LIST, SPOT_HOUR
+from swellhouse.storage.scratch import materialize
 from swellhouse.storage.warehouse import Warehouse
 
-MAX_DISTINCT_CHECKS = 5000
+# How many different checks go into one plan. A longer list is run batch by batch.
+CHECKS_PER_BATCH = 400
 
 _NUMBER_FAULTS = {"valid_angle": "NOT BETWEEN 0 AND 360", "non_negative": "< 0", "positive": "<= 0"}
 _KINDS = ("not_null", "unique", "relationships", "accepted_values", *_NUMBER_FAULTS)
@@ -81,6 +95,23 @@ def _check(rule: Row, models: Catalog) -> Check:
     return RowCheck(column, f"{column} {_NUMBER_FAULTS[rule.kind]}")
 
 
+def _run_batch(rules: Iterable[Row], models: Catalog, built: set[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The declarations and failing rows of the rules that can be run, and the `problem` of each other one."""
+    suite, problems = defaultdict(list), []
+    for rule_id, rule in rules:
+        try:
+            check = replace(_check(rule, models), name=rule_id)
+        except InvalidCheck as problem:
+            problems.append({"rule_id": rule_id, "status": "INVALID", "problem": str(problem)})
+        else:
+            suite[rule.model].append(check)
+    spark = models.raw.spark
+    run_together(spark, *(partial(models.materialize, model) for model in suite.keys() - built))
+    built |= suite.keys()
+    invalid = pa.Table.from_pylist(problems, pa.schema(dict.fromkeys(("rule_id", "status", "problem"), pa.string())))
+    return declarations(models, suite)[0], materialize(failing_rows(models, suite)), spark.createDataFrame(invalid)
+
+
 def listed_checks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -93,23 +124,11 @@ def listed_checks(
     rule = """struct(model, check_kind AS kind, column_names AS columns, accepted, parent_model AS parent,
         IF(check_kind = 'custom', check_name, NULL) AS custom)"""
     listed = derive(derive(raw.read(CHECK_LIST), rule=rule), rule_id="md5(to_json(rule))")
-    rules = listed.select("rule_id", "rule").distinct().take(MAX_DISTINCT_CHECKS + 1)
-    if len(rules) > MAX_DISTINCT_CHECKS:
-        raise ValueError(f"One run takes at most {MAX_DISTINCT_CHECKS} different checks.")
-
-    models, suite, outcomes = Catalog(raw.deduplicated(), as_of), defaultdict(list), []
-    for rule_id, rule in rules:
-        try:
-            check = replace(_check(rule, models), name=rule_id)
-        except InvalidCheck as problem:
-            outcomes.append({"rule_id": rule_id, "status": "INVALID", "problem": str(problem)})
-        else:
-            suite[rule.model].append(check)
-    if suite:
-        run_together(spark, *(partial(models.materialize, model) for model in suite))
-        results = run_checks(models, suite, warehouse, "listed_checks").withColumnRenamed("check_name", "rule_id")
-        outcomes += results.toArrow().to_pylist()
-
-    shape = pa.schema({"rule_id": pa.string(), "status": pa.string(), "violations": pa.int64(), "problem": pa.string()})
-    judged = listed.join(spark.createDataFrame(pa.Table.from_pylist(outcomes, shape)), "rule_id")
+    models, built = Catalog(raw.deduplicated(), as_of), set()
+    rules = listed.select("rule_id", "rule").distinct().toLocalIterator()
+    batches = [_run_batch(batch, models, built) for batch in batched(rules, CHECKS_PER_BATCH)]
+    declared, failures, invalid = map(union_all, zip(*batches or [_run_batch([], models, built)], strict=True))
+    results = store_results(declared, failures, warehouse, "listed_checks")
+    outcomes = union_all([results.selectExpr("check_name AS rule_id", "status", "violations"), invalid])
+    judged = listed.join(outcomes, "rule_id")
     return judged.select("check_id", "model", "check_name", "check_kind", "status", "violations", "problem", "rule_id")

@@ -2,7 +2,7 @@ import json
 from itertools import combinations
 
 from swellhouse.plans.catalog import MODELS, Catalog
-from swellhouse.quality import checks
+from swellhouse.quality import checks, listed
 from swellhouse.quality.audits import station_handover_offsets
 from swellhouse.quality.listed import listed_checks
 from swellhouse.quality.suite import DECLARED_CHECKS, declared_check_suite
@@ -63,7 +63,8 @@ def test_the_suite_agrees_with_the_audits(spark, data_dir):
     assert not any(count for (model, _), count in found.items() if model in ("hourly_fact", "daily_fact"))
 
 
-def test_listed_checks_run_or_say_why_they_cannot(spark, tmp_path):
+def test_listed_checks_run_in_batches_or_say_why_they_cannot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listed, "CHECKS_PER_BATCH", 5)
     cases = [
         ({"check_kind": "not_null"}, ("PASS", 0, None)),
         ({"check_kind": "not_null", "column_names": ["license"]}, ("FAIL", 1, None)),
