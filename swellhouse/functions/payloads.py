@@ -40,7 +40,11 @@ def is_not_text(member: Expression) -> Column:
 def _single_value(text: Expression, shape: str) -> Column:
     """A one-element array with the text's value; null unless the whole text is that value."""
     text = as_column(text)
-    seal = F.md5(text)
+    # Passing the seal through a one-element array computes it once for all its uses.
+    return F.transform(F.array(F.md5(text)), lambda seal: _unsealed(text, seal, shape))[0]
+
+
+def _unsealed(text: Column, seal: Column, shape: str) -> Column:
     enveloped = F.concat(F.lit('{"parts":{"'), seal, F.lit('":['), text, F.lit('],"end '), seal, F.lit('":[]}}'))
     parsed = F.from_json(enveloped, f"parts MAP<STRING, ARRAY<{shape}>>, corrupt STRING", _STRICT)
     seals = F.array(seal, F.concat(F.lit("end "), seal))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.failures import report_failure
+from swellhouse.jobs.arrivals import readable_rows
 from swellhouse.jobs.marts import DIMENSIONS, FORECAST_FACTS, publish
-from swellhouse.jobs.responses import load_daily_feed
+from swellhouse.jobs.responses import load_responses, upsert_accepted
 from swellhouse.jobs.stations import register_missing_stations
 from swellhouse.jobs.tasks import (
     FAILED,
@@ -59,14 +60,17 @@ DAY_SUMMARY = (
 
 
 class DailyRun:
-    """The tasks of one run date. Every task can be repeated without changing its outcome."""
+    """The tasks of one run date. Every task can be repeated without changing its outcome.
+
+    A run that is made up for after a later one has published loads its own responses, but builds for that later date.
+    """
 
     def __init__(self, data_dir: str, warehouse: Warehouse, run_date: date):
         self.raw = raw = RawTables(warehouse.spark, data_dir, warehouse.root)
         self.warehouse = warehouse
         self.run_date = run_date
-        self.models = Catalog(raw, run_date)
-        self._responses = raw.read(API_RESPONSES).where(F.col("run_date") == run_date)
+        self.models = Catalog(raw, PublishedFacts(warehouse).not_before_published(run_date))
+        self._responses = readable_rows(API_RESPONSES, raw, warehouse, "response", F.col("run_date") == run_date)
 
     def execute(self) -> dict[str, TaskResult]:
         """Run all tasks, and record and report their results. Earlier forecasts load beside the rest.
@@ -95,7 +99,8 @@ class DailyRun:
         return {**results, "build": build}
 
     def _load(self, feed: SeriesFeed) -> TaskResult:
-        summary = load_daily_feed(feed, self._responses, self.raw, self.warehouse, RUN_PRECEDENCE)
+        store = partial(upsert_accepted, feed, self.raw, self.warehouse, precedence=RUN_PRECEDENCE)
+        summary = load_responses(feed, self._responses, self.warehouse, store)
         return TaskResult(SUCCESS if summary.spots and not summary.failed_spots else FAILED, str(summary))
 
     def _register_stations(self) -> TaskResult:
@@ -185,10 +190,13 @@ def spot_day_page(
 ) -> DataFrame:
     """The dashboard's whole page for each published spot and day, or only for the given ones.
 
-    A warehouse is only read. Without one, a daily run first publishes into scratch space.
+    A warehouse is only read, and for one spot only the row groups that can hold it. Without one,
+    a daily run first publishes into scratch space.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse_dir is None:
         DailyRun(data_dir, warehouse, DEFAULT_RUN_DATE).execute()
-    pages = day_pages(*facts_to_serve(spark, data_dir, warehouse.root, None), spot_id, day)
-    return pages if PublishedFacts(warehouse).as_of() else pages.limit(0)
+    facts = PublishedFacts(warehouse)
+    if not facts.as_of():
+        return day_pages(*facts_to_serve(spark, data_dir, warehouse.root, None)).limit(0)
+    return day_pages(*facts.read(day), spot_id, day)

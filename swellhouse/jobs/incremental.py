@@ -4,17 +4,17 @@ The spot is the unit of recomputation: a revised tide can move turning points, a
 scores of other days, but nothing ever crosses from one spot to another.
 """
 
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.jobs.responses import raw_table, unloaded_log_rows
-from swellhouse.operators.frames import union_all
+from swellhouse.jobs.arrivals import new_rows
+from swellhouse.jobs.responses import upsert_rows
+from swellhouse.operators.frames import differing_rows, union_all
 from swellhouse.plans.facts import published_hours
-from swellhouse.plans.loads import RESPONSE_PRECEDENCE
 from swellhouse.plans.published import PublishedFacts
 from swellhouse.session import run_together
 from swellhouse.sources.feeds import CORE_FEEDS, SeriesFeed
@@ -37,12 +37,14 @@ def touched_spots(raw: RawTables, arrivals: Mapping[Table, DataFrame]) -> DataFr
     return materialize(union_all(spots(table, rows) for table, rows in arrivals.items()).distinct())
 
 
-def rescored_hours(raw: RawTables, spots: DataFrame, as_of: date) -> DataFrame:
-    """The hourly fact of some spots only."""
-    stations = raw.read(TIDE_STATIONS).join(spots, "spot_id", "left_semi").select("tide_station_id")
-    owners = {log: stations if log == TIDE_LEVELS else spots for log in CORE_FEEDS.values()}
-    own = {log: raw.current(log).join(wanted, wanted.columns, "left_semi") for log, wanted in owners.items()}
-    return published_hours(raw.replacing(own), as_of)
+@contextmanager
+def changed_stations(raw: RawTables, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The registry rows that came or went since the last refresh. They count as applied once the block succeeds."""
+    applied, current = warehouse.table(f"progress/refreshed/{TIDE_STATIONS.name}"), raw.read(TIDE_STATIONS)
+    # Facts from before the first refresh were built on the landed registry or on the stored one.
+    earlier = [applied.read()] if applied.exists() else [raw.hand_kept(TIDE_STATIONS), raw.stored(TIDE_STATIONS.name)]
+    yield union_all(differing_rows(current, rows) for rows in earlier if rows is not None)
+    applied.replace_if_changed(current)
 
 
 def day_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,21 +80,27 @@ def incremental_fact_refresh(
     if not facts.can_update(as_of):
         facts.publish(published_hours(raw, as_of), as_of)
     _, old = facts.read()
+    applied = warehouse.table("progress/refreshed_responses", ["response_id"])
 
-    applied, responses = warehouse.table("progress/refreshed_responses", ["response_id"]), raw.read(API_RESPONSES)
-    if applied.exists():
-        responses = responses.join(applied.read(), applied.key, "left_anti")
-
-    def load(feed: SeriesFeed, logged: DataFrame) -> DataFrame:
-        rows = union_all([logged, materialize(feed.rows(feed.judge(responses)))])
-        raw_table(warehouse, CORE_FEEDS[feed]).upsert(rows, RESPONSE_PRECEDENCE)
-        return rows
+    def load(feed: SeriesFeed, logged: DataFrame | None) -> DataFrame | None:
+        answered = None if responses is None else materialize(feed.rows(feed.judge(responses)))
+        upsert_rows(CORE_FEEDS[feed], warehouse, logged, answered)
+        arrived = [rows for rows in (logged, answered) if rows is not None]
+        return union_all(arrived) if arrived else None
 
     with ExitStack() as progress:
-        unapplied = (unloaded_log_rows(log, raw, warehouse, "progress/refreshed") for log in CORE_FEEDS.values())
-        logs = [progress.enter_context(rows) for rows in unapplied]
-        arrivals = run_together(spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
-        spots = touched_spots(raw, dict(zip(CORE_FEEDS.values(), arrivals, strict=True)))
-        facts.update(spots, rescored_hours(raw, spots, as_of))
-    applied.merge(responses.select(*applied.key).distinct())
+        responses, *logs = (
+            progress.enter_context(new_rows(table, raw, warehouse, f"refreshed/{table.name}"))
+            for table in (API_RESPONSES, *CORE_FEEDS.values())
+        )
+        if responses is not None and applied.exists():
+            responses = responses.join(applied.read(), applied.key, "left_anti")
+        loaded = run_together(spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
+        arrivals = {log: rows for log, rows in zip(CORE_FEEDS.values(), loaded, strict=True) if rows is not None}
+        arrivals[TIDE_STATIONS] = progress.enter_context(changed_stations(raw, warehouse))
+        spots = touched_spots(raw, arrivals)
+        if not spots.isEmpty():
+            facts.update(spots, published_hours(raw.of_spots(spots), as_of))
+        if responses is not None:
+            applied.merge(responses.select(*applied.key).distinct())
     return day_changes(*(days.join(spots, "spot_id", "left_semi") for days in (old, facts.read()[1])))

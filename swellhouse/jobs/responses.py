@@ -1,19 +1,21 @@
 """Loading landed provider responses into the warehouse.
 
-Each load tries every response, quarantines the rejected ones with their bodies, and stores a
-report per spot. All writes are keyed, so repeating or restarting a load changes nothing.
+Each load tries every response that is new to it, quarantines the rejected ones with their bodies, and
+stores a report per spot. All writes are keyed, so restarting a load changes nothing, and a load that
+finds nothing new parses and writes nothing.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.failures import report_failure
-from swellhouse.operators.frames import cached, derive, join_lookup, union_all
+from swellhouse.jobs.arrivals import Delivery, new_rows, readable_rows
+from swellhouse.operators.frames import cached, derive, join_lookup, no_rows, union_all
 from swellhouse.plans import loads
 from swellhouse.plans.history import at_spot_positions, first_archived_hours
 from swellhouse.session import run_together
@@ -21,11 +23,17 @@ from swellhouse.sources import feeds
 from swellhouse.sources.feeds import DAILY_FEEDS, ArchiveFeed, SeriesFeed
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SPOT_HOUR, SURF_SPOTS, Table
+from swellhouse.storage.layout import Layout
 from swellhouse.storage.scratch import checkpoint, materialize
-from swellhouse.storage.warehouse import BY_MONTH, StoredTable, Warehouse
+from swellhouse.storage.warehouse import BY_DAY, BY_MONTH, StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Bucketing by the hour as well spreads a hot spot over all buckets, and matches the joins' keys exactly.
+BY_SPOT_HOUR = Layout(joined_on=SPOT_HOUR)
+
+type Store = Callable[[DataFrame], None]
+
 
 class LoadSummary(NamedTuple):
     """The totals of one load. A spot counts once for each run that it has responses in."""
@@ -39,39 +47,64 @@ class LoadSummary(NamedTuple):
 
 
 def raw_table(warehouse: Warehouse, table: Table) -> StoredTable:
-    """The stored counterpart of a raw table, with one row per key."""
-    return warehouse.table(f"raw/{table.name}", table.key)
+    """The stored counterpart of a load log, with one row per key."""
+    layout = BY_SPOT_HOUR if table.key[:2] == SPOT_HOUR else Layout()
+    return warehouse.table(f"raw/{table.name}", table.key, BY_DAY, layout)
 
 
-@contextmanager
-def unloaded_log_rows(
-    log: Table, raw: RawTables, warehouse: Warehouse, progress: str = "progress"
-) -> Iterator[DataFrame]:
-    """The rows of a load log's new or rewritten files, which count as loaded once the block succeeds.
+def archive_table(warehouse: Warehouse, feed: ArchiveFeed) -> StoredTable:
+    return warehouse.table(f"raw/{feed.name}", SPOT_HOUR, BY_MONTH, BY_SPOT_HOUR)
 
-    Loads arrive late, so neither ids nor times can tell which rows are new. A job that does more with
-    the rows than store them keeps its own record, in another `progress` folder.
-    """
-    loaded = warehouse.table(f"{progress}/{log.name}_files", ["file_path", "state"])
-    files, rows = raw.landed_files(log), raw.landed(log)
-    if loaded.exists():
-        files = checkpoint(files.join(loaded.read(), loaded.key, "left_anti"))
-        rows = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in files.collect()]))
-    yield loads.as_loaded_rows(rows)
-    loaded.merge(files)
+
+def verdict_log(warehouse: Warehouse, feed: SeriesFeed) -> StoredTable:
+    """The verdict on every response that `load_unseen` has finished with."""
+    return warehouse.table(f"progress/{feed.name}_responses", ["run_date", "spot_id", "response_id"])
+
+
+def upsert_rows(
+    log: Table, warehouse: Warehouse, *batches: DataFrame | None, precedence: Sequence[str] = loads.RESPONSE_PRECEDENCE
+) -> None:
+    """Upsert rows of a load log or of its feed's responses into the stored table, in one commit."""
+    if given := [rows for rows in batches if rows is not None]:
+        stored_shape = loads.as_loaded_rows(no_rows(warehouse.spark, log.schema))
+        raw_table(warehouse, log).upsert(union_all([stored_shape, *given]), precedence)
 
 
 def upsert_accepted(
     feed: SeriesFeed,
-    judged: DataFrame,
     raw: RawTables,
     warehouse: Warehouse,
+    judged: DataFrame | None,
     precedence: Sequence[str] = loads.RESPONSE_PRECEDENCE,
 ) -> None:
     """Upsert a daily feed's rows, and with them whatever its load log has gained since the last load."""
     log = DAILY_FEEDS[feed]
-    with unloaded_log_rows(log, raw, warehouse) as logged:
-        raw_table(warehouse, log).upsert(union_all([logged, feed.rows(judged)]), precedence)
+    with new_rows(log, raw, warehouse, log.name) as logged:
+        upsert_rows(log, warehouse, logged, None if judged is None else feed.rows(judged), precedence=precedence)
+
+
+def insert_archived(feed: ArchiveFeed, raw: RawTables, warehouse: Warehouse, judged: DataFrame) -> None:
+    """Add the hours that the history lacks. Those of unregistered spots wait for `release_waiting_hours`."""
+    spots = raw.read(SURF_SPOTS)
+    unregistered = judged.join(spots, "spot_id", "left_anti")
+    hours = at_spot_positions(first_archived_hours(feed, judged), spots)
+    run_together(
+        warehouse.spark,
+        lambda: archive_table(warehouse, feed).insert_absent(hours),
+        lambda: _waiting_hours(warehouse, feed).insert_absent(first_archived_hours(feed, unregistered)),
+    )
+
+
+def release_waiting_hours(feed: ArchiveFeed, raw: RawTables, warehouse: Warehouse) -> None:
+    """Move the hours of spots that have been registered since their responses were loaded into the history."""
+    waiting = _waiting_hours(warehouse, feed)
+    if waiting.exists() and not (ready := at_spot_positions(waiting.read(), raw.read(SURF_SPOTS))).isEmpty():
+        archive_table(warehouse, feed).insert_absent(ready)
+        waiting.merge(waiting.read().limit(0), delete=ready)
+
+
+def _waiting_hours(warehouse: Warehouse, feed: ArchiveFeed) -> StoredTable:
+    return warehouse.table(f"progress/{feed.name}_waiting", SPOT_HOUR, BY_MONTH)
 
 
 def quarantine_rejected(feed: SeriesFeed, judged: DataFrame, warehouse: Warehouse) -> None:
@@ -79,14 +112,19 @@ def quarantine_rejected(feed: SeriesFeed, judged: DataFrame, warehouse: Warehous
     warehouse.table(f"quarantine/{feed.name}", ["response_id"]).insert_absent(rejected)
 
 
-def _load(
-    feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, store: Callable[[DataFrame], None]
+def load_responses(
+    feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, store: Store, log: StoredTable | None = None
 ) -> LoadSummary:
-    """Parse a feed once and write its rows, its quarantine and its report per run and spot."""
+    """Parse a feed once and write its rows, its quarantine and its report per run and spot.
+
+    With a `log` of verdicts, a spot's report also counts its earlier attempts, and the new ones are logged last.
+    """
     with cached(derive(feed.judge(responses), body="IF(error IS NULL, NULL, body)")) as judged:
+        verdicts = loads.verdicts(judged).drop("body")
 
         def report() -> LoadSummary:
-            outcomes = checkpoint(loads.spot_outcomes(loads.verdicts(judged)))
+            earlier = [log.read_matching(verdicts.select("run_date", "spot_id"))] if log and log.exists() else []
+            outcomes = checkpoint(loads.spot_outcomes(union_all([verdicts, *earlier])))
             warehouse.table(f"reports/{feed.name}", loads.SPOT_TASK).merge(outcomes)
             totals = outcomes.selectExpr("coalesce(sum(rows_loaded), 0)", "count(*)", "count_if(failed)")
             return LoadSummary(*totals.first())
@@ -94,32 +132,50 @@ def _load(
         summary, *_ = run_together(
             warehouse.spark, report, lambda: store(judged), lambda: quarantine_rejected(feed, judged, warehouse)
         )
+        if log:
+            log.merge(verdicts)
     (report_failure if summary.failed_spots else logger.info)(f"{feed.name}: {summary}")
     return summary
 
 
-def load_daily_feed(
-    feed: SeriesFeed, responses: DataFrame, raw: RawTables, warehouse: Warehouse, precedence: Sequence[str]
-) -> LoadSummary:
-    return _load(feed, responses, warehouse, lambda judged: upsert_accepted(feed, judged, raw, warehouse, precedence))
+def load_unseen(feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, store: Store) -> None:
+    """Load the responses that have no verdict yet. The others are dropped unparsed, in whatever file they come."""
+    log = verdict_log(warehouse, feed)
+    if log.exists():
+        responses = materialize(responses.join(log.read_matching(responses.select("run_date")), log.key, "left_anti"))
+    load_responses(feed, responses, warehouse, store, log)
+
+
+def _new_responses(feed: SeriesFeed, raw: RawTables, warehouse: Warehouse) -> Delivery:
+    return new_rows(API_RESPONSES, raw, warehouse, f"{feed.name}_response", F.col("feed") == feed.name)
 
 
 def _ingest(feed: SeriesFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     raw, warehouse, log = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir), DAILY_FEEDS[feed]
-    load_daily_feed(feed, raw.read(API_RESPONSES), raw, warehouse, loads.RESPONSE_PRECEDENCE)
+    store = partial(upsert_accepted, feed, raw, warehouse)
+    with _new_responses(feed, raw, warehouse) as responses:
+        if responses is None:
+            store(None)
+        else:
+            load_unseen(feed, responses, warehouse, store)
     stored = raw_table(warehouse, log).read()
     return stored.select(*log.key, *stored.drop("id", "response_id", "run_date", *log.key).columns)
 
 
-def _backfill(feed: ArchiveFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    table = warehouse.table(f"raw/{feed.name}", SPOT_HOUR, BY_MONTH)
+def load_new_history(feed: ArchiveFeed, raw: RawTables, warehouse: Warehouse) -> DataFrame | None:
+    """Backfill from the responses that have landed since the last load, and return their ids, if there are any."""
+    release_waiting_hours(feed, raw, warehouse)
+    with _new_responses(feed, raw, warehouse) as responses:
+        if responses is None:
+            return None
+        load_unseen(feed, responses, warehouse, partial(insert_archived, feed, raw, warehouse))
+        return responses.select("response_id")
 
-    def store(judged: DataFrame) -> None:
-        table.insert_absent(at_spot_positions(first_archived_hours(feed, judged), raw.read(SURF_SPOTS)))
 
-    _load(feed, raw.read(API_RESPONSES), warehouse, store)
-    return table.read()
+def _backfill(feed: ArchiveFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_new_history(feed, RawTables(spark, data_dir, warehouse.root), warehouse)
+    return archive_table(warehouse, feed).read().drop("response_id")
 
 
 def ingest_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -157,19 +213,25 @@ def backfill_marine_history(spark: SparkSession, data_dir: str, warehouse_dir: s
     return _backfill(feeds.MARINE_HISTORY, spark, data_dir, warehouse_dir)
 
 
+def _daily_verdicts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    daily = F.col("feed").isin([feed.name for feed in DAILY_FEEDS])
+    return loads.daily_verdicts(readable_rows(API_RESPONSES, RawTables(spark, data_dir), warehouse, "response", daily))
+
+
 def ingestion_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Counts and status of each run's daily feeds. The failed spots and their errors are stored."""
-    responses = RawTables(spark, data_dir).read(API_RESPONSES)
-    outcomes = materialize(loads.spot_outcomes(loads.daily_verdicts(responses)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    outcomes = materialize(loads.spot_outcomes(_daily_verdicts(spark, data_dir, warehouse)))
     failures = outcomes.where("failed").select(*loads.SPOT_TASK, "responses", "error")
-    Warehouse(spark, warehouse_dir).table("reports/failed_spots").replace(failures)
+    warehouse.table("reports/failed_spots").replace(failures)
     return loads.task_statuses(outcomes)
 
 
 def response_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store all rejected responses of the daily feeds, and say for each if a retry made up for it."""
-    verdicts = materialize(loads.daily_verdicts(RawTables(spark, data_dir).read(API_RESPONSES)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    verdicts = materialize(_daily_verdicts(spark, data_dir, warehouse))
     recoveries = loads.spot_outcomes(verdicts).selectExpr(*loads.SPOT_TASK, "NOT failed AS recovered")
     rejected = join_lookup(loads.rejections(verdicts), recoveries, loads.SPOT_TASK)
-    stored = Warehouse(spark, warehouse_dir).table("quarantine/daily_feeds").replace(rejected)
+    stored = warehouse.table("quarantine/daily_feeds").replace(rejected)
     return stored.select("response_id", "feed", "run_date", "spot_id", "attempt", "reason", "recovered")

@@ -70,15 +70,21 @@ def as_versions(readings: DataFrame, corrected: Sequence[str], last_load: Sequen
     )
 
 
-def merge_versions(versions: DataFrame) -> DataFrame:
+def merge_versions(versions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One reading per key: a correction replaces everything but the spot and the first load.
 
-    Both loads stay in the result, so merged readings can be merged again with rows of any age.
+    Both loads stay in the result, so merged readings can be merged again with rows of any age. Given
+    such `stored` versions, the result has only the readings that are new or differ from them.
     """
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
     # Leading with the instant gives the aggregate's sort a prefix that tells most keys apart.
-    merged = versions.groupBy("observation_time", "platform_id", "variable").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
+    key = ("observation_time", "platform_id", "variable")
+    if stored is None:
+        merged = versions.groupBy(*key).agg(*ends)
+    else:
+        loads = "struct(first, last.corrected_at, last.correction_id)"
+        both = union_all([versions, derive(stored, stored_loads=loads)]).groupBy(*key)
+        merged = both.agg(*ends, F.max("stored_loads").alias("stored_loads")).where(f"NOT {loads} <=> stored_loads")
     readings = merged.select(*READING_KEY, "first.spot_id", "last.*", *(f"first.{name}" for name in LOAD_ORDER))
     return derive(readings, value="IF(abs(value) < double('Infinity'), value, NULL)")
 

@@ -30,12 +30,12 @@ RESULT_KEY = ("event_id", "heat_number", "entrant")
 RESULT_VERSION = ("fetched_at", *RECORD_ID)
 
 
-def judge_event_pages(raw: RawTables) -> DataFrame:
+def judge_event_pages(pages: DataFrame, spots: DataFrame) -> DataFrame:
     """Each distinct page, judged, with the `spot_id` of its spot name. An unknown name is an error unread."""
-    spot_ids = raw.read(SURF_SPOTS).groupBy("spot_name").agg(F.min("spot_id").alias("spot_id"))
-    placed = join_lookup(one_copy(raw.read(CONTEST_PAGES), ["page_id"]), spot_ids, ["spot_name"], "left")
-    pages = judge_pages(placed, wanted="spot_id IS NOT NULL")
-    return derive(pages, error="IF(spot_id IS NULL, 'the spot is unknown', error)")
+    spot_ids = spots.groupBy("spot_name").agg(F.min("spot_id").alias("spot_id"))
+    placed = join_lookup(one_copy(pages, ["page_id"]), spot_ids, ["spot_name"], "left")
+    judged = judge_pages(placed, wanted="spot_id IS NOT NULL")
+    return derive(judged, error="IF(spot_id IS NULL, 'the spot is unknown', error)")
 
 
 def keyed_records(judged: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def heat_results(raw: RawTables) -> DataFrame:
     """The latest record of each event, heat number and surfer."""
     results = raw.stored("heat_results")
     if results is None:
-        results = latest_row(keyed_records(judge_event_pages(raw)), RESULT_KEY, RESULT_VERSION)
+        judged = judge_event_pages(raw.read(CONTEST_PAGES), raw.read(SURF_SPOTS))
+        results = latest_row(keyed_records(judged), RESULT_KEY, RESULT_VERSION)
     return results.select(*RESULT_COLUMNS)
 
 

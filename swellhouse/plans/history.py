@@ -30,9 +30,9 @@ HISTORICAL_FACT_COLUMNS = (
 
 
 def first_archived_hours(feed: ArchiveFeed, judged: DataFrame) -> DataFrame:
-    """The first values that an archive gave for each spot and hour. History is never revised."""
+    """The first values that an archive gave for each spot and hour, with their `response_id`."""
     rows = first_row(feed.rows(judged), SPOT_HOUR, ["ingested_at", "response_id", "position"])
-    return rows.select(*SPOT_HOUR, *feed.variables)
+    return rows.select(*SPOT_HOUR, *feed.variables, "response_id")
 
 
 def at_spot_positions(hours: DataFrame, spots: DataFrame) -> DataFrame:

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.functions.times import hour_start
-from swellhouse.jobs.incremental import rescored_hours, touched_spots
-from swellhouse.jobs.responses import quarantine_rejected, raw_table, upsert_accepted
+from swellhouse.jobs.incremental import touched_spots
+from swellhouse.jobs.responses import quarantine_rejected, raw_table, upsert_accepted, upsert_rows
 from swellhouse.operators.frames import cached, derive, union_all
 from swellhouse.operators.series import Series, distinct_values
 from swellhouse.plans import tides
 from swellhouse.plans.conditions import with_spot
 from swellhouse.plans.directions import with_shore_wind
 from swellhouse.plans.facts import published_hours
-from swellhouse.plans.loads import RESPONSE_PRECEDENCE, as_loaded_rows
 from swellhouse.plans.published import PublishedFacts
 from swellhouse.plans.staging import standard_names
-from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.session import run_together
 from swellhouse.sources.feeds import CORE_FEEDS, MARINE
 from swellhouse.sources.schemas import (
@@ -42,6 +40,9 @@ LIVE_VARIABLES = {
     MARINE_HOURS: ("wave_height", "swell_wave_height", "swell_wave_period", "swell_wave_direction"),
 }
 
+# How far around a batch the stored turns are looked at. A tide turns several times a day.
+TURN_REACH = "INTERVAL 2 DAYS"
+
 
 def _absorb(job: StreamJob, arrivals: Mapping[Table, DataFrame]) -> dict[Table, StoredTable]:
     """Upsert a batch of log rows into the stream's own tables of current rows, and return those."""
@@ -60,7 +61,7 @@ def stream_marine_upsert(
         with cached(MARINE.judge(responses)) as judged:
             run_together(
                 spark,
-                lambda: upsert_accepted(MARINE, judged, job.raw, job.warehouse),
+                lambda: upsert_accepted(MARINE, job.raw, job.warehouse, judged),
                 lambda: quarantine_rejected(MARINE, judged, job.warehouse),
             )
 
@@ -104,15 +105,17 @@ def stream_conditions_join(
     return job.run_many(streams, refresh, conditions)
 
 
-def _between_unaffected_turns(samples: DataFrame, turns: DataFrame) -> DataFrame:
+def _between_unaffected_turns(samples: DataFrame, turns: StoredTable) -> DataFrame:
     """Per station, the last turn before the hours that new samples affect and the first one after them.
 
-    The tide still moves as it did at both, so no turn outside that span can change.
+    The tide still moves as it did at both, so no turn outside that span can change. Only the turns
+    near the batch are read; where there is none, the span stays open on that side.
     """
     hours = samples.select("tide_station_id", hour_start("observation_time").alias("hour"))
-    touched = hours.groupBy("tide_station_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    touched = checkpoint(hours.groupBy("tide_station_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last")))
+    near = touched.selectExpr("tide_station_id", f"first - {TURN_REACH} AS start", f"last + {TURN_REACH} AS end")
     return (
-        touched.join(turns, "tide_station_id", "left")
+        touched.join(turns.read_between(near), "tide_station_id", "left")
         .groupBy("tide_station_id")
         .agg(
             F.expr("max(turning_time) FILTER (WHERE turning_time < first) AS start"),
@@ -138,7 +141,7 @@ def stream_tide_turns(
         if not turns.exists():
             turns.replace(turns_in(levels.read()))
             return
-        spans = checkpoint(_between_unaffected_turns(samples, turns.read()))
+        spans = checkpoint(_between_unaffected_turns(samples, turns))
         needed = derive(spans, start="start - INTERVAL 1 HOUR", end="end + INTERVAL 1 HOUR")
         turns.replace_between(spans, turns_in(levels.read_between(needed)))
 
@@ -149,25 +152,26 @@ def stream_daily_fact(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the raw tables and both facts current: days appear once complete, are rescored, or are withdrawn."""
+    """Keep the raw tables and both facts current: days appear once complete, are rescored, or are withdrawn.
+
+    The facts move on to `as_of` if that is later than their date, and follow any later run. They never go back.
+    """
     job = StreamJob("daily_fact", spark, data_dir, warehouse_dir, pace)
     facts = PublishedFacts(job.warehouse)
 
-    def load(log: Table, rows: DataFrame) -> None:
-        raw_table(job.warehouse, log).upsert(as_loaded_rows(rows), RESPONSE_PRECEDENCE)
-
     def refresh(arrivals: Mapping[Table, DataFrame]) -> None:
-        run_together(spark, *(partial(load, log, rows) for log, rows in arrivals.items()))
-        if facts.can_update(as_of):
+        run_together(spark, *(partial(upsert_rows, log, job.warehouse, rows) for log, rows in arrivals.items()))
+        current = facts.not_before_published(as_of)
+        if facts.can_update(current):
             spots = touched_spots(job.raw, arrivals)
-            facts.update(spots, rescored_hours(job.raw, spots, as_of))
+            facts.update(spots, published_hours(job.raw.of_spots(spots), current))
         else:
-            facts.publish(published_hours(job.raw, as_of), as_of)
+            facts.publish(published_hours(job.raw, current), current)
 
-    if facts.as_of() not in (None, as_of):
+    if facts.as_of() not in (None, facts.not_before_published(as_of)):
         refresh({})
     streams = {log: job.source(log) for log in CORE_FEEDS.values()}
     days = job.run_many(streams, refresh, job.warehouse.table("marts/daily_fact"))

@@ -10,6 +10,7 @@ from swellhouse.operators.stretches import unbroken_periods
 from swellhouse.plans.buoys import TRUSTED, timed_readings
 from swellhouse.sources.schemas import API_RESPONSES, BUOY_READINGS
 from swellhouse.storage.scratch import checkpoint
+from swellhouse.storage.warehouse import StoredTable
 from swellhouse.streaming.runner import Pace, StreamJob, affected_rows
 
 LATE_AFTER_HOURS = 24
@@ -50,13 +51,17 @@ def stream_buoy_hourly(
     return job.run(readings.select("id", *hour, "value", "is_late"), refresh, statistics)
 
 
-def _across_touched_periods(reports: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per platform, the span of its new reports and of the periods that they can extend or join."""
+def _across_touched_periods(reports: DataFrame, periods: StoredTable) -> DataFrame:
+    """Per platform, the span of its new reports and of the periods that they can extend or join.
+
+    Periods are stored by their end, so those that were over before the batch are never read.
+    """
     time, gap = "observation_time", f"INTERVAL {MAX_REPORT_GAP_HOURS} HOURS"
-    new = reports.groupBy("platform_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    new = checkpoint(reports.groupBy("platform_id").agg(F.min(time).alias("first"), F.max(time).alias("last")))
+    onwards = new.selectExpr("platform_id", f"first - {gap} AS start", "CAST(NULL AS TIMESTAMP_NTZ) AS end")
     touched = f"FILTER (WHERE last_report >= first - {gap} AND first_report <= last + {gap})"
     return (
-        new.join(periods, "platform_id", "left")
+        new.join(periods.read_between(onwards), "platform_id", "left")
         .groupBy("platform_id")
         .agg(
             F.expr(f"least(min(first), min(first_report) {touched}) AS start"),
@@ -71,7 +76,7 @@ def stream_buoy_uptime(
     """Each platform's unbroken reporting periods. A late report can join two of them."""
     job = StreamJob("buoy_uptime", spark, data_dir, warehouse_dir, pace)
     report = ["platform_id", "observation_time"]
-    seen, uptime = job.table("reports", report), job.table("periods", ["platform_id", "first_report"])
+    seen, uptime = job.table("reports", report), job.table("periods_by_end", ["platform_id", "last_report"])
 
     def periods_in(reports: DataFrame) -> DataFrame:
         periods = unbroken_periods(reports, ["platform_id"], "observation_time", MAX_REPORT_GAP_HOURS)
@@ -82,7 +87,7 @@ def stream_buoy_uptime(
         if not uptime.exists():
             uptime.replace(periods_in(seen.read()))
             return
-        spans = checkpoint(_across_touched_periods(reports, uptime.read()))
+        spans = checkpoint(_across_touched_periods(reports, uptime))
         uptime.replace_between(spans, periods_in(seen.read_between(spans)))
 
     return job.run(timed_readings(job.source(BUOY_READINGS)).select(*report), refresh, uptime)

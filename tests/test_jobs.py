@@ -6,7 +6,6 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from swellhouse.jobs import daily, marts, responses
 from swellhouse.jobs.incremental import incremental_fact_refresh
@@ -15,16 +14,10 @@ from swellhouse.jobs.tasks import task_log
 from swellhouse.plans.calibration import historical_score_backtest
 from swellhouse.plans.published import PublishedFacts
 from swellhouse.sources.feeds import FORECAST, MARINE_HISTORY, WEATHER_HISTORY
-from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import after_loading, assert_same_rows, connect, merged_logs, stated_result
 from tests.rows import at, response, tuples, write_tables
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
-
-
 def test_the_daily_run_publishes_the_facts_of_the_merged_tables(spark, data_dir, warehouse):
     landed = connect(data_dir).sql("FROM api_responses WHERE run_date = '2025-03-31'").to_arrow_table()
     merged = connect(data_dir, after_loading(connect(data_dir, {"api_responses": landed})))
@@ -105,7 +98,7 @@ def test_responses_beat_the_log_and_late_ones_only_fill_gaps(spark, tmp_path, wa
     assert tuples(merged, "observation_time", "rain") == [(at(0), None), (at(1), 2), (at(2), 9)]
     assert tuples(warehouse.table("quarantine/weather").read(), "response_id", "reason") == [(3, "HTTP")]
     assert tuples(warehouse.table("reports/weather").read(), "spot_id", "rows_loaded", "error") == [
-        (1, 2, None),
+        (1, 3, None),
         (5, 0, "the request timed out"),
     ]
 
