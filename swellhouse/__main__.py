@@ -27,6 +27,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
                 default=default,
                 help="keep running and look for new files this often, as in '5 minutes'",
             )
+        elif default is parameter.empty:
+            parser.add_argument(option, type=parameter.annotation, required=True)
         elif isinstance(default, date):
             parser.add_argument(option, type=type(default).fromisoformat, required=True, help=f"as in {default}")
         else:
