@@ -13,25 +13,27 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
-def _definitions() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def _definitions(*packages: Path) -> dict[str, str]:
+    files = (path for package in (Path(__file__).parent, *packages) for path in package.glob("*/sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
-    used = [other for line in _USES.findall(_definitions()[name]) for other in line.split(", ")]
+def _dependencies(name: str, definitions: dict[str, str]) -> dict[str, list[str]]:
+    used = [other for line in _USES.findall(definitions[name]) for other in line.split(", ")]
     graph = {name: used}
     for other in used:
-        graph |= _dependencies(other)
+        graph |= _dependencies(other, definitions)
     return graph
 
 
-def names() -> set[str]:
-    """Everything that has a definition: queries, and the steps that several of them share."""
-    return set(_definitions())
+def names(*packages: Path) -> set[str]:
+    """Everything that has a definition, here or in further packages: queries, and the steps that they share."""
+    return set(_definitions(*packages))
 
 
-def statement(name: str) -> str:
+def statement(name: str, *packages: Path) -> str:
     """One self-contained statement over the raw tables."""
-    in_order = TopologicalSorter(_dependencies(name)).static_order()
-    steps = ",\n".join(f"{step} AS (\n{_definitions()[step]})" for step in in_order)
+    definitions = _definitions(*packages)
+    in_order = TopologicalSorter(_dependencies(name, definitions)).static_order()
+    steps = ",\n".join(f"{step} AS (\n{definitions[step]})" for step in in_order)
     return f"WITH {steps}\nSELECT * FROM {name}"
