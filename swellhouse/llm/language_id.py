@@ -13,7 +13,7 @@ being right and doubtful texts can be rejected at a known risk.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +156,8 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
     sample = _sample(labelled, sizes, training.max_texts)
     shards = math.ceil(sample.count() / training.shard_texts)
     sample = derive(sample, shard=f"pmod(xxhash64(lot), {shards})", held_back=f"rank % {_HELD_BACK_EVERY} = 0")
-    examples = _with_excerpts(sample.repartition(shuffle_partitions(documents.sparkSession), "shard"))
+    in_shards = sample.repartition(shuffle_partitions(documents.sparkSession), "shard").sortWithinPartitions("shard")
+    examples = _with_excerpts(in_shards)
     bags = examples.where("NOT held_back").withColumn("bag", _bag("text", training.buckets)).drop("text")
     with cached(bags):
         for epoch in range(training.epochs):
@@ -220,18 +221,26 @@ def _descend(parameters: np.ndarray, languages: int, shard: pa.Table, rate: floa
     return parameters
 
 
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The shards of a partition that is sorted by `shard`, one at a time."""
+    pieces = (rows.filter(pc.equal(rows["shard"], shard)) for rows in batches for shard in rows["shard"].unique())
+    return (pa.Table.from_batches(list(own)) for _, own in groupby(pieces, key=lambda rows: rows["shard"][0].as_py()))
+
+
 def _mixed_epoch(model: LanguageModel, bags: DataFrame, shards: int, rate: float, epoch: int) -> LanguageModel:
-    """The mean of what each shard makes of the model. Only that one model reaches the driver."""
+    """The mean of what each shard makes of the model. The examples stay put, and one model reaches the driver."""
     start, languages = np.vstack([model.weights, model.embeddings]), len(model.languages)
     dimensions = [f"change_{number}" for number in range(start.shape[1])]
 
-    def learn(shard: pa.Table) -> pa.Table:
-        changes = _descend(start, languages, shard, rate, epoch) - start
-        rows = np.flatnonzero(changes.any(axis=1))
-        return pa.table({"row": rows, **dict(zip(dimensions, changes[rows].T, strict=True))})
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            changes = _descend(start, languages, shard, rate, epoch) - start
+            rows = np.flatnonzero(changes.any(axis=1))
+            yield pa.record_batch([rows, *changes[rows].T], ["row", *dimensions])
 
-    changes = bags.groupBy("shard").applyInArrow(learn, ", ".join(["row LONG", *(f"{d} FLOAT" for d in dimensions)]))
-    rows, *sums = (column.to_numpy() for column in changes.groupBy("row").sum(*dimensions).toArrow().columns)
+    changes = bags.mapInArrow(learn, ", ".join(["row LONG", *(f"{name} FLOAT" for name in dimensions)]))
+    totals = settle(changes.groupBy("row").agg(*(F.sum(name).cast("float").alias(name) for name in dimensions)))
+    rows, *sums = (column.to_numpy() for column in totals.toArrow().columns)
     mixed = start.copy()
     mixed[rows] += np.column_stack(sums) / shards
     return replace(model, weights=mixed[:languages], embeddings=np.asfortranarray(mixed[languages:]))
