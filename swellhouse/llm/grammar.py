@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 
 class Symbol(IntEnum):
-    """What a token is to the grammar. `INSULT` and `THREAT` are only ever written by it."""
+    """What a token is to the grammar. `INSULT`, `THREAT` and `INTENDED_THREAT` are only ever written by it."""
 
     WORD = 0
     ABUSE = auto()
@@ -21,6 +21,7 @@ class Symbol(IntEnum):
     EMPHASIS = auto()
     PERSON = auto()
     NEGATOR = auto()
+    SPEAKER = auto()
     REPORTER = auto()
     QUOTE = auto()
     CLAUSE_END = auto()
@@ -28,9 +29,10 @@ class Symbol(IntEnum):
     LINE_END = auto()
     INSULT = auto()
     THREAT = auto()
+    INTENDED_THREAT = auto()
 
 
-ATTACKS = (Symbol.INSULT, Symbol.THREAT)
+ATTACKS = (Symbol.INSULT, Symbol.THREAT, Symbol.INTENDED_THREAT)
 BOUNDARIES = (Symbol.CLAUSE_END, Symbol.SENTENCE_END, Symbol.LINE_END)
 
 
@@ -90,15 +92,16 @@ def _insults(weights: Weights) -> Transducer:
 
 def _threats(weights: Weights) -> Transducer:
     """A violent verb becomes a threat, in full after a stated intent or as a command that opens a clause."""
+    opening = -1
 
     def rule(reach: int, symbol: Symbol):
         if symbol == Symbol.VIOLENCE:
-            return 0, Symbol.THREAT, 1.0 if reach else weights.mere_violence
+            return 0, Symbol.INTENDED_THREAT if reach > 0 else Symbol.THREAT, 1.0 if reach else weights.mere_violence
         if symbol in (*BOUNDARIES, Symbol.QUOTE):
-            return 1, symbol, 1.0
+            return opening, symbol, 1.0
         return weights.reach if symbol == Symbol.INTENT else max(reach - 1, 0), symbol, 1.0
 
-    return Transducer(1, rule)
+    return Transducer(opening, rule)
 
 
 def _targets(weights: Weights) -> Transducer:
@@ -106,20 +109,25 @@ def _targets(weights: Weights) -> Transducer:
 
     def rule(seen: Symbol | None, symbol: Symbol):
         if symbol in BOUNDARIES:
-            unaimed = {Symbol.INSULT: weights.unaimed_insult, Symbol.THREAT: weights.unaimed_threat}
+            unaimed = dict.fromkeys(ATTACKS, weights.unaimed_threat) | {Symbol.INSULT: weights.unaimed_insult}
             return None, symbol, unaimed.get(seen, 1.0)
-        decisive = (kind for kind in (Symbol.PERSON, Symbol.INSULT, Symbol.THREAT) if kind in (seen, symbol))
+        decisive = (kind for kind in (Symbol.PERSON, *ATTACKS) if kind in (seen, symbol))
         return next(decisive, None), symbol, 1.0
 
     return Transducer(None, rule)
 
 
 def _negation(weights: Weights) -> Transducer:
-    """An attack shortly after a negation in its clause is damped. Emphasis does not use up that reach."""
+    """An attack shortly after a negation in its clause is damped.
+
+    Emphasis does not use up that reach, and a person who is addressed at once ends it: "no you idiot".
+    """
 
     def rule(reach: int, symbol: Symbol):
         if symbol == Symbol.NEGATOR:
             return weights.reach, symbol, 1.0
+        if symbol == Symbol.PERSON and reach == weights.reach:
+            return 0, symbol, 1.0
         if symbol in (*ATTACKS, Symbol.EMPHASIS):
             return reach, symbol, weights.negated if reach and symbol in ATTACKS else 1.0
         return 0 if symbol in BOUNDARIES else max(reach - 1, 0), symbol, 1.0
@@ -128,14 +136,19 @@ def _negation(weights: Weights) -> Transducer:
 
 
 def _reported_speech(weights: Weights) -> Transducer:
-    """An attack is damped within quotation marks on one line, and after a reporting verb in its sentence."""
+    """An attack is damped within quotation marks on one line, and after a reporting verb in its sentence.
+
+    Writers who report their own words still mean them: "I told you".
+    """
 
     def rule(opener: Symbol | None, symbol: Symbol):
         if symbol in ATTACKS:
-            return opener, symbol, 1.0 if opener is None else weights.reported
+            return (None, symbol, 1.0) if opener in (None, Symbol.SPEAKER) else (opener, symbol, weights.reported)
         if opener == Symbol.QUOTE:
             return None if symbol in (Symbol.QUOTE, Symbol.LINE_END) else opener, symbol, 1.0
-        if symbol in (Symbol.QUOTE, Symbol.REPORTER):
+        if opener == Symbol.SPEAKER and symbol not in (Symbol.QUOTE, Symbol.SPEAKER):
+            return None, symbol, 1.0
+        if symbol in (Symbol.QUOTE, Symbol.REPORTER) or (symbol == Symbol.SPEAKER and opener is None):
             return symbol, symbol, 1.0
         return None if symbol in (Symbol.SENTENCE_END, Symbol.LINE_END) else opener, symbol, 1.0
 
@@ -155,21 +168,40 @@ class Clause(NamedTuple):
     end: int
     kind: str
     score: float
+    ambiguity: float
+    """That of its least ambiguous word."""
+
+
+class Entry(NamedTuple):
+    """What the lexicon knows of a word or stem."""
+
+    strength: float
+    """The chance that one use is an attack."""
+    ambiguity: float = 0.0
+    """The chance that it has a known innocent sense."""
+
+    @classmethod
+    def from_counts(cls, credit: float, innocent_uses: int) -> "Entry":
+        """For an entry that accounts for `credit` toxic texts and is also used in clean ones."""
+        total = credit + innocent_uses + 0.5
+        return cls(credit / total, innocent_uses / total)
 
 
-def matched_clauses(grammar: Transducer, tokens: Iterable[tuple[Symbol, float, int]]) -> Iterator[Clause]:
-    """Run tokens of (symbol, strength, end offset), the last of them a boundary, through the grammar.
+def matched_clauses(grammar: Transducer, tokens: Iterable[tuple[Symbol, Entry | None, int]]) -> Iterator[Clause]:
+    """Run tokens of (symbol, entry, end offset), the last of them a boundary, through the grammar.
 
-    A match is real with the word's strength times the weight on it. A clause scores the chance that
-    any of its matches is real, times the weight on its end.
+    A match is real with the word's strength times the weight on it; a stated intent rules out the word's
+    innocent sense. A clause scores the chance that any of its matches is real, times the weight on its end.
     """
     arcs, state, start = grammar.arcs, 0, 0
-    harmless, kind = 1.0, Symbol.INSULT
-    for symbol, strength, end in tokens:
+    harmless, ambiguity, kind = 1.0, 1.0, "insult"
+    for symbol, entry, end in tokens:
         state, written, weight = arcs[state][symbol]
-        if strength:
-            harmless, kind = harmless * (1 - strength * weight), max(kind, written)
+        if entry:
+            strength = entry.strength / (1 - entry.ambiguity) if written == Symbol.INTENDED_THREAT else entry.strength
+            harmless, ambiguity = harmless * (1 - strength * weight), min(ambiguity, entry.ambiguity)
+            kind = kind if written == Symbol.INSULT else "threat"
         elif written in BOUNDARIES:
             if harmless < 1:
-                yield Clause(start, end, kind.name.lower(), (1 - harmless) * weight)
-            start, harmless, kind = end, 1.0, Symbol.INSULT
+                yield Clause(start, end, kind, (1 - harmless) * weight, ambiguity)
+            start, harmless, ambiguity, kind = end, 1.0, 1.0, "insult"

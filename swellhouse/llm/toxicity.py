@@ -7,7 +7,6 @@ documents in any language, on top of a small English lexicon.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
-from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -18,10 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from swellhouse.llm.arrays import text_chunks
 from swellhouse.llm.corpus import plain_text, settle
-from swellhouse.llm.grammar import Clause, Symbol, Weights, attack_grammar, matched_clauses
+from swellhouse.llm.grammar import Clause, Entry, Symbol, Weights, attack_grammar, matched_clauses
 from swellhouse.operators.frames import derive, join_lookup
 from swellhouse.operators.keyed import first_row, top_rows
-from swellhouse.session import shuffle_partitions
 
 THRESHOLD = 0.3
 TYPICAL_CHARS = 3000
@@ -32,6 +30,7 @@ ENGLISH_CUES = {
     Symbol.EMPHASIS: "is are was were a an so such what very really total totally complete utter absolute",
     Symbol.PERSON: "you your you're yourself yourselves u he he's him she she's her they they're them people",
     Symbol.NEGATOR: "not no never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't wouldn't",
+    Symbol.SPEAKER: "i i've we we've",
     Symbol.REPORTER: "said says told wrote writes called claimed shouted yelled quoted reported according",
     Symbol.CLAUSE_END: "but because although however whereas",
 }
@@ -55,25 +54,6 @@ _CLAUSE = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()
 _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 
 
-class Entry(NamedTuple):
-    """What the lexicon knows of a word or stem."""
-
-    strength: float
-    """The chance that one use is an attack, in a text of typical length."""
-    ambiguity: float = 0.0
-    """The chance that it is known to be innocent."""
-
-    @classmethod
-    def from_counts(cls, credit: float, innocent_uses: int) -> "Entry":
-        """For an entry that accounts for `credit` toxic texts and is also used in clean ones."""
-        total = credit + innocent_uses + 0.5
-        return cls(credit / total, innocent_uses / total)
-
-    def strength_in(self, relative_length: float) -> float:
-        """Innocent uses grow with the length of a text, so they must not add up to a verdict on a long one."""
-        return self.strength / (1 + self.ambiguity * max(relative_length - 1, 0))
-
-
 class ToxicityModel:
     """A lexicon and the grammar that reads it.
 
@@ -109,11 +89,10 @@ class ToxicityModel:
                     return symbol, lexicon[entry]
         return Symbol.WORD, None
 
-    def _tokens(self, text: str, classify: Callable) -> Iterator[tuple[Symbol, float, int]]:
+    def _tokens(self, text: str, classify: Callable) -> Iterator[tuple[Symbol, Entry | None, int]]:
         for token in _TOKEN.finditer(text):
-            symbol, entry = classify(token[0])
-            yield symbol, entry.strength_in(len(text) / self.typical_chars) if entry else 0.0, token.end()
-        yield Symbol.LINE_END, 0.0, len(text)
+            yield *classify(token[0]), token.end()
+        yield Symbol.LINE_END, None, len(text)
 
     def clauses(self, texts: list[str]) -> Iterator[list[Clause]]:
         """The matched clauses of each text. A text in which no entry occurs cannot have any."""
@@ -122,37 +101,46 @@ class ToxicityModel:
             suspect = self._triggers and any(self._triggers.iter(text.lower()))
             yield list(matched_clauses(self._grammar, self._tokens(text, classify))) if suspect else []
 
+    def score(self, clauses: list[Clause], chars: int) -> float:
+        """The chance that at least one clause of a text of `chars` characters is a real attack.
+
+        The worst clause counts in full, however much surrounds it. Innocent uses of ambiguous words grow
+        with the length of a text, so in a long one the further clauses that rest on such words count less.
+        """
+        surplus = max(chars / self.typical_chars - 1, 0)
+        worst_first = sorted(clauses, key=lambda clause: (-clause.score, clause.ambiguity))
+        chances = (it.score / (1 + it.ambiguity * surplus * bool(rank)) for rank, it in enumerate(worst_first))
+        return 1.0 - math.prod(1.0 - chance for chance in chances)
+
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of a whole text's `score` from 0 to 1, and its matched `clauses` with their spans.
 
-    The score is the chance that at least one clause is a real attack. A null or empty text scores 0.
-    Nothing but the text plays a part, so repeated rows score alike, and no shuffle is needed.
+    The score is the chance that at least one clause is a real attack. A null or empty text scores 0, and
+    one of any length is read to its end. Nothing but the text plays a part, so repeated rows score alike,
+    an empty table stays empty, and no shuffle is needed.
     """
 
-    def verdict(clauses: list[Clause]) -> tuple[float, list[Clause]]:
-        return 1.0 - math.prod(1.0 - clause.score for clause in clauses), clauses
+    def verdict(text: str, clauses: list[Clause]) -> tuple[float, list[dict]]:
+        return model.score(clauses, len(text)), [clause._asdict() for clause in clauses]
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def match_grammar(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in (chunk for texts in batches for chunk in text_chunks(texts)):
-            yield pa.array([verdict(clauses) for clauses in model.clauses(chunk.to_pylist())], _VERDICT)
+        for chunk in (chunk.to_pylist() for texts in batches for chunk in text_chunks(texts)):
+            yield pa.array(list(map(verdict, chunk, model.clauses(chunk))), _VERDICT)
 
     return match_grammar(plain_text(text))
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 40_000,
-    max_entries: int = 20_000,
-    min_evidence: float = 10.0,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, min_evidence: float = 10.0
 ) -> ToxicityModel:
     """Learn the lexicon from `documents` and their `labels` (`doc_id`, and `toxic` as 0 or 1).
 
-    It is fitted on at most `max_examples` labelled ids, chosen by hash, and learns at most `max_entries`
-    words and stems. An entry needs a log-likelihood ratio of `min_evidence` for leaning toxic, and must
-    be among the best explanations of two toxic texts, so that words which merely stand near abuse stay out.
+    It is fitted on at most `max_examples` labelled ids, chosen by hash. A word or stem needs a
+    log-likelihood ratio of `min_evidence` for leaning toxic, and must be among the three best explanations
+    of two toxic texts. So words that merely stand near abuse stay out, and the lexicon has at most one and
+    a half entries per example.
 
     Null ids and null labels are ignored, copies of a text count once, and a text labelled both ways is
     toxic. Without labels the result is the English lexicon.
@@ -169,8 +157,7 @@ def fit_toxicity(
             word: Entry.from_counts(_PRIOR_CREDIT + toxic / _VOTES_PER_EXAMPLE, clean) for word, toxic, clean in seen
         }
 
-    elected = _elected_entries(uses, _best_entries(words, chance, min_evidence))
-    elected = elected.orderBy(F.desc("evidence"), "entry").limit(max_entries).collect()
+    elected = _elected_entries(uses, _best_entries(words, chance, min_evidence)).collect()
     learned = {row.entry: Entry.from_counts(row.credit, row.clean) for row in elected}
     return ToxicityModel(learned | english(ENGLISH_ABUSE), english(ENGLISH_VIOLENCE), typical_chars or TYPICAL_CHARS)
 

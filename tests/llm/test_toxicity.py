@@ -1,5 +1,6 @@
 """All insults and threats here are made up for the tests."""
 
+import math
 import random
 
 import pytest
@@ -25,6 +26,10 @@ LABELS = "doc_id LONG, toxic INT"
         ("The coach said, you are an idiot. You are an idiot.", [0.25, 1.0]),
         ('The sign read "Keep out. You idiot." You idiot.', [0.25, 1.0]),
         ('An open " quote\nYou idiot', [1.0]),
+        ("I told you, you are an idiot.", [1.0]),
+        ("She said I told you, you idiot.", [0.25]),
+        ("No you idiot.", [1.0]),
+        ("I don't think you are an idiot.", [0.1]),
         ("I will kill you", [1.0]),
         ("I will never hurt you", [0.1]),
         ("Kill yourself", [1.0]),
@@ -45,6 +50,47 @@ def test_an_ambiguous_word_condemns_only_where_it_is_dense(spark):
     assert [row.doc_id for row in flagged.collect()] == [2]
 
 
+def test_intent_and_target_outweigh_an_innocent_sense_and_padding_hides_nothing():
+    model = ToxicityModel({"pig": Entry(0.4, ambiguity=0.5)}, {"die": Entry.from_counts(4.5, innocent_uses=85)})
+    for text, expected in {"You should die.": 0.9, "You pig.": 0.4, "Wo ist die Welle?": 0.05 * 0.25 * 0.05}.items():
+        for padded in (text, f"{prose(1, 20_000)}. {text}"):
+            assert model.score(next(model.clauses([padded])), len(padded)) == pytest.approx(expected)
+
+
+def plain_clause_score(words: list[str]) -> float:
+    """The grammar's rules for one clause of the words in `test_the_grammar_equals_its_rules`, by looking back."""
+
+    def still_holds(cue: str, before: list[str], free: tuple[str, ...] = ()) -> list[str] | None:
+        counted = [word for word in before if word not in free]
+        since = counted[len(counted) - counted[::-1].index(cue) :] if cue in counted else None
+        return since if since is not None and len(since) < 3 else None
+
+    chances = []
+    for at, word in enumerate(words):
+        before = words[:at]
+        if word == "idiot":
+            weight = 1.0 if before[-1:] in (["are"], ["you"], ["idiot"]) else 0.9
+        elif word == "kill":
+            since = still_holds("will", before)
+            weight = 1.0 if not before or (since is not None and "kill" not in since) else 0.25
+        else:
+            continue
+        since = still_holds("not", before, free=("are", "idiot", "kill"))
+        negated = since is not None and since[:1] != ["you"]
+        reported = any(pair[1] == "said" and pair[0] != "i" for pair in zip(["", *before], before, strict=False))
+        chances.append(weight * (0.1 if negated else 1) * (0.25 if reported else 1))
+    aimed = 1.0 if "you" in words else 0.7 if "idiot" in words else 0.05
+    return aimed * (1 - math.prod(1 - chance for chance in chances))
+
+
+def test_the_grammar_equals_its_rules():
+    chance = random.Random(2)
+    vocabulary = ["idiot", "kill", "will", "are", "you", "not", "i", "said", "wave", "wave"]
+    clauses = [chance.choices(vocabulary, k=chance.randint(1, 9)) for _ in range(5000)]
+    scores = [sum(clause.score for clause in found) for found in MODEL.clauses(list(map(" ".join, clauses)))]
+    assert scores == pytest.approx(list(map(plain_clause_score, clauses)))
+
+
 def test_clauses_come_with_their_spans(spark):
     text = "Good 🌊 today. You idiot, I will hurt you"
     verdict = documents(spark, [(1, text)]).select(toxicity("text", MODEL)).first()[0]
