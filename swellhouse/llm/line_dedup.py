@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellhouse.llm.corpus import KEY, WORD, keyed, settle, with_findings
+from swellhouse.llm.simhash import fingerprint
 from swellhouse.operators.frames import derive, derive_once, join_lookup
 
 WILDCARD = "<*>"
@@ -38,13 +39,13 @@ class TemplateRules:
 
 
 def _masked(line: Column) -> Column:
-    """A line's tokens with wildcards for the variable ones, unless those are most of it: data is no template."""
+    """A line's tokens with wildcards for the variable ones. A data row, without any constant word, stays as it is."""
     tokens = F.regexp_extract_all(line, F.lit(WORD), 0)
-    is_prose = 2 * F.size(F.filter(tokens, lambda token: token.rlike(_VARIABLE))) <= F.size(tokens)
+    has_word = F.exists(tokens, lambda token: ~token.rlike(_VARIABLE) & token.rlike(r"\p{L}"))
     masked = F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
     # Most lines have nothing to mask and single spaces only; one quick scan spares them the splitting.
     needs_work = line.rlike(rf"[\x09-\x0D{_VARIABLE_MARKS}]") | line.contains("  ")
-    return F.when(needs_work, F.array_join(F.when(is_prose, masked).otherwise(tokens), " ")).otherwise(F.trim(line))
+    return F.when(needs_work, F.array_join(F.when(has_word, masked).otherwise(tokens), " ")).otherwise(F.trim(line))
 
 
 def _parse(documents: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -89,22 +90,33 @@ def _generalise(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return similar.select(*KEY, "number", template.alias("template"))
 
 
+def _templates(documents: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
+    """The lines that have a `template`, and the templates that recur."""
+    lines = _parse(documents, rules)
+    busy_leaves = settle(_recurring(lines, ["leaf"], rules).select("leaf"))
+    parsed = settle(_generalise(settle(lines.join(busy_leaves, "leaf", "left_semi")), rules))
+    return parsed, _recurring(parsed, ["template"], rules)
+
+
 def templated_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Every line whose template recurs: its document's key, its `number` from 0, and the `template`,
     with how many `documents` have it and the `first_id` of those.
     """
-    lines = _parse(documents, rules)
-    busy_leaves = settle(_recurring(lines, ["leaf"], rules).select("leaf"))
-    parsed = settle(_generalise(settle(lines.join(busy_leaves, "leaf", "left_semi")), rules))
-    return join_lookup(parsed, _recurring(parsed, ["template"], rules), ["template"])
+    return join_lookup(*_templates(documents, rules), ["template"])
+
+
+def _away_from_first(documents: DataFrame, rules: TemplateRules, copy_bits: int) -> DataFrame:
+    """The `templated_lines` of documents whose fingerprint is further than `copy_bits` from that of `first_id`."""
+    parsed, recurring = _templates(documents, rules)
+    prints = settle(keyed(documents).select(*KEY, fingerprint("text").alias("fingerprint"))).distinct()
+    firsts = prints.groupBy(F.col("key_id").alias("first_id")).agg(F.min("fingerprint").alias("first_print"))
+    lines = join_lookup(parsed, settle(join_lookup(recurring, firsts, ["first_id"])), ["template"])
+    return join_lookup(lines, prints, KEY).where(f"bit_count(fingerprint ^ first_print) > {copy_bits}")
 
 
-def _cleaned(documents: DataFrame, rules: TemplateRules, keep_first: bool) -> DataFrame:
-    """Each input `row`, with its `kept` text, `n_lines` and the numbers of the lines `dropped`."""
-    recurring = templated_lines(documents, rules)
-    if keep_first:
-        recurring = recurring.where("key_id <> first_id")
-    dropped = settle(recurring.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped")))
+def _cleaned(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Each input `row`, with its `kept` text, `n_lines` and the numbers of the `unwanted` lines as `dropped`."""
+    dropped = settle(unwanted.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped")))
     rows = derive_once(with_findings(keyed(documents), dropped), lines=F.split(F.col("row.text"), "\n"))
     others = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
     return rows.selectExpr(
@@ -121,20 +133,25 @@ def boilerplate_report(documents: DataFrame, rules: TemplateRules = TemplateRule
     One row per input row: `doc_id`, `n_lines`, `n_dropped`, the `dropped_lines` counted from 0, and the
     `text` that is left. Lines end at line feeds; blank ones stay, and kept ones are unchanged. A null
     text stays null and has no lines. A null id is an id like any other, repeated rows count once and
-    are treated alike, and other columns are ignored.
+    are treated alike, and other columns are ignored. Tokens that tie in support stay or go together. Texts
+    and lines of any length are read whole, and an empty table gives an empty table.
     """
-    return _cleaned(documents, rules, keep_first=False).selectExpr(
+    return _cleaned(documents, templated_lines(documents, rules)).selectExpr(
         "row.doc_id", "n_lines", "bigint(size(dropped)) AS n_dropped", "dropped AS dropped_lines", "kept AS text"
     )
 
 
 def drop_boilerplate(
-    documents: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False
+    documents: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False, copy_bits: int | None = None
 ) -> DataFrame:
     """The documents with their `text` cleaned as in `boilerplate_report`, and other columns untouched.
 
     A document that loses all its words is dropped; one that never had any stays. With `keep_first`, the
     document with the least id keeps its lines of each template, so a much-copied article survives once.
+    With `copy_bits`, so do its near copies, whose SimHash fingerprints are within that many bits of its own.
+    They then stay whole for a near-duplicate stage to remove, instead of surviving it as fragments.
     """
-    cleaned = _cleaned(documents, rules, keep_first).where(r"size(dropped) = 0 OR kept RLIKE '\\S'")
+    lines = templated_lines(documents, rules) if copy_bits is None else _away_from_first(documents, rules, copy_bits)
+    unwanted = lines.where("key_id <> first_id") if keep_first else lines
+    cleaned = _cleaned(documents, unwanted).where(r"size(dropped) = 0 OR kept RLIKE '\\S'")
     return cleaned.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")

@@ -1,7 +1,15 @@
 """All names and addresses here are made up for the tests."""
 
+import math
+import random
+import re
+from collections import Counter, defaultdict
+
+import pyarrow.parquet as pq
+
+from swellhouse.llm import queries
 from swellhouse.llm.line_dedup import boilerplate_report, drop_boilerplate, templated_lines
-from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashing_columns, words_of
 
 NAMES = ["Ana"] * 5 + ["Bo", "Cy", "Di", "Ed", "Flo", "Gus", "Hal"]
 
@@ -12,7 +20,7 @@ def page(number: int) -> str:
         prose(number, 25),
         f"Page {number} of 12",
         "",
-        f"{number} {number * 7} {number * 13} total",
+        f"{number} {number * 7} | {number * 13}%",
         f"Posted by {prose(100 + number, 6)}",
         " All  rights\treserved.\r" if number % 2 else "All rights reserved.",
     ]
@@ -57,5 +65,54 @@ def test_emptied_documents_go_and_the_first_can_keep_its_lines(spark):
     assert in_order(kept.select("doc_id", "text").collect()) == [rows[0], (7, "A reader's own remark"), *others[1:]]
 
 
+def test_a_line_that_is_mostly_a_stamp_goes(spark):
+    pages = [(number, f"Updated 2024-03-{10 + number} 12:{10 + number}\n{prose(number, 9)}") for number in range(12)]
+    assert [row.dropped_lines for row in boilerplate_report(documents(spark, pages)).collect()] == [[0]] * 12
+
+
+def plain_dropped_lines(texts: list[str]) -> list[list[int]]:
+    """The default rules, one line at a time."""
+
+    def masked(line: str) -> tuple[str, ...]:
+        tokens = ["<*>" if re.search("[0-9@/]", token) else token for token in words_of(line)]
+        return tuple(tokens if any(map(str.isalpha, "".join(tokens))) else words_of(line))
+
+    def fields(tokens: tuple[str, ...]) -> list[tuple]:
+        return [(len(tokens), tokens[:2], *field) for field in enumerate(tokens)]
+
+    lines = {text: list(map(masked, text.split("\n"))) for text in texts}
+    support = Counter(field for own in lines.values() for tokens in set(own) for field in fields(tokens))
+
+    def template(tokens: tuple[str, ...]) -> tuple[str, ...] | None:
+        counts = [support[field] for field in fields(tokens)]
+        weakest = sorted([*counts, 0], reverse=True)[max(math.ceil(0.6 * len(tokens)), min(len(tokens), 3)) - 1]
+        constant = (token if n >= max(5, weakest / 2) else "<*>" for token, n in zip(tokens, counts, strict=True))
+        return tuple(constant) if weakest >= 5 else None
+
+    templates, having = {text: list(map(template, own)) for text, own in lines.items()}, defaultdict(set)
+    for text, own in templates.items():
+        for found in filter(None, own):
+            having[found].add(text)
+    return [[at for at, found in enumerate(templates[text]) if len(having[found]) >= 5] for text in texts]
+
+
+def test_random_lines_with_tied_support_equal_the_plain_rules(spark):
+    chance = random.Random(4)
+
+    def line() -> str:
+        return " ".join(chance.choices(["a", "a", "b", "c", "d", "-", "7", "8/9"], k=chance.randint(0, 6)))
+
+    texts = ["\n".join(line() for _ in range(6)) for _ in range(400)]
+    found = sorted(boilerplate_report(documents(spark, enumerate(texts))).collect())
+    assert [row.dropped_lines for row in found] == plain_dropped_lines(texts)
+    assert 300 < sum(row.n_dropped for row in found) < 2000
+
+
+def test_the_query_equals_the_plain_rules(spark, data_dir):
+    texts = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    found = sorted(queries.line_dedup(spark, data_dir).collect())
+    assert [row.dropped_lines for row in found] == plain_dropped_lines(texts)
+
+
 def test_an_empty_table(spark):
     assert boilerplate_report(documents(spark, [])).collect() == []
