@@ -3,6 +3,9 @@
 Each unit vector u is stored as s·q, with q in int8, and leaves the error e = |u - s·q|. By the
 Cauchy-Schwarz inequality, cos(u, v) <= s_u·s_v·(q_u · q_v) + e_u + e_v + e_u·e_v. Only pairs for which
 that bound reaches the threshold are recomputed in double precision, so no link is missed or made up.
+
+Every vector is quantised once, and only its codes travel to the tiles that it meets. The original
+follows just to those meetings in which the codes leave it a possible partner.
 """
 
 import math
@@ -10,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from swellhouse.llm.arrays import Groups
+from swellhouse.llm.arrays import Groups, flat_bytes
 from swellhouse.llm.corpus import settle
-from swellhouse.llm.embeddings import Vectors, identified_vectors
+from swellhouse.llm.embeddings import Vectors, identified_vectors, of_equal_length
 from swellhouse.operators.components import connected_components
 from swellhouse.operators.frames import derive, join_lookup, union_all
 from swellhouse.session import shuffle_partitions
@@ -31,14 +34,28 @@ _SQUARE_ROWS = 256
 _ROUNDING_MARGIN = 1e-5
 
 
+def _packing(length: int) -> np.dtype:
+    return np.dtype([("scale", "<f4"), ("error", "<f4"), ("codes", "i1", (length,))])
+
+
+def quantise(vectors: Vectors) -> pa.Array:
+    """Each vector as the bytes of its scale, its error and its int8 codes."""
+    units = vectors.values / vectors.norms[:, None]
+    packed = np.empty(len(units), _packing(units.shape[1]))
+    packed["scale"] = np.abs(units).max(axis=1) / 127
+    scales = packed["scale"].astype(np.float64)[:, None]
+    packed["codes"] = np.rint(units / scales)
+    packed["error"] = np.linalg.norm(units - packed["codes"] * scales, axis=1)
+    rows = pa.Array.from_buffers(pa.binary(packed.itemsize), len(packed), [None, pa.py_buffer(packed.tobytes())])
+    return rows.cast(pa.binary())
+
+
 class QuantisedVectors:
-    """Vectors as int8 `codes`, with the `scales` that restore their unit vectors and the `errors` left."""
+    """Packed vectors as int8 `codes`, with the `scales` that restore their unit vectors and the `errors` left."""
 
-    def __init__(self, vectors: Vectors):
-        units = vectors.values / vectors.norms[:, None]
-        self.scales = np.abs(units).max(axis=1) / 127
-        self.codes = np.rint(units / self.scales[:, None]).astype(np.int8)
-        self.errors = np.linalg.norm(units - self.codes * self.scales[:, None], axis=1)
+    def __init__(self, packed: pa.Array):
+        fields = flat_bytes(packed).view(_packing(len(packed[0].as_py()) - _packing(0).itemsize))
+        self.scales, self.errors, self.codes = (fields[name].copy() for name in fields.dtype.names)
 
     def cosine_ceilings(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """For all rows against all columns, a value that their cosine cannot exceed."""
@@ -59,23 +76,31 @@ def _squares(tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows[top : top + _SQUARE_ROWS], columns[left : left + _SQUARE_ROWS]
 
 
-def _links(vectors: Vectors, tiles: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows between two tiles, or within the only one, in bounded batches."""
-    quantised = QuantisedVectors(vectors)
-    for rows, columns in _squares(tiles):
+def _possible_pairs(meeting: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that their codes cannot rule out, between two tiles or within the only one, in batches."""
+    quantised = QuantisedVectors(meeting["packed"].combine_chunks())
+    for rows, columns in _squares(meeting["tile"].to_numpy()):
         possible = quantised.cosine_ceilings(rows, columns) >= threshold
         cells = np.flatnonzero(np.triu(possible, 1) if rows[0] == columns[0] else possible)
         if len(cells):
-            left, right = rows[cells // len(columns)], columns[cells % len(columns)]
-            linked = vectors.cosines(left, vectors, right) >= threshold
-            yield left[linked], right[linked]
+            yield rows[cells // len(columns)], columns[cells % len(columns)]
+
 
+def _screen(meeting: pa.Table, threshold: float) -> pa.Table:
+    """The rows that have a possible partner here. Their pairs could be far too many to pass on."""
+    survives = np.zeros(len(meeting), bool)
+    for left, right in _possible_pairs(meeting, threshold):
+        survives[left] = survives[right] = True
+    return meeting.filter(survives)
 
-def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
+
+def _verify(survivors: pa.Table, threshold: float) -> pa.Table:
     """For each vector that has links here: how many, copies counted, and a `root` that it is connected to."""
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+    ids, copies, vectors = survivors["id"].to_numpy(), survivors["copies"].to_numpy(), Vectors(survivors["vector"])
     links, groups = np.zeros(len(ids), np.int64), Groups(len(ids))
-    for left, right in _links(Vectors(rows["vector"]), rows["tile"].to_numpy(), threshold):
+    for left, right in _possible_pairs(survivors, threshold):
+        linked = vectors.cosines(left, vectors, right) >= threshold
+        left, right = left[linked], right[linked]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         groups.link(left, right)
@@ -85,7 +110,7 @@ def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
 def tile_count(rows: Column, length: Column, tasks: int, tile_rows: int = TILE_ROWS) -> Column:
     """Into how many tiles a block of `rows` vectors of some `length` is cut.
 
-    Each vector is shuffled once per tile of its block, so tiles are as large as memory allows, and
+    A vector's codes are shuffled once per tile of its block, so tiles are as large as memory allows, and
     smaller only as far as that is needed to keep all `tasks` busy.
     """
     to_fit = F.ceil(F.greatest(rows / tile_rows, rows * length / TILE_COMPONENTS))
@@ -98,12 +123,24 @@ def _tile_products(distinct: DataFrame, threshold: float, tile_rows: int) -> Dat
     tasks = shuffle_partitions(distinct.sparkSession)
     tiles = tile_count(F.count("*"), F.col("block.length"), tasks, tile_rows)
     sizes = distinct.groupBy("block").agg(tiles.alias("tiles"))
-    tiled = derive(join_lookup(distinct, sizes, ["block"]), tile="pmod(xxhash64(id), tiles)")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, vectors in of_equal_length(batches):
+            yield rows.drop_columns("vector").append_column("packed", quantise(vectors))
+
+    packed_shape = distinct.selectExpr("block", "serial", "binary(NULL) AS packed").schema
+    codes = distinct.select("block", "serial", "vector").mapInArrow(pack, packed_shape)
+    tiled = derive(join_lookup(codes, settle(sizes), ["block"]), tile="pmod(xxhash64(serial), tiles)")
     meetings = derive(tiled, other="explode(sequence(0L, tiles - 1))").selectExpr(
-        "struct(block, least(tile, other), greatest(tile, other)) AS meeting", "tile", "id", "vector", "copies"
+        "struct(block, least(tile, other), greatest(tile, other)) AS meeting", "tile", "serial", "packed"
     )
-    meetings = meetings.repartition(tasks, "meeting").groupBy("meeting")
-    return meetings.applyInArrow(lambda rows: _compare_tiles(rows, threshold), "id LONG, links LONG, root LONG")
+
+    def by_meeting(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "meeting").groupBy("meeting")
+
+    survivors = settle(by_meeting(meetings).applyInArrow(lambda rows: _screen(rows, threshold), meetings.schema))
+    originals = by_meeting(survivors.join(distinct.select("serial", "id", "copies", "vector"), "serial"))
+    return originals.applyInArrow(lambda rows: _verify(rows, threshold), "id LONG, links LONG, root LONG")
 
 
 def near_duplicate_vectors(
@@ -117,12 +154,13 @@ def near_duplicate_vectors(
 
     A row with a null id or an unusable vector (null, zero, or with a null or non-finite component) links
     with nothing and is kept. Vectors of different lengths never link. Repeated rows link like any copies;
-    different vectors under one id share their links. Other columns are ignored.
+    different vectors under one id share their links. Other columns are ignored, and an empty table stays empty.
     """
     rows = identified_vectors(embeddings, f"struct({within} AS label, size(embedding) AS length) AS block")
     takes_part = F.expr("usable AND block.label IS NOT NULL")
     distinct = rows.where(takes_part).groupBy("block", "vector")
-    distinct = settle(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = settle(distinct.withColumn("serial", F.monotonically_increasing_id()))
 
     found = settle(_tile_products(distinct, threshold, tile_rows))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

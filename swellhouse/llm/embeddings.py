@@ -1,7 +1,10 @@
 """What the vector operators share: which vectors take part, and their exact cosine."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 _CELLS_IN_CACHE = 1 << 14
@@ -18,6 +21,14 @@ def identified_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     return embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector", f"{usable} AS usable", *others)
 
 
+def of_equal_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, "Vectors"]]:
+    """The rows of each batch by the length of their usable `vector`, with those vectors."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths()
+        for rows in (batch.filter(pc.equal(lengths, length)) for length in lengths.unique()):
+            yield rows, Vectors(pa.chunked_array([rows["vector"]]))
+
+
 class Vectors:
     """Usable vectors of one length, in double precision."""
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swellhouse.llm import queries
-from swellhouse.llm.embedding_dedup import QuantisedVectors, near_duplicate_vectors, tile_count
+from swellhouse.llm.embedding_dedup import QuantisedVectors, near_duplicate_vectors, quantise, tile_count
 from swellhouse.llm.embeddings import Vectors
 from tests.comparison import assert_same_rows, connect, stated_result
 from tests.llm.corpora import EMBEDDINGS, in_order, with_clashing_columns
@@ -17,8 +17,9 @@ def test_no_cosine_exceeds_its_ceiling_and_the_ceiling_is_close(length):
     values = np.random.default_rng(length).standard_t(3, (200, length))
     units = values / np.linalg.norm(values, axis=1, keepdims=True)
     everything = np.arange(len(values))
-    slack = QuantisedVectors(Vectors(pa.chunked_array([list(values)]))).cosine_ceilings(everything, everything)
-    slack = slack - units @ units.T
+    packed = quantise(Vectors(pa.chunked_array([list(values)])))
+    slack = QuantisedVectors(packed).cosine_ceilings(everything, everything) - units @ units.T
+    assert len(packed[0].as_py()) == length + 8
     assert slack.min() >= 0
     assert np.median(slack) < 0.07
 
