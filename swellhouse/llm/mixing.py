@@ -1,6 +1,6 @@
 """Mixing sources to target weights and dealing the mix into shuffled shards, in Spark SQL alone.
 
-Each source's documents are put in a seeded random order, repeated as far as its target asks, and cut
+Each source's documents are laid out in a new seeded order per epoch, as far as its target asks, and cut
 into blocks of about equal numbers of words. The sources' exact block quotas are then split down a
 binary tree over the shards, by one multivariate hypergeometric draw per node: that is how a global
 shuffle of the blocks would fill the shards, without sorting them. Each shard takes its own stretch of
@@ -22,12 +22,16 @@ from swellhouse.operators.keyed import first_row
 from swellhouse.operators.ranking import with_position
 from swellhouse.operators.series import Series, TotalBefore
 from swellhouse.session import shuffle_partitions
+from swellhouse.storage.scratch import new_scratch_path
 
-# A tree node lists one count per urn. Beyond this many sources, several share an urn and its permutation.
-MAX_URNS = 1024
+# Every source is an urn of blocks. A tree node with more urns than this is held in several rows.
+URNS_PER_ROW = 256
+
+# The entry in the metadata of a mix's `doc_id` column that names its manifest.
+MANIFEST = "mix_manifest"
 
 _DOCUMENT = [*KEY, "origin"]
-_LARGE_PRIME = 2**61 - 1
+_SWAP_ROUNDS = 32
 _LEVELS_PER_STAGE = 8
 
 
@@ -64,10 +68,33 @@ class Mix:
         )
 
     def documents(self, documents: DataFrame) -> DataFrame:
-        """The rows that the mix was planned from, each as often as it is taken, shard by shard in shuffled order."""
+        """The rows that the mix was planned from, each as often as it is taken, shard by shard in shuffled order.
+
+        They keep exactly their columns. Their places are written to a manifest, which `with_places` finds
+        again even after the rows have been stored as Parquet.
+        """
+        manifest = new_scratch_path(documents.sparkSession)
+        position = F.row_number().over(Window.partitionBy("shard").orderBy("order", *_DOCUMENT)) - 1
+        places = F.sort_array(F.collect_list(F.struct("shard", "position"))).alias("places")
+        self.placements.withColumn("position", position).groupBy(*_DOCUMENT).agg(places).write.parquet(manifest)
+
         rows = one_row_each(_with_origin(documents), _DOCUMENT).join(self.placements, _DOCUMENT)
         shards = rows.repartition(shuffle_partitions(documents.sparkSession), "shard")
-        return shards.sortWithinPartitions("shard", "order").select("row.*")
+        in_order = shards.sortWithinPartitions("shard", "order", *_DOCUMENT)
+        return in_order.select("row.*").withMetadata("doc_id", {MANIFEST: manifest})
+
+
+def with_places(mixed: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of each row of `Mix.documents`, with its `shard` and its `position` there from 0.
+
+    Both are null for rows that stem from no mix.
+    """
+    rows, manifest = _with_origin(mixed), mixed.schema["doc_id"].metadata.get(MANIFEST)
+    place = F.lit(None).cast("STRUCT<shard: LONG, position: INT>")
+    if manifest:
+        rows = rows.hint("merge").join(mixed.sparkSession.read.parquet(manifest), _DOCUMENT, "left")
+        place = F.try_element_at("places", F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(*_DOCUMENT)))
+    return rows.withColumn("place", place).select("row.doc_id", "row.text", "place.*")
 
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -85,7 +112,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 
     The null source is a source of its own. Sources without a positive weight and documents without
     words are never taken. Rows equal in id, text and source are one document; a null id is an id like
-    any other. Other columns are carried along untouched.
+    any other. Other columns are carried along untouched. Among equally good closing documents the seeded
+    order decides. Texts of any length count whole, and an empty table gives an empty mix.
     """
     sized = _with_origin(documents).select(*_DOCUMENT, "row.doc_id", F.regexp_count("text", F.lit(WORD)).alias("size"))
     sizes = settle(derive(sized, size="bigint(size)").distinct())
@@ -121,12 +149,9 @@ def _with_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataF
 
 
 def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's `quota` of blocks, its `urn`, its `first_block` there and all the `urn_blocks`."""
+    """Add each source's `quota` of blocks and the number of its `urn`."""
     numbered, _ = with_position(sources, ["origin"])
-    quotas = derive(numbered, quota=F.ceil(F.col("target") / recipe.block_words), urn=F.col("position") % MAX_URNS)
-    urn = Window.partitionBy("urn")
-    first_block = F.sum("quota").over(urn.orderBy("position")) - F.col("quota")
-    return derive(quotas, first_block=first_block, urn_blocks=F.sum("quota").over(urn)).drop("position")
+    return derive(numbered, quota=F.ceil(F.col("target") / recipe.block_words)).withColumnRenamed("position", "urn")
 
 
 def _up_to_target(copies: DataFrame) -> DataFrame:
@@ -138,17 +163,30 @@ def _up_to_target(copies: DataFrame) -> DataFrame:
     return copies.where(fits).unionByName(closing.where("start + size / 2 < target"))
 
 
+def permuted(number: Column, size: Column, key: Column) -> Column:
+    """The image of a number below `size` under the random permutation that `key` names.
+
+    This is the swap-or-not shuffle (Hoang et al., 2012): each round pairs the numbers up by a hashed sum,
+    and a hashed coin per pair says whether the two change places.
+    """
+
+    def swap_or_not(own: Column, round_number: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, round_number), size) - own, size)
+        return F.when(F.xxhash64(key, round_number, F.greatest(own, partner)) < 0, partner).otherwise(own)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), number, swap_or_not)
+
+
 def _taken_copies(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per document and `epoch` that the mix takes, with its block's `slot` in the urn."""
-    lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(recipe.seed), *KEY))
-    laid = Series(["origin"], ["lot", *KEY], longest=sys.maxsize).scan(lots, words_before=TotalBefore("size"))
-    copies = derive(
-        laid.join(sources.where("quota > 0"), "origin"), epoch="explode(sequence(0L, ceil(target / source_size) - 1))"
-    )
-    taken = _up_to_target(settle(derive(copies, start="epoch * source_size + words_before")))
-    block = f"CAST(first_block + floor((start + size / 2) / {recipe.block_words}) AS DECIMAL(18))"
-    # Multiplying by a prime that is larger than the urn permutes its blocks.
-    return derive(taken, slot=f"bigint(pmod({block} * {_LARGE_PRIME}BD + xxhash64({recipe.seed}, urn), urn_blocks))")
+    wanted = sizes.where("size > 0").join(sources.where("quota > 0"), "origin")
+    copies = derive(wanted, epoch="explode(sequence(0L, ceil(target / source_size) - 1))")
+    lot = F.xxhash64(F.lit(recipe.seed), "epoch", *KEY).alias("lot")
+    lots = copies.select(*_DOCUMENT, "size", "epoch", "urn", "quota", "target", lot)
+    laid = Series(["urn"], ["epoch", "lot", *KEY], longest=sys.maxsize).scan(lots, start=TotalBefore("size"))
+    block = F.expr(f"floor((start + size / 2) / {recipe.block_words})")
+    slot = permuted(block, F.col("quota"), F.xxhash64(F.lit(recipe.seed), "urn"))
+    return derive_once(_up_to_target(settle(laid)), slot=slot)
 
 
 def _hypergeometric(marked: Column, pool: Column, draws: Column, seed: Column) -> Column:
@@ -194,36 +232,56 @@ def _multivariate_hypergeometric(counts: Column, pool: Column, draws: Column, se
     return F.aggregate(counts, state(F.array().cast("ARRAY<LONG>"), pool, draws), draw).taken
 
 
+def _in_rows(urns: DataFrame) -> DataFrame:
+    """Gather the `urns` of each `shard` into numbered rows, with the `pool` of each row's blocks."""
+    listed = F.sort_array(F.collect_list(F.struct("urn", "blocks", F.expr("0L AS first_slot")))).alias("urns")
+    return urns.groupBy("shard", F.expr(f"urn DIV {URNS_PER_ROW} AS row")).agg(F.sum("blocks").alias("pool"), listed)
+
+
+def _with_drawn(nodes: DataFrame, rows: int, wanted: int, seed: Column) -> DataFrame:
+    """Draw up to `wanted` blocks from each node of at most `rows` rows: a row's `draws`, and those `drawn` per urn.
+
+    Drawing among the rows first and then within each is the same law as one draw among all urns.
+    """
+    if rows == 1:
+        nodes = derive(nodes, draws=F.least("pool", F.lit(wanted)))
+    else:
+        above = _in_rows(nodes.selectExpr("shard", "row AS urn", "pool AS blocks"))
+        shares = _with_drawn(above, math.ceil(rows / URNS_PER_ROW), wanted, F.xxhash64(seed))
+        shares = shares.selectExpr("shard", "inline(arrays_zip(urns.urn, drawn)) AS (row, draws)")
+        nodes = nodes.join(shares, ["shard", "row"])
+    row_seed = F.xxhash64(seed, "shard", "row")
+    drawn = _multivariate_hypergeometric(F.col("urns.blocks"), F.col("pool"), F.col("draws"), row_seed)
+    return derive_once(nodes, drawn=drawn)
+
+
 def shard_quotas(urns: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Split the `quota` of each `urn` (numbered from 0) among shards of `shard_blocks`; the last gets the rest.
 
     Per `shard` and `urn`: the number of `blocks` that the shard takes, and the `first_slot` of them.
     """
-    total = urns.agg(F.sum("quota")).first()[0] or 0
-    nodes = urns.selectExpr(
-        "0L AS shard", "sum(quota) AS pool", "sort_array(collect_list(struct(urn, quota))).quota AS counts"
-    ).where("pool > 0")
-    nodes = derive(nodes, firsts="transform(counts, count -> 0L)")
-    children = """inline(array(
-        struct(shard, draws AS pool, drawn AS counts, firsts),
-        struct(shard + half AS shard, pool - draws AS pool, zip_with(counts, drawn, (a, b) -> a - b) AS counts,
-               zip_with(firsts, drawn, (a, b) -> a + b) AS firsts)))"""
+    total, last_urn = urns.selectExpr("zeroifnull(sum(quota))", "zeroifnull(max(urn))").first()
+    nodes = _in_rows(urns.where("quota > 0").selectExpr("0L AS shard", "urn", "quota AS blocks"))
+    rows = last_urn // URNS_PER_ROW + 1
+
+    def child(shard: str, pool: str, blocks: str, first_slot: str) -> str:
+        share = f"struct(it.urn AS urn, {blocks} AS blocks, {first_slot} AS first_slot)"
+        shares = f"zip_with(urns, drawn, (it, n) -> {share})"
+        return f"struct({shard} AS shard, row, {pool} AS pool, filter({shares}, it -> it.blocks > 0) AS urns)"
 
     for height in reversed(range((max(total - 1, 0) // shard_blocks).bit_length())):
-        nodes = derive(nodes, half=F.lit(2**height), draws=F.least("pool", F.lit(2**height * shard_blocks)))
-        node_seed = F.xxhash64(F.lit(seed), F.lit(height), "shard")
-        drawn = _multivariate_hypergeometric(F.col("counts"), F.col("pool"), F.col("draws"), node_seed)
-        nodes = derive_once(nodes, drawn=drawn).selectExpr(children).where("pool > 0")
+        node_seed = F.xxhash64(F.lit(seed), F.lit(height))
+        nodes = _with_drawn(settle(nodes) if rows > 1 else nodes, rows, 2**height * shard_blocks, node_seed)
+        left = child("shard", "draws", "n", "it.first_slot")
+        right = child(f"shard + {2**height}", "pool - draws", "it.blocks - n", "it.first_slot + n")
+        nodes = nodes.selectExpr(f"inline(array({left}, {right}))").where("pool > 0")
         if height % _LEVELS_PER_STAGE == _LEVELS_PER_STAGE // 2:
-            nodes = nodes.repartition(shuffle_partitions(urns.sparkSession), "shard")
-
-    shares = nodes.selectExpr("shard", "firsts", "posexplode(counts) AS (urn, blocks)").where("blocks > 0")
-    return shares.selectExpr("shard", "urn", "blocks", "firsts[urn] AS first_slot")
+            nodes = nodes.repartition(shuffle_partitions(urns.sparkSession), "shard", "row")
+    return nodes.selectExpr("shard", "inline(urns)")
 
 
 def _shard_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The `shard` of every `slot` of every `urn`."""
-    urns = sources.groupBy("urn").agg(F.sum("quota").alias("quota"))
-    return shard_quotas(urns, recipe.shard_blocks, recipe.seed).selectExpr(
-        "shard", "bigint(urn) AS urn", "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot"
+    return shard_quotas(sources, recipe.shard_blocks, recipe.seed).selectExpr(
+        "shard", "urn", "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot"
     )

@@ -1,11 +1,13 @@
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from swellhouse.llm import mixing, queries
-from swellhouse.llm.mixing import Recipe, plan_mix, repeating_weights, shard_quotas
+from swellhouse.llm.mixing import Recipe, permuted, plan_mix, repeating_weights, shard_quotas
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashing_columns, words_of
 
 SMALL_SHARDS = Recipe(volume=1.5, max_epochs=2, block_words=20, shard_blocks=8)
@@ -48,8 +50,10 @@ def test_reruns_agree_under_any_partitioning(mix, corpus):
     assert in_order(again.placements.collect()) == in_order(mix.placements.collect())
 
 
-def test_the_tree_splits_quotas_exactly_and_by_the_hypergeometric_law(spark):
-    quotas, size = [30_000, 0, 9_000, 1_000], 40
+@pytest.mark.parametrize("urns_per_row", [mixing.URNS_PER_ROW, 2])
+def test_the_tree_splits_quotas_exactly_and_by_the_hypergeometric_law(spark, monkeypatch, urns_per_row):
+    monkeypatch.setattr(mixing, "URNS_PER_ROW", urns_per_row)
+    quotas, size = [26_000, 0, 9_000, 1_000, 4_000], 40
     urns = spark.createDataFrame(list(enumerate(quotas)), "urn LONG, quota LONG")
     split = shard_quotas(urns, size, seed=1)
     assert not re.search("Python|Pandas|Arrow", split._jdf.queryExecution().executedPlan().toString())
@@ -63,8 +67,36 @@ def test_the_tree_splits_quotas_exactly_and_by_the_hypergeometric_law(spark):
     np.testing.assert_allclose(table.var(), size * share * (1 - share), rtol=0.15)
 
 
-def test_odd_rows_and_more_sources_than_urns(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_URNS", 2)
+@pytest.mark.parametrize("size", [150, 1024])
+def test_blocks_are_permuted_by_no_rotation_or_reversal(spark, size):
+    images = spark.range(size).select(*(permuted(F.col("id"), F.lit(size), F.lit(key)) for key in (1, 2)))
+    one, other = np.array(images.collect()).T
+    assert sorted(one) == sorted(other) == list(range(size))
+    assert len(set(np.diff(one) % size)) > size / 2 and (one == other).mean() < 0.1
+
+
+def test_the_mix_equals_laying_out_each_source_by_hand(spark):
+    chance, recipe = random.Random(3), Recipe(volume=1.5, max_epochs=2, block_words=30, shard_blocks=500)
+    frame = documents(spark, [(n, prose(n, chance.randint(1, 5)), f"site {n % 300:03}") for n in range(1500)])
+    mix = plan_mix(frame, repeating_weights(frame, queries.SOURCE_WEIGHTS), recipe)
+    lots = [F.xxhash64(F.lit(0), F.lit(epoch).cast("long"), "doc_id", F.xxhash64("text")) for epoch in (0, 1)]
+    rows = mix.summary().join(frame.select("doc_id", F.array(*lots).alias("lots")), "doc_id").collect()
+
+    for source in {row.source for row in rows}:
+        own, taken = [row for row in rows if row.source == source], Counter()
+        epochs = range(2 if own[0].target > own[0].source_size else 1)
+        waiting = [row for epoch in epochs for row in sorted(own, key=lambda row: row.lots[epoch])]
+        while waiting and taken.total() + waiting[0].size <= own[0].target:
+            taken[waiting[0].doc_id] += waiting.pop(0).size
+        missing = own[0].target - taken.total()
+        if waiting and (closing := min(waiting, key=lambda row: abs(missing - row.size))).size / 2 < missing:
+            taken[closing.doc_id] += closing.size
+        assert [row.taken for row in own] == [taken[row.doc_id] for row in own]
+    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
+
+
+def test_odd_rows_and_sources_in_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "URNS_PER_ROW", 2)
     rows = [(*row, None) for row in ODD_ROWS] + [(n, prose(n, 1 + n % 17), f"site {n % 6}") for n in range(120)]
     frame = with_clashing_columns(documents(spark, [*rows, (500, "", "wordless")]))
     weights = [(None, 1.0), ("site 0", 0.0), ("site 1", None), ("site 2", 0.01), ("site 3", 0.004), ("wordless", 5.0)]
