@@ -5,19 +5,27 @@ descends to its longest matching prefix, and then all trees ascend together, one
 as soon as a vector nearer than its current neighbours would have been met with the wanted probability
 (Aumüller et al., "PUFFINN", 2019). So recall holds on any data: clustered vectors stop early, and
 structureless ones look further.
+
+All trees begin with the same few bits, and the forest is cut into shards by that prefix. A query first
+searches the shard of its own prefix. Its neighbours there bound how far the true ones can be, and with
+that bound it goes on only to the prefixes under which a nearer vector is likely to lie.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from swellhouse.llm.arrays import ranges
 from swellhouse.llm.corpus import settle
-from swellhouse.llm.embeddings import Vectors, identified_vectors
+from swellhouse.llm.embeddings import Vectors, identified_vectors, of_equal_length
+from swellhouse.operators.frames import derive, join_lookup
 from swellhouse.operators.keyed import first_row, top_rows
 from swellhouse.session import shuffle_partitions
 
@@ -25,7 +33,30 @@ HASH_BITS = 32
 
 # How far the key just outside a span lies before its start, and before its excluded end.
 _OUTSIDE = np.array([[1], [0]])
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+# A query at the edge of its prefix gets a poor bound there, so it tries so many prefixes before all the others.
+_NEXT_PREFIXES = 4
+
+_PREFIX = ["length", "prefix"]
+_SHARD = [*_PREFIX, "part"]
+_VISIT = pa.schema(
+    {"id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64()), "compared": pa.int64()}
+)
+
+
+@dataclass(frozen=True)
+class Search:
+    """What a search must find, and how its forest is laid out."""
+
+    count: int = 5
+    recall: float = 0.95
+    """The least probability with which each true neighbour is found; 1 makes the search exact."""
+    trees: int = 128
+    shard_rows: int = 16_384
+    """A prefix with more vectors than this is dealt into parts by id, so that copies cannot crowd a task."""
+    block_rows: int = 16_384
+    """About how many of a shard's queries one task takes."""
+    seed: int = 0
 
 
 class Forest:
@@ -59,12 +90,12 @@ class Forest:
             spans, free = wider, free + 1
 
     def search(
-        self, queries: Vectors, query: int, keys: np.ndarray, own_id: int, count: int, recall: float
+        self, queries: Vectors, query: int, keys: np.ndarray, own_id: int, count: int, recall: float, floor: float = -2
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and cosines of one query's `count` nearest found, and how many vectors it was compared with.
 
         Candidates are compared in single precision. All within its rounding error of the best are then
-        ranked exactly, ties to the smaller id.
+        ranked exactly, ties to the smaller id. Cosines below `floor`, which is known from elsewhere, are not sought.
         """
         unit = (queries.values[query] / queries.norms[query]).astype(np.float32)
         margin = 2 * (len(unit) + 2) * np.finfo(np.float32).eps
@@ -76,11 +107,10 @@ class Forest:
             new = np.flatnonzero(unseen_before != unseen)
             rows, rough = np.concatenate([rows, new]), np.concatenate([rough, self._rough_units.take(new, 0) @ unit])
             compared += len(new)
-            if compared >= count:
-                bar = np.partition(rough, -count)[-count] - margin
-                rows, rough = rows[rough >= bar], rough[rough >= bar]
-                if _chance_to_miss(bar, prefix_bits, len(keys)) < 1 - recall:
-                    break
+            bar = max(floor, np.partition(rough, -count)[-count] if len(rough) >= count else floor) - margin
+            rows, rough = rows[rough >= bar], rough[rough >= bar]
+            if _chance_to_miss(bar, prefix_bits, len(keys)) < 1 - recall:
+                break
         ids, scores = self._ids[rows], self._vectors.cosines(rows, queries, query)
         best = np.lexsort([ids, -scores])[:count]
         return ids[best], scores[best], compared
@@ -92,60 +122,113 @@ def _chance_to_miss(cosine: float, prefix_bits: int, trees: int) -> float:
     return (1 - same_bit**prefix_bits) ** trees
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, count: int, recall: float, trees: int, seed: int) -> pa.Table:
-    if not queries.num_rows or not shard.num_rows:
-        return _FOUND.empty_table()
-    forest = Forest(shard["id"].to_numpy(), Vectors(shard["vector"]), trees, seed)
-    query_ids, asked = queries["id"].to_numpy(), Vectors(queries["vector"])
-    found = (forest.search(asked, at, keys, query_ids[at], count, recall) for at, keys in enumerate(forest.keys(asked)))
-    ids, scores, _ = zip(*found, strict=True)
-    askers = np.repeat(query_ids, list(map(len, ids)))
-    return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+def likely_prefixes(projections: np.ndarray, cosine: float, miss: float, most: int | None = None) -> np.ndarray:
+    """Prefixes that hold a vector at `cosine` from a query, or nearer, except with the probability `miss`.
+
+    `projections` are those of the unit query on the prefix's Gaussian planes. Such a vector lies across a
+    plane with a chance that falls with the projection, and bit by bit the least likely prefixes are given up.
+    With `most`, only so many of the likeliest are returned.
+    """
+    cotangent = max(cosine, 0) / math.sqrt(max(1 - cosine**2, np.finfo(float).eps))
+    prefixes, chances = np.zeros(1, np.int64), np.ones(1)
+    for bits, projection in enumerate(projections, 1):
+        across = math.erfc(abs(projection) * cotangent / math.sqrt(2)) / 2
+        prefixes = np.concatenate([2 * prefixes + (projection > 0), 2 * prefixes + (projection <= 0)])
+        chances = np.concatenate([chances * (1 - across), chances * across])
+        order = np.argsort(-chances)
+        likelier = np.cumsum(chances[order]) - chances[order]
+        needed = order[(likelier < 1 - miss * bits / len(projections)) | (miss == 0)][:most]
+        prefixes, chances = prefixes[needed], chances[needed]
+    return prefixes
+
+
+def _with_projected(rows: DataFrame, bits: int, seed: int, name: str, data_type: str, column: Callable) -> DataFrame:
+    """Add the column that `column` makes of some rows and their unit vectors' projections on the shared planes."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, vectors in of_equal_length(batches):
+            planes = np.random.default_rng([seed, 1]).standard_normal((vectors.values.shape[1], bits))
+            yield batch.append_column(name, pa.array(column(batch, vectors.values @ planes / vectors.norms[:, None])))
+
+    return rows.mapInArrow(project, rows.withColumn(name, F.lit(None).cast(data_type)).schema)
+
+
+def _visit(visitors: DataFrame, shards: DataFrame, search: Search, recall: float) -> DataFrame:
+    """For every visit of a query to a shard: the `vec_ids` and `scores` found, and how many were `compared`."""
+
+    def search_shard(queries: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(queries) or not len(shard):
+            return _VISIT.empty_table()
+        forest = Forest(shard["id"].to_numpy(), Vectors(shard["vector"]), search.trees, search.seed)
+        ids, floors, asked = queries["id"].to_numpy(), queries["floor"].to_pylist(), Vectors(queries["vector"])
+        found = (
+            forest.search(asked, at, keys, ids[at], search.count, recall, floors[at])
+            for at, keys in enumerate(forest.keys(asked))
+        )
+        return pa.table([ids, *map(list, zip(*found, strict=True))], schema=_VISIT)
+
+    blocks = settle(visitors.groupBy(*_SHARD).agg(F.ceil(F.count("*") / search.block_rows).alias("blocks")))
+    meeting, tasks = [*_SHARD, "block"], shuffle_partitions(visitors.sparkSession)
+    queries, vectors = (
+        derive(join_lookup(rows, blocks, _SHARD), block=block).drop("blocks").repartition(tasks, *meeting)
+        for rows, block in ((visitors, "pmod(hash(id), blocks)"), (shards, "explode(sequence(0L, blocks - 1))"))
+    )
+    meetings = queries.groupBy(*meeting).cogroup(vectors.groupBy(*meeting))
+    return settle(meetings.applyInArrow(search_shard, from_arrow_schema(_VISIT)))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    return settle(first_row(identified_vectors(embeddings).where("usable"), ["id"], ["vector"]))
+    rows = first_row(identified_vectors(embeddings).where("usable"), ["id"], ["vector"])
+    return settle(rows.selectExpr("id", "vector", "size(vector) AS length"))
 
 
-def _meetings(rows: DataFrame, own: str, other: str, parts: dict[str, int]) -> GroupedData:
-    """Deal rows into their `own` kind of part, and send each part to every part of the `other` kind."""
-    dealt = rows.selectExpr(
-        "id",
-        "vector",
-        "size(vector) AS length",
-        f"int(pmod(xxhash64(id), {parts[own]})) AS {own}",
-        f"explode(sequence(0, {parts[other] - 1})) AS {other}",
-    )
-    meeting = ["length", "block", "shard"]
-    return dealt.repartition(shuffle_partitions(rows.sparkSession), *meeting).groupBy(*meeting)
-
-
-def nearest_neighbours(
-    queries: DataFrame,
-    embeddings: DataFrame,
-    count: int = 5,
-    recall: float = 0.95,
-    trees: int = 128,
-    shard_rows: int = 16_384,
-    block_rows: int = 16_384,
-    seed: int = 0,
-) -> DataFrame:
-    """Each query's `count` nearest embeddings other than itself: `query_id`, `rank`, `vec_id` and exact `score`.
-
-    Every embedding is indexed, in shards of about `shard_rows` that are dealt by id, so copies cannot
-    crowd one. Queries visit every shard in blocks of about `block_rows`. Each true neighbour is found with
-    a probability of at least `recall`; 1 makes the search exact. Ties go to the smaller id.
-
-    Rows with a null id or an unusable vector (null, zero, or with a null or non-finite component) take no
-    part, and only vectors of equal length are compared. Of rows that share an id, the least vector
-    counts. A query with fewer candidates gets them all. Other columns are ignored.
-    """
+def shard_visits(queries: DataFrame, embeddings: DataFrame, search: Search = Search()) -> DataFrame:
+    """One row per query `id` and shard that it visits: its best `vec_ids` and `scores`, and how many it `compared`."""
     asked, indexed = _usable(queries), _usable(embeddings)
-    parts = {"block": 1 + asked.count() // block_rows, "shard": 1 + indexed.count() // shard_rows}
-    meetings = _meetings(asked, "block", "shard", parts).cogroup(_meetings(indexed, "shard", "block", parts))
-    found = meetings.applyInArrow(
-        lambda block, shard: _search_shard(block, shard, count, recall, trees, seed),
-        "query_id LONG, vec_id LONG, score DOUBLE",
-    )
-    ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+    bits = (indexed.count() // search.shard_rows).bit_length()
+    # The risk of a miss is shared between the choice of prefixes and the ascent within their shards.
+    miss = (1 - search.recall) / (2 if bits else 1)
+
+    def with_prefix(rows: DataFrame) -> DataFrame:
+        places = 1 << np.arange(bits)[::-1]
+        return _with_projected(rows, bits, search.seed, "prefix", "LONG", lambda _, sides: (sides > 0) @ places)
+
+    def at_home(rows: DataFrame) -> DataFrame:
+        return derive(rows.join(parts, _PREFIX), part="pmod(xxhash64(id), parts)").drop("parts")
+
+    asked, indexed = with_prefix(asked), settle(with_prefix(indexed))
+    parts = settle(indexed.groupBy(*_PREFIX).agg(F.ceil(F.count("*") / search.shard_rows).alias("parts")))
+    visits = _visit(derive(at_home(asked), floor="-2D"), at_home(indexed), search, 1 - miss)
+    asked = derive(asked.withColumnRenamed("prefix", "home"), tried="CAST(array() AS ARRAY<LONG>)")
+
+    def onward(width: int, batch: pa.RecordBatch, projections: np.ndarray) -> list[np.ndarray]:
+        floors = batch["floor"].to_pylist()
+        return [likely_prefixes(*query, miss, width) for query in zip(projections, floors, strict=True)]
+
+    for width in sorted({min(_NEXT_PREFIXES, 1 << bits), 1 << bits} - {1}):
+        floors = _ranked(visits, search.count).where(F.col("rank") == search.count)
+        bounded = asked.join(floors.selectExpr("query_id AS id", "score AS floor"), "id", "left").fillna(-2.0, "floor")
+        routed = settle(_with_projected(bounded, bits, search.seed, "likely", "ARRAY<LONG>", partial(onward, width)))
+        visitors = derive(routed, prefix="explode(array_except(likely, tried))").drop("likely", "tried")
+        visitors = derive(visitors.join(parts, _PREFIX), part="explode(sequence(0L, parts - 1))")
+        elsewhere = visitors.where("prefix <> home OR part <> pmod(xxhash64(id), parts)").drop("home", "parts")
+        visits = visits.unionByName(_visit(elsewhere, at_home(indexed), search, 1 - miss))
+        asked = derive(routed, tried="likely").drop("likely", "floor")
+    return visits
+
+
+def _ranked(visits: DataFrame, count: int) -> DataFrame:
+    found = visits.selectExpr("id AS query_id", "inline(arrays_zip(vec_ids, scores)) AS (vec_id, score)")
+    return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+
+
+def nearest_neighbours(queries: DataFrame, embeddings: DataFrame, search: Search = Search()) -> DataFrame:
+    """Each query's nearest embeddings other than itself: `query_id`, `rank`, `vec_id` and exact `score`.
+
+    Every embedding is indexed, and ties go to the smaller id. Rows with a null id or an unusable vector
+    (null, zero, or with a null or non-finite component) take no part, and only vectors of equal length are
+    compared. Of rows that share an id, the least vector counts. A query with fewer candidates gets them
+    all, so an empty table gives no rows. Other columns are ignored.
+    """
+    ranked = _ranked(shard_visits(queries, embeddings, search), search.count)
     return ranked.select("query_id", "rank", "vec_id", "score")

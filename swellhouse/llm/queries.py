@@ -1,5 +1,7 @@
 """The operators with their production parameters, on the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from swellhouse.llm.corpus import use_small_arrow_batches
 from swellhouse.llm.embedding_dedup import near_duplicate_vectors
 from swellhouse.llm.language_id import fit_language_model, identify_language
 from swellhouse.llm.line_dedup import boilerplate_report
-from swellhouse.llm.prefix_forest import nearest_neighbours
+from swellhouse.llm.prefix_forest import Search, nearest_neighbours
 from swellhouse.llm.substring_dedup import remove_repeated_substrings
 from swellhouse.llm.token_counts import count_tokens
 from swellhouse.llm.vocabulary import PIECE_MODEL, Vocabulary, tokenizer_file
@@ -48,15 +50,16 @@ def standard_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(documents, mixing.repeating_weights(documents, SOURCE_WEIGHTS), RECIPE)
 
 
-def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None, kept: Sequence[str] = ()) -> DataFrame:
     """Each row's `token_ids`, with their number and the digests of the ids and of what they decode to."""
     tokenizer = byte_bpe.ByteBpe.from_file(tokenizer_file(byte_bpe.RANKS_FILE, tokenizer_dir))
-    return documents.select("doc_id", byte_bpe.round_trip("text", tokenizer).alias("trip")).selectExpr(
+    return documents.select("doc_id", *kept, byte_bpe.round_trip("text", tokenizer).alias("trip")).selectExpr(
         "doc_id",
         "bigint(size(trip.ids)) AS n_tokens",
         "sha2(trip.packed, 256) AS ids_sha256",
         "sha2(trip.decoded, 256) AS decoded_sha256",
         "trip.ids AS token_ids",
+        *kept,
     )
 
 
@@ -114,7 +117,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings, for each whose id is divisible by 50."""
     embeddings = _table(spark, data_dir, "embeddings")
-    return nearest_neighbours(embeddings.where("vec_id % 50 = 0"), embeddings, count=5)
+    return nearest_neighbours(embeddings.where("vec_id % 50 = 0"), embeddings, Search(count=5))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

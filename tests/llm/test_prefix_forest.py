@@ -7,7 +7,7 @@ import pytest
 
 from swellhouse.llm import queries
 from swellhouse.llm.embeddings import Vectors
-from swellhouse.llm.prefix_forest import Forest, nearest_neighbours
+from swellhouse.llm.prefix_forest import Forest, Search, likely_prefixes, nearest_neighbours, shard_visits
 from tests.llm.corpora import EMBEDDINGS, with_clashing_columns
 
 
@@ -35,7 +35,8 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
 def test_full_recall_over_many_shards_and_blocks_is_exact(spark):
     values = np.random.default_rng(0).normal(size=(300, 12))
     frame = spark.createDataFrame([(number, vector.tolist(), 0) for number, vector in enumerate(values)], EMBEDDINGS)
-    found = nearest_neighbours(frame.where("vec_id % 10 = 0"), frame, recall=1, trees=4, shard_rows=70, block_rows=8)
+    search = Search(recall=1, trees=4, shard_rows=70, block_rows=8)
+    found = nearest_neighbours(frame.where("vec_id % 10 = 0"), frame, search)
     assert [(row.query_id, row.vec_id) for row in sorted(found.collect())] == list(brute_force(values, 10))
 
 
@@ -51,6 +52,28 @@ def test_clustered_vectors_need_few_comparisons():
     assert max(compared for _, _, compared in searches.values()) < 100
 
 
+def test_over_many_shards_a_query_still_visits_and_compares_few(spark):
+    chance = np.random.default_rng(2)
+    values = np.repeat(chance.normal(size=(200, 32)), 40, axis=0) + 0.2 * chance.normal(size=(8000, 32))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(8000), "embedding": list(values)}))
+    visits = shard_visits(frame.where("vec_id % 50 = 0"), frame, Search(trees=32, shard_rows=400)).toPandas()
+    true, by_query = brute_force(values, 50), visits.groupby("id")
+    found = {(visit.id, vec_id) for visit in visits.itertuples() for vec_id in visit.vec_ids}
+    assert len(found & true.keys()) >= 0.95 * len(true)
+    assert by_query.size().mean() < 32 / 4
+    assert by_query.compared.sum().mean() < 0.05 * len(values)
+
+
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 0.99])
+def test_the_likely_prefixes_hold_a_neighbour_as_often_as_promised(cosine):
+    chance, places = np.random.default_rng(3), 1 << np.arange(10)[::-1]
+    own = chance.normal(size=10)
+    neighbours = cosine * own + math.sqrt(1 - cosine**2) * chance.normal(size=(20_000, 10))
+    prefixes = likely_prefixes(own, cosine, miss=0.05)
+    assert np.isin((neighbours > 0) @ places, prefixes).mean() >= 0.945
+    assert len(prefixes) <= 1024 * (1 - cosine) ** 0.8
+
+
 def test_differences_too_fine_for_single_precision_still_decide():
     chance = np.random.default_rng(1)
     values = chance.normal(size=64) + 1e-5 * chance.normal(size=(500, 64))
@@ -67,7 +90,7 @@ def test_odd_rows_and_ties(spark):
     rows += [(30, [1.0, 0.0, 0.0], 1), (31, [-2.0, 0.0, 0.0], 1), (40, [1.0], 1)]
     rows += [(-number, vector, 1) for number, vector in enumerate(unusable)]
     frame = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS))
-    found = nearest_neighbours(frame.where("vec_id IN (3, 30, 40, 0, -2, -4)"), frame, shard_rows=8)
+    found = nearest_neighbours(frame.where("vec_id IN (3, 30, 40, 0, -2, -4)"), frame, Search(shard_rows=8))
     copies = [(3, rank, vec_id, pytest.approx(1)) for rank, vec_id in enumerate([1, 2, 4, 5, 6], 1)]
     assert [tuple(row) for row in sorted(found.collect())] == [*copies, (30, 1, 31, -1.0)]
 
