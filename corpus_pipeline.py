@@ -8,10 +8,13 @@ gives an empty table; each operator says what it makes of nulls and repeated row
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellhouse.llm import line_dedup, queries, simhash, toxicity
+from swellhouse.llm import line_dedup, mixing, queries, simhash, toxicity
 from swellhouse.llm.corpus import settle, use_small_arrow_batches
 from swellhouse.operators.frames import spread
 
+# Fingerprints of texts that share about 85% of their shingles differ in this many bits.
+NEAR_COPY_BITS = 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the threshold, by a model fitted on the folder's labels."""
@@ -23,9 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each recurring template from all documents but its first, and bring `n_chars` up to date.
 
-    Leaving the first keeps an article that has many near copies from vanishing altogether.
+    Leaving the first keeps an article that has many near copies from vanishing altogether. Those copies
+    keep their lines too, so that the next stage can still recognise them.
     """
-    cleaned = line_dedup.drop_boilerplate(spread(docs), keep_first=True)
+    cleaned = line_dedup.drop_boilerplate(spread(docs), keep_first=True, copy_bits=NEAR_COPY_BITS)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -41,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, with the digests that verify the round trip."""
+    """Encode every row, with the digests that verify the round trip and its `shard` and `position` in the mix."""
     use_small_arrow_batches(spark)
-    return queries.tokenized(docs)
+    return queries.tokenized(mixing.with_places(docs), kept=["shard", "position"])
 
 
 STAGES = [
