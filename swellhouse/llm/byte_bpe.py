@@ -169,7 +169,8 @@ class ByteBpe:
 def encode(text: Column | str, tokenizer: ByteBpe) -> Column:
     """The token ids of a whole text, without special tokens. A null or empty text has none.
 
-    Rows do not affect one another, so ids, repeated rows and other columns play no part.
+    Rows do not affect one another, so ids, repeated rows and other columns play no part, and an empty
+    table stays empty. Texts of any length are encoded whole; of equally ranked pairs the leftmost merges first.
     """
 
     @F.arrow_udf("ARRAY<INT>")

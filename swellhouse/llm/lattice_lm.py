@@ -120,6 +120,7 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, held_out: Colu
 
     A null text is empty and has only its end. A null `held_out` is false. Null ids and repeated rows
     count like any others, and other columns are ignored. Without training texts the weights stay as given.
+    Texts of any length are scored whole, and an empty table gives an empty table.
     """
     mark = F.coalesce(held_out, F.lit(False))
     texts = documents.select(

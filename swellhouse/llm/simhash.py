@@ -73,7 +73,8 @@ def near_duplicate_groups(
 
     One row per input row: `doc_id`, `fingerprint`, and the least id of its group as `component_id`.
     Texts without words share the fingerprint 0. Repeated rows are copies. A row with a null id is grouped
-    too, and `component_id` is null only if no member has an id. Other columns are ignored.
+    too, and `component_id` is null only if no member has an id. Other columns are ignored, and an empty
+    table gives an empty table.
     """
     grouped = _grouped(documents, shingle_words, max_distance, leaf_rows)
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -132,7 +132,7 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 35, period: i
     Every input row comes back with `text` as its kept words joined by one space, `n_words`, `n_removed`
     and the `removed` spans of word positions (end excluded). These replace input columns of the same
     names; other columns are untouched. A null text is empty, a null id is an id like any other, and a
-    repeated row is a copy like any other.
+    repeated row is a copy like any other. Texts of any length are read whole, and an empty table stays empty.
     """
     if not 1 <= period <= window:
         raise ValueError("The period must lie between 1 and the window.")

@@ -82,7 +82,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     White space only separates words, and characters without a piece cost one token per byte. A null
     or empty text has no tokens. Null ids and repeated rows count like any others, and other columns
-    are ignored.
+    are ignored. Texts of any length are counted whole, and an empty table gives an empty table.
     """
     texts = documents.select(F.col("doc_id").alias("tag"), plain_text().alias("text"))
     sums = sum_over_words(texts, pre_token_table(documents, vocabulary), ["n_tokens", "log_probability"])

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 
-def plain_groups(counts: Mapping[str, int], min_length: int = 7, min_count: int = 2, dominance: int = 10) -> list[tuple]:
+def plain_groups(counts: Mapping[str, int], min_length: int = 7, min_count: int = 2, dominance: int = 10) -> list:
     words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
     near, with_gap = defaultdict(set), defaultdict(set)
     for word in words:

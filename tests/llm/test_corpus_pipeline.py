@@ -40,6 +40,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
     assert in_order((row.doc_id, row.decoded_sha256) for row in results["byte_bpe"]) == in_order(
         (row.doc_id, sha256(row.text.encode()).hexdigest()) for row in results["source_mix"]
     )
+    by_place = sorted((row.shard, row.position, row.doc_id) for row in results["byte_bpe"])
+    assert by_place == [(0, position, row.doc_id) for position, row in enumerate(results["source_mix"])]
+
+
+def test_near_copies_leave_one_whole_article_while_a_footer_goes(spark, small_dir):
+    paragraphs, footer = [prose(number, 200) for number in range(12)], "Follow us for more stories"
+
+    def copy(number: int) -> str:
+        return "\n".join(f"{text} indeed" if at == number else text for at, text in enumerate(paragraphs))
+
+    pages = [(number, prose(50 + number, 80)) for number in range(6)]
+    docs = documents(spark, [(n, f"{text}\n{footer}") for n, text in [*pages, *((10 + n, copy(n)) for n in range(10))]])
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_near_duplicates):
+        docs = settle(stage(spark, docs, small_dir))
+    assert sorted(docs.where("doc_id > 0").select("doc_id", "text").collect()) == [*pages[1:], (10, copy(0))]
 
 
 def test_an_empty_table_passes_every_stage(spark, small_dir):

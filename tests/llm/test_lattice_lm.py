@@ -65,6 +65,27 @@ def test_odd_rows_equal_a_plain_count(spark, vocabulary):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_the_adapted_score_equals_learning_from_every_listed_segmentation(spark, vocabulary):
+    texts = ["the surfing the a", "déjà surfing 🌊", "a surf"]
+    given = scores = dict(zip(vocabulary.pieces, vocabulary.scores, strict=True))
+    for _ in range(2):
+        uses = Counter()
+        for word in " ".join(texts[:2]).split():
+            paths = list(all_segmentations(f" {word}".encode(), scores))
+            chances = np.exp([sum(map(scores.get, path)) for path in paths])
+            for path, chance in zip(paths, chances / chances.sum(), strict=True):
+                for piece in path:
+                    uses[piece] += chance
+        counts = Counter({piece: len(given) * math.exp(score) + uses[piece] for piece, score in given.items()})
+        total = counts.total()
+        scores = {piece: math.log(count / total) for piece, count in counts.items()}
+    ending = 3 / (uses.total() + 4)
+    going_on = {piece: score + math.log1p(-ending) for piece, score in scores.items()}
+    expected = [sum(log10_marginal(word, going_on) for word in text.split()) + math.log10(ending) for text in texts]
+    scored = score_documents(documents(spark, enumerate(texts)), vocabulary, F.col("doc_id") == 2)
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected)
+
+
 def test_held_out_texts_teach_nothing(spark, vocabulary):
     def scores(last_text: str) -> list[float]:
         frame = documents(spark, [(1, prose(1, 200)), (2, prose(2, 50)), (3, last_text)])
