@@ -32,6 +32,9 @@ logger = logging.getLogger(__name__)
 # Bucketing by the hour as well spreads a hot spot over all buckets, and matches the joins' keys exactly.
 BY_SPOT_HOUR = Layout(joined_on=SPOT_HOUR)
 
+# Tells a response that was mended under its old id from one that merely comes again.
+_DIGEST = "xxhash64(http_status, body)"
+
 type Store = Callable[[DataFrame], None]
 
 
@@ -119,12 +122,15 @@ def load_responses(
 
     With a `log` of verdicts, a spot's report also counts its earlier attempts, and the new ones are logged last.
     """
-    with cached(derive(feed.judge(responses), body="IF(error IS NULL, NULL, body)")) as judged:
-        verdicts = loads.verdicts(judged).drop("body")
+    with cached(derive(feed.judge(responses), digest=_DIGEST, body="IF(error IS NULL, NULL, body)")) as judged:
+        verdicts = loads.verdicts(judged, "digest").drop("body")
 
         def report() -> LoadSummary:
-            earlier = [log.read_matching(verdicts.select("run_date", "spot_id"))] if log and log.exists() else []
-            outcomes = checkpoint(loads.spot_outcomes(union_all([verdicts, *earlier])))
+            attempts = verdicts
+            if log and log.exists():
+                earlier = log.read_matching(verdicts.select("run_date", "spot_id"))
+                attempts = verdicts.unionByName(earlier.join(verdicts, log.key, "left_anti"))
+            outcomes = checkpoint(loads.spot_outcomes(attempts))
             warehouse.table(f"reports/{feed.name}", loads.SPOT_TASK).merge(outcomes)
             totals = outcomes.selectExpr("coalesce(sum(rows_loaded), 0)", "count(*)", "count_if(failed)")
             return LoadSummary(*totals.first())
@@ -142,7 +148,8 @@ def load_unseen(feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, st
     """Load the responses that have no verdict yet. The others are dropped unparsed, in whatever file they come."""
     log = verdict_log(warehouse, feed)
     if log.exists():
-        responses = materialize(responses.join(log.read_matching(responses.select("run_date")), log.key, "left_anti"))
+        seen = log.read_matching(responses.select("run_date"))
+        responses = materialize(derive(responses, digest=_DIGEST).join(seen, [*log.key, "digest"], "left_anti"))
     load_responses(feed, responses, warehouse, store, log)
 
 

@@ -23,14 +23,10 @@ def as_loaded_rows(log_rows: DataFrame) -> DataFrame:
     return derive(log_rows, response_id="bigint(NULL)", run_date="date(NULL)")
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
-    """One row per distinct response with its verdict, its `rows_loaded`, and its body if rejected."""
-    return one_copy(
-        judged.selectExpr(
-            *_VERDICT, "IF(error IS NULL, row_count, 0) AS rows_loaded", "IF(error IS NULL, NULL, body) AS body"
-        ),
-        ["response_id"],
-    )
+def verdicts(judged: DataFrame, *others: str) -> DataFrame:
+    """One row per distinct response with its verdict, its `rows_loaded`, its body if rejected, and other columns."""
+    outcome = ("IF(error IS NULL, row_count, 0) AS rows_loaded", "IF(error IS NULL, NULL, body) AS body")
+    return one_copy(judged.selectExpr(*_VERDICT, *outcome, *others), ["response_id"])
 
 
 def daily_verdicts(responses: DataFrame) -> DataFrame:

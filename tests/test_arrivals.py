@@ -195,8 +195,9 @@ def test_single_files_load_beside_unreadable_ones(spark, tmp_path, warehouse):
     assert [item for item, path, reason in quarantined if Path(path).name[0] == str(item) and reason] == [*range(3, 9)]
 
     land("weather", "3.json.gz", packed)
+    land("weather", "7.json", json.dumps(rain(3, 5)).encode())
     list_items("second", ("weather", 8))
     outcomes = load_landed_files(spark, tmp_path, warehouse.root).where("feed = 'weather' AND outcome = 'LOADED'")
-    assert tuples(outcomes, "item_id", "rows_kept") == [(1, 1), (2, 0), (3, 0), (8, 2)]
+    assert tuples(outcomes, "item_id", "rows_kept") == [(1, 1), (2, 0), (3, 0), (7, 1), (8, 2)]
     written = commits(warehouse)
     assert (load_landed_files(spark, tmp_path, warehouse.root).count(), commits(warehouse)) == (9, written)
