@@ -101,6 +101,13 @@ def test_labels(spark):
     check(spark, "x DOUBLE", labels.index_label("x"), {78.5: "78/100", 79.5: "80/100", 78.50000000000001: "78/100"})
 
 
+@pytest.mark.parametrize("decimals", [0, 1, 2])
+def test_measures_round_their_exact_binary_value_half_to_even(spark, decimals):
+    values = [11.25, 11.35, 2.675, 1234567.5, -0.001, *(step / 200 for step in range(-400, 4000))]
+    cases = {value: f"{value:.{decimals}f} m" for value in values}
+    check(spark, "x DOUBLE", labels.measure_label("x", decimals, "m"), cases | {None: None})
+
+
 def test_only_one_complete_value_is_json(spark):
     complete = ['{"a": 1}', " [1, 2] ", "null", "3", '"text"']
     broken = [

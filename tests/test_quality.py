@@ -38,6 +38,16 @@ def test_each_kind_of_check_counts_and_stores_its_violations(spark, tmp_path):
     assert json.loads(failures["k_in_parent"]) == {"k": 2, "kind": None, "angle_deg": None}
 
 
+def test_a_check_during_a_write_counts_every_violation_and_keeps_a_few(spark, tmp_path, warehouse):
+    models, declared = Catalog(RawTables(spark, str(tmp_path))), [checks.RowCheck("small", "id >= 10")]
+    for rows, violations in ((1000, 990), (0, 0)):
+        warehouse.table("numbers").replace(spark.range(rows), None, checks.checking(models, "numbers", declared))
+        models["numbers"] = None
+        (result,) = checks.run_checks(models, {"numbers": declared}, warehouse, "trial").collect()
+        assert (result.violations, len(result.sample)) == (violations, min(violations, checks.SAMPLE_ROWS))
+        assert all(json.loads(row)["id"] >= 10 for row in result.sample)
+
+
 def test_checks_are_declared_once_and_on_known_models():
     for model, declared in DECLARED_CHECKS.items():
         assert model in MODELS

@@ -63,7 +63,7 @@ def test_row_checks_during_the_write_find_what_a_second_scan_would(spark, built,
     observed = tuples(checks.run_checks(unreadable, suite, warehouse, "observed"))
     assert observed == tuples(checks.run_checks(rescanned, suite, warehouse, "scanned"))
 
-    assert max(violations for *_, violations, _, _ in observed) > checks.SAMPLE_ROWS
+    assert any(violations for *_, violations, _, _ in observed)
     for _, name, kind, violations, _, sample in observed:
         assert bool(sample) == bool(violations) and len(sample) <= checks.SAMPLE_ROWS
         assert kind != "not_null" or all(json.loads(row)[name.removesuffix("_not_null")] is None for row in sample)
