@@ -20,10 +20,9 @@ type Facts = tuple[DataFrame, DataFrame]
 def _with_outcomes(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add whether each judged line is REJECTED, or has CHANGED or left UNCHANGED its spot's scoring."""
     known = profiles.selectExpr("spot_id", "scoring AS current", "true AS has_profile")
-    judged = derive(
-        lines.join(known, "spot_id", "left"), reason="coalesce(reason, IF(has_profile, NULL, 'the spot has no profile'))"
-    )
-    outcome = "CASE WHEN reason IS NOT NULL THEN 'REJECTED' WHEN scoring <=> current THEN 'UNCHANGED' ELSE 'CHANGED' END"
+    reason = "coalesce(reason, IF(has_profile, NULL, 'the spot has no profile'))"
+    judged = derive(lines.join(known, "spot_id", "left"), reason=reason)
+    outcome = "IF(reason IS NULL, IF(scoring <=> current, 'UNCHANGED', 'CHANGED'), 'REJECTED')"
     return judged.selectExpr(*lines.columns, f"{outcome} AS outcome")
 
 

@@ -112,7 +112,8 @@ def _between_unaffected_turns(samples: DataFrame, turns: StoredTable) -> DataFra
     near the batch are read; where there is none, the span stays open on that side.
     """
     hours = samples.select("tide_station_id", hour_start("observation_time").alias("hour"))
-    touched = checkpoint(hours.groupBy("tide_station_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last")))
+    ends = (F.min("hour").alias("first"), F.max("hour").alias("last"))
+    touched = checkpoint(hours.groupBy("tide_station_id").agg(*ends))
     near = touched.selectExpr("tide_station_id", f"first - {TURN_REACH} AS start", f"last + {TURN_REACH} AS end")
     return (
         touched.join(turns.read_between(near), "tide_station_id", "left")
