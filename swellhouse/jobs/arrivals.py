@@ -3,10 +3,13 @@
 Loads arrive late, so neither ids nor times can tell which rows are new. Each load keeps a ledger of the
 files that it has taken instead. A file that cannot be read is quarantined by its path and fails the job
 once the others are loaded. It stays out of the ledger, so it is tried again until it is mended or removed.
+
+Finding such a file takes an extra pass, the *probe*. Loads first go without it and are repeated with it
+only if a file fails them, so a sound delivery pays nothing for the isolation.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from itertools import batched
 
@@ -21,7 +24,7 @@ from swellhouse.operators.frames import union_all
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
 from swellhouse.storage.scratch import new_scratch_path
-from swellhouse.storage.warehouse import Warehouse
+from swellhouse.storage.warehouse import StoredTable, Warehouse
 
 FILES_PER_SCAN = 10_000
 
@@ -69,14 +72,20 @@ def _unreadable(scan: DataFrame, files: Sequence[Row]) -> Iterator[tuple[Row, st
             yield from _unreadable(scan, files[len(files) // 2 :])
 
 
-def _sift(scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str) -> tuple[DataFrame | None, DataFrame]:
-    """The rows of the readable ones among `files`, None if there are none, and those files.
+def _quarantine(warehouse: Warehouse, load: str) -> StoredTable:
+    return warehouse.table(f"quarantine/{load}_files", FILE_KEY)
+
+
+def _sift(
+    scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str, probe: bool
+) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of those `files` that pass the probe, if one is made, and those files. Without any, the rows are None.
 
     No scan names more than `FILES_PER_SCAN` files. A larger delivery is gathered in scratch space, scan by scan.
     """
     spark, rows, faults, gathered = warehouse.spark, None, [], None
     for page in batched(files.withColumn("tag", F.xxhash64("file_path")).coalesce(1).toLocalIterator(), FILES_PER_SCAN):
-        if bad := dict(_unreadable(scan, page)):
+        if bad := dict(_unreadable(scan, page) if probe else ()):
             listed = [{"file_path": file.file_path, "state": file.state, "reason": why} for file, why in bad.items()]
             faults.append(spark.createDataFrame(pa.Table.from_pylist(listed)))
         if good := [file for file in page if file not in bad]:
@@ -86,44 +95,91 @@ def _sift(scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str) ->
                 rows.write.mode("append").parquet(gathered)
                 rows = spark.read.schema(scan.schema).parquet(gathered)
     if faults:
-        unreadable, quarantine = union_all(faults), f"quarantine/{load}_files"
-        warehouse.table(quarantine, FILE_KEY).insert_absent(unreadable.coalesce(1))
-        report_failure(f"{unreadable.count()} files could not be read; see {quarantine}")
+        unreadable, quarantine = union_all(faults), _quarantine(warehouse, load)
+        quarantine.insert_absent(unreadable.coalesce(1))
+        report_failure(f"{unreadable.count()} files could not be read; see {quarantine.path}")
         files = files.join(unreadable, FILE_KEY, "left_anti")
     return rows, files
 
 
-def _sift_all(scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str) -> tuple[DataFrame, DataFrame]:
+def _sift_all(
+    scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str, probe: bool
+) -> tuple[DataFrame, DataFrame]:
     """Like `_sift` for all files of a scan, which need naming only if one of them is bad."""
-    if _read_fault(scan) is None:
+    if not probe or _read_fault(scan) is None:
         return scan, files
-    rows, files = _sift(scan, files, warehouse, load)
+    rows, files = _sift(scan, files, warehouse, load, probe)
     return scan.limit(0) if rows is None else rows, files
 
 
+def probing_on_failure[T](attempt: Callable[[bool], T]) -> T:
+    """Call `attempt(probe)` without a probe, and again with one if a file fails it. It must be safe to repeat."""
+    try:
+        return attempt(False)
+    except (Py4JJavaError, PySparkException) as error:
+        if not _BAD_FILE.search(str(error)):
+            raise
+    return attempt(True)
+
+
 @contextmanager
-def new_in_scan(scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str) -> Iterator[DataFrame | None]:
-    """The rows of the readable `files` that the load of that name has not taken; None if it has taken them all.
+def new_in_scan(
+    scan: DataFrame, files: DataFrame, warehouse: Warehouse, load: str, probe: bool = True
+) -> Iterator[DataFrame | None]:
+    """The rows of the `files` that the load of that name has not taken; None if it has taken them all.
 
     They count as taken once the block succeeds. `files` must have been listed before `scan` was made.
+    If one of them is in quarantine already, they are probed whatever `probe` says.
     """
-    ledger = warehouse.table(f"progress/{load}_files", FILE_KEY)
-    if ledger.exists():
-        rows, files = _sift(scan, files.join(ledger.read(), FILE_KEY, "left_anti"), warehouse, load)
-    else:
-        rows, files = _sift_all(scan, files, warehouse, load)
+    ledger, quarantine = warehouse.table(f"progress/{load}_files", FILE_KEY), _quarantine(warehouse, load)
+    if has_loaded := ledger.exists():
+        files = files.join(ledger.read(), FILE_KEY, "left_anti")
+    probe = probe or (quarantine.exists() and not files.join(quarantine.read(), FILE_KEY, "left_semi").isEmpty())
+    rows, files = (_sift if has_loaded else _sift_all)(scan, files, warehouse, load, probe)
     yield rows
     if rows is not None:
         ledger.merge(files)
 
 
-def new_rows(table: Table, raw: RawTables, warehouse: Warehouse, load: str, wanted: Column | str = "true") -> Delivery:
+def new_rows(
+    table: Table, raw: RawTables, warehouse: Warehouse, load: str, wanted: Column | str = "true", probe: bool = True
+) -> Delivery:
     """`new_in_scan` for the wanted rows of a landed table."""
     files = list_files(raw.spark, raw.landed_path(table))
-    return new_in_scan(raw.landed(table).where(wanted), files, warehouse, load)
-
-
-def readable_rows(table: Table, raw: RawTables, warehouse: Warehouse, load: str, wanted: Column | str) -> DataFrame:
-    """The wanted rows of all of a landed table's readable files, for a job that keeps no ledger."""
-    files = list_files(raw.spark, raw.landed_path(table))
-    return _sift_all(raw.landed(table).where(wanted), files, warehouse, load)[0]
+    return new_in_scan(raw.landed(table).where(wanted), files, warehouse, load, probe)
+
+
+def take_new_rows[T](
+    take: Callable[[DataFrame | None], T],
+    table: Table,
+    raw: RawTables,
+    warehouse: Warehouse,
+    load: str,
+    wanted: Column | str = "true",
+) -> T:
+    """Pass the `new_rows` to `take`. If a file fails it, it is called again with the rows of the others."""
+
+    def attempt(probe: bool) -> T:
+        with new_rows(table, raw, warehouse, load, wanted, probe) as rows:
+            return take(rows)
+
+    return probing_on_failure(attempt)
+
+
+def readable_rows(
+    table: Table, raw: RawTables, warehouse: Warehouse, load: str, wanted: Column | str, probe: bool = True
+) -> DataFrame:
+    """The wanted rows of all of a landed table's files that pass the probe, for a job that keeps no ledger."""
+    scan = raw.landed(table).where(wanted)
+    return _sift_all(scan, list_files(raw.spark, raw.landed_path(table)), warehouse, load, probe)[0] if probe else scan
+
+
+def set_aside_blamed(error: Exception, table: Table, raw: RawTables, warehouse: Warehouse, load: str) -> set[str]:
+    """Quarantine the files of a landed table that an error blames and that do fail a probe, and return their paths."""
+    if not _BAD_FILE.search(text := str(error)):
+        return set()
+    name = F.regexp_extract("file_path", "/[^/]+$", 0)
+    is_named = F.lit(text).contains(name) | F.lit(text).contains(F.try_url_decode(name))
+    suspects = list_files(raw.spark, raw.landed_path(table)).where(is_named)
+    _, sound = _sift(raw.landed(table), suspects, warehouse, load, probe=True)
+    return {file.file_path for file in suspects.join(sound, FILE_KEY, "left_anti").collect()}

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.jobs.arrivals import new_rows
+from swellhouse.jobs.arrivals import new_rows, probing_on_failure
 from swellhouse.jobs.responses import upsert_rows
 from swellhouse.operators.frames import differing_rows, union_all
 from swellhouse.plans.facts import published_hours
@@ -65,21 +65,8 @@ def day_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def incremental_fact_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
-) -> DataFrame:
-    """Load what has landed since the last refresh, update both facts, and return the days that changed.
-
-    Published facts must be of `as_of` if that is given. If there are none, they are published first.
-    Input counts as applied only once the facts show it, even if another job has loaded it before.
-    So a stopped refresh is simply run again.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw, facts = RawTables(spark, data_dir, warehouse.root), PublishedFacts(warehouse)
-    as_of = facts.resolve(as_of)
-    if not facts.can_update(as_of):
-        facts.publish(published_hours(raw, as_of), as_of)
-    _, old = facts.read()
+def _apply_arrivals(raw: RawTables, warehouse: Warehouse, as_of: date, probe: bool) -> DataFrame:
+    """Load what is new, publish the hours of the spots that it touches, and return those spots."""
     applied = warehouse.table("progress/refreshed_responses", ["response_id"])
 
     def load(feed: SeriesFeed, logged: DataFrame | None) -> DataFrame | None:
@@ -90,17 +77,36 @@ def incremental_fact_refresh(
 
     with ExitStack() as progress:
         responses, *logs = (
-            progress.enter_context(new_rows(table, raw, warehouse, f"refreshed/{table.name}"))
+            progress.enter_context(new_rows(table, raw, warehouse, f"refreshed/{table.name}", probe=probe))
             for table in (API_RESPONSES, *CORE_FEEDS.values())
         )
         if responses is not None and applied.exists():
             responses = responses.join(applied.read(), applied.key, "left_anti")
-        loaded = run_together(spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
+        loaded = run_together(raw.spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
         arrivals = {log: rows for log, rows in zip(CORE_FEEDS.values(), loaded, strict=True) if rows is not None}
         arrivals[TIDE_STATIONS] = progress.enter_context(changed_stations(raw, warehouse))
         spots = touched_spots(raw, arrivals)
         if not spots.isEmpty():
-            facts.update(spots, published_hours(raw.of_spots(spots), as_of))
+            PublishedFacts(warehouse).update(spots, published_hours(raw.of_spots(spots), as_of))
         if responses is not None:
             applied.merge(responses.select(*applied.key).distinct())
+    return spots
+
+
+def incremental_fact_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Load what has landed since the last refresh, update both facts, and return the days that changed.
+
+    Published facts must be of `as_of` if that is given. If there are none, they are published first.
+    Input counts as applied only once the facts show it, even if another job has loaded it before.
+    So a stopped refresh is simply run again.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    raw, facts = RawTables(spark, data_dir, warehouse.root), PublishedFacts(warehouse)
+    as_of = facts.resolve(as_of)
+    if not facts.can_update(as_of):
+        facts.publish(published_hours(raw, as_of), as_of)
+    _, old = facts.read()
+    spots = probing_on_failure(partial(_apply_arrivals, raw, warehouse, as_of))
     return day_changes(*(days.join(spots, "spot_id", "left_semi") for days in (old, facts.read()[1])))

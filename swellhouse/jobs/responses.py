@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.failures import report_failure
-from swellhouse.jobs.arrivals import Delivery, new_rows, readable_rows
+from swellhouse.jobs.arrivals import probing_on_failure, readable_rows, take_new_rows
 from swellhouse.operators.frames import cached, derive, join_lookup, no_rows, union_all
 from swellhouse.plans import loads
 from swellhouse.plans.history import at_spot_positions, first_archived_hours
@@ -25,7 +25,7 @@ from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import API_RESPONSES, SPOT_HOUR, SURF_SPOTS, Table
 from swellhouse.storage.layout import Layout
 from swellhouse.storage.scratch import checkpoint, materialize
-from swellhouse.storage.warehouse import BY_DAY, BY_MONTH, StoredTable, Warehouse
+from swellhouse.storage.warehouse import BY_DAY, BY_MONTH, Step, StoredTable, Warehouse, unchanged
 
 logger = logging.getLogger(__name__)
 
@@ -81,9 +81,12 @@ def upsert_accepted(
     precedence: Sequence[str] = loads.RESPONSE_PRECEDENCE,
 ) -> None:
     """Upsert a daily feed's rows, and with them whatever its load log has gained since the last load."""
-    log = DAILY_FEEDS[feed]
-    with new_rows(log, raw, warehouse, log.name) as logged:
-        upsert_rows(log, warehouse, logged, None if judged is None else feed.rows(judged), precedence=precedence)
+    log, answered = DAILY_FEEDS[feed], None if judged is None else feed.rows(judged)
+
+    def upsert(logged: DataFrame | None) -> None:
+        upsert_rows(log, warehouse, logged, answered, precedence=precedence)
+
+    take_new_rows(upsert, log, raw, warehouse, log.name)
 
 
 def insert_archived(feed: ArchiveFeed, raw: RawTables, warehouse: Warehouse, judged: DataFrame) -> None:
@@ -153,31 +156,39 @@ def load_unseen(feed: SeriesFeed, responses: DataFrame, warehouse: Warehouse, st
     load_responses(feed, responses, warehouse, store, log)
 
 
-def _new_responses(feed: SeriesFeed, raw: RawTables, warehouse: Warehouse) -> Delivery:
-    return new_rows(API_RESPONSES, raw, warehouse, f"{feed.name}_response", F.col("feed") == feed.name)
+def _take_new_responses[T](
+    take: Callable[[DataFrame | None], T], feed: SeriesFeed, raw: RawTables, warehouse: Warehouse
+) -> T:
+    return take_new_rows(take, API_RESPONSES, raw, warehouse, f"{feed.name}_response", F.col("feed") == feed.name)
 
 
 def _ingest(feed: SeriesFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     raw, warehouse, log = RawTables(spark, data_dir), Warehouse(spark, warehouse_dir), DAILY_FEEDS[feed]
     store = partial(upsert_accepted, feed, raw, warehouse)
-    with _new_responses(feed, raw, warehouse) as responses:
+
+    def load(responses: DataFrame | None) -> None:
         if responses is None:
             store(None)
         else:
             load_unseen(feed, responses, warehouse, store)
+
+    _take_new_responses(load, feed, raw, warehouse)
     stored = raw_table(warehouse, log).read()
     return stored.select(*log.key, *stored.drop("id", "response_id", "run_date", *log.key).columns)
 
 
 def load_new_history(feed: ArchiveFeed, raw: RawTables, warehouse: Warehouse) -> DataFrame | None:
     """Backfill from the responses that have landed since the last load, and return their ids, if there are any."""
-    release_waiting_hours(feed, raw, warehouse)
-    with _new_responses(feed, raw, warehouse) as responses:
+
+    def load(responses: DataFrame | None) -> DataFrame | None:
         if responses is None:
             return None
         load_unseen(feed, responses, warehouse, partial(insert_archived, feed, raw, warehouse))
         return responses.select("response_id")
 
+    release_waiting_hours(feed, raw, warehouse)
+    return _take_new_responses(load, feed, raw, warehouse)
+
 
 def _backfill(feed: ArchiveFeed, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
@@ -220,15 +231,21 @@ def backfill_marine_history(spark: SparkSession, data_dir: str, warehouse_dir: s
     return _backfill(feeds.MARINE_HISTORY, spark, data_dir, warehouse_dir)
 
 
-def _daily_verdicts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+def _daily_verdicts(raw: RawTables, warehouse: Warehouse, summarise: Step = unchanged) -> DataFrame:
+    """The verdicts on all readable responses of the daily feeds, or a summary of them, written to scratch space."""
     daily = F.col("feed").isin([feed.name for feed in DAILY_FEEDS])
-    return loads.daily_verdicts(readable_rows(API_RESPONSES, RawTables(spark, data_dir), warehouse, "response", daily))
+
+    def judge(probe: bool) -> DataFrame:
+        responses = readable_rows(API_RESPONSES, raw, warehouse, "response", daily, probe)
+        return materialize(summarise(loads.daily_verdicts(responses)))
+
+    return probing_on_failure(judge)
 
 
 def ingestion_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Counts and status of each run's daily feeds. The failed spots and their errors are stored."""
     warehouse = Warehouse(spark, warehouse_dir)
-    outcomes = materialize(loads.spot_outcomes(_daily_verdicts(spark, data_dir, warehouse)))
+    outcomes = _daily_verdicts(RawTables(spark, data_dir), warehouse, loads.spot_outcomes)
     failures = outcomes.where("failed").select(*loads.SPOT_TASK, "responses", "error")
     warehouse.table("reports/failed_spots").replace(failures)
     return loads.task_statuses(outcomes)
@@ -237,7 +254,7 @@ def ingestion_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str
 def response_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store all rejected responses of the daily feeds, and say for each if a retry made up for it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    verdicts = materialize(_daily_verdicts(spark, data_dir, warehouse))
+    verdicts = _daily_verdicts(RawTables(spark, data_dir), warehouse)
     recoveries = loads.spot_outcomes(verdicts).selectExpr(*loads.SPOT_TASK, "NOT failed AS recovered")
     rejected = join_lookup(loads.rejections(verdicts), recoveries, loads.SPOT_TASK)
     stored = warehouse.table("quarantine/daily_feeds").replace(rejected)

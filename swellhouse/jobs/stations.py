@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellhouse.jobs.arrivals import readable_rows
+from swellhouse.jobs.arrivals import probing_on_failure, readable_rows
 from swellhouse.plans import stations
 from swellhouse.plans.stations import DESCRIPTION
 from swellhouse.quality.rules import station_overlaps
@@ -29,11 +29,11 @@ _VALIDITY = ("is_active", "valid_from", "valid_to")
 
 
 def _choices(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    return checkpoint(stations.chosen_stations(_answers(raw, warehouse)))
+    return probing_on_failure(lambda probe: checkpoint(stations.chosen_stations(_answers(raw, warehouse, probe))))
 
 
-def _answers(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    return readable_rows(API_RESPONSES, raw, warehouse, STATIONS.name, f"feed = '{STATIONS.name}'")
+def _answers(raw: RawTables, warehouse: Warehouse, probe: bool) -> DataFrame:
+    return readable_rows(API_RESPONSES, raw, warehouse, STATIONS.name, f"feed = '{STATIONS.name}'", probe)
 
 
 def register_missing_stations(responses: DataFrame, raw: RawTables, warehouse: Warehouse) -> DataFrame:
@@ -67,8 +67,11 @@ def station_choice(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def discover_tide_stations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every spot its active station, registering its best candidate if it has none."""
     raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-    outcomes = register_missing_stations(_answers(raw, warehouse), raw, warehouse)
-    return outcomes.select("spot_id", "outcome", STATION_ID, *_SUMMARY)
+
+    def register(probe: bool) -> DataFrame:
+        return register_missing_stations(_answers(raw, warehouse, probe), raw, warehouse)
+
+    return probing_on_failure(register).select("spot_id", "outcome", STATION_ID, *_SUMMARY)
 
 
 def active_station_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking at what a job has left on disk."""
+"""Looking at what a job has left on disk, and damaging what it reads."""
 
 from pathlib import Path
 
@@ -12,3 +12,8 @@ def commits(warehouse: Warehouse) -> set[Path]:
 
 def data_files(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.root).rglob("*.parquet"))
+
+
+def cut_short(path: Path) -> None:
+    """Deliberately corrupt a file, as a transfer that broke off would."""
+    path.write_bytes(path.read_bytes()[:100])

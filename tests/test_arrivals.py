@@ -12,7 +12,7 @@ from swellhouse.failures import watching_failures
 from swellhouse.jobs import arrivals, responses
 from swellhouse.jobs.deliveries import load_deliveries
 from swellhouse.jobs.landing import load_landed_files
-from swellhouse.jobs.observations import ingest_buoy_readings, readings_table
+from swellhouse.jobs.observations import buoy_window_load, ingest_buoy_readings, ingest_heat_results, readings_table
 from swellhouse.sources.feeds import MARINE_HISTORY
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import (
@@ -24,7 +24,7 @@ from swellhouse.sources.schemas import (
     WEATHER_HOURS,
 )
 from swellhouse.storage.warehouse import StoredTable
-from tests.files import commits, data_files
+from tests.files import commits, cut_short, data_files
 from tests.rows import at, deliver, response, tuples
 
 
@@ -76,13 +76,56 @@ def test_bad_files_are_found_in_any_scan_and_tried_again(spark, tmp_path, wareho
 def test_a_truncated_log_file_fails_the_job_once_the_rest_is_loaded(spark, tmp_path, warehouse):
     deliver(tmp_path, API_RESPONSES, [response("weather", rain(1, 1))])
     deliver(tmp_path, WEATHER_HOURS, [{"observation_time": at(0)}])
-    cut = deliver(tmp_path, WEATHER_HOURS, [{"id": 2, "observation_time": at(2)}])
-    cut.write_bytes(cut.read_bytes()[:100])
+    cut_short(deliver(tmp_path, WEATHER_HOURS, [{"id": 2, "observation_time": at(2)}]))
     with pytest.raises(SystemExit, match="1 files could not be read"):
         main(["ingest_weather", str(tmp_path), "--warehouse-dir", warehouse.root])
     assert tuples(warehouse.table("raw/weather_hours").read(), "observation_time") == [(at(0),), (at(1),)]
 
 
+def test_only_a_delivery_with_a_bad_file_is_probed(spark, tmp_path, warehouse, monkeypatch):
+    attempts = []
+
+    def take(rows):
+        attempts.append(rows)
+        return rows and [serial for serial, *_ in tuples(rows)]
+
+    def load():
+        attempts.clear()
+        return arrivals.take_new_rows(take, TIDE_LEVELS, RawTables(spark, tmp_path), warehouse, "levels"), len(attempts)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(arrivals, "_read_fault", None)
+        for serial in (1, 2):
+            deliver(tmp_path, TIDE_LEVELS, [{"id": serial}])
+            assert load() == ([serial], 1)
+    cut_short(deliver(tmp_path, TIDE_LEVELS, [{"id": 3}]))
+    deliver(tmp_path, TIDE_LEVELS, [{"id": 4}])
+    assert load() == ([4], 2)
+    # The bad file is known by now, so no attempt is wasted on it.
+    deliver(tmp_path, TIDE_LEVELS, [{"id": 5}])
+    assert load() == ([5], 1)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (ingest_heat_results, CONTEST_PAGES, {"html": heat(ann=5)}),
+        (buoy_window_load, BUOY_READINGS, reading(1, 0, 1)),
+        (responses.ingest_weather, API_RESPONSES, response("weather", rain(1, 0))),
+        (responses.response_quarantine, API_RESPONSES, response("weather", "")),
+    ],
+    ids=["pages", "buoy window", "responses", "verdicts"],
+)
+def test_a_job_that_meets_a_bad_file_midway_loads_the_others(spark, tmp_path, job, table, row):
+    deliver(tmp_path, SURF_SPOTS, [{}])
+    deliver(tmp_path, WEATHER_HOURS, [])
+    deliver(tmp_path, table, [row])
+    cut_short(deliver(tmp_path, table, [row]))
+    with watching_failures() as failures:
+        assert job(spark, tmp_path).count() == 1
+    assert [failure.partition(";")[0] for failure in failures] == ["1 files could not be read"]
+
+
 def test_each_delivery_costs_only_itself(spark, tmp_path, warehouse, monkeypatch):
     def load():
         return {name: tuple(counts) for name, *counts in load_deliveries(spark, tmp_path, warehouse.root).collect()}
