@@ -32,7 +32,7 @@ from swellhouse.sources.schemas import (
     Table,
 )
 from swellhouse.storage.scratch import checkpoint
-from swellhouse.storage.warehouse import StoredTable
+from swellhouse.storage.warehouse import StoredTable, unchanged
 from swellhouse.streaming.runner import Pace, StreamJob, affected_rows
 
 LIVE_VARIABLES = {
@@ -65,8 +65,8 @@ def stream_marine_upsert(
                 lambda: quarantine_rejected(MARINE, judged, job.warehouse),
             )
 
-    responses = job.source(API_RESPONSES).where(f"feed = '{MARINE.name}'")
-    stored = job.run(responses, load, raw_table(job.warehouse, MARINE_HOURS))
+    table = raw_table(job.warehouse, MARINE_HOURS)
+    stored = job.run(API_RESPONSES, lambda responses: responses.where(f"feed = '{MARINE.name}'"), load, table)
     return stored.select(*SPOT_HOUR, "response_id", *MARINE_HISTORY_VARIABLES, "ingested_at")
 
 
@@ -101,8 +101,10 @@ def stream_conditions_join(
             )
         )
 
-    streams = {log: job.source(log).select(*log.key, *LOAD_ORDER, *names) for log, names in LIVE_VARIABLES.items()}
-    return job.run_many(streams, refresh, conditions)
+    def live_columns(log: Table, rows: DataFrame) -> DataFrame:
+        return rows.select(*log.key, *LOAD_ORDER, *LIVE_VARIABLES[log])
+
+    return job.run_many({log: partial(live_columns, log) for log in LIVE_VARIABLES}, refresh, conditions)
 
 
 def _between_unaffected_turns(samples: DataFrame, turns: StoredTable) -> DataFrame:
@@ -146,7 +148,7 @@ def stream_tide_turns(
         needed = derive(spans, start="start - INTERVAL 1 HOUR", end="end + INTERVAL 1 HOUR")
         turns.replace_between(spans, turns_in(levels.read_between(needed)))
 
-    return job.run(job.source(TIDE_LEVELS), refresh, turns)
+    return job.run(TIDE_LEVELS, unchanged, refresh, turns)
 
 
 def stream_daily_fact(
@@ -174,6 +176,5 @@ def stream_daily_fact(
 
     if facts.as_of() not in (None, facts.not_before_published(as_of)):
         refresh({})
-    streams = {log: job.source(log) for log in CORE_FEEDS.values()}
-    days = job.run_many(streams, refresh, job.warehouse.table("marts/daily_fact"))
+    days = job.run_many(dict.fromkeys(CORE_FEEDS.values(), unchanged), refresh, job.warehouse.table("marts/daily_fact"))
     return days.select(*SPOT_DAY, "scored_hours", "surf_index_avg", "best_hour", "best_surf_index", "surf_quality_band")

@@ -42,13 +42,14 @@ def stream_buoy_hourly(
         seen.insert_absent(one_copy(readings, ["id"]))
         statistics.merge(summarise(affected_rows(seen, readings.select(*hour), statistics)))
 
-    trusted = job.source(BUOY_READINGS).where(f"{TRUSTED} AND abs(value) < double('Infinity')")
-    readings = derive(
-        timed_readings(trusted),
-        hour_start=hour_start("observation_time"),
-        is_late=f"ingested_at > observation_time + INTERVAL {LATE_AFTER_HOURS} HOURS",
-    )
-    return job.run(readings.select("id", *hour, "value", "is_late"), refresh, statistics)
+    def trusted_readings(log: DataFrame) -> DataFrame:
+        return derive(
+            timed_readings(log.where(f"{TRUSTED} AND abs(value) < double('Infinity')")),
+            hour_start=hour_start("observation_time"),
+            is_late=f"ingested_at > observation_time + INTERVAL {LATE_AFTER_HOURS} HOURS",
+        ).select("id", *hour, "value", "is_late")
+
+    return job.run(BUOY_READINGS, trusted_readings, refresh, statistics)
 
 
 def _across_touched_periods(reports: DataFrame, periods: StoredTable) -> DataFrame:
@@ -90,7 +91,7 @@ def stream_buoy_uptime(
         spans = checkpoint(_across_touched_periods(reports, uptime))
         uptime.replace_between(spans, periods_in(seen.read_between(spans)))
 
-    return job.run(timed_readings(job.source(BUOY_READINGS)).select(*report), refresh, uptime)
+    return job.run(BUOY_READINGS, lambda log: timed_readings(log).select(*report), refresh, uptime)
 
 
 def stream_feed_alerts(
@@ -115,6 +116,8 @@ def stream_feed_alerts(
         frequent = f"failures >= {ALERT_MIN_FAILURES} AND 100 * failures >= {ALERT_MIN_FAILURE_PERCENT} * responses"
         alerts.merge(derive(counts, alert=frequent))
 
-    windowed = job.source(API_RESPONSES).withColumn("window", F.window("fetched_at", ALERT_WINDOW, ALERT_SLIDE))
-    attempts = windowed.selectExpr("response_id", "feed", "window.start AS window_start", "http_status", "attempt")
-    return job.run(attempts, refresh, alerts)
+    def windowed_attempts(responses: DataFrame) -> DataFrame:
+        windowed = responses.withColumn("window", F.window("fetched_at", ALERT_WINDOW, ALERT_SLIDE))
+        return windowed.selectExpr("response_id", "feed", "window.start AS window_start", "http_status", "attempt")
+
+    return job.run(API_RESPONSES, windowed_attempts, refresh, alerts)

@@ -4,18 +4,23 @@ No row may be dropped for being late, so a watermark cannot bound Spark's own st
 streams keep their state in keyed tables instead: each batch is merged into them, and only the
 results that it touches are recomputed. Those writes are idempotent, so a batch that is replayed
 after a stop has no further effect.
+
+A file that cannot be read would fail its batch on every restart. It is quarantined instead, and the
+batch is replayed without it. A stream takes each path once, so the mended file needs a new name.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swellhouse.jobs.arrivals import set_aside_blamed
 from swellhouse.operators.frames import union_all
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
-from swellhouse.storage.warehouse import StoredTable, Warehouse
+from swellhouse.storage.warehouse import Step, StoredTable, Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,15 +39,42 @@ class StreamJob:
         self.raw = RawTables(spark, data_dir, self.warehouse.root)
         self._folder = f"streams/{name}"
         self._pace = pace
-
-    def source(self, table: Table) -> DataFrame:
-        return self.raw.stream(table, self._pace.files_per_batch)
+        self._bad_files: set[str] = set()
 
     def table(self, name: str, key: Sequence[str]) -> StoredTable:
         return self.warehouse.table(f"{self._folder}/{name}", key)
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame], None], result: StoredTable) -> DataFrame:
-        """Pass every batch to `apply`, resuming where the last run stopped, and return `result`."""
+    def run(self, table: Table, shape: Step, apply: Callable[[DataFrame], None], result: StoredTable) -> DataFrame:
+        """Pass every batch of a table's shaped stream to `apply`, resuming after the last run, and return `result`."""
+        return self.run_many({table: shape}, lambda batches: apply(batches[table]), result)
+
+    def run_many(
+        self, shapes: Mapping[Table, Step], apply: Callable[[Mapping[Table, DataFrame]], None], result: StoredTable
+    ) -> DataFrame:
+        """Like `run` for several sources. They share one query, so the tables have a single writer."""
+
+        def split(batch: DataFrame) -> None:
+            source = F.col("_source")
+            apply({table: batch.where(source == table.name).select(*rows.columns) for table, rows in streams.items()})
+
+        while True:
+            streams = {table: shape(self._source(table)) for table, shape in shapes.items()}
+            tagged = union_all(rows.withColumn("_source", F.lit(table.name)) for table, rows in streams.items())
+            try:
+                self._follow(tagged, split)
+                break
+            except StreamingQueryException as error:
+                if not self._set_aside(error, shapes):
+                    raise
+        if not result.exists():
+            split(self.raw.spark.createDataFrame([], tagged.schema))
+        return result.read()
+
+    def _source(self, table: Table) -> DataFrame:
+        rows = self.raw.stream(table, self._pace.files_per_batch)
+        return rows.where(~F.col("_metadata.file_path").isin(self._bad_files)) if self._bad_files else rows
+
+    def _follow(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
@@ -54,24 +86,13 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not result.exists():
-            apply(self.raw.spark.createDataFrame([], stream.schema))
-        return result.read()
-
-    def run_many(
-        self,
-        streams: Mapping[Table, DataFrame],
-        apply: Callable[[Mapping[Table, DataFrame]], None],
-        result: StoredTable,
-    ) -> DataFrame:
-        """Like `run` for several sources. They share one query, so the tables have a single writer."""
-        tagged = union_all(rows.withColumn("_source", F.lit(table.name)) for table, rows in streams.items())
-
-        def split(batch: DataFrame) -> None:
-            source = F.col("_source")
-            apply({table: batch.where(source == table.name).select(*rows.columns) for table, rows in streams.items()})
 
-        return self.run(tagged, split, result)
+    def _set_aside(self, error: Exception, tables: Iterable[Table]) -> bool:
+        """Quarantine the files that failed a batch, and say whether any was not known yet."""
+        known = len(self._bad_files)
+        for table in tables:
+            self._bad_files |= set_aside_blamed(error, table, self.raw, self.warehouse, f"{self._folder}/{table.name}")
+        return len(self._bad_files) > known
 
 
 def affected_rows(state: StoredTable, groups: DataFrame, result: StoredTable) -> DataFrame:

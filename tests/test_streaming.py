@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from swellhouse.failures import watching_failures
+from swellhouse.sources.schemas import BUOY_READINGS
 from swellhouse.storage.warehouse import StoredTable, Warehouse
 from swellhouse.streaming import forecasts, monitoring
 from swellhouse.streaming.runner import Pace
 from tests.comparison import assert_same_rows, connect, stated_result
-from tests.rows import response, tuples, write_tables
+from tests.files import cut_short
+from tests.rows import deliver, response, tuples, write_tables
 
 STREAMED_TABLES = {
     forecasts.stream_marine_upsert: ["api_responses"],
@@ -95,3 +98,21 @@ def test_a_redelivered_bad_response_is_quarantined_once(spark, tmp_path):
     landing.land(0.5, 1)
     forecasts.stream_marine_upsert(spark, landing.data_dir, warehouse.root, Pace(files_per_batch=1))
     assert tuples(warehouse.table("quarantine/marine").read(), "response_id", "reason") == [(4, "NOT_JSON")]
+
+
+def test_a_bad_file_is_set_aside_and_the_stream_goes_on(spark, tmp_path, warehouse):
+    def land(serial):
+        return deliver(tmp_path, BUOY_READINGS, [{"id": serial, "time_text": "2025-03-30T00:00", "value": serial}])
+
+    def follow():
+        with watching_failures() as failures:
+            statistics = monitoring.stream_buoy_hourly(spark, str(tmp_path), warehouse.root)
+        return tuples(statistics, "readings", "value_max"), len(failures)
+
+    _, bad, _ = (land(serial) for serial in (1, 9, 2))
+    cut_short(bad)
+    assert follow() == ([(2, 2)], 1)
+    quarantined = warehouse.table("quarantine/streams/buoy_hourly/buoy_readings_files").read()
+    assert [Path(path).name for (path,) in tuples(quarantined, "file_path")] == [bad.name]
+    land(9)
+    assert follow() == ([(3, 9)], 0)
