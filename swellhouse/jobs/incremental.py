@@ -19,12 +19,24 @@ from swellhouse.plans.published import PublishedFacts
 from swellhouse.session import run_together
 from swellhouse.sources.feeds import CORE_FEEDS, SeriesFeed
 from swellhouse.sources.raw import RawTables
-from swellhouse.sources.schemas import API_RESPONSES, SPOT_DAY, TIDE_LEVELS, TIDE_STATIONS, Table
-from swellhouse.storage.scratch import materialize
+from swellhouse.sources.schemas import (
+    API_RESPONSES,
+    DIRECTION_WINDOWS,
+    SPOT_DAY,
+    SPOT_PROFILES,
+    SURF_SPOTS,
+    TIDE_LEVELS,
+    TIDE_STATIONS,
+    Table,
+)
+from swellhouse.storage.scratch import checkpoint, materialize
 from swellhouse.storage.warehouse import Warehouse
 
 INDEX_TOLERANCE = 1e-6
 
+# What people and jobs edit in place, and a spot's scores depend on.
+SETTINGS = (SURF_SPOTS, SPOT_PROFILES, DIRECTION_WINDOWS, TIDE_STATIONS)
+
 
 def touched_spots(raw: RawTables, arrivals: Mapping[Table, DataFrame]) -> DataFrame:
     """The spots that newly arrived rows belong to; tide levels belong to their station's spot."""
@@ -38,12 +50,15 @@ def touched_spots(raw: RawTables, arrivals: Mapping[Table, DataFrame]) -> DataFr
 
 
 @contextmanager
-def changed_stations(raw: RawTables, warehouse: Warehouse) -> Iterator[DataFrame]:
-    """The registry rows that came or went since the last refresh. They count as applied once the block succeeds."""
-    applied, current = warehouse.table(f"progress/refreshed/{TIDE_STATIONS.name}"), raw.read(TIDE_STATIONS)
-    # Facts from before the first refresh were built on the landed registry or on the stored one.
-    earlier = [applied.read()] if applied.exists() else [raw.hand_kept(TIDE_STATIONS), raw.stored(TIDE_STATIONS.name)]
-    yield union_all(differing_rows(current, rows) for rows in earlier if rows is not None)
+def changed_settings(raw: RawTables, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The `spot_id` of every row of the `SETTINGS` that came or went since the last refresh; at the first, of all.
+
+    They count as applied once the block succeeds.
+    """
+    applied = warehouse.table("progress/refreshed/spot_settings")
+    digests = (raw.read(table).selectExpr("spot_id", "xxhash64(to_json(struct(*))) AS digest") for table in SETTINGS)
+    current = checkpoint(union_all(digests))
+    yield differing_rows(current, applied.read()) if applied.exists() else current
     applied.replace_if_changed(current)
 
 
@@ -84,7 +99,7 @@ def _apply_arrivals(raw: RawTables, warehouse: Warehouse, as_of: date, probe: bo
             responses = responses.join(applied.read(), applied.key, "left_anti")
         loaded = run_together(raw.spark, *(partial(load, *source) for source in zip(CORE_FEEDS, logs, strict=True)))
         arrivals = {log: rows for log, rows in zip(CORE_FEEDS.values(), loaded, strict=True) if rows is not None}
-        arrivals[TIDE_STATIONS] = progress.enter_context(changed_stations(raw, warehouse))
+        arrivals[SURF_SPOTS] = progress.enter_context(changed_settings(raw, warehouse))
         spots = touched_spots(raw, arrivals)
         if not spots.isEmpty():
             PublishedFacts(warehouse).update(spots, published_hours(raw.of_spots(spots), as_of))
@@ -98,6 +113,7 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Load what has landed since the last refresh, update both facts, and return the days that changed.
 
+    Spots that were added or removed, or whose profile, windows or stations were edited, are scored again too.
     Published facts must be of `as_of` if that is given. If there are none, they are published first.
     Input counts as applied only once the facts show it, even if another job has loaded it before.
     So a stopped refresh is simply run again.

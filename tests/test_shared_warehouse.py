@@ -1,6 +1,7 @@
 """Jobs that follow one another on one warehouse: nothing is lost, overwritten or published by halves."""
 
 from datetime import date, timedelta
+from unittest.mock import create_autospec
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from swellhouse.failures import watching_failures
 from swellhouse.jobs import daily, marts
 from swellhouse.jobs.bootstrap import warehouse_bootstrap
-from swellhouse.jobs.incremental import incremental_fact_refresh
+from swellhouse.jobs.incremental import SETTINGS, incremental_fact_refresh
 from swellhouse.jobs.responses import ingest_marine
 from swellhouse.plans import contests, serving
 from swellhouse.plans.published import PublishedFacts
@@ -106,6 +107,27 @@ def test_a_refresh_scores_log_rows_that_another_job_loaded_first(spark, small_di
     assert_same_rows(PublishedFacts(warehouse).read()[1], days)
 
 
+def test_a_refresh_rescores_just_the_spots_that_were_edited(spark, small_dir, tmp_path, monkeypatch):
+    warehouse, sample, landed = Warehouse(spark), connect(small_dir), write_tables(tmp_path)
+
+    def land(name: str, kept: str = "true") -> None:
+        pq.write_table(sample.sql(f"FROM {name} WHERE {kept}").to_arrow_table(), tmp_path / f"{name}.parquet")
+
+    for name in (*CORE_LOADS, *(table.name for table in SETTINGS)):
+        land(name)
+    assert incremental_fact_refresh(spark, landed, warehouse.root).isEmpty()
+
+    removed, windowless, *_ = sorted(set(stated_result(sample, "daily_fact")["spot_id"].to_pylist()))
+    land("surf_spots", f"spot_id <> {removed}")
+    land("direction_windows", f"spot_id <> {windowless}")
+    update = create_autospec(PublishedFacts.update, side_effect=PublishedFacts.update)
+    monkeypatch.setattr(PublishedFacts, "update", update)
+    changes = set(tuples(incremental_fact_refresh(spark, landed, warehouse.root), "spot_id", "change_kind"))
+    assert changes == {(removed, "DELETE"), (windowless, "UPDATE")}
+    assert tuples(update.call_args.args[1]) == [(removed,), (windowless,)]
+    assert_same_rows(PublishedFacts(warehouse).read()[1], stated_result(connect(landed), "daily_fact"))
+
+
 def test_the_dashboard_reads_only_the_published_facts(spark, tmp_path, operated):
     warehouse, no_data = operated[0], write_tables(tmp_path)
     hours, days = PublishedFacts(warehouse).read()
