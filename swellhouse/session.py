@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     # The models share most of their generated code; the default cache is too small to keep it.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
+    # Without this, a stream would keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Load logs compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Split a hot join partition even where that costs a further shuffle.

@@ -1,6 +1,8 @@
 """The few file operations that tables need, on any file system that Hadoop supports."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,5 +51,15 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._file(name)):
             raise FileExistsError(f"{self._file(name)} was created by another writer")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new folder of a unique name, which is removed with its content when the block ends."""
+        own = self._file_system.makeQualified(self._file(uuid.uuid4().hex))
+        self._file_system.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._file_system.delete(own, True)
+
     def _file(self, name: str):
         return self._path_type(self._path, name)

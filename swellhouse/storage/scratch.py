@@ -3,12 +3,18 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellhouse.storage.files import Folder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that it holds for one thread and for those that it starts, but not for other jobs.
+_STEP_FOLDER = "swellhouse.scratch.steps"
+
 _choosing_folder = threading.Lock()
 
 
@@ -32,9 +38,13 @@ def _local_fallback(master: str) -> str:
     return Path(tempfile.mkdtemp(prefix="swellhouse-")).as_uri()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/swellhouse-{spark.sparkContext.applicationId}"
+
+
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/swellhouse-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,9 +52,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later plans get true sizes and column pruning.
     """
-    path = new_scratch_path(rows.sparkSession)
+    spark = rows.sparkSession
+    path = f"{spark.sparkContext.getLocalProperty(_STEP_FOLDER) or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def freeing_steps[T, R](spark: SparkSession, work: Callable[[], T], keep: Callable[[T], R] = lambda _: None) -> R:
+    """Do some work, let `keep` save its outcome, and then remove every step that the work has materialized.
+
+    What `keep` materializes stays, and so does whatever was written to a `new_scratch_path`.
+    """
+    context = spark.sparkContext
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as steps:
+        outer = context.getLocalProperty(_STEP_FOLDER)
+        context.setLocalProperty(_STEP_FOLDER, steps)
+        try:
+            outcome = work()
+        finally:
+            context.setLocalProperty(_STEP_FOLDER, outer)
+        return keep(outcome)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ batch is replayed without it. A stream takes each path once, so the mended file
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from swellhouse.jobs.arrivals import set_aside_blamed
 from swellhouse.operators.frames import union_all
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
+from swellhouse.storage.scratch import freeing_steps
 from swellhouse.storage.warehouse import Step, StoredTable, Warehouse
 
 
@@ -77,7 +79,7 @@ class StreamJob:
     def _follow(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+            stream.writeStream.foreachBatch(lambda batch, _: freeing_steps(self.raw.spark, partial(apply, batch)))
             .option("checkpointLocation", f"{self.warehouse.root}/{self._folder}/_progress")
             .trigger(**trigger)
             .start()

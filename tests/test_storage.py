@@ -1,14 +1,16 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
+from swellhouse.session import run_together
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import DIRECTION_WINDOWS, SPOT_PROFILES, SURF_SPOTS
 from swellhouse.sources.seeds import read_seed, write_seed
 from swellhouse.storage import warehouse
-from swellhouse.storage.scratch import shared_folder
+from swellhouse.storage.scratch import freeing_steps, materialize, new_scratch_path, shared_folder
 from swellhouse.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows
 from tests.rows import at, frame, raw_frame, tuples
@@ -124,6 +126,19 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+def test_only_the_steps_of_finished_work_are_freed(spark):
+    earlier, side_path, steps = materialize(spark.range(1)), new_scratch_path(spark), []
+
+    def work():
+        steps.extend([materialize(spark.range(2)), *run_together(spark, lambda: materialize(spark.range(3)))])
+        spark.range(4).write.parquet(side_path)
+        return steps[0].union(steps[1])
+
+    kept = freeing_steps(spark, work, materialize)
+    assert [rows.count() for rows in (earlier, spark.read.parquet(side_path), kept)] == [1, 4, 5]
+    assert {Path(urlparse(file).path).exists() for step in steps for file in step.inputFiles()} == {False}
+
+
 def test_seed_files_keep_awkward_texts(spark, tmp_path):
     names = [
         'Ledge, "Outer"',
