@@ -2,15 +2,19 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given, whatever other columns those include. An empty table
-gives an empty table; each operator says what it makes of nulls and repeated rows.
+gives an empty table, and texts of any length are read whole; each operator says what it makes of nulls,
+empty texts, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.llm import line_dedup, mixing, queries, simhash, toxicity
 from swellhouse.llm.corpus import settle, use_small_arrow_batches
 from swellhouse.operators.frames import spread
+from swellhouse.storage.scratch import freeing_steps
 
 # Fingerprints of texts that share about 85% of their shingles differ in this many bits.
 NEAR_COPY_BITS = 8
@@ -60,8 +64,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet to the shared folder."""
+    """Apply the stages to the folder's documents, writing each result as Parquet to the shared folder.
+
+    What a stage writes on the way to its result is removed as soon as that result is stored.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = freeing_steps(spark, partial(stage, spark, docs, sf_dir), settle)
     return docs

@@ -64,7 +64,8 @@ def sum_over_words(
 
     `table` is a written table of `word`, `occurrences` and the measures, for every word of the texts.
     The commonest words travel with the tasks and are summed where the text is read. Only the others
-    are shuffled and joined, and none of them can be hot. The result does not depend on that split.
+    are shuffled and joined. Of those, just a word too long to travel can be hot, and adaptive execution
+    then splits its partition. The result does not depend on which words travel.
     """
     common = _common_words(table, measures, max_common_words)
 
