@@ -84,7 +84,7 @@ DIRECTION_WEIGHTS = {
 PRIOR_HOURS = 720
 
 # The least and greatest half-width that evidence can argue for. Hand-kept widths are not bounded.
-OBSERVED_HALF_WIDTH_DEG = (10, 60)
+MIN_HALF_WIDTH_DEG, MAX_HALF_WIDTH_DEG = 10.0, 60.0
 
 # The buoy variables that stand in for the swell period, the closest match first.
 MEASURED_PERIODS = ("VTPK", "VTM10", "VAVT", "VTM02", "VGTA")
@@ -146,9 +146,7 @@ def fitted_scoring(spots: DataFrame) -> DataFrame:
     return derive(spots, scoring=f"IF(scoring IS NULL AND evidence_hours IS NULL, NULL, struct({fields}))")
 
 
-def fitted_windows(
-    spots: DataFrame, kind: str, observed_half_width: tuple[float, float] = OBSERVED_HALF_WIDTH_DEG
-) -> DataFrame:
+def fitted_windows(spots: DataFrame, kind: str, observed_half_width: tuple[float, float]) -> DataFrame:
     """A primary window with a secondary on each side, for spots with evidence on swell or on wind.
 
     The primary is centred on the weighted mean direction and is as wide as the directions scatter.
@@ -165,7 +163,7 @@ def fitted_windows(
     ).where("centre IS NOT NULL")
     weighed = derive(
         seen,
-        half_width=f"least({widest}, greatest({narrowest}, degrees(sqrt(2 * (1 - agreement)))))",
+        half_width=f"least({widest}D, greatest({narrowest}D, degrees(sqrt(2 * (1 - agreement)))))",
         trust=f"agreement * {kind}_hours / (agreement * {kind}_hours + {PRIOR_HOURS})",
         shift=signed_turn("kept_centre", "centre"),
     )
@@ -192,11 +190,20 @@ def fitted_windows(
     )
 
 
-def scoring_threshold_fit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def scoring_threshold_fit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    min_half_width: float = MIN_HALF_WIDTH_DEG,
+    max_half_width: float = MAX_HALF_WIDTH_DEG,
+) -> DataFrame:
     """Fit and store new profiles and windows; return each spot's thresholds and primary windows.
 
-    The evidence is the archived hours plus the hours that the spot's buoys observed.
+    The evidence is the archived hours plus the hours that the spot's buoys observed. The two half-widths,
+    in degrees, bound the primary window that this evidence can argue for.
     """
+    if not 0 <= min_half_width <= max_half_width:
+        raise ValueError("The least half-width must lie between 0 and the greatest.")
     raw, warehouse = RawTables(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     profiles, kept_windows = raw.read(SPOT_PROFILES), raw.read(DIRECTION_WINDOWS)
     archived = past_hours(raw).select("spot_id", *LADDERS, "swell_direction_deg", "wind_direction_deg")
@@ -205,7 +212,8 @@ def scoring_threshold_fit(spark: SparkSession, data_dir: str, warehouse_dir: str
             preferred_arcs(kept_windows), "spot_id", "left"
         )
     )
-    refitted = checkpoint(union_all(fitted_windows(spots, kind) for kind in DIRECTION_WEIGHTS))
+    half_widths = (min_half_width, max_half_width)
+    refitted = checkpoint(union_all(fitted_windows(spots, kind, half_widths) for kind in DIRECTION_WEIGHTS))
     all_windows = union_all([refitted, kept_windows.join(refitted, ["spot_id", "direction_type"], "left_anti")])
     new_profiles, new_windows = run_together(
         spark,

@@ -201,6 +201,8 @@ def test_measurements_move_windows_and_periods_by_their_weight(spark, tmp_path):
     data_dir = write_tables(tmp_path, spot_profiles=profiles, direction_windows=windows, buoy_readings=readings)
     shown = ("spot_id", "swell_direction_min_deg", "swell_direction_max_deg", "period_too_short_s")
     assert tuples(thresholds.scoring_threshold_fit(spark, data_dir), *shown) == [(1, 110, 150, 16), (2, 20, 200, 16)]
+    unbounded = thresholds.scoring_threshold_fit(spark, data_dir, min_half_width=0).where("spot_id = 1")
+    assert tuples(unbounded, *shown) == [(1, 115, 145, 16)]
 
 
 def test_fitted_parameters_are_usable(spark, data_dir):
