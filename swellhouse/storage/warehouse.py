@@ -117,8 +117,9 @@ class StoredTable:
         """The stored rows from `start` to just before `end` of each group in `spans`. A null bound is open."""
         commit = self._read_commit()
         time, group = self._time(StructType.fromJson(commit.schema)), spans.drop("start", "end").columns
-        bounds = spans.select(self._part_of("start"), self._part_of("end")).distinct().collect()
-        parts = [part for part in commit.parts if any((low or part) <= part <= (high or part) for low, high in bounds)]
+        furthest = F.max(F.coalesce(self._part_of("end"), F.lit(str(date.max))))
+        bounds = spans.groupBy(self._part_of("start")).agg(furthest).collect()
+        parts = [part for part in commit.parts if any((low or part) <= part <= high for low, high in bounds)]
         inside = f"({time} < start OR {time} >= end) IS NOT TRUE"
         return self._rows(commit, parts, lambda rows: rows.join(spans, group).where(inside))
 
