@@ -5,11 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from swellhouse.failures import watching_failures
 from swellhouse.registry import entry_points
 from swellhouse.session import build_session
+from swellhouse.storage.scratch import freeing_steps
 from swellhouse.streaming.runner import Pace
 
 
@@ -48,18 +52,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(output: str | None, result: DataFrame) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job to its end, and then exit with a failure status if any of its work failed."""
+    """Run a job to its end, and then exit with a failure status if any of its work failed.
+
+    The steps that the job wrote to scratch space are removed, so scheduled runs do not fill the shared folder.
+    """
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("swellhouse").setLevel(logging.INFO)
+    spark = build_session(f"swellhouse {job.__name__}")
     with watching_failures() as failures:
-        result = job(build_session(f"swellhouse {job.__name__}"), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+        freeing_steps(spark, partial(job, spark, **options), partial(_deliver, output))
     if failures:
         raise SystemExit(f"{job.__name__} failed: {'; '.join(failures)}")
 

@@ -1,8 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from swellhouse.__main__ import build_parser, main
+from swellhouse.jobs import responses
 from swellhouse.registry import entry_points
 from swellhouse.sources.feeds import FORECAST
+from swellhouse.storage.scratch import materialize
 from swellhouse.streaming.runner import Pace
 from tests.rows import response, tuples, write_tables
 
@@ -20,6 +25,21 @@ def test_a_job_writes_its_result(spark, tmp_path):
     }
 
 
+def test_a_job_frees_its_steps_and_keeps_its_results(spark, tmp_path, warehouse, monkeypatch):
+    step_files = []
+
+    def noting_files(rows):
+        step = materialize(rows)
+        step_files.extend(Path(urlparse(file).path) for file in step.inputFiles())
+        return step
+
+    monkeypatch.setattr(responses, "materialize", noting_files)
+    data_dir, output = write_tables(tmp_path / "raw", api_responses=[response("weather", "")]), str(tmp_path / "out")
+    main(["response_quarantine", data_dir, "--warehouse-dir", warehouse.root, "--output", output])
+    assert step_files and not any(file.exists() for file in step_files)
+    assert spark.read.parquet(output).count() == warehouse.table("quarantine/daily_feeds").read().count() == 1
+
+
 def test_a_failed_spot_fails_the_job_once_the_others_are_loaded(spark, tmp_path):
     landed = [response("weather", "", spot_id=2), response("weather", {"hourly": {"time": ["2025-03-31T00:00"]}})]
     data_dir, output = write_tables(tmp_path / "raw", api_responses=landed), str(tmp_path / "loaded")
