@@ -1,7 +1,10 @@
 """Spark session setup and concurrent job submission."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +27,10 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# What each open `switched_on` block found its setting to be, earliest first; None if it was unset.
+_found_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_switching = threading.Lock()
+
 
 def build_session(
     app_name: str = "swellhouse",
@@ -42,6 +49,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session setting on for a block. Blocks may overlap in any order; the last to end restores it."""
+    with _switching:
+        _found_values[spark, setting].append(spark.conf.get(setting, None))
+        spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        with _switching:
+            if (found := _found_values[spark, setting].pop()) is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, found)
+
+
 def run_together[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
