@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swellhouse.llm.arrays import CHUNK_BYTES
 from swellhouse.operators.frames import join_lookup
 from swellhouse.operators.keyed import first_row
+from swellhouse.session import switched_on
 from swellhouse.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,10 +66,5 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Nothing can need those files again, and Spark would otherwise hold them until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with switched_on(rows.sparkSession, _SHUFFLE_CLEANUP):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
