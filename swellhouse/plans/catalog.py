@@ -1,7 +1,7 @@
 """All models by name, for the jobs that build or check many of them."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, Observation
 
@@ -45,6 +45,12 @@ class Catalog:
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._models[name] = rows
 
+    def since(self, name: str, day: date) -> DataFrame:
+        """A model built from the daily logs from `day` on, or the whole of it if the catalog already holds it."""
+        if name in self._models:
+            return self._models[name]
+        return Catalog(self.raw.between(datetime.combine(day, time())), self.as_of)[name]
+
     def materialize(self, *names: str) -> None:
         """Compute models once, in the given order, for several later uses."""
         for name in names:

@@ -1,13 +1,12 @@
 """The rules of this domain that need more than one column."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellhouse.operators.intervals import overlapping_pairs
 from swellhouse.plans.catalog import Catalog
-from swellhouse.plans.daylight import expected_spot_hours
 from swellhouse.plans.indexes import BANDS, INDEX_DECIMALS
 from swellhouse.quality.checks import QueryCheck, RowCheck
 from swellhouse.sources.schemas import SPOT_DAY, SPOT_HOUR
@@ -37,7 +36,7 @@ def station_overlaps(registry: DataFrame) -> DataFrame:
 
 def _missing_hours(hours: DataFrame, models: Catalog) -> DataFrame:
     first_day = hours.agg(F.min("local_date")).first()[0] or date.max
-    expected = expected_spot_hours(models.raw.between(datetime.combine(first_day, time())))
+    expected = models.since("expected_hours", first_day)
     due = expected.join(hours.select(*SPOT_DAY).distinct(), list(SPOT_DAY), "left_semi")
     return due.join(hours.select(*SPOT_HOUR), list(SPOT_HOUR), "left_anti")
 
