@@ -1,7 +1,8 @@
 """All models by name, for the jobs that build or check many of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
@@ -18,11 +19,26 @@ from swellhouse.plans import (
     tides,
 )
 from swellhouse.runs import DEFAULT_AS_OF
+from swellhouse.session import run_together
 from swellhouse.sources import schemas
 from swellhouse.sources.feeds import MARINE_HISTORY, WEATHER_HISTORY
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.scratch import materialize
 
+# Models that only pick or rename the columns of a hand-kept table or of a log's current rows.
+_VIEWS = {
+    *("surf_spots", "spot_profiles", "direction_windows", "daylight_days", "tide_levels"),
+    *("stage_weather", "stage_marine", "stage_forecast_history", "stage_daylight", "stage_tide_levels"),
+}
+
+# Models that can be built from one another, sources first.
+_CHAINS = (
+    ("hourly_fact", "daily_fact"),
+    ("ingest_buoy_readings", "stage_buoy_readings", "buoy_wave_conditions"),
+    ("stage_heat_results", "ingest_heat_results"),
+    ("spot_dimension", "direction_window_dimension"),
+)
+
 
 class Catalog:
     """The models over one set of raw tables.
@@ -36,6 +52,7 @@ class Catalog:
         self.as_of = as_of
         self.observations: dict[str, Observation] = {}
         self._models: dict[str, DataFrame] = {}
+        self.materialized: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._models:
@@ -55,6 +72,32 @@ class Catalog:
         """Compute models once, in the given order, for several later uses."""
         for name in names:
             self[name] = materialize(self[name])
+            self.materialized.add(name)
+
+    def build(self, names: Iterable[str]) -> None:
+        """Materialize models over `deduplicated` tables, side by side, and each from the copies of its sources.
+
+        Models that are built already, and those that cost no more than a scan, are left as they are.
+        """
+        wanted = set(names) - self.materialized - _VIEWS
+
+        def in_turn(chain: Iterable[str]) -> None:
+            for name in chain:
+                if name not in self.materialized:
+                    # A plan that was looked up earlier does not know the copies made since.
+                    self._models.pop(name, None)
+                if name in wanted:
+                    self.materialize(name)
+
+        chains = [*_CHAINS, *([name] for name in wanted.difference(*_CHAINS))]
+        run_together(self.raw.spark, *(partial(in_turn, chain) for chain in chains if wanted.intersection(chain)))
+
+
+def _staged_readings(models: Catalog) -> DataFrame:
+    if "ingest_buoy_readings" in models.materialized:
+        columns = (*buoys.READING_KEY, "spot_id", "latitude", "longitude", "value", "ingested_at")
+        return models["ingest_buoy_readings"].select(*columns)
+    return buoys.positioned_readings(models.raw)
 
 
 MODELS: dict[str, Callable[[Catalog], DataFrame]] = {
@@ -75,7 +118,7 @@ MODELS: dict[str, Callable[[Catalog], DataFrame]] = {
     "stage_tide_levels": lambda models: staging.tide_levels(models.raw),
     "stage_weather_history": lambda models: history.positioned_archive(models.raw, WEATHER_HISTORY),
     "stage_marine_history": lambda models: history.positioned_archive(models.raw, MARINE_HISTORY),
-    "stage_buoy_readings": lambda models: buoys.positioned_readings(models.raw),
+    "stage_buoy_readings": _staged_readings,
     "stage_heat_results": lambda models: contests.heat_results(models.raw),
     "tide_hourly": lambda models: tides.hourly_levels(models.raw.read(schemas.TIDE_LEVELS)),
     "expected_hours": lambda models: daylight.expected_spot_hours(models.raw),

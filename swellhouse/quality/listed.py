@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -28,7 +27,6 @@ from swellhouse.quality.checks import (
 )
 from swellhouse.quality.suite import DECLARED_CHECKS
 from swellhouse.runs import DEFAULT_AS_OF
-from swellhouse.session import run_together
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import CHECK_LIST, SPOT_HOUR
 from swellhouse.storage.scratch import materialize
@@ -95,7 +93,7 @@ def _check(rule: Row, models: Catalog) -> Check:
     return RowCheck(column, f"{column} {_NUMBER_FAULTS[rule.kind]}")
 
 
-def _run_batch(rules: Iterable[Row], models: Catalog, built: set[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _run_batch(rules: Iterable[Row], models: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The declarations and failing rows of the rules that can be run, and the `problem` of each other one."""
     suite, problems = defaultdict(list), []
     for rule_id, rule in rules:
@@ -105,11 +103,9 @@ def _run_batch(rules: Iterable[Row], models: Catalog, built: set[str]) -> tuple[
             problems.append({"rule_id": rule_id, "status": "INVALID", "problem": str(problem)})
         else:
             suite[rule.model].append(check)
-    spark = models.raw.spark
-    run_together(spark, *(partial(models.materialize, model) for model in suite.keys() - built))
-    built |= suite.keys()
+    models.build(suite)
     invalid = pa.Table.from_pylist(problems, pa.schema(dict.fromkeys(("rule_id", "status", "problem"), pa.string())))
-    return declarations(models, suite)[0], materialize(failing_rows(models, suite)), spark.createDataFrame(invalid)
+    return declarations(models, suite)[0], failing_rows(models, suite), models.raw.spark.createDataFrame(invalid)
 
 
 def listed_checks(
@@ -124,11 +120,13 @@ def listed_checks(
     rule = """struct(model, check_kind AS kind, column_names AS columns, accepted, parent_model AS parent,
         IF(check_kind = 'custom', check_name, NULL) AS custom)"""
     listed = derive(derive(raw.read(CHECK_LIST), rule=rule), rule_id="md5(to_json(rule))")
-    models, built = Catalog(raw.deduplicated(), as_of), set()
+    models = Catalog(raw.deduplicated(), as_of)
     rules = listed.select("rule_id", "rule").distinct().toLocalIterator()
-    batches = [_run_batch(batch, models, built) for batch in batched(rules, CHECKS_PER_BATCH)]
-    declared, failures, invalid = map(union_all, zip(*batches or [_run_batch([], models, built)], strict=True))
-    results = store_results(declared, failures, warehouse, "listed_checks")
-    outcomes = union_all([results.selectExpr("check_name AS rule_id", "status", "violations"), invalid])
+    batches = [_run_batch(batch, models) for batch in batched(rules, CHECKS_PER_BATCH)]
+    declared, (*earlier, last), invalid = zip(*batches or [_run_batch([], models)], strict=True)
+    # The last batch's failing rows go straight to their table, so one batch needs no copy of them.
+    failures = union_all([*map(materialize, earlier), last])
+    results = store_results(union_all(declared), failures, warehouse, "listed_checks")
+    outcomes = union_all([results.selectExpr("check_name AS rule_id", "status", "violations"), *invalid])
     judged = listed.join(outcomes, "rule_id")
     return judged.select("check_id", "model", "check_name", "check_kind", "status", "violations", "problem", "rule_id")
