@@ -38,11 +38,16 @@ _SOURCES = {
 
 
 def _inserted_and_changed(table: StoredTable, since: int, bookkeeping: Sequence[str]) -> tuple[int, int]:
-    """How many keys are new and how many differ since a version. Only the parts written since are compared."""
+    """How many keys are new and how many differ since a version.
+
+    Unless the load has counted them itself, the parts written since are compared.
+    """
     if since == table.version():
         return 0, 0
     if not since:
         return table.read().count(), 0
+    if table.version() == since + 1 and (tally := table.tally()):
+        return tally["inserted"], tally["changed"]
     old, new = (
         rows.select(*table.key, F.struct(*rows.drop(*table.key, *bookkeeping).columns).alias(name))
         for name, rows in zip(("old", "new"), table.read_rewritten(since), strict=True)

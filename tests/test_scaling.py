@@ -1,8 +1,13 @@
 """What keeps jobs within their disk and memory as tables grow: no repeated work, and bounded shares per task."""
 
+import pytest
+
+from swellhouse.jobs import deliveries, observations
 from swellhouse.plans import catalog
 from swellhouse.quality import listed
-from tests.rows import at, tuples, write_tables
+from swellhouse.sources import schemas
+from swellhouse.storage.warehouse import StoredTable
+from tests.rows import at, raw_frame, tuples, write_tables
 
 
 def _spy(monkeypatch, module, name):
@@ -25,3 +30,24 @@ def test_listed_models_build_on_one_another_and_nothing_is_copied_twice(spark, t
     assert results == [("buoy_wave_conditions", 0), ("ingest_buoy_readings", 1), ("stage_weather", 1)]
     assert ["buoy_readings" in str(rows.inputFiles()) for rows in built] == [True, False]
     assert not copied
+
+
+@pytest.mark.parametrize("bystanders", [0, 200], ids=["whole days", "looked up"])
+def test_a_buoy_load_counts_its_changes_without_comparing_tables(spark, warehouse, monkeypatch, bystanders):
+    table = observations.readings_table(warehouse)
+    monkeypatch.delattr(StoredTable, "read_rewritten")
+
+    def load(*readings):
+        names, before = ("id", "platform_id", "value", "ingested_at"), table.version()
+        rows = [{"time_text": "2025-03-30T00:00", **dict(zip(names, row, strict=True))} for row in readings]
+        observations.upsert_readings(table, raw_frame(spark, schemas.BUOY_READINGS, rows))
+        return tuple(deliveries._inserted_and_changed(table, before, observations.READING_BOOKKEEPING))
+
+    others = [(100 + number, f"other {number}", 0.0, at(1)) for number in range(bystanders)]
+    assert load((1, "a", 1.0, at(1)), (2, "b", None, at(1)), (3, "c", 3.0, at(1)), *others) == (3 + bystanders, 0)
+    second = [(4, "a", None, at(2)), (5, "b", float("nan"), at(2)), (6, "c", 9.0, at(0)), (7, "d", 4.0, at(2))]
+    assert load(*second) == (1, 2)
+    assert (load(*second), table.version()) == ((0, 0), 2)
+    assert load((8, "a", 1.0, at(3)), (9, "d", 4.0, at(3))) == (0, 1)
+    stored = tuples(table.read().where("id < 100"), "platform_id", "value", "ingested_at")
+    assert stored == [("a", 1.0, at(1)), ("b", None, at(1)), ("c", 3.0, at(0)), ("d", 4.0, at(2))]
