@@ -1,13 +1,18 @@
 """What keeps jobs within their disk and memory as tables grow: no repeated work, and bounded shares per task."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from swellhouse.jobs import deliveries, observations
+from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from swellhouse.plans import catalog
 from swellhouse.quality import listed
 from swellhouse.sources import schemas
 from swellhouse.storage.warehouse import StoredTable
-from tests.rows import at, raw_frame, tuples, write_tables
+from tests.rows import at, frame, raw_frame, tuples, write_tables
+from tests.settings import configured
 
 
 def _spy(monkeypatch, module, name):
@@ -51,3 +56,22 @@ def test_a_buoy_load_counts_its_changes_without_comparing_tables(spark, warehous
     assert load((8, "a", 1.0, at(3)), (9, "d", 4.0, at(3))) == (0, 1)
     stored = tuples(table.read().where("id < 100"), "platform_id", "value", "ingested_at")
     assert stored == [("a", 1.0, at(1)), ("b", None, at(1)), ("c", 3.0, at(0)), ("d", 4.0, at(2))]
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Tasks of two rows, so that a hundred rows need fifty of them."""
+    with configured(spark, {ROWS_PER_TASK_SETTING: "2"}):
+        yield
+
+
+def _rows_per_file(table):
+    return [pq.read_metadata(file).num_rows for part in table.live_folders() for file in Path(part).glob("*.parquet")]
+
+
+def test_a_first_upsert_is_written_by_the_tasks_that_pick_its_rows(spark, warehouse, small_tasks):
+    table = warehouse.table("levels", ["station", "time"])
+    versions = [(station, at(0), version) for station in range(50) for version in (1, 2)]
+    table.upsert(frame(spark, "station INT, time TIMESTAMP_NTZ, version INT", versions), ["version"])
+    assert tuples(table.read()) == versions[1::2]
+    assert max(_rows_per_file(table)) <= 4
