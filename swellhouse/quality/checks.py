@@ -7,6 +7,8 @@ any other model share one scan.
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 from swellhouse.operators.frames import no_rows, union_all
 from swellhouse.operators.keyed import repeated_keys
 from swellhouse.plans.catalog import Catalog
+from swellhouse.session import run_together
+from swellhouse.storage.scratch import materialize
 from swellhouse.storage.warehouse import Step, Warehouse
 
 logger = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 3
 
+_QUERIES_AT_ONCE = 16
 _AS_JSON = "to_json(struct({}), map('ignoreNullFields', 'false'))"
 _FAILURE = "model STRING, check_name STRING, failing_row STRING"
 _DECLARATION = pa.schema(
@@ -83,11 +88,14 @@ def unique(*columns: str) -> Check:
 
 def relationship(column: str, parent: str) -> Check:
     """Each row whose value is missing from the same column of the model `parent` is one violation."""
-    return QueryCheck(
-        f"{column}_in_{parent}",
-        lambda rows, models: rows.dropna(subset=column).join(models[parent].select(column), column, "left_anti"),
-        "relationship",
-    )
+
+    def orphans(rows: DataFrame, models: Catalog) -> DataFrame:
+        # Missing values are few even where the parent is large, so whole rows need no shuffle to meet them.
+        values = rows.select(column).dropna().distinct()
+        missing = materialize(values.join(models[parent].select(column), column, "left_anti"))
+        return rows.join(missing, column, "left_semi")
+
+    return QueryCheck(f"{column}_in_{parent}", orphans, "relationship")
 
 
 def _sample(counted: str = "true") -> str:
@@ -127,21 +135,23 @@ def checking(models: Catalog, model: str, checks: Sequence[Check]) -> Step:
 
 def failing_rows(models: Catalog, suite: Suite) -> DataFrame:
     """One row per violation: `model`, `check_name` and the `failing_row` as JSON."""
-    found = [no_rows(models.raw.spark, _FAILURE)]
+    found, queries = [no_rows(models.raw.spark, _FAILURE)], []
     for model, checks in suite.items():
         rows = models[model]
         if row_checks := _row_checks(checks):
             broken = ", ".join(f"IF({check.violated}, '{check.name}', NULL)" for check in row_checks)
             bad = rows.where(_any_violated(row_checks))
             found.append(_reported(bad, model, f"explode(array_compact(array({broken})))"))
-        found += [
-            _reported(check.violations(rows, models), model, f"'{check.name}'")
-            for check in checks
-            if isinstance(check, QueryCheck)
-        ]
+        queries += [partial(_queried, check, model, models) for check in checks if isinstance(check, QueryCheck)]
+    for some in batched(queries, _QUERIES_AT_ONCE):
+        found += run_together(models.raw.spark, *some)
     return union_all(found)
 
 
+def _queried(check: QueryCheck, model: str, models: Catalog) -> DataFrame:
+    return _reported(check.violations(models[model], models), model, f"'{check.name}'")
+
+
 def _reported(violations: DataFrame, model: str, check_name: str) -> DataFrame:
     return violations.selectExpr(
         f"'{model}' AS model", f"{check_name} AS check_name", f"{_AS_JSON.format('*')} AS failing_row"
@@ -164,7 +174,8 @@ def store_results(declared: DataFrame, failures: DataFrame, warehouse: Warehouse
     failures = warehouse.table(f"checks/{job}/failures").replace(failures)
     totals = union_all([declared, failures]).groupBy("model", "check_name")
     results = totals.agg(
-        F.expr("max(check_kind) AS check_kind"),
+        # Beside a set, Spark aggregates texts in a hash table. Otherwise it would sort all failing rows.
+        F.expr("array_max(collect_set(check_kind)) AS check_kind"),
         F.expr("sum(observed) + count(failing_row) AS violations"),
         F.expr("IF(violations = 0, 'PASS', 'FAIL') AS status"),
         F.expr(f"coalesce(max(observed_sample), {_sample()}) AS sample"),

@@ -8,8 +8,9 @@ import pytest
 from swellhouse.jobs import deliveries, observations
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from swellhouse.plans import catalog
-from swellhouse.quality import listed
+from swellhouse.quality import checks, listed
 from swellhouse.sources import schemas
+from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import StoredTable
 from tests.rows import at, frame, raw_frame, tuples, write_tables
 from tests.settings import configured
@@ -75,3 +76,21 @@ def test_a_first_upsert_is_written_by_the_tasks_that_pick_its_rows(spark, wareho
     table.upsert(frame(spark, "station INT, time TIMESTAMP_NTZ, version INT", versions), ["version"])
     assert tuples(table.read()) == versions[1::2]
     assert max(_rows_per_file(table)) <= 4
+
+
+def _plan(rows, capsys):
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out
+
+
+def test_checks_neither_shuffle_whole_models_nor_sort_failing_rows(spark, tmp_path, warehouse, monkeypatch, capsys):
+    models, plans, write = catalog.Catalog(RawTables(spark, str(tmp_path))), [], StoredTable.replace
+    models["parent"], models["child"] = spark.range(10_000), spark.range(10_003)
+    monkeypatch.setattr(StoredTable, "replace", lambda to, rows: plans.append(_plan(rows, capsys)) or write(to, rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        results = checks.run_checks(models, {"child": [checks.relationship("id", "parent")]}, warehouse, "trial")
+    assert tuples(results, "check_kind", "violations") == [("relationship", 3)]
+    failures, totals = plans
+    assert "Exchange hashpartitioning" not in failures
+    assert "Sort" not in totals
