@@ -7,7 +7,7 @@ import pytest
 
 from swellhouse.jobs import deliveries, observations
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
-from swellhouse.plans import catalog
+from swellhouse.plans import catalog, conditions
 from swellhouse.quality import checks, listed
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
@@ -94,3 +94,11 @@ def test_checks_neither_shuffle_whole_models_nor_sort_failing_rows(spark, tmp_pa
     failures, totals = plans
     assert "Exchange hashpartitioning" not in failures
     assert "Sort" not in totals
+
+
+def test_deduplicated_logs_join_without_a_shuffle(spark, tmp_path, capsys):
+    weather = [{"observation_time": at(0), "temperature_2m": degrees} for degrees in (1.0, 2.0)]
+    data = write_tables(tmp_path, weather_hours=weather, marine_hours=[{"observation_time": at(0), "wave_height": 3.0}])
+    hours = conditions.forecast_hours(RawTables(spark, data).deduplicated())
+    assert "Exchange" not in _plan(hours, capsys)
+    assert tuples(hours, "air_temperature_c", "wave_height_m") == [(2.0, 3.0)]
