@@ -102,3 +102,15 @@ def test_deduplicated_logs_join_without_a_shuffle(spark, tmp_path, capsys):
     hours = conditions.forecast_hours(RawTables(spark, data).deduplicated())
     assert "Exchange" not in _plan(hours, capsys)
     assert tuples(hours, "air_temperature_c", "wave_height_m") == [(2.0, 3.0)]
+
+
+@pytest.fixture
+def busy_buoy(tmp_path, small_tasks):
+    """A data folder in which one platform has sent a hundred readings on one day."""
+    readings = [{"time_text": at(number / 10).isoformat(), "value": float(number)} for number in range(1, 101)]
+    return write_tables(tmp_path / "data", buoy_readings=readings)
+
+
+def test_a_busy_platforms_day_is_loaded_by_many_tasks(spark, busy_buoy, warehouse):
+    assert observations.ingest_buoy_readings(spark, busy_buoy, warehouse.root).count() == 100
+    assert max(_rows_per_file(observations.readings_table(warehouse))) <= 4
