@@ -23,12 +23,16 @@ _TOTALS = ("surfer_id", "duels", "points")
 
 
 def _exposures(entries: DataFrame, surfers: DataFrame, poles: Sequence[float]) -> DataFrame:
-    """Each entry's sum of 1 / (own + opponent's strength) over its heat."""
-    rated = join_lookup(entries, derive_once(surfers, factors=reciprocal_factors("strength", poles)), ["surfer_id"])
+    """Each entry's sum of 1 / (own + opponent's strength) over its heat.
+
+    Both joins are shuffled: a broadcast would take entries, surfers or heats through the driver in every update.
+    """
+    factored = derive_once(surfers, factors=reciprocal_factors("strength", poles))
+    rated = join_lookup(entries.hint("merge"), factored, ["surfer_id"])
     totals = ", ".join(f"sum(factors[{term}])" for term in range(len(poles)))
     fields = rated.groupBy("heat").agg(F.expr(f"array({totals}) AS field"))
     products = "zip_with(factors, field, (own, everyone) -> own * (everyone - own))"
-    return join_lookup(rated, fields, ["heat"]).selectExpr(
+    return join_lookup(rated.hint("merge"), fields, ["heat"]).selectExpr(
         *_TOTALS, "strength", f"aggregate({products}, 0D, (total, product) -> total + product) AS exposure"
     )
 

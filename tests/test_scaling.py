@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from swellhouse.jobs import deliveries, observations
+from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from swellhouse.plans import catalog, conditions
 from swellhouse.quality import checks, listed
@@ -114,3 +115,10 @@ def busy_buoy(tmp_path, small_tasks):
 def test_a_busy_platforms_day_is_loaded_by_many_tasks(spark, busy_buoy, warehouse):
     assert observations.ingest_buoy_readings(spark, busy_buoy, warehouse.root).count() == 100
     assert max(_rows_per_file(observations.readings_table(warehouse))) <= 4
+
+
+def test_no_update_of_the_strengths_goes_through_a_broadcast(spark, monkeypatch, capsys):
+    entries = frame(spark, "heat INT, surfer_id STRING, heat_score DOUBLE", [(1, "a", 2.0), (1, "b", 1.0)])
+    steps = _spy(monkeypatch, ratings, "materialize")
+    assert tuples(ratings.rate_surfers(entries, updates=2), "surfer_id", "points") == [("a", 1), ("b", 0)]
+    assert ["Broadcast" in _plan(update, capsys) for update in steps[-2:]] == [False, False]
