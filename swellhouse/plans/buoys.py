@@ -10,6 +10,7 @@ from swellhouse.functions.times import hour_start, parse_iso_time, seconds_betwe
 from swellhouse.operators.asof import asof_join
 from swellhouse.operators.frames import derive, derive_once, join_lookup, union_all
 from swellhouse.operators.series import Series, largest_group
+from swellhouse.operators.sizing import shares, tasks_for
 from swellhouse.operators.stretches import with_trailing_totals
 from swellhouse.plans import staging
 from swellhouse.plans.forecasts import issued_sea_forecasts
@@ -117,11 +118,19 @@ def revised_readings(versions: DataFrame, key: Sequence[str] = READING_KEY) -> D
 def current_readings(
     raw: RawTables, variables: Sequence[str] = (), columns: Sequence[str] = ("value", "value_qc")
 ) -> DataFrame:
-    """The current reading of each platform, instant and variable; only of `variables` if given."""
+    """The current reading of each platform, instant and variable; only of `variables` if given.
+
+    Few readings are ever corrected, so merging them before the shuffle would sort whole file splits to
+    save next to nothing. A landed log is dealt out first, with each platform's reports kept whole.
+    """
     wanted = F.col("variable").isin(*variables) if variables else F.lit(True)
     readings = raw.stored(BUOY_READINGS.name)
     if readings is None:
-        readings = merge_versions(as_versions(timed_readings(raw.landed(BUOY_READINGS).where(wanted)), columns))
+        log = raw.landed(BUOY_READINGS).where(wanted)
+        versions, tasks = as_versions(timed_readings(log), columns), tasks_for(raw.spark, log.count())
+        # Leading with the instant gives the aggregate's sort a prefix that tells most keys apart.
+        key = ("observation_time", "platform_id", "variable")
+        readings = merge_versions(versions.repartition(tasks, "platform_id", "observation_time"), key)
     return readings.where(wanted).select(*READING_KEY, "spot_id", *columns, "ingested_at")
 
 
@@ -233,11 +242,19 @@ def wave_forecast_errors(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def buoy_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Typical and extreme trusted values per spot and variable, within 0.1% of their true rank."""
+    """Typical and extreme trusted values per spot and variable, within 0.1% of their true rank.
+
+    A group is sketched in one piece, unless the largest one is too much for a task.
+    """
+    raw, group = RawTables(spark, data_dir, warehouse_dir), ["spot_id", "variable"]
+    log = raw.stored(BUOY_READINGS.name) or raw.landed(BUOY_READINGS)
+    pieces = shares(spark, largest_group(log, group))
+    piece = [F.expr(f"pmod(xxhash64(platform_id, observation_time), {pieces})")] if pieces > 1 else []
     return (
-        current_readings(RawTables(spark, data_dir, warehouse_dir))
+        current_readings(raw)
         .where(f"{TRUSTED} AND value IS NOT NULL")
-        .groupBy("spot_id", "variable")
+        .repartition(tasks_for(spark, log.count()), *group, *piece)
+        .groupBy(*group)
         .agg(F.count("*").alias("readings"), F.percentile_approx("value", [0.5, 0.9, 0.99], 1000).alias("at"))
         .selectExpr("spot_id", "variable", "readings", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )

@@ -1,5 +1,6 @@
 """What keeps jobs within their disk and memory as tables grow: no repeated work, and bounded shares per task."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from swellhouse.jobs import deliveries, observations
 from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
-from swellhouse.plans import catalog, conditions
+from swellhouse.plans import buoys, catalog, conditions
 from swellhouse.quality import checks, listed
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
@@ -122,3 +123,25 @@ def test_no_update_of_the_strengths_goes_through_a_broadcast(spark, monkeypatch,
     steps = _spy(monkeypatch, ratings, "materialize")
     assert tuples(ratings.rate_surfers(entries, updates=2), "surfer_id", "points") == [("a", 1), ("b", 0)]
     assert ["Broadcast" in _plan(update, capsys) for update in steps[-2:]] == [False, False]
+
+
+def test_quantiles_of_a_group_that_fits_a_task_come_from_one_sketch(spark, tmp_path):
+    values = [float(number * 37 % 1501) for number in range(1500)]
+    readings = [{"time_text": at(hour).isoformat(), "value": value} for hour, value in enumerate(values)]
+    whole = frame(spark, "value DOUBLE", zip(values)).coalesce(1)
+    (expected,) = whole.agg(F.percentile_approx("value", [0.5, 0.9, 0.99], 1000)).first()
+    quantiles = buoys.buoy_quantiles(spark, write_tables(tmp_path, buoy_readings=readings))
+    assert tuples(quantiles, "p50", "p90", "p99") == [tuple(expected)]
+
+
+def _assert_dealt_out_before_sorting(plan):
+    """The buoy log goes from its scan into a shuffle that has a task for every two rows."""
+    first_stage = plan[: plan.index("time_text")].rpartition("Exchange")[2]
+    assert "Sort" not in first_stage
+    assert int(re.search(r"(\d+)\), REPARTITION", first_stage)[1]) >= 50
+
+
+def test_buoy_quantiles_sort_bounded_shares(spark, busy_buoy, capsys):
+    quantiles = buoys.buoy_quantiles(spark, busy_buoy)
+    _assert_dealt_out_before_sorting(_plan(quantiles, capsys))
+    assert tuples(quantiles) == [(1, "VHM0", 100, 50, 90, 99)]
