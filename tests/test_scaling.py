@@ -10,7 +10,7 @@ from swellhouse.jobs import deliveries, observations
 from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from swellhouse.plans import buoys, catalog, conditions
-from swellhouse.quality import checks, listed
+from swellhouse.quality import audits, checks, listed
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import StoredTable
@@ -145,3 +145,9 @@ def test_buoy_quantiles_sort_bounded_shares(spark, busy_buoy, capsys):
     quantiles = buoys.buoy_quantiles(spark, busy_buoy)
     _assert_dealt_out_before_sorting(_plan(quantiles, capsys))
     assert tuples(quantiles) == [(1, "VHM0", 100, 50, 90, 99)]
+
+
+def test_the_grain_audit_sorts_bounded_shares_of_the_buoy_log(spark, busy_buoy, capsys):
+    violations = audits.grain_violations(spark, busy_buoy)
+    _assert_dealt_out_before_sorting(_plan(violations, capsys))
+    assert violations.isEmpty()
