@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from swellhouse.functions.times import hour_start
 from swellhouse.operators.frames import derive
 from swellhouse.operators.keyed import one_copy
+from swellhouse.operators.sizing import tasks_for
 from swellhouse.operators.stretches import unbroken_periods
 from swellhouse.plans.buoys import TRUSTED, timed_readings
 from swellhouse.sources.schemas import API_RESPONSES, BUOY_READINGS
 from swellhouse.storage.scratch import checkpoint
-from swellhouse.storage.warehouse import StoredTable
+from swellhouse.storage.warehouse import PART, StoredTable
 from swellhouse.streaming.runner import Pace, StreamJob, affected_rows
 
 LATE_AFTER_HOURS = 24
@@ -30,7 +31,7 @@ def stream_buoy_hourly(
     seen, statistics = job.table("readings", ["id", *hour]), job.table("statistics", hour)
 
     def summarise(readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*hour).agg(
+        return readings.groupBy(PART, *hour).agg(
             F.count("*").alias("readings"),
             F.min("value").alias("value_min"),
             F.max("value").alias("value_max"),
@@ -39,8 +40,11 @@ def stream_buoy_hourly(
         )
 
     def refresh(readings: DataFrame) -> None:
-        seen.insert_absent(one_copy(readings, ["id"]))
-        statistics.merge(summarise(affected_rows(seen, readings.select(*hour), statistics)))
+        # Nearly every id and hour is distinct, so both are dealt out before any task sorts or groups them.
+        tasks = tasks_for(spark, readings.count())
+        seen.insert_absent(one_copy(readings.repartition(tasks, "id"), ["id"]))
+        affected = affected_rows(seen, readings.select(*hour), statistics)
+        statistics.merge(summarise(statistics.arrange(affected, tasks)))
 
     def trusted_readings(log: DataFrame) -> DataFrame:
         return derive(

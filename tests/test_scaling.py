@@ -14,6 +14,7 @@ from swellhouse.quality import audits, checks, listed
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import StoredTable
+from swellhouse.streaming import monitoring
 from tests.rows import at, frame, raw_frame, tuples, write_tables
 from tests.settings import configured
 
@@ -151,3 +152,10 @@ def test_the_grain_audit_sorts_bounded_shares_of_the_buoy_log(spark, busy_buoy,
     violations = audits.grain_violations(spark, busy_buoy)
     _assert_dealt_out_before_sorting(_plan(violations, capsys))
     assert violations.isEmpty()
+
+
+def test_a_large_batch_of_readings_is_summarised_by_many_tasks(spark, tmp_path, warehouse, small_tasks):
+    readings = [{"id": n, "platform_id": str(n), "time_text": "2025-03-30T00:00", "value": 1.0} for n in range(50)]
+    data = write_tables(tmp_path / "data", buoy_readings=2 * readings)
+    assert tuples(monitoring.stream_buoy_hourly(spark, data, warehouse.root), "readings") == 50 * [(1,)]
+    assert max(_rows_per_file(warehouse.table("streams/buoy_hourly/statistics"))) <= 4
