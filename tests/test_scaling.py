@@ -159,3 +159,9 @@ def test_a_large_batch_of_readings_is_summarised_by_many_tasks(spark, tmp_path,
     data = write_tables(tmp_path / "data", buoy_readings=2 * readings)
     assert tuples(monitoring.stream_buoy_hourly(spark, data, warehouse.root), "readings") == 50 * [(1,)]
     assert max(_rows_per_file(warehouse.table("streams/buoy_hourly/statistics"))) <= 4
+
+
+def test_the_range_audit_sorts_bounded_shares_of_the_buoy_log(spark, busy_buoy, capsys):
+    violations = audits.buoy_range_violations(spark, busy_buoy)
+    _assert_dealt_out_before_sorting(_plan(violations, capsys))
+    assert violations.isEmpty()
