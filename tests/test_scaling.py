@@ -165,3 +165,11 @@ def test_the_range_audit_sorts_bounded_shares_of_the_buoy_log(spark, busy_buoy,
     violations = audits.buoy_range_violations(spark, busy_buoy)
     _assert_dealt_out_before_sorting(_plan(violations, capsys))
     assert violations.isEmpty()
+
+
+def test_wide_buoy_reports_take_one_shuffle(spark, busy_buoy, capsys):
+    reports = buoys.buoy_wave_conditions(spark, busy_buoy)
+    plan = _plan(reports, capsys)
+    _assert_dealt_out_before_sorting(plan)
+    assert plan.count("Exchange") == 1
+    assert tuples(reports, "significant_wave_height_m") == [(number,) for number in range(1, 101)]
