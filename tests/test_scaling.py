@@ -173,3 +173,8 @@ def test_wide_buoy_reports_take_one_shuffle(spark, busy_buoy, capsys):
     _assert_dealt_out_before_sorting(plan)
     assert plan.count("Exchange") == 1
     assert tuples(reports, "significant_wave_height_m") == [(number,) for number in range(1, 101)]
+
+
+def test_a_window_of_readings_is_merged_by_many_tasks(spark, busy_buoy, warehouse):
+    assert tuples(observations.buoy_window_load(spark, busy_buoy, warehouse.root), "action") == 100 * [("INSERTED",)]
+    assert max(_rows_per_file(observations.readings_table(warehouse))) <= 4
