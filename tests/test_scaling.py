@@ -5,17 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from swellhouse.jobs import deliveries, observations
+from swellhouse.jobs import deliveries, observations, responses
 from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from swellhouse.plans import buoys, catalog, conditions
 from swellhouse.quality import audits, checks, listed
-from swellhouse.sources import schemas
+from swellhouse.sources import feeds, schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import StoredTable
 from swellhouse.streaming import monitoring
-from tests.rows import at, frame, raw_frame, tuples, write_tables
+from tests.rows import at, frame, raw_frame, response, tuples, write_tables
 from tests.settings import configured
 
 
@@ -178,3 +179,15 @@ def test_wide_buoy_reports_take_one_shuffle(spark, busy_buoy, capsys):
 def test_a_window_of_readings_is_merged_by_many_tasks(spark, busy_buoy, warehouse):
     assert tuples(observations.buoy_window_load(spark, busy_buoy, warehouse.root), "action") == 100 * [("INSERTED",)]
     assert max(_rows_per_file(observations.readings_table(warehouse))) <= 4
+
+
+def test_responses_are_parsed_by_as_many_tasks_as_their_bodies_need(spark, warehouse, small_tasks):
+    # A provider's answer, made up for the test.
+    answer = response("weather", {"hourly": {"time": []}, "padding": 64 * "x"})
+    tasks = set()
+
+    def store(judged):
+        tasks.update(judged.select(F.spark_partition_id()).collect())
+
+    responses.load_responses(feeds.WEATHER, raw_frame(spark, schemas.API_RESPONSES, 50 * [answer]), warehouse, store)
+    assert len(tasks) >= 25
