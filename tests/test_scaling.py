@@ -191,3 +191,14 @@ def test_responses_are_parsed_by_as_many_tasks_as_their_bodies_need(spark, wareh
 
     responses.load_responses(feeds.WEATHER, raw_frame(spark, schemas.API_RESPONSES, 50 * [answer]), warehouse, store)
     assert len(tasks) >= 25
+
+
+def test_a_large_first_load_gets_more_buckets_and_later_loads_keep_them(spark, warehouse, small_tasks):
+    def load(hours):
+        responses.upsert_rows(schemas.WEATHER_HOURS, warehouse, raw_frame(spark, schemas.WEATHER_HOURS, hours))
+
+    table = responses.raw_table(warehouse, schemas.WEATHER_HOURS)
+    load({"spot_id": spot, "observation_time": at(0), "rain": 0.0} for spot in range(100))
+    assert len(_rows_per_file(table)) >= 25
+    load([{"spot_id": 7, "observation_time": at(0), "rain": 1.0, "ingested_at": at(1)}])
+    assert tuples(table.read(), "spot_id", "rain") == [(spot, float(spot == 7)) for spot in range(100)]
