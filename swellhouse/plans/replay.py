@@ -1,16 +1,32 @@
-"""What past daily runs could have published from the data that was known at the time."""
+"""What past daily runs could have published from the data that was known at the time.
 
-from datetime import date, timedelta
+Most rows are known to many runs. So the hourly logs are shuffled as versions, each `known_from` some
+run on, and an hour becomes one row per run only inside the task that scores its spot.
+"""
+
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swellhouse.operators.frames import derive
-from swellhouse.plans.facts import published_hours, summarise_days
+from swellhouse.functions.times import instant
+from swellhouse.operators.frames import derive, union_all
+from swellhouse.operators.keyed import latest_row
+from swellhouse.operators.series import Previous, Series
+from swellhouse.operators.sizing import tasks_for
+from swellhouse.plans import tides
+from swellhouse.plans.conditions import spot_series
+from swellhouse.plans.facts import REQUIRED_COLUMNS, first_published_time, published_hours, summarise_days
+from swellhouse.plans.scoring import with_surf_indexes, with_tide_indexes
+from swellhouse.plans.staging import standard_names
+from swellhouse.plans.tide_bounds import FIRST_LOOK_BACK, SHORT_HISTORY, missing_turns
 from swellhouse.runs import DEFAULT_AS_OF, HORIZON_DAYS
+from swellhouse.session import compilable_code
 from swellhouse.sources.feeds import CORE_FEEDS
 from swellhouse.sources.raw import RawTables
-from swellhouse.sources.schemas import SPOT_DAY, Table
+from swellhouse.sources.schemas import LOAD_ORDER, MARINE_HOURS, SPOT_DAY, SPOT_HOUR, TIDE_LEVELS, WEATHER_HOURS, Table
+from swellhouse.storage.scratch import materialize
 
 _IDS_PER_RUN = {
     "spot_id": "struct(spot_id AS id, run_date)",
@@ -21,8 +37,8 @@ _IDS_PER_RUN = {
 class _KnownToRuns(RawTables):
     """The tables with every spot and station once per run, holding the rows that had been loaded by then.
 
-    Nothing crosses from one spot to another, so the ordinary models then score all runs in one pass.
-    Their filters on time reach the scans, so only rows near the runs are ever copied.
+    Nothing crosses from one spot to another, so the ordinary models then serve all runs in one pass.
+    Only sun times are read this way, and the older hours of spots that have no recent turn of the tide.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, first: date, last: date):
@@ -40,6 +56,88 @@ class _KnownToRuns(RawTables):
     hand_kept = landed
 
 
+def _hour_versions(raw: RawTables, first: date, last: date) -> DataFrame:
+    """Each spot and hour with the lists of its `weather`, `sea` and `levels` versions, partitioned by spot.
+
+    A list holds at most one version per run and station, however often the hour was loaded.
+    """
+
+    def loaded(log: Table) -> DataFrame:
+        rows = raw.read(log).where(f"date(ingested_at) <= DATE '{last}'")
+        return derive(rows, known_from=f"greatest(date(ingested_at), DATE '{first}')")
+
+    def forecasts(log: Table, name: str) -> DataFrame:
+        versions = latest_row(loaded(log), [*SPOT_HOUR, "known_from"], LOAD_ORDER)
+        staged = versions.selectExpr(*standard_names(versions.columns))
+        measures = [column for column in REQUIRED_COLUMNS if column in staged.columns]
+        return staged.select(*SPOT_HOUR, F.struct("known_from", *measures).alias(name))
+
+    preference = Window.partitionBy("spot_id").orderBy(*tides.newest_station_first())
+    stations = tides.station_periods(raw).withColumn("station", F.row_number().over(preference))
+    # Of the levels that a run knows, the least in the order of these fields counts.
+    levels = tides.while_valid(tides.earliest_samples(loaded(TIDE_LEVELS), "known_from"), stations).selectExpr(
+        *SPOT_HOUR, "struct(station, sampled_at, -unix_date(known_from) AS age, known_from, water_level_m) AS levels"
+    )
+    versions = union_all([forecasts(WEATHER_HOURS, "weather"), forecasts(MARINE_HOURS, "sea"), levels])
+    sizes = {log: raw.read(log).count() for log in (WEATHER_HOURS, MARINE_HOURS, TIDE_LEVELS)}
+    tasks = tasks_for(raw.spark, sum(sizes.values()) + (last - first).days * sizes[MARINE_HOURS])
+    hours = versions.repartition(tasks, "spot_id").groupBy(*SPOT_HOUR)
+    return hours.agg(*(F.collect_list(name).alias(name) for name in ("weather", "sea", "levels")))
+
+
+def _hours_per_run(versions: DataFrame, series: Series, last: date) -> DataFrame:
+    """The measures and the tide of each hour, as every `run_date` saw them that knew both its forecasts."""
+    hours = series.scan(versions, before=Previous("struct(observation_time, levels)"))
+    first_known = "greatest(array_min(weather.known_from), array_min(sea.known_from))"
+    hours = derive(
+        hours.where("size(weather) > 0 AND size(sea) > 0"),
+        before="IF(before.observation_time + INTERVAL 1 HOUR = observation_time, before.levels, NULL)",
+    )
+    known = "version -> version.known_from <= run_date"
+    seen = derive(
+        derive(hours, run_date=f"explode(sequence({first_known}, DATE '{last}'))"),
+        weather=f"array_max(filter(weather, {known}))",
+        sea=f"array_max(filter(sea, {known}))",
+        level=f"array_min(filter(levels, {known}))",
+    )
+    earlier_level = f"array_min(filter(before, {known} AND version.station = level.station)).water_level_m"
+    rated = seen.selectExpr(
+        *SPOT_HOUR,
+        "run_date",
+        "weather.*",
+        "sea.*",
+        "level.water_level_m",
+        f"level.water_level_m - {earlier_level} AS tide_rate_m_per_hour",
+    )
+    return derive(rated.drop("known_from"), tide_phase=tides.tide_phase("tide_rate_m_per_hour"))
+
+
+def _scored_per_run(raw: RawTables, known: _KnownToRuns, first: date, last: date) -> DataFrame:
+    """The scored hours that the runs could publish, under the spot ids of `known`."""
+
+    def from_time(hours: DataFrame, moment: datetime) -> DataFrame:
+        return hours.where(F.col("observation_time") >= instant(moment))
+
+    def with_known_ids(hours: DataFrame) -> DataFrame:
+        return derive(hours, spot_id=_IDS_PER_RUN["spot_id"]).drop("run_date")
+
+    since = first_published_time(first)
+    has_long_history = raw.reaches_before(MARINE_HOURS, since - SHORT_HISTORY)
+    start = since - (FIRST_LOOK_BACK if has_long_history else SHORT_HISTORY)
+    near = raw.between(start - timedelta(hours=1))
+    series = spot_series(near)
+    run_series = replace(series, key=[*series.key, "run_date"])
+    hours = _hours_per_run(_hour_versions(near, first, last), series, last)
+    recent = from_time(tides.with_surrounding_turns(from_time(hours, start), run_series), since)
+    if has_long_history and (found := missing_turns(known, with_known_ids(recent), start)):
+        by_run = F.expr("map_from_entries(collect_list(struct(run_date, earlier_turn))) AS earlier_turns")
+        turns = union_all(found).selectExpr("spot_id.run_date", "spot_id.id AS spot_id", "earlier_turn")
+        recent = recent.join(turns.groupBy("spot_id").agg(by_run), "spot_id", "left")
+        recent = derive(recent, previous_turn="coalesce(previous_turn, earlier_turns[run_date])")
+    cycles = derive(recent, tide_position=tides.POSITION)
+    return with_known_ids(with_surf_indexes(with_tide_indexes(cycles, run_series, raw), raw))
+
+
 def published_forecast_replay(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +148,8 @@ def published_forecast_replay(
     if first_run > last_run:
         raise ValueError("The first run must not be later than the last.")
     known = _KnownToRuns(spark, data_dir, first_run, last_run)
-    days = summarise_days(published_hours(known, F.col("spot_id.run_date"), earliest=first_run)).selectExpr(
+    scored = _scored_per_run(RawTables(spark, data_dir), known, first_run, last_run)
+    days = summarise_days(published_hours(known, F.col("spot_id.run_date"), scored, first_run)).selectExpr(
         "spot_id.run_date",
         "spot_id.id AS spot_id",
         "local_date",
@@ -60,6 +159,8 @@ def published_forecast_replay(
         "best_hour",
         "surf_quality_band",
     )
+    with compilable_code(spark):
+        days = materialize(days)
     runs = Window.partitionBy(*SPOT_DAY).orderBy("run_date")
     earlier = {"run_date": "run_date", "surf_index_avg": "surf_index_avg", "band": "surf_quality_band"}
     return days.withColumns({f"previous_{name}": F.lag(column).over(runs) for name, column in earlier.items()})

@@ -12,6 +12,7 @@ from swellhouse.jobs.responses import upsert_rows
 from swellhouse.plans.conditions import forecast_hours, tidal_hours
 from swellhouse.plans.facts import published_hours
 from swellhouse.plans.published import PublishedFacts
+from swellhouse.plans.replay import published_forecast_replay
 from swellhouse.plans.tide_bounds import upcoming_tide_cycles
 from swellhouse.session import run_together
 from swellhouse.sources import raw as raw_module
@@ -127,3 +128,10 @@ def test_the_page_of_one_spot_skips_row_groups(spark, filled, warehouse):
     assert pages == 1 and scanned <= LOOKUP_ROW_GROUP_ROWS < even_spots.count() / 4
     # Minimum and maximum cannot rule out an odd id, but the Bloom filter does.
     assert pages_and_rows_scanned(10_001) == (0, 0)
+
+
+def test_a_replay_finds_turns_that_lie_long_before_its_runs(spark, filled):
+    data_dir, columns = filled[0].data_dir, [*schemas.SPOT_DAY, "scored_hours", "surf_index_avg", "best_hour"]
+    expected = stated_result(connect(data_dir), "daily_fact").select(columns)
+    assert set(expected["spot_id"].to_pylist()) == {1, 2, 3}
+    assert_same_rows(published_forecast_replay(spark, data_dir).select(*columns), expected)

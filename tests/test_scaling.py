@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from swellhouse.jobs import deliveries, observations, responses
 from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
-from swellhouse.plans import buoys, catalog, conditions
+from swellhouse.plans import buoys, catalog, conditions, replay
 from swellhouse.quality import audits, checks, listed
 from swellhouse.sources import feeds, schemas
 from swellhouse.sources.raw import RawTables
-from swellhouse.storage.warehouse import StoredTable
+from swellhouse.storage.warehouse import StoredTable, unchanged
 from swellhouse.streaming import monitoring
 from tests.rows import at, frame, raw_frame, response, tuples, write_tables
 from tests.settings import configured
@@ -202,3 +202,19 @@ def test_a_large_first_load_gets_more_buckets_and_later_loads_keep_them(spark, w
     assert len(_rows_per_file(table)) >= 25
     load([{"spot_id": 7, "observation_time": at(0), "rain": 1.0, "ingested_at": at(1)}])
     assert tuples(table.read(), "spot_id", "rain") == [(spot, float(spot == 7)) for spot in range(100)]
+
+
+def _first_stages(plan, column):
+    """For each scan of a column, the plan from the shuffle that follows it down to the scan."""
+    scans = [scan.start() for scan in re.finditer(rf"FileScan parquet \[[^\]]*\b{column}#", plan)]
+    assert scans
+    return [plan[:scan].rpartition("Exchange")[2] for scan in scans]
+
+
+def test_a_replay_shuffles_the_hourly_logs_once_for_all_runs(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(replay, "materialize", unchanged, raising=False)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = _plan(replay.published_forecast_replay(spark, write_tables(tmp_path)), capsys)
+    assert ["Generate" in stage for stage in _first_stages(plan, "observation_time")] == 3 * [False]
+    # Once there is a row per run, only the scores are shuffled, and then the days.
+    assert plan[: plan.index("Generate explode(sequence(")].count("Exchange") == 2
