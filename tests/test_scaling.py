@@ -14,7 +14,7 @@ from swellhouse.plans import buoys, catalog, conditions, replay
 from swellhouse.quality import audits, checks, listed
 from swellhouse.sources import feeds, schemas
 from swellhouse.sources.raw import RawTables
-from swellhouse.storage.warehouse import StoredTable, unchanged
+from swellhouse.storage.warehouse import PART, StoredTable, unchanged
 from swellhouse.streaming import monitoring
 from tests.rows import at, frame, raw_frame, response, tuples, write_tables
 from tests.settings import configured
@@ -218,3 +218,13 @@ def test_a_replay_shuffles_the_hourly_logs_once_for_all_runs(spark, tmp_path, mo
     assert ["Generate" in stage for stage in _first_stages(plan, "observation_time")] == 3 * [False]
     # Once there is a row per run, only the scores are shuffled, and then the days.
     assert plan[: plan.index("Generate explode(sequence(")].count("Exchange") == 2
+
+
+def test_rows_are_sorted_by_their_day_as_a_date_and_parts_keep_their_names(spark, warehouse):
+    table = warehouse.table("levels", ["station", "time"])
+    rows = frame(spark, "station INT, time TIMESTAMP_NTZ, level INT", [(1, at(-1), 1), (1, at(0), 1)])
+    assert tuples(table.arrange(rows, 1), PART) == [(at(-1).date(),), (at(0).date(),)]
+    table.upsert(rows, ["level"])
+    table.merge(table.arrange(frame(spark, rows.schema.toDDL(), [(1, at(0), 2)]), 1))
+    assert {Path(folder).name for folder in table.live_folders()} == {"_part=2025-03-29", "_part=2025-03-30"}
+    assert tuples(table.read_matching(rows.select(*table.key))) == [(1, at(-1), 1), (1, at(0), 2)]
