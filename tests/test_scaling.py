@@ -1,5 +1,6 @@
 """What keeps jobs within their disk and memory as tables grow: no repeated work, and bounded shares per task."""
 
+import json
 import re
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from swellhouse.jobs import deliveries, observations, responses
+from swellhouse.jobs import deliveries, landing, observations, responses
 from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from swellhouse.plans import buoys, catalog, conditions, replay
@@ -228,3 +229,27 @@ def test_rows_are_sorted_by_their_day_as_a_date_and_parts_keep_their_names(spark
     table.merge(table.arrange(frame(spark, rows.schema.toDDL(), [(1, at(0), 2)]), 1))
     assert {Path(folder).name for folder in table.live_folders()} == {"_part=2025-03-29", "_part=2025-03-30"}
     assert tuples(table.read_matching(rows.select(*table.key))) == [(1, at(-1), 1), (1, at(0), 2)]
+
+
+def test_small_landed_files_share_their_tasks(spark, tmp_path, warehouse):
+    data, items = write_tables(tmp_path), range(200)
+    bodies, manifest = tmp_path / "landing/bodies/feed=weather", tmp_path / "landing/manifest"
+    bodies.mkdir(parents=True)
+    manifest.mkdir()
+    # A provider's answers, made up for the test.
+    line = {"feed": "weather", "run_date": "2025-03-30", "fetched_at": at(0).isoformat(), "http_status": 200}
+    (manifest / "all").write_text("\n".join(json.dumps({**line, "item_id": item, "spot_id": item}) for item in items))
+    for item in items:
+        (bodies / f"{item}.json").write_text(json.dumps({"hourly": {"time": ["2025-03-30T00:00"]}}))
+
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        with configured(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+            outcomes = landing.load_landed_files(spark, data, warehouse.root)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files")))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < len(items)
+    assert tuples(outcomes) == [("weather", item, "LOADED", 1, 1) for item in items]
