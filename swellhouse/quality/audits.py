@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellhouse.operators.frames import derive, join_lookup, union_all
-from swellhouse.operators.keyed import repeated_keys
+from swellhouse.operators.keyed import latest_row, repeated_keys
+from swellhouse.operators.sizing import tasks_for
 from swellhouse.plans.catalog import Catalog
 from swellhouse.plans.conditions import spot_hours
 from swellhouse.plans.daylight import local_days, with_light
@@ -21,7 +22,7 @@ from swellhouse.runs import DEFAULT_AS_OF
 from swellhouse.session import run_together, shuffle_partitions
 from swellhouse.sources import schemas
 from swellhouse.sources.raw import RawTables
-from swellhouse.sources.schemas import SPOT_HOUR, TIDE_STATIONS, Table
+from swellhouse.sources.schemas import LOAD_ORDER, SPOT_HOUR, TIDE_STATIONS, Table
 from swellhouse.storage.scratch import materialize
 from swellhouse.storage.warehouse import Warehouse
 
@@ -74,13 +75,19 @@ def null_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot and time keys that occur more than once where one row is meant."""
-    models = Catalog(RawTables(spark, data_dir))
+    """Spot and time keys that occur more than once where one row is meant.
+
+    Nearly all keys are distinct, so they are dealt out in bounded shares before any task sorts or counts them.
+    """
+    raw, logs = RawTables(spark, data_dir), (schemas.WEATHER_HOURS, schemas.MARINE_HOURS)
+    hour_tasks = tasks_for(spark, sum(raw.read(log).count() for log in logs))
+    report_tasks = tasks_for(spark, raw.read(schemas.BUOY_READINGS).count())
+    dealt = {log: raw.read(log).repartition(hour_tasks, *SPOT_HOUR) for log in logs}
+    current = raw.replacing({log: latest_row(rows, log.key, LOAD_ORDER) for log, rows in dealt.items()})
     checked = {
-        "weather_hours": models.raw.read(schemas.WEATHER_HOURS),
-        "marine_hours": models.raw.read(schemas.MARINE_HOURS),
-        "surf_conditions": spot_hours(models.raw),
-        "buoy_wave_conditions": models["buoy_wave_conditions"],
+        **{log.name: rows for log, rows in dealt.items()},
+        "surf_conditions": spot_hours(current).repartition(hour_tasks, *SPOT_HOUR),
+        "buoy_wave_conditions": Catalog(raw)["buoy_wave_conditions"].repartition(report_tasks, *SPOT_HOUR),
     }
     return union_all(
         repeated_keys(rows, SPOT_HOUR).selectExpr(f"'{model}' AS model", "*") for model, rows in checked.items()

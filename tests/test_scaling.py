@@ -253,3 +253,12 @@ def test_small_landed_files_share_their_tasks(spark, tmp_path, warehouse):
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) < len(items)
     assert tuples(outcomes) == [("weather", item, "LOADED", 1, 1) for item in items]
+
+
+def test_the_grain_audit_deals_out_the_hourly_logs_before_counting(spark, tmp_path, small_tasks, capsys):
+    hours = [{"observation_time": at(hour % 99)} for hour in range(100)]
+    violations = audits.grain_violations(spark, write_tables(tmp_path, weather_hours=hours, marine_hours=hours[1:]))
+    for stage in _first_stages(_plan(violations, capsys), "observation_time"):
+        assert not re.search("Sort|Aggregate", stage)
+        assert int(re.search(r"(\d+)\), REPARTITION", stage)[1]) >= 50
+    assert tuples(violations) == [("weather_hours", 1, at(0), 2)]
