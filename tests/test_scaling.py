@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from swellhouse.jobs import deliveries, landing, observations, responses
 from swellhouse.learning import ratings
 from swellhouse.operators.sizing import ROWS_PER_TASK_SETTING
-from swellhouse.plans import buoys, catalog, conditions, replay
+from swellhouse.plans import buoys, catalog, conditions, replay, scoring
 from swellhouse.quality import audits, checks, listed
 from swellhouse.sources import feeds, schemas
 from swellhouse.sources.raw import RawTables
@@ -262,3 +262,10 @@ def test_the_grain_audit_deals_out_the_hourly_logs_before_counting(spark, tmp_pa
         assert not re.search("Sort|Aggregate", stage)
         assert int(re.search(r"(\d+)\), REPARTITION", stage)[1]) >= 50
     assert tuples(violations) == [("weather_hours", 1, at(0), 2)]
+
+
+def test_wanted_hours_are_scored_in_the_task_that_follows_their_tide(spark, tmp_path, capsys):
+    raw = RawTables(spark, write_tables(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = _plan(scoring.scored_hours(raw, F.expr("hour(observation_time) = 12"), at(0)), capsys)
+    assert "Exchange" not in plan[: plan.index("Window [lead(_next_movement")]
