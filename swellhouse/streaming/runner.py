@@ -21,7 +21,7 @@ from swellhouse.jobs.arrivals import set_aside_blamed
 from swellhouse.operators.frames import union_all
 from swellhouse.sources.raw import RawTables
 from swellhouse.sources.schemas import Table
-from swellhouse.storage.scratch import freeing_steps
+from swellhouse.storage.scratch import freeing_steps, materialize
 from swellhouse.storage.warehouse import Step, StoredTable, Warehouse
 
 
@@ -56,12 +56,16 @@ class StreamJob:
         """Like `run` for several sources. They share one query, so the tables have a single writer."""
 
         def split(batch: DataFrame) -> None:
-            source = F.col("_source")
-            apply({table: batch.where(source == table.name).select(*rows.columns) for table, rows in streams.items()})
+            # No filter reaches the files behind a batch, so each use of one source would decode all of them again.
+            batch, source = materialize(batch) if len(streams) > 1 else batch, F.col("_source")
+            apply({table: batch.where(source == table.name).select(f"{table.name}.*") for table in streams})
 
         while True:
             streams = {table: shape(self._source(table)) for table, shape in shapes.items()}
-            tagged = union_all(rows.withColumn("_source", F.lit(table.name)) for table, rows in streams.items())
+            tagged = union_all(
+                rows.selectExpr(f"'{table.name}' AS _source", f"struct(*) AS {table.name}")
+                for table, rows in streams.items()
+            )
             try:
                 self._follow(tagged, split)
                 break

@@ -17,6 +17,7 @@ from swellhouse.sources import feeds, schemas
 from swellhouse.sources.raw import RawTables
 from swellhouse.storage.warehouse import PART, StoredTable, unchanged
 from swellhouse.streaming import monitoring
+from swellhouse.streaming.runner import Pace, StreamJob
 from tests.rows import at, frame, raw_frame, response, tuples, write_tables
 from tests.settings import configured
 
@@ -269,3 +270,20 @@ def test_wanted_hours_are_scored_in_the_task_that_follows_their_tide(spark, tmp_
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = _plan(scoring.scored_hours(raw, F.expr("hour(observation_time) = 12"), at(0)), capsys)
     assert "Exchange" not in plan[: plan.index("Window [lead(_next_movement")]
+
+
+def test_a_batch_of_several_logs_is_decoded_once(spark, tmp_path, warehouse):
+    hours = [{"observation_time": at(hour)} for hour in range(3)]
+    data = write_tables(tmp_path / "data", weather_hours=hours, marine_hours=hours[:2])
+    job, decoded = StreamJob("trial", spark, data, warehouse.root, Pace()), spark.sparkContext.accumulator(0)
+    tables = {log: job.table(log.name, log.key) for log in (schemas.WEATHER_HOURS, schemas.MARINE_HOURS)}
+
+    def counted(rows):
+        return rows.withColumn("spot_id", F.udf(lambda spot: decoded.add(1) or spot, "long")("spot_id"))
+
+    def absorb(batches):
+        for log, rows in batches.items():
+            tables[log].upsert(rows, schemas.LOAD_ORDER)
+
+    job.run_many(dict.fromkeys(tables, counted), absorb, tables[schemas.WEATHER_HOURS])
+    assert ([table.read().count() for table in tables.values()], decoded.value) == ([3, 2], 5)
