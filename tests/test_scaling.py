@@ -287,3 +287,11 @@ def test_a_batch_of_several_logs_is_decoded_once(spark, tmp_path, warehouse):
 
     job.run_many(dict.fromkeys(tables, counted), absorb, tables[schemas.WEATHER_HOURS])
     assert ([table.read().count() for table in tables.values()], decoded.value) == ([3, 2], 5)
+
+
+def test_a_window_of_readings_is_compared_by_many_tasks(spark, busy_buoy, warehouse, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "20"}):
+        loaded = observations.buoy_window_load(spark, busy_buoy, warehouse.root)
+        tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", _plan(loaded, capsys))
+        assert min(map(int, tasks)) >= 20
+        assert tuples(loaded, "value", "action") == [(number, "INSERTED") for number in range(1, 101)]
